@@ -12,6 +12,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def shift_left(bits: Column) -> Column:
+    """``1 << bits`` as a BIGINT, with the shift taken from a column."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), bits.cast("int"))
+
+
 def days_to_mask(days: Column, as_of: Column, width: int = 32) -> Column:
     """Pack an array of dates into a mask relative to ``as_of``.
 
@@ -22,8 +27,7 @@ def days_to_mask(days: Column, as_of: Column, width: int = 32) -> Column:
     in_range = F.filter(days, lambda d: (F.datediff(as_of, d) >= 0) & (F.datediff(as_of, d) < width))
     return F.aggregate(
         in_range, F.lit(0).cast("bigint"),
-        lambda acc, d: acc.bitwiseOR(F.shiftleft(F.lit(1).cast("bigint"),
-                                                 F.lit(width - 1) - F.datediff(as_of, d))))
+        lambda acc, d: acc.bitwiseOR(shift_left(F.lit(width - 1) - F.datediff(as_of, d))))
 
 
 def mask_bits(mask: Column, width: int = 32) -> Column:
