@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.functions.schema import flat_schema
+
 from tidemark.functions.columns import QUALITY_CLASSES, classify
 from tidemark.operators.cumulative import append_items, end_bound, expand_periods, items_up_to
 from tidemark.operators.patterns import state_label
@@ -26,13 +28,13 @@ from tidemark.session import work_path
 from tidemark.sources.catalog import write_snapshot
 
 FILM_FIELDS = ["filmid", "film", "year", "votes", "rating"]
-FILM_TYPE = T.StructType.fromDDL("filmid STRING, film STRING, year INT, votes INT, rating DOUBLE")
+FILM_TYPE = flat_schema("filmid STRING, film STRING, year INT, votes INT, rating DOUBLE")
 FILMS_TYPE = T.ArrayType(FILM_TYPE)
 SNAPSHOT_SCHEMA = T.StructType([
     T.StructField("actorid", T.StringType()), T.StructField("actor", T.StringType()),
     T.StructField("films", FILMS_TYPE), T.StructField("quality_class", T.StringType()),
     T.StructField("is_active", T.BooleanType()), T.StructField("current_year", T.IntegerType())])
-HISTORY_SCHEMA = T.StructType.fromDDL(
+HISTORY_SCHEMA = flat_schema(
     "actor STRING, quality_class STRING, is_active BOOLEAN, start_year INT, end_year INT, "
     "current_year INT")
 TRACKED = ["quality_class", "is_active"]

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.functions.schema import flat_schema
+
 from tidemark.functions.columns import seconds_between, utc_iso_millis
 from tidemark.operators.roll import scalar
 from tidemark.operators.patterns import top_with_ties
@@ -29,7 +31,7 @@ from tidemark.streaming.pipelines import (SESSION_SCHEMA, SessionSinks, punctuat
 from tidemark.streaming.sessions import session_seconds, sessionize
 from tidemark.streaming.traffic import decode_messages, enrich_location, parse_traffic, undecodable
 
-ENRICHED_SCHEMA = T.StructType.fromDDL(
+ENRICHED_SCHEMA = flat_schema(
     "kafka_partition INT, kafka_offset BIGINT, ip STRING, event_timestamp TIMESTAMP, "
     "referrer STRING, host STRING, url STRING, geodata STRING")
 
@@ -249,7 +251,7 @@ def ips_to_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_ip.join(known, "ip", "left_anti")
 
 
-LOCATION_SCHEMA = T.StructType.fromDDL(
+LOCATION_SCHEMA = flat_schema(
     "ip STRING, country_code STRING, region_name STRING, city_name STRING")
 Resolver = Callable[[str], dict]
 

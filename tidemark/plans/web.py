@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.functions.schema import flat_schema
+
 from tidemark.functions.columns import utc_day, week_start
 from tidemark.operators.activity_map import COUNTS, map_backfill, map_step
 from tidemark.operators.patterns import state_label, top_k_per_group
@@ -313,7 +315,7 @@ def user_daily_state_changes(spark: SparkSession, data_dir: str) -> DataFrame:
                        .alias("state"))
 
 
-_STREAK = T.StructType.fromDDL(
+_STREAK = flat_schema(
     "prev DATE, cur_start DATE, cur_len BIGINT, best_start DATE, best_len BIGINT")
 
 

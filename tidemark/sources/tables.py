@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tidemark.functions.schema import flat_schema
+
 
 def _schema(ddl: str) -> T.StructType:
-    return T.StructType.fromDDL(ddl)
+    return flat_schema(ddl)
 
 
 # Declared schemas of the raw tables, by table name.

@@ -20,6 +20,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+
+from tidemark.functions.schema import flat_schema
 from pyspark.sql.utils import AnalysisException
 
 from tidemark.streaming.sessions import sessionize
@@ -89,9 +91,9 @@ def run(stream_writer, *, available_now: bool) -> RunReport:
 
 # Sessions -------------------------------------------------------------------------------------
 
-SESSION_SCHEMA = T.StructType.fromDDL(
+SESSION_SCHEMA = flat_schema(
     "session_start TIMESTAMP, session_end TIMESTAMP, ip STRING, host STRING, event_count BIGINT")
-METRICS_PARTIAL_SCHEMA = T.StructType.fromDDL("host STRING, sessions BIGINT, events BIGINT")
+METRICS_PARTIAL_SCHEMA = flat_schema("host STRING, sessions BIGINT, events BIGINT")
 
 
 def session_stream(events: DataFrame, *, gap: str = SESSION_GAP,
@@ -179,7 +181,7 @@ def start_session_pipeline(events: DataFrame, sinks: SessionSinks, checkpoint: s
     return run(writer, available_now=available_now)
 
 
-PUNCTUATION_SCHEMA = T.StructType.fromDDL("event_timestamp TIMESTAMP")
+PUNCTUATION_SCHEMA = flat_schema("event_timestamp TIMESTAMP")
 
 
 def punctuation_stream(spark: SparkSession, folder: str) -> DataFrame:
