@@ -41,7 +41,7 @@ def utc_iso_millis(ts: Column) -> Column:
 
 
 # Strict ISO-8601 form with milliseconds and a literal Z, as the tracker writes it.
-ISO_MILLIS_Z = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z$"
+ISO_MILLIS_Z = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z\z"
 
 
 def parse_iso_millis_z(text: Column) -> Column:
@@ -84,8 +84,8 @@ def is_played(comment: Column) -> Column:
 
 def parse_minutes(text: Column) -> Column:
     """Minutes played from ``MM:SS`` (rounded to 2 decimals) or whole ``MM``; else NULL."""
-    mm_ss = text.rlike(r"^\d+:\d+$")
-    whole = text.rlike(r"^\d+$")
+    mm_ss = text.rlike(r"^\d+:\d+\z")
+    whole = text.rlike(r"^\d+\z")
     minutes = F.regexp_extract(text, r"^(\d+)", 1).cast("double")
     seconds = F.regexp_extract(text, r":(\d+)$", 1).cast("double")
     return (F.when(mm_ss, F.round(minutes + seconds / F.lit(60.0), 2))

@@ -1,8 +1,41 @@
-"""Reference SQL for queries whose result SQL can state: the test oracle.
+"""Reference SQL for the jobs whose result SQL can state: the test oracle.
 
-Each entry is DuckDB SQL over views named after the raw tables.  The SQL is
-an independent statement of what the query returns; ``tests/`` run it and
-compare with the Spark job on the same tables.
+Each entry is DuckDB SQL over views named after the raw tables.  It states
+independently what a job returns; the tests run it and compare its rows with
+the Spark job's on the same tables.  Jobs whose result is an estimate, or
+which need a stream or an outside service, have no entry.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+from __future__ import annotations
+
+from tidemark.plans import basketball
+
+ORACLE_SQL: dict[str, str] = {
+    "team_season_standings": basketball.TEAM_SEASON_STANDINGS_SQL,
+    "team_home_away_record": basketball.TEAM_HOME_AWAY_RECORD_SQL,
+    "most_wins_team": basketball.MOST_WINS_TEAM_SQL,
+    "team_best_90_game_stretch": basketball.TEAM_BEST_90_GAME_STRETCH_SQL,
+    "player_season_totals": basketball.PLAYER_SEASON_TOTALS_SQL,
+    "longest_scoring_streak": basketball.LONGEST_SCORING_STREAK_SQL,
+    "most_points_player_team": basketball.MOST_POINTS_PLAYER_TEAM_SQL,
+    "most_points_player_season": basketball.MOST_POINTS_PLAYER_SEASON_SQL,
+    "game_stats_grouping_sets": basketball.GAME_STATS_GROUPING_SETS_SQL,
+    "game_details_validation": basketball.GAME_DETAILS_VALIDATION_SQL,
+    "fct_game_details_load": basketball.FCT_GAME_DETAILS_LOAD_SQL,
+    "player_seasons_cumulated": basketball.PLAYER_SEASONS_CUMULATED_SQL,
+    "player_state_changes": basketball.PLAYER_STATE_CHANGES_SQL,
+    "players_activity_scd": basketball.PLAYERS_ACTIVITY_SCD_SQL,
+}
+
+# Columns holding JSON text, compared parsed (spacing and key order may differ).
+JSON_COLUMNS: dict[str, tuple[str, ...]] = {}
+
+# Module defining each job, by job name.
+QUERY_MODULES: dict[str, str] = {
+    name: f"tidemark.plans.{module}"
+    for module, names in {
+        "basketball": [n for n in ORACLE_SQL if hasattr(basketball, n)],
+    }.items()
+    for name in names
+}
+

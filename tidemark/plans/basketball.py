@@ -139,7 +139,7 @@ def game_details_violations(details: DataFrame, games: DataFrame) -> DataFrame:
     repeated = repeated_keys(details, LINE_KEY)
     unknown = details.join(g, "game_id", "left_anti")
     mins = c("min")
-    bad_minutes = details.filter(mins.isNotNull() & ~mins.rlike(r"^\d+:\d+$") & ~mins.rlike(r"^\d+$"))
+    bad_minutes = details.filter(mins.isNotNull() & ~mins.rlike(r"^\d+:\d+\z") & ~mins.rlike(r"^\d+\z"))
     in_game = details.join(g, "game_id", "inner")
     team_ok = F.coalesce((c("team_id") == c("home_team_id")) | (c("team_id") == c("visitor_team_id")),
                          F.lit(False))
@@ -325,3 +325,186 @@ def players_activity_scd(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = player_seasons(spark, data_dir).select("player_id", "is_active", "current_season")
     return scd2_backfill(rows, ["player_id"], ["is_active"], "current_season",
                          start="start_season", end="end_season", stamp="current_season")
+
+
+# Reference SQL (DuckDB, over views named after the raw tables) -----------------------------
+
+_UNIQUE = """
+WITH g AS (SELECT DISTINCT ON (game_id) * FROM games),
+d AS (SELECT DISTINCT ON (game_id, team_id, player_id) * FROM game_details)"""
+
+_PLAYED = ("(d.comment IS NULL OR NOT (starts_with(d.comment, 'DNP') OR starts_with(d.comment, 'DND')"
+           " OR starts_with(d.comment, 'NWT')))")
+
+TEAM_SEASON_STANDINGS_SQL = """
+WITH g AS (SELECT DISTINCT ON (game_id) * FROM games WHERE home_team_wins IS NOT NULL),
+r AS (SELECT home_team_id AS team_id, season, home_team_wins = 1 AS won, pts_home AS pf, pts_away AS pa FROM g
+      UNION ALL
+      SELECT visitor_team_id, season, home_team_wins = 0, pts_away, pts_home FROM g)
+SELECT team_id, season, count(*) AS games, count(*) FILTER (WHERE won) AS wins,
+       count(*) FILTER (WHERE NOT won) AS losses, sum(pf)::BIGINT AS points_for,
+       sum(pa)::BIGINT AS points_against,
+       (count(*) FILTER (WHERE won))::DOUBLE / count(*) AS win_pct
+FROM r GROUP BY team_id, season
+"""
+
+TEAM_HOME_AWAY_RECORD_SQL = """
+WITH g AS (SELECT DISTINCT ON (game_id) * FROM games WHERE home_team_wins IS NOT NULL),
+r AS (SELECT home_team_id AS team_id, TRUE AS is_home, home_team_wins = 1 AS won FROM g
+      UNION ALL SELECT visitor_team_id, FALSE, home_team_wins = 0 FROM g)
+SELECT team_id,
+       count(*) FILTER (WHERE is_home AND won) AS home_wins,
+       count(*) FILTER (WHERE is_home AND NOT won) AS home_losses,
+       count(*) FILTER (WHERE NOT is_home AND won) AS away_wins,
+       count(*) FILTER (WHERE NOT is_home AND NOT won) AS away_losses
+FROM r GROUP BY team_id
+"""
+
+MOST_WINS_TEAM_SQL = """
+WITH g AS (SELECT DISTINCT ON (game_id) * FROM games),
+w AS (SELECT CASE WHEN home_team_wins = 1 THEN home_team_id ELSE visitor_team_id END AS team_id, game_id
+      FROM g WHERE home_team_wins IN (0, 1)),
+t AS (SELECT team_id, count(DISTINCT game_id) AS total_wins FROM w GROUP BY team_id)
+SELECT * FROM t WHERE total_wins = (SELECT max(total_wins) FROM t)
+"""
+
+TEAM_BEST_90_GAME_STRETCH_SQL = """
+WITH g AS (SELECT DISTINCT ON (game_id) * FROM games),
+r AS (SELECT home_team_id AS team_id, game_date_est, game_id, coalesce(home_team_wins, 0) AS win FROM g
+      UNION ALL
+      SELECT visitor_team_id, game_date_est, game_id, coalesce(1 - home_team_wins, 0) FROM g),
+s AS (SELECT team_id, sum(win) OVER (PARTITION BY team_id ORDER BY game_date_est, game_id
+                                     ROWS BETWEEN 89 PRECEDING AND CURRENT ROW) AS w FROM r)
+SELECT team_id, max(w)::BIGINT AS max_wins_90 FROM s GROUP BY team_id
+"""
+
+PLAYER_SEASON_TOTALS_SQL = _UNIQUE + f""",
+p AS (SELECT d.*, g.season FROM d JOIN g USING (game_id) WHERE {_PLAYED})
+SELECT player_id, season, count(*) AS games_played, sum(coalesce(pts, 0))::BIGINT AS points,
+       sum(coalesce(reb, 0))::BIGINT AS rebounds, sum(coalesce(ast, 0))::BIGINT AS assists,
+       sum(coalesce(pts, 0))::DOUBLE / count(*) AS points_per_game
+FROM p GROUP BY player_id, season
+"""
+
+LONGEST_SCORING_STREAK_SQL = _UNIQUE + """,
+l AS (SELECT d.player_id, g.game_date_est, d.game_id, d.pts FROM d JOIN g USING (game_id)),
+f AS (SELECT player_id, pts,
+             sum(CASE WHEN pts <= 10 THEN 1 ELSE 0 END) OVER (
+                 PARTITION BY player_id ORDER BY game_date_est, game_id ROWS UNBOUNDED PRECEDING) AS run
+      FROM l),
+r AS (SELECT player_id, run, count(*) FILTER (WHERE pts > 10) AS len FROM f GROUP BY player_id, run)
+SELECT player_id, max(len)::BIGINT AS longest_streak FROM r GROUP BY player_id
+"""
+
+MOST_POINTS_PLAYER_TEAM_SQL = _UNIQUE + """,
+s AS (SELECT d.player_id, d.team_id, sum(coalesce(d.pts, 0))::BIGINT AS total_points
+      FROM d JOIN g USING (game_id) GROUP BY d.player_id, d.team_id)
+SELECT * FROM s WHERE total_points = (SELECT max(total_points) FROM s)
+"""
+
+MOST_POINTS_PLAYER_SEASON_SQL = _UNIQUE + """,
+s AS (SELECT d.player_id, g.season, sum(coalesce(d.pts, 0))::BIGINT AS total_points
+      FROM d JOIN g USING (game_id) GROUP BY d.player_id, g.season)
+SELECT * FROM s WHERE total_points = (SELECT max(total_points) FROM s)
+"""
+
+GAME_STATS_GROUPING_SETS_SQL = _UNIQUE + """,
+s AS (SELECT d.player_id, d.team_id, g.season, d.game_id, coalesce(d.pts, 0) AS points,
+             CASE WHEN g.home_team_wins IS NULL THEN NULL
+                  WHEN d.team_id = g.home_team_id THEN g.home_team_wins = 1
+                  WHEN d.team_id = g.visitor_team_id THEN g.home_team_wins = 0
+                  ELSE FALSE END AS won,
+             first_value(d.player_name) OVER (PARTITION BY d.player_id
+                                              ORDER BY g.game_date_est DESC, d.game_id DESC) AS player_name
+      FROM d JOIN g USING (game_id))
+SELECT CASE WHEN grouping(player_id) = 0 AND grouping(team_id) = 0 THEN 'player_team'
+            WHEN grouping(player_id) = 0 THEN 'player_season' ELSE 'team' END AS level,
+       player_id,
+       CASE WHEN grouping(player_id) = 1 THEN '(overall)' ELSE player_name END AS player_name,
+       team_id, season, sum(points)::BIGINT AS total_points,
+       count(DISTINCT CASE WHEN won THEN game_id END) AS total_wins
+FROM s
+GROUP BY GROUPING SETS ((player_id, player_name, team_id), (player_id, player_name, season), (team_id))
+"""
+
+GAME_DETAILS_VALIDATION_SQL = """
+WITH g AS (SELECT DISTINCT ON (game_id) game_id, home_team_id, visitor_team_id FROM games)
+SELECT 'repeated_line' AS rule, game_id, team_id, player_id, count(*) AS rows
+FROM game_details GROUP BY game_id, team_id, player_id HAVING count(*) > 1
+UNION ALL
+SELECT 'unknown_game', game_id, team_id, player_id, 1 FROM game_details d
+WHERE NOT EXISTS (SELECT 1 FROM g WHERE g.game_id = d.game_id)
+UNION ALL
+SELECT 'bad_minutes', game_id, team_id, player_id, 1 FROM game_details
+WHERE min IS NOT NULL AND NOT regexp_full_match(min, '[0-9]+:[0-9]+') AND NOT regexp_full_match(min, '[0-9]+')
+UNION ALL
+SELECT 'team_not_in_game', d.game_id, d.team_id, d.player_id, 1 FROM game_details d JOIN g USING (game_id)
+WHERE NOT coalesce(d.team_id = g.home_team_id OR d.team_id = g.visitor_team_id, FALSE)
+UNION ALL
+SELECT 'rebounds', game_id, team_id, player_id, 1 FROM game_details WHERE reb <> oreb + dreb
+"""
+
+FCT_GAME_DETAILS_LOAD_SQL = _UNIQUE + """
+SELECT g.game_date_est AS dim_game_date, g.season AS dim_season, d.team_id AS dim_team_id,
+       d.player_id AS dim_player_id, d.player_name AS dim_player_name,
+       d.start_position AS dim_start_position, d.team_id = g.home_team_id AS dim_is_playing_at_home,
+       coalesce(contains(d.comment, 'DNP'), FALSE) AS dim_did_not_play,
+       coalesce(contains(d.comment, 'DND'), FALSE) AS dim_did_not_dress,
+       coalesce(contains(d.comment, 'NWT'), FALSE) AS dim_not_with_team,
+       CASE WHEN regexp_full_match(d.min, '[0-9]+:[0-9]+')
+              THEN round(CAST(split_part(d.min, ':', 1) AS DOUBLE)
+                         + CAST(split_part(d.min, ':', 2) AS DOUBLE) / 60, 2)
+            WHEN regexp_full_match(d.min, '[0-9]+') THEN CAST(d.min AS DOUBLE) END AS m_minutes,
+       d.fgm AS m_fgm, d.fga AS m_fga, d.fg3m AS m_fg3m, d.fg3a AS m_fg3a, d.ftm AS m_ftm,
+       d.fta AS m_fta, d.oreb AS m_oreb, d.dreb AS m_dreb, d.reb AS m_reb, d.ast AS m_ast,
+       d.stl AS m_stl, d.blk AS m_blk, d.tov AS m_turnovers, d.pf AS m_pf, d.pts AS m_pts,
+       d.plus_minus AS m_plus_minus
+FROM d JOIN g USING (game_id)
+"""
+
+_PLAYER_SEASON_ROWS = _UNIQUE + f""",
+l AS (SELECT d.player_id, d.player_name, d.game_id, g.game_date_est, g.season, {_PLAYED} AS played
+      FROM d JOIN g USING (game_id)),
+ps AS (SELECT player_id, season, count(DISTINCT CASE WHEN played THEN game_id END) AS games
+       FROM l GROUP BY player_id, season),
+pl AS (SELECT player_id, min(season) FILTER (WHERE games > 0) AS first_active FROM ps GROUP BY player_id),
+nm AS (SELECT DISTINCT player_id,
+              first_value(player_name) OVER (PARTITION BY player_id
+                                             ORDER BY game_date_est DESC, game_id DESC) AS player_name
+       FROM l),
+grid AS (SELECT player_id,
+                unnest(generate_series(first_active, (SELECT max(season) FROM g))) AS current_season
+         FROM pl WHERE first_active IS NOT NULL),
+rows AS (
+  SELECT grid.player_id, nm.player_name, CAST(grid.current_season AS INT) AS current_season,
+         coalesce(ps.games, 0) > 0 AS is_active,
+         CAST(grid.current_season - (SELECT max(p2.season) FROM ps p2
+                                     WHERE p2.player_id = grid.player_id AND p2.games > 0
+                                       AND p2.season <= grid.current_season) AS INT)
+           AS years_since_last_active,
+         CAST(coalesce(ps.games, 0) AS BIGINT) AS games_played
+  FROM grid JOIN nm USING (player_id)
+  LEFT JOIN ps ON ps.player_id = grid.player_id AND ps.season = grid.current_season)"""
+
+PLAYER_SEASONS_CUMULATED_SQL = _PLAYER_SEASON_ROWS + "\nSELECT * FROM rows\n"
+
+PLAYER_STATE_CHANGES_SQL = _PLAYER_SEASON_ROWS + """
+SELECT player_id, current_season, is_active,
+       CASE WHEN lag(is_active) OVER w IS NULL THEN 'New'
+            WHEN lag(is_active) OVER w AND NOT is_active THEN 'Retired'
+            WHEN NOT lag(is_active) OVER w AND is_active THEN 'Returned from Retirement'
+            WHEN lag(is_active) OVER w AND is_active THEN 'Continued Playing'
+            WHEN NOT lag(is_active) OVER w AND NOT is_active THEN 'Stayed Retired'
+            ELSE 'Unknown' END AS state
+FROM rows WINDOW w AS (PARTITION BY player_id ORDER BY current_season)
+"""
+
+PLAYERS_ACTIVITY_SCD_SQL = _PLAYER_SEASON_ROWS + """,
+f AS (SELECT *, CASE WHEN lag(is_active) OVER w IS NULL OR lag(is_active) OVER w <> is_active
+                     THEN 1 ELSE 0 END AS chg
+      FROM rows WINDOW w AS (PARTITION BY player_id ORDER BY current_season)),
+r AS (SELECT *, sum(chg) OVER (PARTITION BY player_id ORDER BY current_season) AS grp FROM f)
+SELECT player_id, is_active, min(current_season) AS start_season, max(current_season) AS end_season,
+       (SELECT max(season) FROM g) AS current_season
+FROM r GROUP BY player_id, grp, is_active
+"""
