@@ -8,7 +8,7 @@ which need a stream or an outside service, have no entry.
 
 from __future__ import annotations
 
-from tidemark.plans import basketball
+from tidemark.plans import actors, basketball, matches
 
 ORACLE_SQL: dict[str, str] = {
     "team_season_standings": basketball.TEAM_SEASON_STANDINGS_SQL,
@@ -25,6 +25,25 @@ ORACLE_SQL: dict[str, str] = {
     "player_seasons_cumulated": basketball.PLAYER_SEASONS_CUMULATED_SQL,
     "player_state_changes": basketball.PLAYER_STATE_CHANGES_SQL,
     "players_activity_scd": basketball.PLAYERS_ACTIVITY_SCD_SQL,
+    "match_tables_ingest": matches.MATCH_TABLES_INGEST_SQL,
+    "match_star_join_build": matches.MATCH_STAR_JOIN_BUILD_SQL,
+    "top_player_avg_kills": matches.TOP_PLAYER_AVG_KILLS_SQL,
+    "most_played_playlist": matches.MOST_PLAYED_PLAYLIST_SQL,
+    "most_played_map": matches.MOST_PLAYED_MAP_SQL,
+    "top_map_for_killing_spree": matches.TOP_MAP_FOR_KILLING_SPREE_SQL,
+    "player_kill_death_ratio": matches.PLAYER_KILL_DEATH_RATIO_SQL,
+    "map_medal_classification_counts": matches.MAP_MEDAL_CLASSIFICATION_COUNTS_SQL,
+    "medal_top_players": matches.MEDAL_TOP_PLAYERS_SQL,
+    "match_tables_validation": matches.MATCH_TABLES_VALIDATION_SQL,
+    "actors_cumulative_backfill": actors.ACTORS_CUMULATIVE_BACKFILL_SQL,
+    "actors_cumulative_step": actors.ACTORS_CUMULATIVE_STEP_SQL,
+    "actors_yearly_roll": actors.ACTORS_YEARLY_ROLL_SQL,
+    "actor_state_changes": actors.ACTOR_STATE_CHANGES_SQL,
+    "actor_quality_class_counts": actors.ACTOR_QUALITY_CLASS_COUNTS_SQL,
+    "actors_history_scd_backfill": actors.ACTORS_HISTORY_SCD_BACKFILL_SQL,
+    "actors_history_scd_step": actors.ACTORS_HISTORY_SCD_STEP_SQL,
+    "actors_history_scd_roll": actors.ACTORS_HISTORY_SCD_ROLL_SQL,
+    "actor_films_validation": actors.ACTOR_FILMS_VALIDATION_SQL,
 }
 
 # Columns holding JSON text, compared parsed (spacing and key order may differ).
@@ -35,6 +54,8 @@ QUERY_MODULES: dict[str, str] = {
     name: f"tidemark.plans.{module}"
     for module, names in {
         "basketball": [n for n in ORACLE_SQL if hasattr(basketball, n)],
+        "matches": [n for n in ORACLE_SQL if hasattr(matches, n)],
+        "actors": [n for n in ORACLE_SQL if hasattr(actors, n)],
     }.items()
     for name in names
 }

@@ -264,3 +264,87 @@ def actor_films_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every violation of the actors dimension's rules, written to quarantine."""
     return quarantine(spark, actor_films_violations(load(spark, data_dir, "actor_films")),
                       data_dir, "actor_films")
+
+
+# Reference SQL (DuckDB, over views named after the raw tables) -----------------------------
+
+_SNAPSHOTS = """
+WITH c AS (SELECT DISTINCT actor, filmid, film, year, votes, rating FROM actor_films),
+last AS (SELECT max(year) AS y FROM actor_films),
+a AS (SELECT actor, max(actorid) AS actorid, min(year) AS first_year FROM actor_films GROUP BY actor),
+grid AS (SELECT actor, actorid, first_year,
+                unnest(generate_series(first_year, (SELECT y FROM last))) AS current_year FROM a),
+snap AS (
+  SELECT g.actorid, g.actor, g.first_year, CAST(g.current_year AS INT) AS current_year,
+         (SELECT list(struct_pack(filmid := c.filmid, film := c.film, year := c.year,
+                                  votes := c.votes, rating := c.rating) ORDER BY c.year, c.filmid)
+          FROM c WHERE c.actor = g.actor AND c.year <= g.current_year) AS films,
+         (SELECT max(c.year) FROM c WHERE c.actor = g.actor AND c.year <= g.current_year) AS last_year,
+         (SELECT c.rating FROM c WHERE c.actor = g.actor AND c.year <= g.current_year
+          ORDER BY c.year DESC, c.filmid DESC LIMIT 1) AS last_rating
+  FROM grid g),
+snapshots AS (
+  SELECT actorid, actor, films,
+         CASE WHEN last_rating > 8 THEN 'star' WHEN last_rating > 7 THEN 'good'
+              WHEN last_rating > 6 THEN 'average' ELSE 'bad' END AS quality_class,
+         last_year = current_year AS is_active,
+         CAST(current_year - last_year AS INT) AS years_since_last_film, current_year, first_year
+  FROM snap)"""
+
+ACTORS_CUMULATIVE_BACKFILL_SQL = _SNAPSHOTS + """
+SELECT actorid, actor, films, quality_class, is_active, years_since_last_film, current_year
+FROM snapshots
+"""
+
+ACTORS_CUMULATIVE_STEP_SQL = _SNAPSHOTS + """
+SELECT actorid, actor, films, quality_class, is_active, current_year FROM snapshots
+WHERE current_year = (SELECT y FROM last)
+"""
+
+ACTORS_YEARLY_ROLL_SQL = _SNAPSHOTS + """
+SELECT actorid, actor, films, quality_class, is_active, current_year FROM snapshots
+"""
+
+ACTOR_STATE_CHANGES_SQL = _SNAPSHOTS + """
+SELECT actor, current_year, is_active,
+       CASE WHEN lag(is_active) OVER w IS NULL THEN 'New'
+            WHEN lag(is_active) OVER w AND NOT is_active THEN 'Retired'
+            WHEN NOT lag(is_active) OVER w AND is_active THEN 'Returned from Retirement'
+            WHEN lag(is_active) OVER w AND is_active THEN 'Continued Playing'
+            WHEN NOT lag(is_active) OVER w AND NOT is_active THEN 'Stayed Retired'
+            ELSE 'Unknown' END AS state
+FROM snapshots WINDOW w AS (PARTITION BY actor ORDER BY current_year)
+"""
+
+ACTOR_QUALITY_CLASS_COUNTS_SQL = _SNAPSHOTS + """
+SELECT current_year, quality_class, is_active, count(*) AS actors
+FROM snapshots GROUP BY current_year, quality_class, is_active
+"""
+
+_HISTORY = _SNAPSHOTS + """,
+f AS (SELECT actor, current_year, quality_class, is_active,
+             CASE WHEN lag(current_year) OVER w IS NULL
+                    OR lag(quality_class) OVER w IS DISTINCT FROM quality_class
+                    OR lag(is_active) OVER w IS DISTINCT FROM is_active THEN 1 ELSE 0 END AS chg
+      FROM snapshots WINDOW w AS (PARTITION BY actor ORDER BY current_year)),
+r AS (SELECT *, sum(chg) OVER (PARTITION BY actor ORDER BY current_year) AS grp FROM f)
+SELECT actor, quality_class, is_active, min(current_year) AS start_year, max(current_year) AS end_year,
+       (SELECT y FROM last) AS current_year
+FROM r GROUP BY actor, grp, quality_class, is_active
+"""
+
+ACTORS_HISTORY_SCD_BACKFILL_SQL = _HISTORY
+ACTORS_HISTORY_SCD_STEP_SQL = _HISTORY
+ACTORS_HISTORY_SCD_ROLL_SQL = _HISTORY
+
+ACTOR_FILMS_VALIDATION_SQL = """
+SELECT 'repeated_credit' AS rule, min(actor) AS actor, actorid, filmid, count(*) AS rows
+FROM actor_films GROUP BY actorid, filmid HAVING count(*) > 1
+UNION ALL
+SELECT 'name_shared', actor, NULL, NULL, count(DISTINCT actorid) FROM actor_films
+GROUP BY actor HAVING count(DISTINCT actorid) > 1
+UNION ALL
+SELECT 'null_rating', actor, actorid, filmid, 1 FROM actor_films WHERE rating IS NULL
+UNION ALL
+SELECT 'rating_range', actor, actorid, filmid, 1 FROM actor_films WHERE rating < 0 OR rating > 10
+"""

@@ -259,3 +259,99 @@ def match_tables_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     v = match_violations(frames["matches"], frames["match_details"],
                          frames["medals_matches_players"], frames["maps"], frames["medals"])
     return quarantine(spark, v, data_dir, "match_tables")
+
+
+# Reference SQL (DuckDB, over views named after the raw tables) -----------------------------
+
+MATCH_TABLES_INGEST_SQL = """
+SELECT match_id, mapid AS map_id, playlist_id, game_variant_id, completion_date FROM matches
+"""
+
+MATCH_STAR_JOIN_BUILD_SQL = """
+SELECT d.match_id, d.player_gamertag, d.player_total_kills, d.player_total_deaths, d.did_win,
+       m.playlist_id, a.medal_id, m.mapid AS map_id, m.completion_date, a.count
+FROM (SELECT DISTINCT match_id, player_gamertag, player_total_kills, player_total_deaths, did_win
+      FROM match_details) d
+JOIN (SELECT DISTINCT match_id, mapid, playlist_id, completion_date FROM matches) m USING (match_id)
+JOIN (SELECT DISTINCT * FROM medals_matches_players) a
+  ON a.match_id = d.match_id AND a.player_gamertag = d.player_gamertag
+JOIN (SELECT DISTINCT mapid FROM maps) mp ON mp.mapid = m.mapid
+JOIN (SELECT DISTINCT medal_id FROM medals) md ON md.medal_id = a.medal_id
+"""
+
+TOP_PLAYER_AVG_KILLS_SQL = """
+WITH d AS (SELECT DISTINCT match_id, player_gamertag, player_total_kills FROM match_details
+           WHERE player_total_kills IS NOT NULL),
+a AS (SELECT player_gamertag, avg(player_total_kills) AS avg_kills, count(*) AS matches
+      FROM d GROUP BY player_gamertag)
+SELECT * FROM a WHERE avg_kills = (SELECT max(avg_kills) FROM a)
+"""
+
+MOST_PLAYED_PLAYLIST_SQL = """
+WITH p AS (SELECT playlist_id, count(DISTINCT match_id) AS plays FROM matches
+           WHERE playlist_id IS NOT NULL GROUP BY playlist_id)
+SELECT * FROM p WHERE plays = (SELECT max(plays) FROM p)
+"""
+
+MOST_PLAYED_MAP_SQL = """
+WITH p AS (SELECT mapid AS map_id, count(DISTINCT match_id) AS plays FROM matches
+           WHERE mapid IS NOT NULL GROUP BY mapid)
+SELECT p.map_id, m.name AS map_name, p.plays
+FROM p LEFT JOIN (SELECT DISTINCT mapid, name FROM maps) m ON m.mapid = p.map_id
+WHERE p.plays = (SELECT max(plays) FROM p)
+"""
+
+TOP_MAP_FOR_KILLING_SPREE_SQL = """
+WITH a AS (SELECT DISTINCT * FROM medals_matches_players),
+k AS (SELECT DISTINCT medal_id FROM medals WHERE name = 'Killing Spree'),
+m AS (SELECT DISTINCT match_id, mapid FROM matches WHERE mapid IS NOT NULL),
+s AS (SELECT m.mapid AS map_id, sum(a.count)::BIGINT AS killing_spree_count
+      FROM a JOIN k USING (medal_id) JOIN m USING (match_id) GROUP BY m.mapid)
+SELECT * FROM s WHERE killing_spree_count = (SELECT max(killing_spree_count) FROM s)
+"""
+
+PLAYER_KILL_DEATH_RATIO_SQL = """
+WITH d AS (SELECT DISTINCT * FROM match_details)
+SELECT player_gamertag, count(DISTINCT match_id) AS matches,
+       count(DISTINCT match_id) FILTER (WHERE did_win) AS wins,
+       sum(player_total_kills)::BIGINT AS kills, sum(player_total_deaths)::BIGINT AS deaths,
+       CASE WHEN sum(player_total_deaths) <> 0
+            THEN sum(player_total_kills)::DOUBLE / sum(player_total_deaths) END AS kd_ratio
+FROM d GROUP BY player_gamertag
+"""
+
+MAP_MEDAL_CLASSIFICATION_COUNTS_SQL = """
+WITH a AS (SELECT DISTINCT * FROM medals_matches_players),
+m AS (SELECT DISTINCT match_id, mapid FROM matches WHERE mapid IS NOT NULL),
+md AS (SELECT DISTINCT medal_id, classification FROM medals)
+SELECT m.mapid AS map_id, md.classification, sum(a.count)::BIGINT AS medals_earned,
+       count(DISTINCT (a.match_id, a.player_gamertag)) AS players
+FROM a JOIN m USING (match_id) JOIN md USING (medal_id) GROUP BY m.mapid, md.classification
+"""
+
+MEDAL_TOP_PLAYERS_SQL = """
+WITH a AS (SELECT DISTINCT * FROM medals_matches_players),
+md AS (SELECT DISTINCT medal_id, name FROM medals),
+e AS (SELECT a.medal_id, md.name AS medal_name, a.player_gamertag, sum(a.count)::BIGINT AS earned
+      FROM a JOIN md USING (medal_id) GROUP BY a.medal_id, md.name, a.player_gamertag)
+SELECT * FROM e WHERE earned = (SELECT max(earned) FROM e e2 WHERE e2.medal_id = e.medal_id)
+"""
+
+MATCH_TABLES_VALIDATION_SQL = """
+SELECT 'repeated_detail' AS rule, match_id, player_gamertag, NULL::VARCHAR AS medal_id, count(*) AS rows
+FROM match_details GROUP BY match_id, player_gamertag HAVING count(*) > 1
+UNION ALL
+SELECT 'repeated_award', match_id, player_gamertag, medal_id, count(*)
+FROM medals_matches_players GROUP BY match_id, player_gamertag, medal_id HAVING count(*) > 1
+UNION ALL
+SELECT 'null_map', match_id, NULL, NULL, 1 FROM matches WHERE mapid IS NULL
+UNION ALL
+SELECT 'unknown_map', match_id, NULL, NULL, 1 FROM matches
+WHERE mapid IS NOT NULL AND mapid NOT IN (SELECT mapid FROM maps)
+UNION ALL
+SELECT 'unknown_medal', match_id, player_gamertag, medal_id, 1 FROM medals_matches_players
+WHERE medal_id NOT IN (SELECT medal_id FROM medals)
+UNION ALL
+SELECT 'unknown_match', match_id, player_gamertag, NULL, 1 FROM match_details
+WHERE match_id NOT IN (SELECT match_id FROM matches)
+"""
