@@ -8,7 +8,7 @@ which need a stream or an outside service, have no entry.
 
 from __future__ import annotations
 
-from tidemark.plans import actors, basketball, matches
+from tidemark.plans import actors, basketball, devices, matches, web
 
 ORACLE_SQL: dict[str, str] = {
     "team_season_standings": basketball.TEAM_SEASON_STANDINGS_SQL,
@@ -44,6 +44,23 @@ ORACLE_SQL: dict[str, str] = {
     "actors_history_scd_step": actors.ACTORS_HISTORY_SCD_STEP_SQL,
     "actors_history_scd_roll": actors.ACTORS_HISTORY_SCD_ROLL_SQL,
     "actor_films_validation": actors.ACTOR_FILMS_VALIDATION_SQL,
+    "web_events_dedupe": web.WEB_EVENTS_DEDUPE_SQL,
+    "web_events_validation": web.WEB_EVENTS_VALIDATION_SQL,
+    "host_top_referrers": web.HOST_TOP_REFERRERS_SQL,
+    "host_best_7_day_hits": web.HOST_BEST_7_DAY_HITS_SQL,
+    "host_browser_grouping_sets": web.HOST_BROWSER_GROUPING_SETS_SQL,
+    "host_activity_reduced_backfill": web.HOST_ACTIVITY_REDUCED_BACKFILL_SQL,
+    "host_activity_reduced_step": web.HOST_ACTIVITY_REDUCED_STEP_SQL,
+    "host_monthly_totals": web.HOST_MONTHLY_TOTALS_SQL,
+    "user_daily_state_changes": web.USER_DAILY_STATE_CHANGES_SQL,
+    "user_longest_active_streak": web.USER_LONGEST_ACTIVE_STREAK_SQL,
+    "user_weekly_retention": web.USER_WEEKLY_RETENTION_SQL,
+    "device_browser_daily_active": devices.DEVICE_BROWSER_DAILY_ACTIVE_SQL,
+    "user_devices_cumulated_backfill": devices.USER_DEVICES_CUMULATED_BACKFILL_SQL,
+    "user_devices_cumulated_step": devices.USER_DEVICES_CUMULATED_STEP_SQL,
+    "user_devices_daily_roll": devices.USER_DEVICES_DAILY_ROLL_SQL,
+    "device_datelist_int": devices.DEVICE_DATELIST_INT_SQL,
+    "device_activity_windows": devices.DEVICE_ACTIVITY_WINDOWS_SQL,
 }
 
 # Columns holding JSON text, compared parsed (spacing and key order may differ).
@@ -56,6 +73,8 @@ QUERY_MODULES: dict[str, str] = {
         "basketball": [n for n in ORACLE_SQL if hasattr(basketball, n)],
         "matches": [n for n in ORACLE_SQL if hasattr(matches, n)],
         "actors": [n for n in ORACLE_SQL if hasattr(actors, n)],
+        "web": [n for n in ORACLE_SQL if hasattr(web, n) and not hasattr(devices, n)],
+        "devices": [n for n in ORACLE_SQL if hasattr(devices, n)],
     }.items()
     for name in names
 }

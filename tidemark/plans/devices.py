@@ -135,3 +135,57 @@ def device_browser_daily_active(spark: SparkSession, data_dir: str) -> DataFrame
     return rows.groupBy("day", "browser_type").agg(
         F.countDistinct("device_id").alias("active_devices"),
         F.countDistinct("user_id").alias("active_users"))
+
+
+# Reference SQL (DuckDB, over views named after the raw tables) -----------------------------
+
+_DAY = "CAST(e.event_time AT TIME ZONE 'UTC' AS DATE)"
+_ACTIVE = f"""
+WITH dv AS (SELECT DISTINCT ON (device_id) device_id, browser_type FROM devices),
+a AS (SELECT DISTINCT e.user_id, e.device_id, dv.browser_type, {_DAY} AS day
+      FROM web_events e JOIN dv USING (device_id)),
+last AS (SELECT max(CAST(event_time AT TIME ZONE 'UTC' AS DATE)) AS d FROM web_events)"""
+
+DEVICE_BROWSER_DAILY_ACTIVE_SQL = f"""
+WITH dv AS (SELECT DISTINCT ON (device_id) device_id, browser_type FROM devices)
+SELECT {_DAY} AS day, dv.browser_type, count(DISTINCT e.device_id) AS active_devices,
+       count(DISTINCT e.user_id) AS active_users
+FROM web_events e JOIN dv USING (device_id) GROUP BY 1, 2
+"""
+
+_DATELISTS = _ACTIVE + """,
+k AS (SELECT user_id, device_id, browser_type, min(day) AS first FROM a GROUP BY ALL),
+grid AS (SELECT user_id, device_id, browser_type,
+                CAST(unnest(generate_series(first, (SELECT d FROM last), INTERVAL 1 DAY)) AS DATE) AS date
+         FROM k),
+lists AS (
+  SELECT grid.user_id, grid.device_id, grid.browser_type, grid.date,
+         list(a.day ORDER BY a.day) AS device_activity_datelist
+  FROM grid JOIN a ON a.user_id IS NOT DISTINCT FROM grid.user_id AND a.device_id = grid.device_id
+                  AND a.browser_type IS NOT DISTINCT FROM grid.browser_type AND a.day <= grid.date
+  GROUP BY grid.user_id, grid.device_id, grid.browser_type, grid.date)"""
+
+USER_DEVICES_CUMULATED_BACKFILL_SQL = _DATELISTS + "\nSELECT * FROM lists\n"
+USER_DEVICES_DAILY_ROLL_SQL = USER_DEVICES_CUMULATED_BACKFILL_SQL
+USER_DEVICES_CUMULATED_STEP_SQL = _DATELISTS + "\nSELECT * FROM lists WHERE date = (SELECT d FROM last)\n"
+
+_MASKS = _ACTIVE + """,
+m AS (SELECT device_id,
+             bit_or(CASE WHEN (SELECT d FROM last) - day < 32
+                         THEN CAST(1 AS BIGINT) << CAST(31 - ((SELECT d FROM last) - day) AS INT)
+                         ELSE CAST(0 AS BIGINT) END) AS datelist_int
+      FROM a WHERE day <= (SELECT d FROM last) GROUP BY device_id)"""
+
+DEVICE_DATELIST_INT_SQL = _MASKS + """
+SELECT device_id, datelist_int,
+       lpad(CASE WHEN datelist_int = 0 THEN '0' ELSE bin(datelist_int) END, 32, '0') AS datelist_bits
+FROM m
+"""
+
+DEVICE_ACTIVITY_WINDOWS_SQL = _MASKS + """
+SELECT (SELECT d FROM last) AS as_of,
+       count(*) FILTER (WHERE datelist_int & 2147483648 <> 0) AS daily_active,
+       count(*) FILTER (WHERE datelist_int & 4261412864 <> 0) AS weekly_active,
+       count(*) FILTER (WHERE datelist_int & 4294967280 <> 0) AS monthly_active
+FROM m
+"""

@@ -367,3 +367,136 @@ def user_weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("cohort_week", F.col("week_offset").cast("int"), "cohort_users",
                       active.alias("active_users"),
                       (active / F.col("cohort_users")).alias("retention"))
+
+
+# Reference SQL (DuckDB, over views named after the raw tables) -----------------------------
+
+_DAY = "CAST(event_time AT TIME ZONE 'UTC' AS DATE)"
+_HITS = f"""
+WITH h AS (SELECT DISTINCT url, referrer, user_id, host, event_time, {_DAY} AS day FROM web_events)"""
+
+WEB_EVENTS_DEDUPE_SQL = "SELECT DISTINCT * FROM web_events"
+
+WEB_EVENTS_VALIDATION_SQL = f"""
+WITH e AS (SELECT *, {_DAY} AS day FROM web_events),
+dd AS (SELECT day, count(*) AS distinct_hits
+       FROM (SELECT DISTINCT url, referrer, user_id, device_id, host, event_time, day FROM e)
+       GROUP BY day),
+base AS (SELECT day, count(*) AS rows,
+                count(*) FILTER (WHERE user_id IS NULL) AS null_user,
+                count(*) FILTER (WHERE device_id IS NULL) AS null_device,
+                count(*) FILTER (WHERE device_id IS NOT NULL
+                                   AND device_id NOT IN (SELECT device_id FROM devices)) AS unknown_device,
+                count(*) FILTER (WHERE host <> lower(host)) AS non_lowercase_host
+         FROM e GROUP BY day)
+SELECT base.day, rows, distinct_hits, null_user, null_device, unknown_device, non_lowercase_host
+FROM base JOIN dd USING (day)
+"""
+
+HOST_TOP_REFERRERS_SQL = _HITS + """,
+c AS (SELECT host, referrer, count(*) AS hits FROM h WHERE referrer IS NOT NULL GROUP BY host, referrer),
+r AS (SELECT host, CAST(row_number() OVER (PARTITION BY host ORDER BY hits DESC, referrer ASC) AS INT) AS rank,
+             referrer, hits FROM c)
+SELECT * FROM r WHERE rank <= 5
+"""
+
+HOST_BEST_7_DAY_HITS_SQL = _HITS + """,
+d AS (SELECT host, day, count(*) AS hits FROM h GROUP BY host, day),
+b AS (SELECT host, min(day) AS lo, max(day) AS hi FROM d GROUP BY host),
+g AS (SELECT host, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS day FROM b),
+w AS (SELECT g.host, g.day,
+             (SELECT coalesce(sum(d.hits), 0) FROM d
+              WHERE d.host = g.host AND d.day BETWEEN g.day - 6 AND g.day) AS s FROM g)
+SELECT host, max(s)::BIGINT AS best_7_day_hits, first(day ORDER BY s DESC, day ASC) AS window_end
+FROM w GROUP BY host
+"""
+
+HOST_BROWSER_GROUPING_SETS_SQL = """
+WITH h AS (SELECT url, referrer, user_id, host, event_time, min(device_id) AS device_id
+           FROM web_events GROUP BY url, referrer, user_id, host, event_time),
+dv AS (SELECT DISTINCT ON (device_id) device_id, browser_type FROM devices),
+r AS (SELECT h.host, dv.browser_type, h.user_id FROM h LEFT JOIN dv USING (device_id))
+SELECT CASE WHEN grouping(host) = 0 AND grouping(browser_type) = 0 THEN 'host_browser'
+            WHEN grouping(host) = 0 THEN 'host' WHEN grouping(browser_type) = 0 THEN 'browser'
+            ELSE 'overall' END AS level,
+       host, browser_type, count(*) AS hits, count(DISTINCT user_id) AS users
+FROM r GROUP BY GROUPING SETS ((host, browser_type), (host), (browser_type), ())
+"""
+
+_REDUCED = _HITS + """,
+d AS (SELECT host, day, count(*) AS hits, count(DISTINCT user_id) AS visitors FROM h GROUP BY host, day),
+ms AS (SELECT CAST(date_trunc('month', day) AS DATE) AS month, max(day) AS last_day
+       FROM (SELECT CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS day FROM web_events) GROUP BY 1),
+hm AS (SELECT DISTINCT host, CAST(date_trunc('month', day) AS DATE) AS month FROM d),
+grid AS (SELECT hm.host, hm.month,
+                CAST(unnest(generate_series(hm.month, ms.last_day, INTERVAL 1 DAY)) AS DATE) AS day
+         FROM hm JOIN ms USING (month)),
+reduced AS (
+  SELECT grid.host, grid.month,
+         list(coalesce(d.hits, 0)::BIGINT ORDER BY grid.day) AS hit_array,
+         list(coalesce(d.visitors, 0)::BIGINT ORDER BY grid.day) AS unique_visitors
+  FROM grid LEFT JOIN d ON d.host = grid.host AND d.day = grid.day
+  GROUP BY grid.host, grid.month)"""
+
+HOST_ACTIVITY_REDUCED_BACKFILL_SQL = _REDUCED + "\nSELECT * FROM reduced\n"
+
+HOST_ACTIVITY_REDUCED_STEP_SQL = _REDUCED + """
+SELECT * FROM reduced
+WHERE month = (SELECT CAST(date_trunc('month', max(CAST(event_time AT TIME ZONE 'UTC' AS DATE))) AS DATE)
+               FROM web_events)
+"""
+
+HOST_MONTHLY_TOTALS_SQL = _HITS + """,
+d AS (SELECT host, day, count(*) AS hits, count(DISTINCT user_id) AS visitors FROM h GROUP BY host, day)
+SELECT host, CAST(date_trunc('month', day) AS DATE) AS month, sum(hits)::BIGINT AS total_hits,
+       count(*) AS active_days, first(day ORDER BY hits DESC, day ASC) AS peak_day,
+       avg(visitors) AS avg_daily_visitors
+FROM d GROUP BY host, CAST(date_trunc('month', day) AS DATE)
+"""
+
+_USER_DAYS = f"""
+WITH e AS (SELECT DISTINCT user_id, {_DAY} AS day FROM web_events WHERE user_id IS NOT NULL)"""
+
+USER_DAILY_STATE_CHANGES_SQL = _USER_DAYS + f""",
+f AS (SELECT user_id, min(day) AS first FROM e GROUP BY user_id),
+g AS (SELECT user_id,
+             CAST(unnest(generate_series(first, (SELECT max({_DAY}) FROM web_events), INTERVAL 1 DAY))
+                  AS DATE) AS day
+      FROM f),
+a AS (SELECT g.user_id, g.day, e.day IS NOT NULL AS is_active FROM g LEFT JOIN e USING (user_id, day))
+SELECT user_id, day, is_active,
+       CASE WHEN lag(is_active) OVER w IS NULL THEN 'New'
+            WHEN lag(is_active) OVER w AND NOT is_active THEN 'Retired'
+            WHEN NOT lag(is_active) OVER w AND is_active THEN 'Returned from Retirement'
+            WHEN lag(is_active) OVER w AND is_active THEN 'Continued Playing'
+            ELSE 'Stayed Retired' END AS state
+FROM a WINDOW w AS (PARTITION BY user_id ORDER BY day)
+"""
+
+USER_LONGEST_ACTIVE_STREAK_SQL = _USER_DAYS + """,
+i AS (SELECT user_id, day, day - CAST(row_number() OVER (PARTITION BY user_id ORDER BY day) AS INT) AS grp
+      FROM e),
+r AS (SELECT user_id, min(day) AS start, count(*) AS len FROM i GROUP BY user_id, grp),
+n AS (SELECT user_id, count(*) AS active_days FROM e GROUP BY user_id)
+SELECT r.user_id, max(len) AS longest_streak, first(start ORDER BY len DESC, start ASC) AS streak_start,
+       any_value(n.active_days) AS active_days
+FROM r JOIN n USING (user_id) GROUP BY r.user_id
+"""
+
+USER_WEEKLY_RETENTION_SQL = f"""
+WITH e AS (SELECT DISTINCT user_id, CAST(date_trunc('week', {_DAY}) AS DATE) AS week
+           FROM web_events WHERE user_id IS NOT NULL),
+c AS (SELECT user_id, min(week) AS cohort_week FROM e GROUP BY user_id),
+lw AS (SELECT CAST(date_trunc('week', max({_DAY})) AS DATE) AS w FROM web_events),
+sz AS (SELECT cohort_week, count(*) AS cohort_users FROM c GROUP BY cohort_week),
+g AS (SELECT cohort_week, cohort_users,
+             unnest(generate_series(0, CAST(((SELECT w FROM lw) - cohort_week) / 7 AS BIGINT))) AS week_offset
+      FROM sz),
+act AS (SELECT c.cohort_week, CAST((e.week - c.cohort_week) / 7 AS BIGINT) AS week_offset,
+               count(DISTINCT e.user_id) AS active_users
+        FROM e JOIN c USING (user_id) GROUP BY 1, 2)
+SELECT g.cohort_week, CAST(g.week_offset AS INT) AS week_offset, g.cohort_users,
+       coalesce(act.active_users, 0) AS active_users,
+       coalesce(act.active_users, 0)::DOUBLE / g.cohort_users AS retention
+FROM g LEFT JOIN act USING (cohort_week, week_offset)
+"""
