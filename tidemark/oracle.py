@@ -8,7 +8,7 @@ which need a stream or an outside service, have no entry.
 
 from __future__ import annotations
 
-from tidemark.plans import actors, basketball, devices, matches, web
+from tidemark.plans import actors, basketball, devices, matches, traffic, web
 
 ORACLE_SQL: dict[str, str] = {
     "team_season_standings": basketball.TEAM_SEASON_STANDINGS_SQL,
@@ -61,10 +61,23 @@ ORACLE_SQL: dict[str, str] = {
     "user_devices_daily_roll": devices.USER_DEVICES_DAILY_ROLL_SQL,
     "device_datelist_int": devices.DEVICE_DATELIST_INT_SQL,
     "device_activity_windows": devices.DEVICE_ACTIVITY_WINDOWS_SQL,
+    "traffic_parse": traffic.TRAFFIC_PARSE_SQL,
+    "ips_to_resolve": traffic.IPS_TO_RESOLVE_SQL,
+    "traffic_sessions_stream": traffic.TRAFFIC_SESSIONS_STREAM_SQL,
+    "host_session_metrics_stream": traffic.HOST_SESSION_METRICS_STREAM_SQL,
+    "host_pattern_session_average": traffic.HOST_PATTERN_SESSION_AVERAGE_SQL,
+    "compare_hosts_sessions": traffic.COMPARE_HOSTS_SESSIONS_SQL,
+    "country_host_sessions": traffic.COUNTRY_HOST_SESSIONS_SQL,
+    "traffic_late_events_report": traffic.TRAFFIC_LATE_EVENTS_REPORT_SQL,
+    "traffic_geo_enrichment_stream": traffic.TRAFFIC_GEO_ENRICHMENT_STREAM_SQL,
+    "processed_events_topic_export": traffic.PROCESSED_EVENTS_TOPIC_EXPORT_SQL,
 }
 
 # Columns holding JSON text, compared parsed (spacing and key order may differ).
-JSON_COLUMNS: dict[str, tuple[str, ...]] = {}
+JSON_COLUMNS: dict[str, tuple[str, ...]] = {
+    "traffic_geo_enrichment_stream": ("geodata",),
+    "processed_events_topic_export": ("value",),
+}
 
 # Module defining each job, by job name.
 QUERY_MODULES: dict[str, str] = {
@@ -75,6 +88,7 @@ QUERY_MODULES: dict[str, str] = {
         "actors": [n for n in ORACLE_SQL if hasattr(actors, n)],
         "web": [n for n in ORACLE_SQL if hasattr(web, n) and not hasattr(devices, n)],
         "devices": [n for n in ORACLE_SQL if hasattr(devices, n)],
+        "traffic": [n for n in ORACLE_SQL if hasattr(traffic, n)],
     }.items()
     for name in names
 }

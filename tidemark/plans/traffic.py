@@ -310,3 +310,106 @@ def ip_geolocation_resolve(spark: SparkSession, data_dir: str,
     lookup = load(spark, data_dir, "ip_locations").select(*LOCATION_SCHEMA.names) \
         .unionByName(answers)
     return materialize(spark, lookup, data_dir, "ip_locations_resolved")
+
+
+# Reference SQL (DuckDB, over views named after the raw tables) -----------------------------
+
+_PARSED = """
+WITH p AS (
+  SELECT kafka_partition, kafka_offset, kafka_timestamp,
+         json_extract_string(value, '$.url') AS url,
+         json_extract_string(value, '$.referrer') AS referrer,
+         json_extract_string(value, '$.user_agent') AS user_agent,
+         json_extract_string(value, '$.host') AS host,
+         json_extract_string(value, '$.ip') AS ip,
+         json_extract_string(value, '$.headers') AS headers,
+         json_extract_string(value, '$.event_time') AS event_time,
+         CASE WHEN regexp_full_match(json_extract_string(value, '$.event_time'),
+                                     '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[.][0-9]{3}Z')
+              THEN try_strptime(json_extract_string(value, '$.event_time'), '%Y-%m-%dT%H:%M:%S.%gZ')
+         END AS event_timestamp
+  FROM traffic_messages
+  WHERE value IS NOT NULL AND json_valid(value) AND json_type(value) = 'OBJECT')"""
+
+TRAFFIC_PARSE_SQL = _PARSED + """
+SELECT kafka_partition, kafka_offset, url, referrer, user_agent, host, ip, headers, event_time,
+       event_timestamp
+FROM p
+"""
+
+IPS_TO_RESOLVE_SQL = _PARSED + """
+SELECT ip, count(*) AS messages, min(kafka_timestamp) AS first_seen FROM p
+WHERE ip IS NOT NULL AND ip NOT IN (SELECT ip FROM ip_locations) GROUP BY ip
+"""
+
+_SESSIONS = _PARSED + """,
+e AS (SELECT ip, host, event_timestamp AS ts FROM p
+      WHERE event_timestamp IS NOT NULL AND ip IS NOT NULL AND host IS NOT NULL),
+f AS (SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR ts - lag(ts) OVER w > INTERVAL 5 MINUTE
+                     THEN 1 ELSE 0 END AS new
+      FROM e WINDOW w AS (PARTITION BY ip, host ORDER BY ts)),
+g AS (SELECT *, sum(new) OVER (PARTITION BY ip, host ORDER BY ts ROWS UNBOUNDED PRECEDING) AS sid
+      FROM f),
+sessions AS (SELECT min(ts) AS session_start, max(ts) + INTERVAL 5 MINUTE AS session_end, ip, host,
+                    count(*) AS event_count
+             FROM g GROUP BY ip, host, sid)"""
+
+TRAFFIC_SESSIONS_STREAM_SQL = _SESSIONS + "\nSELECT * FROM sessions\n"
+
+HOST_SESSION_METRICS_STREAM_SQL = _SESSIONS + """
+SELECT host, count(*) AS sessions,
+       CAST(round(CAST(sum(event_count) AS DECIMAL(38, 6)) / count(*), 2) AS DECIMAL(10, 2))
+         AS avg_events_per_session
+FROM sessions GROUP BY host
+"""
+
+HOST_PATTERN_SESSION_AVERAGE_SQL = _SESSIONS + """
+SELECT host, avg(event_count) AS avg_events_per_session FROM sessions
+WHERE contains(host, 'fernquill.io') GROUP BY host
+"""
+
+COMPARE_HOSTS_SESSIONS_SQL = _SESSIONS + """,
+per_host AS (SELECT host, avg(event_count) AS avg_events_per_session, count(*) AS total_sessions,
+                    max(epoch_us(session_end) - epoch_us(session_start)) / 1e6 AS longest_session_seconds
+             FROM sessions GROUP BY host)
+SELECT * FROM per_host
+WHERE host IN (SELECT host FROM per_host ORDER BY total_sessions DESC, host ASC LIMIT 3)
+"""
+
+COUNTRY_HOST_SESSIONS_SQL = _SESSIONS + """
+SELECT l.country_code, s.host, count(*) AS sessions, sum(s.event_count)::BIGINT AS events
+FROM sessions s LEFT JOIN ip_locations l USING (ip) GROUP BY l.country_code, s.host
+"""
+
+TRAFFIC_LATE_EVENTS_REPORT_SQL = _PARSED + """,
+e AS (SELECT * FROM p WHERE event_timestamp IS NOT NULL),
+w AS (SELECT *, max(event_timestamp) OVER (ORDER BY kafka_timestamp, kafka_partition, kafka_offset
+                                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                - INTERVAL 15 SECOND AS watermark
+      FROM e)
+SELECT kafka_partition, kafka_offset, host, event_timestamp, watermark,
+       (epoch_us(watermark) - epoch_us(event_timestamp)) / 1e6 AS lateness_seconds
+FROM w WHERE event_timestamp < watermark
+"""
+
+TRAFFIC_GEO_ENRICHMENT_STREAM_SQL = _PARSED + """
+SELECT p.kafka_partition, p.kafka_offset, p.ip, p.event_timestamp, p.referrer, p.host, p.url,
+       CASE WHEN l.ip IS NOT NULL
+            THEN json_object('country', coalesce(l.country_code, ''), 'state', coalesce(l.region_name, ''),
+                             'city', coalesce(l.city_name, ''))::VARCHAR
+            ELSE '{}' END AS geodata
+FROM p LEFT JOIN ip_locations l ON l.ip = p.ip
+"""
+
+PROCESSED_EVENTS_TOPIC_EXPORT_SQL = _PARSED + """
+SELECT p.kafka_partition AS source_partition, p.kafka_offset AS source_offset,
+       json_object('ip', p.ip,
+                   'event_timestamp', strftime(p.event_timestamp, '%Y-%m-%dT%H:%M:%S.%g'),
+                   'referrer', p.referrer, 'host', p.host, 'url', p.url,
+                   'geodata', CASE WHEN l.ip IS NOT NULL
+                                   THEN json_object('country', coalesce(l.country_code, ''),
+                                                    'state', coalesce(l.region_name, ''),
+                                                    'city', coalesce(l.city_name, ''))::VARCHAR
+                                   ELSE '{}' END)::VARCHAR AS value
+FROM p LEFT JOIN ip_locations l ON l.ip = p.ip
+"""

@@ -102,12 +102,12 @@ def session_stream(events: DataFrame, *, gap: str = SESSION_GAP,
 
     The watermark trails the greatest event time by ``delay``; events older
     than the watermark are dropped and counted by Spark as late.  Rows with
-    a NULL ip or host still advance the watermark (so a punctuation row can
-    close idle sessions) but form no session.
+    a NULL ip or host are kept until after the aggregation and removed by
+    the sink: a filter on them here would be pushed below the watermark, and
+    punctuation rows (which have neither) must reach it to advance event time.
     """
     timed = events.filter(F.col("event_timestamp").isNotNull()).withWatermark("event_timestamp", delay)
-    keyed = timed.filter(F.col("ip").isNotNull() & F.col("host").isNotNull())
-    return sessionize(keyed, ["ip", "host"], "event_timestamp", gap)
+    return sessionize(timed, ["ip", "host"], "event_timestamp", gap)
 
 
 def fold_metrics(previous: DataFrame | None, partial: DataFrame) -> DataFrame:
@@ -137,15 +137,16 @@ class SessionSinks:
     def write(self, batch: DataFrame, batch_id: int) -> None:
         # The micro-batch (bounded by the trigger) is kept for the two sinks,
         # so the stateful aggregation behind it runs once per batch.
-        closed = batch.select(*SESSION_SCHEMA.names).persist()
+        cached = batch.select(*SESSION_SCHEMA.names).persist()
         try:
+            closed = cached.filter(F.col("ip").isNotNull() & F.col("host").isNotNull())
             write_batch_partition(closed, self.sessions_path, batch_id)
             partial = closed.groupBy("host").agg(F.count(F.lit(1)).alias("sessions"),
                                                  F.sum("event_count").alias("events"))
             previous = self._totals_before(batch_id)
             write_batch_partition(fold_metrics(previous, partial), self.metrics_path, batch_id)
         finally:
-            closed.unpersist()
+            cached.unpersist()
 
     def _totals_before(self, batch_id: int) -> DataFrame | None:
         versions = read_batches(self.spark, self.metrics_path, METRICS_PARTIAL_SCHEMA)
