@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.session import work_path
+from tidemark.sources.catalog import rebalanced
 from tidemark.sources.tables import read_source
 
 
@@ -21,9 +22,10 @@ def materialize(spark: SparkSession, df: DataFrame, data_dir: str, name: str, *,
     does not recompute (or re-plan) the job that produced it.
     """
     path = work_path(spark, data_dir, name)
-    writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = rebalanced(df, partition_by).write.mode("overwrite").partitionBy(*partition_by)
+    else:
+        writer = df.write.mode("overwrite")
     writer.parquet(path)
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 

@@ -67,16 +67,28 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str],
     encoding far more effective, so the files get smaller.  The sort is local
     to each task: no extra shuffle.
     """
-    out = df
+    out = rebalanced(df, partition_by)
     if sort_by:
         out = out.sortWithinPartitions(*partition_by, *sort_by)
     (out.write.mode(mode).option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by).parquet(path))
 
 
+def rebalanced(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Group rows by output partition before a partitioned write.
+
+    Without this every task writes a file into every partition it holds
+    rows for (tasks x partitions small files).  The rebalance hint shuffles
+    rows by the partition columns and lets adaptive execution size the
+    write tasks: small partitions are coalesced and a partition too big for
+    one task is split, so a hot period does not become one huge task.
+    """
+    return df.hint("rebalance", *partition_by)
+
+
 def write_snapshot(df: DataFrame, path: str, period_col: str) -> None:
     """Replace only the periods present in ``df`` inside a partitioned table."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rebalanced(df, [period_col]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(period_col).parquet(path))
 
 
