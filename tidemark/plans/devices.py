@@ -21,7 +21,7 @@ from tidemark.operators.datelist import DATES, datelist_backfill, datelist_step
 from tidemark.operators.roll import period_range, read_partition, read_state, run_roll
 from tidemark.operators.validation import check_constraints, require
 from tidemark.plans.common import load, materialize
-from tidemark.plans.web import _day_bounds, last_event_day
+from tidemark.plans.web import _day_bounds, events_between, last_event_day
 from tidemark.session import work_path
 from tidemark.sources.catalog import write_snapshot
 
@@ -34,9 +34,10 @@ STATE_SCHEMA = T.StructType([T.StructField("user_id", T.LongType()),
 OUTPUT = ["user_id", "device_id", "browser_type", "date", "device_activity_datelist"]
 
 
-def device_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def device_days(spark: SparkSession, data_dir: str, first: dt.date | None = None,
+                last: dt.date | None = None) -> DataFrame:
     """Distinct (user_id, device_id, browser_type, day) activity of known devices."""
-    hits = (load(spark, data_dir, "web_events").filter(F.col("device_id").isNotNull())
+    hits = (events_between(spark, data_dir, first, last).filter(F.col("device_id").isNotNull())
             .select("user_id", "device_id", utc_day("event_time").alias("day")).distinct())
     devices = load(spark, data_dir, "devices").select("device_id", "browser_type") \
         .dropDuplicates(["device_id"])
@@ -48,8 +49,7 @@ def user_devices_cumulated_backfill(spark: SparkSession, data_dir: str,
     """Every key's cumulative date list for every day up to ``end``, written by date."""
     if end is None:
         end = last_event_day(spark, data_dir)
-    active = device_days(spark, data_dir).filter(F.col("day") <= F.lit(end))
-    rows = datelist_backfill(active, KEYS, F.lit(end))
+    rows = datelist_backfill(device_days(spark, data_dir, last=end), KEYS, F.lit(end))
     out = materialize(spark, rows.select(*OUTPUT), data_dir, "user_devices_cumulated",
                       partition_by=["date"])
     require(check_constraints(out.select(*KEYS, "date"), keys=[*KEYS, "date"]),
@@ -62,14 +62,13 @@ def user_devices_cumulated_step(spark: SparkSession, data_dir: str,
     """Day ``day``'s lists from yesterday's partition and the day's activity."""
     if day is None:
         day = last_event_day(spark, data_dir)
-    active = device_days(spark, data_dir)
     yesterday = day - dt.timedelta(days=1)
     state = work_path(spark, data_dir, "user_devices_state")
-    prev = datelist_backfill(active.filter(F.col("day") <= F.lit(yesterday)), KEYS,
+    prev = datelist_backfill(device_days(spark, data_dir, last=yesterday), KEYS,
                              F.lit(yesterday), start=F.lit(yesterday))
     write_snapshot(prev.select(*STATE_SCHEMA.names), state, "date")
     prev = read_partition(spark, state, "date", yesterday, STATE_SCHEMA)
-    step = datelist_step(prev, active.filter(F.col("day") == F.lit(day)), KEYS, day)
+    step = datelist_step(prev, device_days(spark, data_dir, day, day), KEYS, day)
     write_snapshot(step.select(*STATE_SCHEMA.names), state, "date")
     return read_partition(spark, state, "date", day, STATE_SCHEMA).select(*OUTPUT)
 
@@ -77,12 +76,11 @@ def user_devices_cumulated_step(spark: SparkSession, data_dir: str,
 def user_devices_daily_roll(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the daily date-list step for every event day, resumably."""
     lo, hi = _day_bounds(spark, data_dir)
-    active = device_days(spark, data_dir)
     empty = spark.createDataFrame([], STATE_SCHEMA)
 
     def step(day, prev):
         return datelist_step(prev if prev is not None else empty,
-                             active.filter(F.col("day") == F.lit(day)), KEYS, day)
+                             device_days(spark, data_dir, day, day), KEYS, day)
 
     table = work_path(spark, data_dir, "user_devices_rolled")
     run_roll(spark, period_range(lo, hi), step, table_path=table,
@@ -99,7 +97,7 @@ def device_masks(spark: SparkSession, data_dir: str, day: dt.date, width: int =
     idle for the whole range still appear, with mask 0).
     """
     d = F.lit(day)
-    active = device_days(spark, data_dir).filter(F.col("day") <= d)
+    active = device_days(spark, data_dir, last=day)
     age = F.datediff(d, F.col("day"))
     bit = F.when(age < width, shift_left(F.lit(width - 1) - age)) \
         .otherwise(F.lit(0).cast("bigint"))

@@ -35,9 +35,31 @@ def events(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "web_events")
 
 
-def unique_hits(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
-    """Deduplicated hits with their UTC ``day``; ``extra`` columns come from any copy."""
+def utc_midnight(day: dt.date) -> dt.datetime:
+    return dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
+
+
+def events_between(spark: SparkSession, data_dir: str, first: dt.date | None = None,
+                   last: dt.date | None = None) -> DataFrame:
+    """Raw hits whose UTC day lies in ``[first, last]`` (either end open when None).
+
+    The bounds are plain comparisons on event_time, so they reach the
+    parquet scan as pushed filters (row groups outside the range are
+    skipped).  Filtering before deduplication is exact: event_time is part
+    of the dedup key, so copies of a hit always share its day.
+    """
     e = events(spark, data_dir)
+    if first is not None:
+        e = e.filter(F.col("event_time") >= F.lit(utc_midnight(first)))
+    if last is not None:
+        e = e.filter(F.col("event_time") < F.lit(utc_midnight(last + dt.timedelta(days=1))))
+    return e
+
+
+def unique_hits(spark: SparkSession, data_dir: str, *extra: str, first: dt.date | None = None,
+                last: dt.date | None = None) -> DataFrame:
+    """Deduplicated hits with their UTC ``day``; ``extra`` columns come from any copy."""
+    e = events_between(spark, data_dir, first, last)
     if extra:
         hits = e.groupBy(*HIT_KEY).agg(*[F.min(x).alias(x) for x in extra])
     else:
@@ -45,9 +67,10 @@ def unique_hits(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
     return hits.withColumn("day", utc_day("event_time"))
 
 
-def daily_host_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_host_hits(spark: SparkSession, data_dir: str, first: dt.date | None = None,
+                    last: dt.date | None = None) -> DataFrame:
     """Deduplicated hits and distinct signed-in visitors per host and day."""
-    return unique_hits(spark, data_dir).groupBy("host", "day").agg(
+    return unique_hits(spark, data_dir, first=first, last=last).groupBy("host", "day").agg(
         F.count(F.lit(1)).alias("hits"), F.countDistinct("user_id").alias("visitors"))
 
 
@@ -204,16 +227,15 @@ def host_activity_reduced_step(spark: SparkSession, data_dir: str, day: dt.date
     """
     if day is None:
         day = last_event_day(spark, data_dir)
-    daily = daily_host_hits(spark, data_dir)
     month = day.replace(day=1)
     previous = None
     if day.day > 1:
-        before = daily.filter((F.col("day") >= F.lit(month)) & (F.col("day") < F.lit(day)))
+        before = daily_host_hits(spark, data_dir, month, day - dt.timedelta(days=1))
         slots = before.sparkSession.createDataFrame([(month, day.day - 1)], "month date, _slots int")
         prev_path = work_path(spark, data_dir, "host_activity_reduced_step_previous")
         write_snapshot(reduced_backfill(before, slots).select(*REDUCED_SCHEMA.names), prev_path, "month")
         previous = read_partition(spark, prev_path, "month", month, REDUCED_SCHEMA)
-    today = daily.filter(F.col("day") == F.lit(day)).select(
+    today = daily_host_hits(spark, data_dir, day, day).select(
         "host", *[F.col(src).alias(out) for out, src in REDUCED_METRICS.items()])
     step = reduced_step(previous, today, ["host"], list(REDUCED_METRICS), day)
     target = work_path(spark, data_dir, "host_activity_reduced_daily")
@@ -245,8 +267,10 @@ HOSTS_SCHEMA = T.StructType([T.StructField("host", T.StringType()),
                              T.StructField("date", T.DateType())])
 
 
-def _daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return unique_hits(spark, data_dir).groupBy("host", "day").agg(F.count(F.lit(1)).alias("hits"))
+def _daily_counts(spark: SparkSession, data_dir: str, first: dt.date | None = None,
+                  last: dt.date | None = None) -> DataFrame:
+    hits = unique_hits(spark, data_dir, first=first, last=last)
+    return hits.groupBy("host", "day").agg(F.count(F.lit(1)).alias("hits"))
 
 
 def hosts_cumulated_backfill(spark: SparkSession, data_dir: str,
@@ -254,7 +278,7 @@ def hosts_cumulated_backfill(spark: SparkSession, data_dir: str,
     """Each host's day-to-hits map for every day up to ``end``, written by date."""
     if end is None:
         end = last_event_day(spark, data_dir)
-    daily = _daily_counts(spark, data_dir).filter(F.col("day") <= F.lit(end))
+    daily = _daily_counts(spark, data_dir, last=end)
     rows = map_backfill(daily, ["host"], F.lit(end))
     return materialize(spark, rows.select("host", "date", "host_activity_datelist"), data_dir,
                        "hosts_cumulated", partition_by=["date"])
@@ -264,14 +288,13 @@ def hosts_cumulated_step(spark: SparkSession, data_dir: str, day: dt.date | None
     """Day ``day``'s maps from yesterday's partition and the day's deduplicated hits."""
     if day is None:
         day = last_event_day(spark, data_dir)
-    daily = _daily_counts(spark, data_dir)
     yesterday = day - dt.timedelta(days=1)
     state = work_path(spark, data_dir, "hosts_cumulated_state")
-    prev = map_backfill(daily.filter(F.col("day") <= F.lit(yesterday)), ["host"],
+    prev = map_backfill(_daily_counts(spark, data_dir, last=yesterday), ["host"],
                         F.lit(yesterday), start=F.lit(yesterday))
     write_snapshot(prev.select(*HOSTS_SCHEMA.names), state, "date")
     prev = read_partition(spark, state, "date", yesterday, HOSTS_SCHEMA)
-    step = map_step(prev, daily.filter(F.col("day") == F.lit(day)), ["host"], day)
+    step = map_step(prev, _daily_counts(spark, data_dir, day, day), ["host"], day)
     write_snapshot(step.select(*HOSTS_SCHEMA.names), state, "date")
     return read_partition(spark, state, "date", day, HOSTS_SCHEMA).select(
         "host", "date", "host_activity_datelist")
@@ -280,12 +303,11 @@ def hosts_cumulated_step(spark: SparkSession, data_dir: str, day: dt.date | None
 def hosts_cumulated_daily_roll(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the daily map step from the first to the last event day, resumably."""
     lo, hi = _day_bounds(spark, data_dir)
-    daily = _daily_counts(spark, data_dir)
     empty = spark.createDataFrame([], HOSTS_SCHEMA)
 
     def step(day, prev):
         return map_step(prev if prev is not None else empty,
-                        daily.filter(F.col("day") == F.lit(day)), ["host"], day)
+                        _daily_counts(spark, data_dir, day, day), ["host"], day)
 
     table = work_path(spark, data_dir, "hosts_cumulated_rolled")
     run_roll(spark, period_range(lo, hi), step, table_path=table,
