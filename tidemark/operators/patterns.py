@@ -54,10 +54,11 @@ def top_with_ties_per_group(df: DataFrame, group: list[str], value: str) -> Data
     joined back on (group, value), so a group with very many rows is never
     sorted in one task.
     """
-    best = df.groupBy(*group).agg(F.max(value).alias("_best"))
-    cond = [df[g].eqNullSafe(best[g]) for g in group] + [df[value] == best["_best"]]
+    best = (df.groupBy(*group).agg(F.max(value).alias("_best"))
+              .select(*[F.col(g).alias(f"_g_{g}") for g in group], "_best"))
+    cond = [F.col(g).eqNullSafe(F.col(f"_g_{g}")) for g in group] + [F.col(value) == F.col("_best")]
     out = df.join(best, cond, "inner")
-    return out.select(*[df[c] for c in df.columns])
+    return out.select(*df.columns)
 
 
 def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int,
