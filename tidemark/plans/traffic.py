@@ -25,16 +25,11 @@ from tidemark.plans.common import load, materialize, quarantine
 from tidemark.session import work_path
 from tidemark.sources.tables import source_path
 from tidemark.sources.topics import kafka_settings, output_topic, read_messages_stream, write_messages
-from tidemark.streaming.pipelines import (SESSION_SCHEMA, SessionSinks, punctuate,
-                                          punctuation_stream, read_batches, run,
-                                          start_session_pipeline, write_batch_partition)
+from tidemark.streaming.pipelines import (SessionSinks, processed_events, punctuate,
+                                          punctuation_stream, start_enrichment_pipeline,
+                                          start_session_pipeline)
 from tidemark.streaming.sessions import session_seconds, sessionize
-from tidemark.streaming.traffic import decode_messages, enrich_location, parse_traffic, undecodable
-
-ENRICHED_SCHEMA = flat_schema(
-    "kafka_partition INT, kafka_offset BIGINT, ip STRING, event_timestamp TIMESTAMP, "
-    "referrer STRING, host STRING, url STRING, geodata STRING")
-
+from tidemark.streaming.traffic import parse_traffic, undecodable
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "traffic_messages")
@@ -105,35 +100,13 @@ def host_session_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame
 def traffic_geo_enrichment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich each message with its IP's location and append it to processed events.
 
-    A stream from the first offset; each micro-batch is decoded once, its
-    undecodable messages quarantined and the rest joined to the location
-    lookup and written under the batch id, so a replayed batch replaces its
-    own rows.
+    A stream from the first offset; see ``start_enrichment_pipeline``.
     """
     root = work_path(spark, data_dir, "enrichment_stream")
-    locations = load(spark, data_dir, "ip_locations")
-    processed, rejected = f"{root}/processed_events", f"{root}/quarantine"
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_messages(batch).persist()
-        try:
-            good = decoded.filter("decodable").select(
-                "kafka_partition", "kafka_offset", "ip", "event_timestamp", "referrer", "host", "url")
-            write_batch_partition(enrich_location(good, locations).select(*ENRICHED_SCHEMA.names),
-                                  processed, batch_id)
-            write_batch_partition(decoded.filter(~F.col("decodable")).select(
-                "kafka_partition", "kafka_offset", "kafka_timestamp", "value"), rejected, batch_id)
-        finally:
-            decoded.unpersist()
-
     raw = read_messages_stream(spark, captured=source_path(data_dir, "traffic_messages"),
                                settings=kafka_settings())
-    writer = raw.writeStream.option("checkpointLocation", f"{root}/checkpoint").foreachBatch(write)
-    run(writer, available_now=True)
-    rows = read_batches(spark, processed, ENRICHED_SCHEMA)
-    if rows is None:
-        return spark.createDataFrame([], ENRICHED_SCHEMA)
-    return rows.select(*ENRICHED_SCHEMA.names)
+    start_enrichment_pipeline(raw, load(spark, data_dir, "ip_locations"), root)
+    return processed_events(spark, root)
 
 
 def processed_events_topic_export(spark: SparkSession, data_dir: str) -> DataFrame:

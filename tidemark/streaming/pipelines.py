@@ -25,6 +25,7 @@ from tidemark.functions.schema import flat_schema
 from pyspark.sql.utils import AnalysisException
 
 from tidemark.streaming.sessions import sessionize
+from tidemark.streaming.traffic import decode_messages, enrich_location
 
 log = logging.getLogger(__name__)
 
@@ -199,3 +200,54 @@ def punctuate(spark: SparkSession, folder: str, until) -> None:
     """
     spark.createDataFrame([(until,)], PUNCTUATION_SCHEMA).coalesce(1) \
         .write.mode("append").parquet(folder)
+
+
+# Enrichment -----------------------------------------------------------------------------------
+
+ENRICHED_SCHEMA = flat_schema(
+    "kafka_partition INT, kafka_offset BIGINT, ip STRING, event_timestamp TIMESTAMP, "
+    "referrer STRING, host STRING, url STRING, geodata STRING")
+REJECTED_SCHEMA = flat_schema(
+    "kafka_partition INT, kafka_offset BIGINT, kafka_timestamp TIMESTAMP, value STRING")
+
+
+def enrichment_writer(locations: DataFrame, root: str):
+    """foreachBatch function: decode once, quarantine rejects, enrich and write the rest."""
+    processed, rejected = f"{root}/processed_events", f"{root}/quarantine"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        decoded = decode_messages(batch).persist()
+        try:
+            good = decoded.filter("decodable").select(
+                "kafka_partition", "kafka_offset", "ip", "event_timestamp", "referrer", "host", "url")
+            write_batch_partition(enrich_location(good, locations).select(*ENRICHED_SCHEMA.names),
+                                  processed, batch_id)
+            write_batch_partition(decoded.filter(~F.col("decodable")).select(*REJECTED_SCHEMA.names),
+                                  rejected, batch_id)
+        finally:
+            decoded.unpersist()
+
+    return write
+
+
+def start_enrichment_pipeline(raw: DataFrame, locations: DataFrame, root: str, *,
+                              available_now: bool = True) -> RunReport:
+    """Append enriched messages of a raw message stream to the processed-events table.
+
+    Each micro-batch is decoded once; undecodable messages go to quarantine
+    with partition and offset; the rest are joined to the location lookup
+    and written under the batch id, so a replayed batch replaces its own
+    rows and a restart from the checkpoint neither loses nor repeats rows.
+    """
+    writer = (raw.writeStream.option("checkpointLocation", f"{root}/checkpoint")
+              .foreachBatch(enrichment_writer(locations, root)))
+    return run(writer, available_now=available_now)
+
+
+def processed_events(spark: SparkSession, root: str) -> DataFrame:
+    """The processed-events table written by the enrichment pipeline."""
+    rows = read_batches(spark, f"{root}/processed_events", ENRICHED_SCHEMA)
+    if rows is None:
+        return spark.createDataFrame([], ENRICHED_SCHEMA)
+    return rows.select(*ENRICHED_SCHEMA.names)
+
