@@ -80,3 +80,23 @@ def test_sessions_split_after_gap(spark):
     assert utc == [(start, start + dt.timedelta(minutes=10), 2),
                    (start + dt.timedelta(minutes=10, milliseconds=1),
                     start + dt.timedelta(minutes=15, milliseconds=1), 1)]
+
+
+def test_split_sessionization_equals_plain(spark):
+    import random
+
+    from tidemark.streaming.sessions import sessionize_split
+
+    rng = random.Random(3)
+    t0 = dt.datetime(2023, 2, 1, 23, 40, tzinfo=dt.timezone.utc)
+    rows = []
+    for ip in ("a", "b"):
+        t = t0
+        for _ in range(300):
+            # Gaps around the 5-minute limit, exactly 5 minutes included, across hour edges.
+            t = t + dt.timedelta(seconds=rng.choice([10, 60, 299, 300, 301, 900]))
+            rows.append((ip, "h", t))
+    df = spark.createDataFrame(rows, "ip string, host string, ts timestamp")
+    plain = sorted(tuple(r) for r in sessionize(df, ["ip", "host"], "ts").collect())
+    split = sorted(tuple(r) for r in sessionize_split(df, ["ip", "host"], "ts", bucket="1 hour").collect())
+    assert split == plain and len(plain) > 10

@@ -28,7 +28,7 @@ from tidemark.sources.topics import kafka_settings, output_topic, read_messages_
 from tidemark.streaming.pipelines import (SessionSinks, processed_events, punctuate,
                                           punctuation_stream, start_enrichment_pipeline,
                                           start_session_pipeline)
-from tidemark.streaming.sessions import session_seconds, sessionize
+from tidemark.streaming.sessions import session_seconds, sessionize_split
 from tidemark.streaming.traffic import parse_traffic, undecodable
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,8 +50,12 @@ def traffic_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_sessions(spark: SparkSession, data_dir: str, gap: str = "5 minutes") -> DataFrame:
-    """All sessions of the topic, as the session stream ends up with once every event is in."""
-    return sessionize(traffic_events(spark, data_dir), ["ip", "host"], "event_timestamp", gap)
+    """All sessions of the topic, as the session stream ends up with once every event is in.
+
+    Sessionized per key and hour first, then merged, so a single busy
+    (ip, host) pair does not funnel its events through one task.
+    """
+    return sessionize_split(traffic_events(spark, data_dir), ["ip", "host"], "event_timestamp", gap)
 
 
 # Streams --------------------------------------------------------------------------------------

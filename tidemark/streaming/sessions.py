@@ -10,7 +10,7 @@ so memory stays flat however many events a key has.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import seconds_between
@@ -26,6 +26,41 @@ def sessionize(events: DataFrame, keys: list[str], time: str, gap: str = "5 minu
                       *keys, "event_count")
 
 
+def sessionize_split(events: DataFrame, keys: list[str], time: str, gap: str = "5 minutes",
+                     bucket: str = "1 hour") -> DataFrame:
+    """Batch sessionization that stays parallel when one key holds most events.
+
+    A single session window per key puts all of a key's events in one task;
+    a crawler hitting one host from one address can hold a third of the
+    table.  Here events are first sessionized per key *and* time bucket, so
+    a hot key's events spread over as many tasks as it has buckets.  Partial
+    sessions that meet across a bucket edge (the next starts no later than
+    the previous one's end, i.e. within the gap) are then merged per key:
+    that second pass sees at most one row per session plus one per bucket,
+    not one per event.  The result equals ``sessionize``.
+    """
+    partial = (events.groupBy(*keys, F.date_trunc(_trunc_unit(bucket), time).alias("_bucket"),
+                              F.session_window(time, gap).alias("_s"))
+               .agg(F.count(F.lit(1)).alias("_n"))
+               .select(*keys, F.col("_s.start").alias("_start"), F.col("_s.end").alias("_end"), "_n"))
+    w = Window.partitionBy(*keys).orderBy("_start")
+    reach = F.max("_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    flagged = partial.withColumn("_new", F.when(reach.isNull() | (F.col("_start") > reach), 1)
+                                 .otherwise(0))
+    grouped = flagged.withColumn("_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    merged = grouped.groupBy(*keys, "_sid").agg(F.min("_start").alias("session_start"),
+                                               F.max("_end").alias("session_end"),
+                                               F.sum("_n").alias("event_count"))
+    return merged.select("session_start", "session_end", *keys, "event_count")
+
+
+def _trunc_unit(bucket: str) -> str:
+    units = {"1 minute": "minute", "1 hour": "hour", "1 day": "day"}
+    if bucket not in units:
+        raise ValueError(f"bucket must be one of {sorted(units)}")
+    return units[bucket]
+
+
 def session_seconds() -> F.Column:
     """Session length in seconds, the trailing gap included."""
     return seconds_between(F.col("session_start"), F.col("session_end"))
