@@ -112,3 +112,10 @@ def test_monthly_arrays(spark):
                                   "host string, day date, hits bigint")
     row = monthly_arrays(daily, ["host"], {"hit_array": "hits"}, F.lit(5)).first()
     assert row.hit_array == [0, 4, 0, 1, 0]
+
+
+def test_shifted_mask_option(spark):
+    from tidemark.functions.bits import shifted_mask
+
+    got = spark.createDataFrame([(2684354561,)], "m bigint").select(shifted_mask(F.col("m"))).first()[0]
+    assert got == 1073741826

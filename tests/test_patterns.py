@@ -100,3 +100,11 @@ def test_split_sessionization_equals_plain(spark):
     plain = sorted(tuple(r) for r in sessionize(df, ["ip", "host"], "ts").collect())
     split = sorted(tuple(r) for r in sessionize_split(df, ["ip", "host"], "ts", bucket="1 hour").collect())
     assert split == plain and len(plain) > 10
+
+
+def test_career_count_option(spark):
+    df = spark.createDataFrame([("p", i, v) for i, v in enumerate([11, None, 12, 10, 15])],
+                               "k string, s int, pts int")
+    pts = F.col("pts")
+    cond = F.when(pts.isNull(), F.lit(None).cast("boolean")).otherwise(pts > 10)
+    assert longest_streak(df, ["k"], ["s"], cond, consecutive=False).first().longest_streak == 3

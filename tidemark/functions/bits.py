@@ -45,3 +45,14 @@ def window_bits(days: int, width: int = 32) -> int:
 def active_within(mask: Column, days: int, width: int = 32) -> Column:
     """True when the mask has any active day among the ``days`` newest."""
     return mask.bitwiseAND(F.lit(window_bits(days, width)).cast("bigint")) != 0
+
+
+def shifted_mask(mask: Column, width: int = 32) -> Column:
+    """The mask with the as-of day dropped off the top: weights ``2^(width - days_since)``.
+
+    This is the numbering where the as-of day would be bit ``width`` and is
+    cut off by a ``width``-bit type, so day 1 ago is the top bit and bit 0 is
+    never set.
+    """
+    return F.shiftleft(mask, 1).bitwiseAND(F.lit((1 << width) - 1).cast("bigint"))
+

@@ -56,8 +56,15 @@ QUALITY_DEFAULT = "bad"
 QUALITY_CLASSES = ["star", "good", "average", "bad"]
 
 
-def classify(score: Column, thresholds=QUALITY_THRESHOLDS, default: str = QUALITY_DEFAULT) -> Column:
-    """First label whose threshold the score exceeds; ``default`` otherwise, NULL included."""
+def classify(score: Column, thresholds=QUALITY_THRESHOLDS, default: str = QUALITY_DEFAULT,
+             integer_score: bool = False) -> Column:
+    """First label whose threshold the score exceeds; ``default`` otherwise, NULL included.
+
+    ``integer_score`` first rounds the score half-to-even to a whole number,
+    as a score stored in an integer column would be.
+    """
+    if integer_score:
+        score = F.bround(score, 0)
     expr = None
     for bound, label in thresholds:
         expr = F.when(score > bound, label) if expr is None else expr.when(score > bound, label)

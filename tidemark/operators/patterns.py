@@ -87,14 +87,17 @@ def best_rolling_sum(df: DataFrame, keys: list[str], order: list[str], value: st
 
 
 def longest_streak(df: DataFrame, keys: list[str], order: list[str], condition: Column,
-                   out: str = "longest_streak") -> DataFrame:
+                   out: str = "longest_streak", consecutive: bool = True) -> DataFrame:
     """Per key, the longest run of consecutive rows meeting ``condition``.
 
     Rows where ``condition`` is NULL are skipped: they neither extend nor end
-    a run.  A row where it is false ends the current run.  Each run is
+    a run.  ``consecutive=False`` counts all qualifying rows instead.  A row where it is false ends the current run.  Each run is
     numbered by the count of run-ending rows before it; the run length is the
     count of qualifying rows with that number.
     """
+    if not consecutive:
+        # Every qualifying row counted, as a running total that never resets would.
+        return df.groupBy(*keys).agg(F.count(F.when(condition, 1)).cast("bigint").alias(out))
     w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     flagged = (df.withColumn("_ok", condition)
                  .withColumn("_run", F.sum(F.when(~F.col("_ok"), 1).otherwise(0)).over(w)))

@@ -162,12 +162,13 @@ def game_details_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Player and team reports -------------------------------------------------------------------
 
-def game_stats_grouping_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def game_stats_grouping_sets(spark: SparkSession, data_dir: str, grain: str = "game") -> DataFrame:
     """Points and wins at (player, team), (player, season) and (team) level in one pass.
 
     The player's display name (from the latest line) is attached with a
     window on player_id; the three levels are then one Expand and one
-    aggregation, not three scans.
+    aggregation, not three scans.  ``grain="row"`` counts won player lines
+    rather than distinct won games.
     """
     stats = player_game_stats(spark, data_dir)
     latest = F.max_by("player_name", F.struct("game_date_est", "game_id"))
@@ -178,7 +179,8 @@ def game_stats_grouping_sets(spark: SparkSession, data_dir: str) -> DataFrame:
         "player_id", "player_name", "team_id", "season")
     report = grouped.agg(
         F.sum("points").cast("bigint").alias("total_points"),
-        F.countDistinct(F.when(F.col("won"), F.col("game_id"))).alias("total_wins"),
+        (F.countDistinct(F.when(F.col("won"), F.col("game_id"))) if grain != "row"
+         else F.count(F.when(F.col("won"), 1))).alias("total_wins"),
         F.grouping("team_id").alias("_g_team"), F.grouping("season").alias("_g_season"),
         F.grouping("player_id").alias("_g_player"))
     level = (F.when((F.col("_g_player") == 0) & (F.col("_g_team") == 0), "player_team")
@@ -204,8 +206,16 @@ def most_points_player_season(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_with_ties(totals, "total_points")
 
 
-def most_wins_team(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The team(s) with the most won games, each game counted once."""
+def most_wins_team(spark: SparkSession, data_dir: str, grain: str = "game") -> DataFrame:
+    """The team(s) with the most won games, each game counted once.
+
+    ``grain="row"`` counts won player lines instead, multiplying each win
+    by the number of the team's players in that game.
+    """
+    if grain == "row":
+        stats = player_game_stats(spark, data_dir)
+        wins = stats.filter(F.col("won")).groupBy("team_id").agg(F.count(F.lit(1)).alias("total_wins"))
+        return top_with_ties(wins, "total_wins")
     rows = team_game_rows(load(spark, data_dir, "games"))
     wins = (rows.filter(F.col("won")).groupBy("team_id")
             .agg(F.countDistinct("game_id").alias("total_wins")))
@@ -246,15 +256,18 @@ def team_season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.withColumn("win_pct", F.col("wins") / F.col("games"))
 
 
-def longest_scoring_streak(spark: SparkSession, data_dir: str, above: int = 10) -> DataFrame:
+def longest_scoring_streak(spark: SparkSession, data_dir: str, above: int = 10,
+                           consecutive: bool = True) -> DataFrame:
     """Per player, the longest run of consecutive games scoring more than ``above``.
 
     Lines with NULL points are skipped: they neither extend nor end a run.
+    ``consecutive=False`` gives the career count of such games instead.
     """
     lines = lines_of_known_games(spark, data_dir, "pts")
     pts = F.col("pts")
     cond = F.when(pts.isNull(), F.lit(None).cast("boolean")).otherwise(pts > above)
-    return longest_streak(lines, ["player_id"], ["game_date_est", "game_id"], cond)
+    return longest_streak(lines, ["player_id"], ["game_date_est", "game_id"], cond,
+                          consecutive=consecutive)
 
 
 def player_season_totals(spark: SparkSession, data_dir: str) -> DataFrame:

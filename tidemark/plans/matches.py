@@ -89,6 +89,8 @@ def star_join(matches: DataFrame, details: DataFrame, awards: DataFrame, maps: D
     without awards, matches with a NULL or unknown map and awards of unknown
     medals drop out.  Maps and medals are fixed catalogues and broadcast.
     """
+    if "map_id" not in matches.columns:
+        matches = matches.withColumnRenamed("mapid", "map_id")
     m = matches.select("match_id", "map_id", "playlist_id", "completion_date").distinct()
     d = details.select("match_id", "player_gamertag", "player_total_kills",
                        "player_total_deaths", "did_win").distinct()
@@ -121,8 +123,21 @@ def match_star_join_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(star.schema).parquet(path).select(*star.columns)
 
 
-def top_player_avg_kills(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The player(s) with the highest average kills per match."""
+def top_player_avg_kills(spark: SparkSession, data_dir: str, grain: str = "match") -> DataFrame:
+    """The player(s) with the highest average kills per match.
+
+    ``grain="row"`` averages over the award-grain rows of the star join
+    instead, so each match weighs as many times as the player's awards in
+    it (and players without awards drop out).
+    """
+    if grain == "row":
+        star = star_join(*(load(spark, data_dir, n) for n in
+                           ["matches", "match_details", "medals_matches_players", "maps", "medals"]))
+        per_player = (star.filter(F.col("player_total_kills").isNotNull())
+                      .groupBy("player_gamertag")
+                      .agg(F.avg("player_total_kills").alias("avg_kills"),
+                           F.countDistinct("match_id").alias("matches")))
+        return top_with_ties(per_player, "avg_kills")
     d = (load(spark, data_dir, "match_details")
          .select("match_id", "player_gamertag", "player_total_kills")
          .dropDuplicates(["match_id", "player_gamertag"])

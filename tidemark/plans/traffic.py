@@ -279,6 +279,32 @@ def resolve_keys(keys: DataFrame, key: str, resolver: Resolver) -> DataFrame:
     return keys.select(F.col(key)).distinct().mapInPandas(answer, LOCATION_SCHEMA)
 
 
+def register_lookup(spark: SparkSession, name: str, resolver: Resolver | None = None) -> None:
+    """Make ``name(ip)`` callable from SQL, returning the location JSON for an IP.
+
+    Vectorized over Arrow batches; each distinct IP in a batch is resolved
+    once.  Prefer ``resolve_keys`` plus a join for large inputs: it resolves
+    each IP once for the whole table.
+    """
+    import json
+
+    from pyspark.sql.functions import pandas_udf
+
+    resolve = resolver or default_resolver()
+
+    @pandas_udf("string")
+    def lookup(ips: pd.Series) -> pd.Series:
+        answers = {}
+        for ip in ips.dropna().unique():
+            reply = resolve(ip)
+            answers[ip] = json.dumps({"country": reply.get("country_code") or "",
+                                      "state": reply.get("region_name") or "",
+                                      "city": reply.get("city_name") or ""})
+        return ips.map(lambda ip: answers.get(ip, "{}") if ip is not None else "{}")
+
+    spark.udf.register(name, lookup)
+
+
 def ip_geolocation_resolve(spark: SparkSession, data_dir: str,
                            resolver: Resolver | None = None) -> DataFrame:
     """Resolve the IPs the lookup lacks, once each, and write the extended lookup table."""
