@@ -74,16 +74,49 @@ def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int
               .filter(F.col(rank_col) <= k))
 
 
+def ordered_positions(df: DataFrame, keys: list[str], order: list[str], value: str) -> DataFrame:
+    """Add each row's 1-based position within its key and the key's running sum of ``value``.
+
+    A window partitioned by the key would sort each key's rows in one task,
+    which breaks down when a few keys hold most rows.  Instead the rows are
+    range-partitioned on (keys, order), so a big key spans many tasks; each
+    task numbers and sums its own slice of each key, and the slices are
+    stitched together with per-(key, slice) offsets from a small aggregate
+    whose size is bounded by the number of keys plus the number of slices.
+    """
+    sliced = df.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+    local = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    running = local.rowsBetween(Window.unboundedPreceding, 0)
+    rows = (sliced.withColumn("_pos", F.row_number().over(local))
+                  .withColumn("_sum", F.sum(value).over(running)))
+    totals = rows.groupBy(*keys, "_slice").agg(F.count(F.lit(1)).alias("_n"),
+                                               F.sum(value).alias("_s"))
+    before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, "_slice",
+                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n_before"),
+                            F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_s_before"))
+    joined = rows.join(offsets, [*keys, "_slice"])
+    return joined.select(*df.columns,
+                         (F.col("_pos") + F.col("_n_before")).alias("position"),
+                         (F.col("_sum") + F.col("_s_before")).alias("running_sum"))
+
+
 def best_rolling_sum(df: DataFrame, keys: list[str], order: list[str], value: str, n: int,
                      out: str) -> DataFrame:
     """Per key, the greatest sum of ``value`` over any ``n`` consecutive rows.
 
-    Opening windows shorter than ``n`` count.  The window is partitioned by
-    the key and framed by rows, so it streams through each key's sorted rows.
+    Opening windows shorter than ``n`` count.  With positions and running
+    sums per key (see ``ordered_positions``), the window ending at position
+    ``p`` sums to ``running(p) - running(p - n)``; the earlier running sum
+    comes from an equi-join on (key, position), so no step sorts a whole
+    key in one task.
     """
-    w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(1 - n, 0)
-    return (df.withColumn("_rolling", F.sum(value).over(w))
-              .groupBy(*keys).agg(F.max("_rolling").cast("bigint").alias(out)))
+    pos = ordered_positions(df.select(*keys, *order, value), keys, order, value)
+    earlier = pos.select(*keys, (F.col("position") + n).alias("position"),
+                         F.col("running_sum").alias("_earlier"))
+    windows = pos.join(earlier, [*keys, "position"], "left")
+    total = F.col("running_sum") - F.coalesce(F.col("_earlier"), F.lit(0))
+    return windows.groupBy(*keys).agg(F.max(total).cast("bigint").alias(out))
 
 
 def longest_streak(df: DataFrame, keys: list[str], order: list[str], condition: Column,
@@ -91,16 +124,24 @@ def longest_streak(df: DataFrame, keys: list[str], order: list[str], condition:
     """Per key, the longest run of consecutive rows meeting ``condition``.
 
     Rows where ``condition`` is NULL are skipped: they neither extend nor end
-    a run.  ``consecutive=False`` counts all qualifying rows instead.  A row where it is false ends the current run.  Each run is
-    numbered by the count of run-ending rows before it; the run length is the
-    count of qualifying rows with that number.
+    a run; a key whose rows are all skipped gets 0.  A row where it is false
+    ends the current run.  ``consecutive=False`` counts all qualifying rows
+    instead.
+
+    Each run is numbered by the count of run-ending rows up to it, a running
+    sum taken with ``ordered_positions`` so that no key is sorted in one
+    task; run lengths are then a plain (partially aggregated) count per
+    (key, run number).
     """
     if not consecutive:
         # Every qualifying row counted, as a running total that never resets would.
         return df.groupBy(*keys).agg(F.count(F.when(condition, 1)).cast("bigint").alias(out))
-    w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    flagged = (df.withColumn("_ok", condition)
-                 .withColumn("_run", F.sum(F.when(~F.col("_ok"), 1).otherwise(0)).over(w)))
-    per_run = (flagged.groupBy(*keys, "_run")
-                      .agg(F.count(F.when(F.col("_ok"), 1)).alias("_len")))
-    return per_run.groupBy(*keys).agg(F.max("_len").cast("bigint").alias(out))
+    decided = (df.withColumn("_ok", condition).filter(F.col("_ok").isNotNull())
+                 .withColumn("_ends", F.when(F.col("_ok"), 0).otherwise(1)))
+    runs = ordered_positions(decided.select(*keys, *order, "_ok", "_ends"), keys, order, "_ends")
+    per_run = runs.groupBy(*keys, "running_sum").agg(F.count(F.when(F.col("_ok"), 1)).alias("_len"))
+    best = per_run.groupBy(*keys).agg(F.max("_len").alias("_best"))
+    everyone = df.select(*keys).distinct()
+    return (everyone.join(best, keys, "left")
+            .select(*keys, F.coalesce(F.col("_best"), F.lit(0)).cast("bigint").alias(out)))
+

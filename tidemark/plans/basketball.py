@@ -7,7 +7,7 @@ unique on (game_id, team_id, player_id) and games on game_id before use.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -165,14 +165,15 @@ def game_details_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def game_stats_grouping_sets(spark: SparkSession, data_dir: str, grain: str = "game") -> DataFrame:
     """Points and wins at (player, team), (player, season) and (team) level in one pass.
 
-    The player's display name (from the latest line) is attached with a
-    window on player_id; the three levels are then one Expand and one
-    aggregation, not three scans.  ``grain="row"`` counts won player lines
+    The player's display name (from the latest line) is a partially
+    aggregated per-player maximum joined back on player_id; the three levels
+    are then one Expand and one aggregation, not three scans.  ``grain="row"`` counts won player lines
     rather than distinct won games.
     """
     stats = player_game_stats(spark, data_dir)
-    latest = F.max_by("player_name", F.struct("game_date_est", "game_id"))
-    stats = stats.withColumn("player_name", latest.over(Window.partitionBy("player_id")))
+    names = stats.groupBy("player_id").agg(
+        F.max_by("player_name", F.struct("game_date_est", "game_id")).alias("player_name"))
+    stats = stats.drop("player_name").join(names, "player_id")
     grouped = stats.groupingSets(
         [["player_id", "player_name", "team_id"], ["player_id", "player_name", "season"],
          ["team_id"]],

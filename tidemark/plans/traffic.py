@@ -14,13 +14,11 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidemark.functions.schema import flat_schema
 
 from tidemark.functions.columns import seconds_between, utc_iso_millis
 from tidemark.operators.roll import scalar
-from tidemark.operators.patterns import top_with_ties
 from tidemark.plans.common import load, materialize, quarantine
 from tidemark.session import work_path
 from tidemark.sources.tables import source_path
