@@ -71,6 +71,8 @@ ORACLE_SQL: dict[str, str] = {
     "traffic_late_events_report": traffic.TRAFFIC_LATE_EVENTS_REPORT_SQL,
     "traffic_geo_enrichment_stream": traffic.TRAFFIC_GEO_ENRICHMENT_STREAM_SQL,
     "processed_events_topic_export": traffic.PROCESSED_EVENTS_TOPIC_EXPORT_SQL,
+    "host_hourly_hits": web.HOST_HOURLY_HITS_SQL,
+    "session_bounce_rate": traffic.SESSION_BOUNCE_RATE_SQL,
 }
 
 # Columns holding JSON text, compared parsed (spacing and key order may differ).

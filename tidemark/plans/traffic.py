@@ -136,6 +136,14 @@ def host_pattern_session_average(spark: SparkSession, data_dir: str,
     return s.groupBy("host").agg(F.avg("event_count").alias("avg_events_per_session"))
 
 
+def session_bounce_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per host: sessions, single-event (bounced) sessions and the bounce rate."""
+    s = batch_sessions(spark, data_dir)
+    agg = s.groupBy("host").agg(F.count(F.lit(1)).alias("sessions"),
+                                F.count(F.when(F.col("event_count") == 1, 1)).alias("bounced"))
+    return agg.withColumn("bounce_rate", F.col("bounced") / F.col("sessions"))
+
+
 def compare_hosts_sessions(spark: SparkSession, data_dir: str,
                            hosts: list[str] | None = None) -> DataFrame:
     """Mean events, session count and longest session for chosen hosts (default: top 3)."""
@@ -414,3 +422,10 @@ SELECT p.kafka_partition AS source_partition, p.kafka_offset AS source_offset,
                                    ELSE '{}' END)::VARCHAR AS value
 FROM p LEFT JOIN ip_locations l ON l.ip = p.ip
 """
+
+SESSION_BOUNCE_RATE_SQL = _SESSIONS + """
+SELECT host, count(*) AS sessions, count(*) FILTER (WHERE event_count = 1) AS bounced,
+       (count(*) FILTER (WHERE event_count = 1))::DOUBLE / count(*) AS bounce_rate
+FROM sessions GROUP BY host
+"""
+

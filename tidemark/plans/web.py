@@ -185,6 +185,18 @@ def host_browser_grouping_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select(level.alias("level"), "host", "browser_type", "hits", "users")
 
 
+def host_hourly_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicated hits and distinct signed-in visitors per host and UTC hour.
+
+    Shows each host's traffic peaks at a finer grain than the daily facts,
+    for sizing streaming jobs and spotting bursts.
+    """
+    hits = unique_hits(spark, data_dir).withColumn(
+        "hour", F.timestamp_seconds(F.floor(F.unix_seconds("event_time") / 3600) * 3600))
+    return hits.groupBy("host", "hour").agg(F.count(F.lit(1)).alias("hits"),
+                                             F.countDistinct("user_id").alias("visitors"))
+
+
 # Monthly reduced fact -------------------------------------------------------------------------
 
 REDUCED_SCHEMA = T.StructType([T.StructField("host", T.StringType()),
@@ -522,3 +534,10 @@ SELECT g.cohort_week, CAST(g.week_offset AS INT) AS week_offset, g.cohort_users,
        coalesce(act.active_users, 0)::DOUBLE / g.cohort_users AS retention
 FROM g LEFT JOIN act USING (cohort_week, week_offset)
 """
+
+HOST_HOURLY_HITS_SQL = _HITS + """
+SELECT host, time_bucket(INTERVAL 1 HOUR, timezone('UTC', event_time)) AS hour, count(*) AS hits,
+       count(DISTINCT user_id) AS visitors
+FROM h GROUP BY 1, 2
+"""
+
