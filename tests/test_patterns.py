@@ -108,3 +108,16 @@ def test_career_count_option(spark):
     pts = F.col("pts")
     cond = F.when(pts.isNull(), F.lit(None).cast("boolean")).otherwise(pts > 10)
     assert longest_streak(df, ["k"], ["s"], cond, consecutive=False).first().longest_streak == 3
+
+
+def test_running_max_before_matches_brute_force(spark):
+    import random
+
+    from tidemark.operators.patterns import running_max_before
+
+    rng = random.Random(11)
+    vals = [rng.randint(0, 1000) for _ in range(500)]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(vals)], "i int, v int").repartition(7)
+    got = {r.i: r.m for r in running_max_before(df, ["i"], "v", "m").collect()}
+    want = {i: (max(vals[:i]) if i else None) for i in range(len(vals))}
+    assert got == want

@@ -101,6 +101,26 @@ def ordered_positions(df: DataFrame, keys: list[str], order: list[str], value: s
                          (F.col("_sum") + F.col("_s_before")).alias("running_sum"))
 
 
+def running_max_before(df: DataFrame, order: list[str], value: str, out: str) -> DataFrame:
+    """Add ``out``: the greatest ``value`` over all rows strictly before each row in ``order``.
+
+    ``order`` must be a total order.  A running maximum over a whole table
+    is a single-task window if written directly; here the rows are
+    range-partitioned on ``order`` into slices, each slice takes its own
+    running maximum, and the maxima of all earlier slices come from a
+    running maximum over one row per slice (bounded by the number of
+    partitions, so broadcast).
+    """
+    sliced = df.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
+    local = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    rows = sliced.withColumn("_local", F.max(value).over(local))
+    per_slice = rows.groupBy("_slice").agg(F.max(value).alias("_slice_max"))
+    earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    prior = per_slice.select("_slice", F.max("_slice_max").over(earlier).alias("_prior"))
+    joined = rows.join(F.broadcast(prior), "_slice")
+    return joined.select(*df.columns, F.greatest("_local", "_prior").alias(out))
+
+
 def best_rolling_sum(df: DataFrame, keys: list[str], order: list[str], value: str, n: int,
                      out: str) -> DataFrame:
     """Per key, the greatest sum of ``value`` over any ``n`` consecutive rows.

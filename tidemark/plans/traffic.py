@@ -12,12 +12,13 @@ import os
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.schema import flat_schema
 
 from tidemark.functions.columns import seconds_between, utc_iso_millis
+from tidemark.operators.patterns import running_max_before
 from tidemark.operators.roll import scalar
 from tidemark.plans.common import load, materialize, quarantine
 from tidemark.session import work_path
@@ -196,27 +197,17 @@ def traffic_late_events_report(spark: SparkSession, data_dir: str,
     """Messages whose event time is below the watermark at their arrival.
 
     The watermark at a message is the greatest event time among messages
-    arriving strictly before it, minus the delay.  A running maximum over
-    the whole arrival order would be one single-task window; instead the
-    arrival order is cut into one-second buckets of broker time.  Each
-    bucket's maximum is computed in parallel, a running maximum over the
-    bucket maxima (one row per second of the time span) gives the maximum
-    before each bucket, and a window inside each bucket covers the rest.
+    arriving strictly before it (by broker time, partition, offset), minus
+    the delay.  That running maximum over the whole arrival order is taken
+    in parallel slices of the arrival order (see ``running_max_before``).
     """
     e = (parse_traffic(messages(spark, data_dir), keep=["kafka_timestamp"])
          .filter(F.col("event_timestamp").isNotNull())
-         .withColumn("_bucket", F.date_trunc("second", "kafka_timestamp")))
-    bucket_max = e.groupBy("_bucket").agg(F.max("event_timestamp").alias("_bmax"))
-    before = bucket_max.withColumn(
-        "_prior", F.max("_bmax").over(Window.orderBy("_bucket")
-                                      .rowsBetween(Window.unboundedPreceding, -1))).drop("_bmax")
-    arrival = Window.partitionBy("_bucket").orderBy("kafka_timestamp", "kafka_partition",
-                                                    "kafka_offset")
-    within = F.max("event_timestamp").over(arrival.rowsBetween(Window.unboundedPreceding, -1))
-    rows = e.withColumn("_within", within).join(before, "_bucket")
-    seen = F.greatest("_prior", "_within")
-    watermark = seen - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
-    late = rows.withColumn("watermark", watermark).filter(F.col("event_timestamp") < F.col("watermark"))
+         .select("kafka_partition", "kafka_offset", "kafka_timestamp", "host", "event_timestamp"))
+    seen = running_max_before(e, ["kafka_timestamp", "kafka_partition", "kafka_offset"],
+                              "event_timestamp", "_seen")
+    watermark = F.col("_seen") - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
+    late = seen.withColumn("watermark", watermark).filter(F.col("event_timestamp") < F.col("watermark"))
     return late.select("kafka_partition", "kafka_offset", "host", "event_timestamp", "watermark",
                        seconds_between(F.col("event_timestamp"), F.col("watermark"))
                        .alias("lateness_seconds"))
