@@ -95,3 +95,7 @@ QUERY_MODULES: dict[str, str] = {
     for name in names
 }
 
+# Jobs whose rows hold arrays of structs; their SQL serves the tests here, but
+# is not offered to tools that compare flat values.
+NESTED_ROWS = {"actors_cumulative_backfill", "actors_cumulative_step", "actors_yearly_roll"}
+

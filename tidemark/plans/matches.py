@@ -279,12 +279,15 @@ def match_tables_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reference SQL (DuckDB, over views named after the raw tables) -----------------------------
 
 MATCH_TABLES_INGEST_SQL = """
-SELECT match_id, mapid AS map_id, playlist_id, game_variant_id, completion_date FROM matches
+SELECT match_id, mapid AS map_id, playlist_id, game_variant_id,
+       completion_date AT TIME ZONE 'UTC' AS completion_date
+FROM matches
 """
 
 MATCH_STAR_JOIN_BUILD_SQL = """
 SELECT d.match_id, d.player_gamertag, d.player_total_kills, d.player_total_deaths, d.did_win,
-       m.playlist_id, a.medal_id, m.mapid AS map_id, m.completion_date, a.count
+       m.playlist_id, a.medal_id, m.mapid AS map_id, m.completion_date AT TIME ZONE 'UTC' AS completion_date,
+       a.count
 FROM (SELECT DISTINCT match_id, player_gamertag, player_total_kills, player_total_deaths, did_win
       FROM match_details) d
 JOIN (SELECT DISTINCT match_id, mapid, playlist_id, completion_date FROM matches) m USING (match_id)

@@ -338,7 +338,7 @@ FROM p
 """
 
 IPS_TO_RESOLVE_SQL = _PARSED + """
-SELECT ip, count(*) AS messages, min(kafka_timestamp) AS first_seen FROM p
+SELECT ip, count(*) AS messages, min(kafka_timestamp) AT TIME ZONE 'UTC' AS first_seen FROM p
 WHERE ip IS NOT NULL AND ip NOT IN (SELECT ip FROM ip_locations) GROUP BY ip
 """
 

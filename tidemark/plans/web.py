@@ -409,7 +409,10 @@ _DAY = "CAST(event_time AT TIME ZONE 'UTC' AS DATE)"
 _HITS = f"""
 WITH h AS (SELECT DISTINCT url, referrer, user_id, host, event_time, {_DAY} AS day FROM web_events)"""
 
-WEB_EVENTS_DEDUPE_SQL = "SELECT DISTINCT * FROM web_events"
+WEB_EVENTS_DEDUPE_SQL = """
+SELECT DISTINCT url, referrer, user_id, device_id, host, event_time AT TIME ZONE 'UTC' AS event_time
+FROM web_events
+"""
 
 WEB_EVENTS_VALIDATION_SQL = f"""
 WITH e AS (SELECT *, {_DAY} AS day FROM web_events),
