@@ -115,3 +115,19 @@ def test_enrichment_restart_neither_loses_nor_repeats(spark):
     writer(msgs.filter(F.col("kafka_partition").isin(parts[:half])), 0)
     again = processed_events(spark, f"{base}/out")
     assert sorted(map(norm, again.collect()), key=repr) == sorted(map(norm, want.collect()), key=repr)
+
+
+def test_topic_export_to_folder_is_exactly_once(spark):
+    from tidemark.streaming.pipelines import start_topic_export
+
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.createDataFrame([(None, '{"a":1}'), (None, '{"a":2}')], "key string, value string") \
+        .write.parquet(f"{base}/src/f1")
+
+    def stream():
+        return spark.readStream.schema("key string, value string").parquet(f"{base}/src/*")
+
+    start_topic_export(stream(), "g.process_events_kafka", f"{base}/ckpt", folder=f"{base}/topics")
+    start_topic_export(stream(), "g.process_events_kafka", f"{base}/ckpt", folder=f"{base}/topics")
+    got = sorted(r.value for r in spark.read.json(f"{base}/topics/g.process_events_kafka").collect())
+    assert got == ['{"a":1}', '{"a":2}']

@@ -251,3 +251,25 @@ def processed_events(spark: SparkSession, root: str) -> DataFrame:
         return spark.createDataFrame([], ENRICHED_SCHEMA)
     return rows.select(*ENRICHED_SCHEMA.names)
 
+
+# Topic export -------------------------------------------------------------------------------
+
+def start_topic_export(messages: DataFrame, topic: str, checkpoint: str, *, settings=None,
+                       folder: str | None = None, available_now: bool = True) -> RunReport:
+    """Continuously publish (key, value) rows of a stream to ``topic``.
+
+    With Kafka settings the Kafka sink is used (its writes are at least
+    once); otherwise rows are appended as JSON lines under ``folder/topic``
+    by the file sink, whose commit log makes them exactly once.
+    """
+    out = messages.selectExpr("CAST(key AS STRING) AS key", "CAST(value AS STRING) AS value")
+    if settings is not None:
+        writer = (out.writeStream.format("kafka").options(**settings.options())
+                  .option("topic", topic).option("checkpointLocation", checkpoint))
+    else:
+        if folder is None:
+            raise ValueError("a topic folder is required when Kafka is not configured")
+        writer = (out.writeStream.format("json").option("path", f"{folder}/{topic}")
+                  .option("checkpointLocation", checkpoint))
+    return run(writer.outputMode("append"), available_now=available_now)
+
