@@ -230,24 +230,32 @@ LOCATION_SCHEMA = flat_schema(
 Resolver = Callable[[str], dict]
 
 
+UNKNOWN_LOCATION = {"country_code": "-", "region_name": "", "city_name": ""}
+
+
 def unknown_location(ip: str) -> dict:
     """The answer for an IP the service cannot place."""
-    return {"country_code": "-", "region_name": "", "city_name": ""}
+    return dict(UNKNOWN_LOCATION)
+
 
+# Resolvers run inside Python tasks.  They are built as closures so they are
+# shipped by value and do not need this package installed on the workers.
 
 def http_resolver(url_template: str, timeout: float = 5.0) -> Resolver:
     """Resolver calling ``url_template.format(ip=...)``; any failure gives the unknown answer."""
-    import json
-    import urllib.request
+    unknown = dict(UNKNOWN_LOCATION)
 
     def resolve(ip: str) -> dict:
+        import json
+        import urllib.request
+
         try:
             with urllib.request.urlopen(url_template.format(ip=ip), timeout=timeout) as reply:
                 if reply.status != 200:
-                    return unknown_location(ip)
+                    return dict(unknown)
                 body = json.loads(reply.read().decode("utf-8"))
         except Exception:
-            return unknown_location(ip)
+            return dict(unknown)
         return {"country_code": body.get("country_code") or "-",
                 "region_name": body.get("region_name", ""),
                 "city_name": body.get("city_name", "")}
@@ -258,11 +266,16 @@ def http_resolver(url_template: str, timeout: float = 5.0) -> Resolver:
 def default_resolver() -> Resolver:
     """The configured service (``TIDEMARK_GEO_URL`` with an ``{ip}`` field), else unknown answers."""
     template = os.environ.get("TIDEMARK_GEO_URL")
-    return http_resolver(template) if template else unknown_location
+    if template:
+        return http_resolver(template)
+    unknown = dict(UNKNOWN_LOCATION)
+    return lambda ip: dict(unknown)
 
 
 def resolve_keys(keys: DataFrame, key: str, resolver: Resolver) -> DataFrame:
     """Call ``resolver`` once per distinct key, in parallel over Arrow batches."""
+    columns = list(LOCATION_SCHEMA.names)
+
     def answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
@@ -271,7 +284,7 @@ def resolve_keys(keys: DataFrame, key: str, resolver: Resolver) -> DataFrame:
                 rows.append({"ip": value, "country_code": reply.get("country_code"),
                              "region_name": reply.get("region_name"),
                              "city_name": reply.get("city_name")})
-            yield pd.DataFrame(rows, columns=LOCATION_SCHEMA.names)
+            yield pd.DataFrame(rows, columns=columns)
 
     return keys.select(F.col(key)).distinct().mapInPandas(answer, LOCATION_SCHEMA)
 

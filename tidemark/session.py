@@ -51,6 +51,10 @@ def build_session(app: str = "tidemark", master: str | None = None,
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        # Session-window state lives in RocksDB on local disk, not on the heap,
+        # so a large number of open sessions does not pressure executor memory.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
