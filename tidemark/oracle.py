@@ -73,6 +73,7 @@ ORACLE_SQL: dict[str, str] = {
     "processed_events_topic_export": traffic.PROCESSED_EVENTS_TOPIC_EXPORT_SQL,
     "host_hourly_hits": web.HOST_HOURLY_HITS_SQL,
     "session_bounce_rate": traffic.SESSION_BOUNCE_RATE_SQL,
+    "player_team_changes": basketball.PLAYER_TEAM_CHANGES_SQL,
 }
 
 # Columns holding JSON text, compared parsed (spacing and key order may differ).

@@ -341,6 +341,21 @@ def players_activity_scd(spark: SparkSession, data_dir: str) -> DataFrame:
                          start="start_season", end="end_season", stamp="current_season")
 
 
+
+def player_team_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type-2 history of each player's team across the seasons the player has lines in.
+
+    A player's team in a season is the team of their latest line that season
+    (by game date, then game_id); consecutive seasons with the same team form
+    one version, and a season without lines does not end a version.
+    """
+    lines = lines_of_known_games(spark, data_dir)
+    per_season = lines.groupBy("player_id", "season").agg(
+        F.max_by("team_id", F.struct("game_date_est", "game_id")).alias("team_id"))
+    hist = scd2_backfill(per_season, ["player_id"], ["team_id"], "season",
+                         start="start_season", end="end_season", stamp="current_season")
+    return hist.select("player_id", "team_id", "start_season", "end_season")
+
 # Reference SQL (DuckDB, over views named after the raw tables) -----------------------------
 
 _UNIQUE = """
@@ -522,3 +537,16 @@ SELECT player_id, is_active, min(current_season) AS start_season, max(current_se
        (SELECT max(season) FROM g) AS current_season
 FROM r GROUP BY player_id, grp, is_active
 """
+
+PLAYER_TEAM_CHANGES_SQL = _UNIQUE + """,
+ps AS (SELECT d.player_id, g.season,
+              first(d.team_id ORDER BY g.game_date_est DESC, d.game_id DESC) AS team_id
+       FROM d JOIN g USING (game_id) GROUP BY d.player_id, g.season),
+f AS (SELECT *, CASE WHEN lag(season) OVER w IS NULL OR lag(team_id) OVER w IS DISTINCT FROM team_id
+                     THEN 1 ELSE 0 END AS chg
+      FROM ps WINDOW w AS (PARTITION BY player_id ORDER BY season)),
+r AS (SELECT *, sum(chg) OVER (PARTITION BY player_id ORDER BY season) AS grp FROM f)
+SELECT player_id, team_id, min(season) AS start_season, max(season) AS end_season
+FROM r GROUP BY player_id, grp, team_id
+"""
+
