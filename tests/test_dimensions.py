@@ -62,8 +62,8 @@ def test_steps_equal_backfill(spark, credits):
         assert Counter(map(norm, prev.collect())) == Counter(map(norm, want.collect()))
 
 
-def test_reference_history_case(spark):
-    # The six one-year snapshots of the reference test give six versions.
+def test_one_version_per_changed_year(spark):
+    # Six snapshots whose values change (or skip years) every time give six versions.
     snaps = spark.createDataFrame([
         ("A", "Good", 2001, True), ("A", "Good", 2002, False), ("A", "Bad", 2003, False),
         ("A", "Good", 2020, True), ("B", "Bad", 2005, True), ("B", "Bad", 2006, False)],

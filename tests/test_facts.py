@@ -67,7 +67,7 @@ def test_datelist_backfill_and_step(spark):
     assert stepped == {(None, 1): [D(2023, 1, 1), D(2023, 1, 3)], (2, None): [D(2023, 1, 2)]}
 
 
-def test_map_step_reference_case(spark):
+def test_map_step_adds_the_day(spark):
     prev = spark.createDataFrame([("example.com", {"2023-01-02": 1})],
                                  "host string, host_activity_datelist map<string,bigint>")
     today = spark.createDataFrame([("example.com", 1)], "host string, hits bigint")
