@@ -119,3 +119,11 @@ def test_shifted_mask_option(spark):
 
     got = spark.createDataFrame([(2684354561,)], "m bigint").select(shifted_mask(F.col("m"))).first()[0]
     assert got == 1073741826
+
+
+def test_command_line_lists_every_job(capsys):
+    from tidemark.__main__ import JOBS, main
+
+    assert main(["list"]) == 0
+    listed = capsys.readouterr().out.splitlines()
+    assert len(listed) == len(JOBS) >= 67
