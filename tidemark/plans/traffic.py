@@ -15,9 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.columns import seconds_between, utc_day, utc_iso_millis
 from tidemark.functions.schema import flat_schema
-
-from tidemark.functions.columns import seconds_between, utc_iso_millis
 from tidemark.operators.patterns import running_max_before
 from tidemark.operators.roll import scalar
 from tidemark.plans.common import load, materialize, quarantine
@@ -185,7 +184,6 @@ def session_duration_percentiles_approx(spark: SparkSession, data_dir: str,
 
 def host_daily_unique_ips_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct visitor IPs per host and UTC day (HyperLogLog++, fixed memory)."""
-    from tidemark.functions.columns import utc_day
     e = (parse_traffic(messages(spark, data_dir))
          .filter(F.col("host").isNotNull() & F.col("event_timestamp").isNotNull()))
     return e.groupBy("host", utc_day("event_timestamp").alias("day")).agg(

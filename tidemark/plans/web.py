@@ -12,13 +12,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.schema import flat_schema
-
 from tidemark.functions.columns import utc_day, week_start
+from tidemark.functions.schema import flat_schema
 from tidemark.operators.activity_map import COUNTS, map_backfill, map_step
 from tidemark.operators.patterns import state_label, top_k_per_group
 from tidemark.operators.reduced import LONGS, monthly_arrays, reduced_step
@@ -155,8 +154,6 @@ def host_best_7_day_hits(spark: SparkSession, data_dir: str, days: int = 7) -> D
     The window is a range frame over the day number, on at most one row per
     host and day.
     """
-    from pyspark.sql import Window
-
     daily = daily_host_hits(spark, data_dir).withColumn("_n", F.unix_date("day"))
     w = Window.partitionBy("host").orderBy("_n").rangeBetween(1 - days, 0)
     sums = daily.withColumn("_sum", F.sum("hits").over(w))
