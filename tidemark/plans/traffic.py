@@ -20,6 +20,7 @@ from tidemark.functions.schema import flat_schema
 from tidemark.operators.patterns import running_max_before
 from tidemark.operators.roll import scalar
 from tidemark.plans.common import load, materialize, quarantine
+from tidemark.plans.web import distinct_estimate
 from tidemark.session import work_path
 from tidemark.sources.tables import source_path
 from tidemark.sources.topics import kafka_settings, output_topic, read_messages_stream, write_messages
@@ -182,12 +183,12 @@ def session_duration_percentiles_approx(spark: SparkSession, data_dir: str,
                       F.col("_p")[1].alias("p90_seconds"))
 
 
-def host_daily_unique_ips_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct visitor IPs per host and UTC day (HyperLogLog++, fixed memory)."""
+def host_daily_unique_ips_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct visitor IPs per host and UTC day, from bounded-size sketches."""
     e = (parse_traffic(messages(spark, data_dir))
          .filter(F.col("host").isNotNull() & F.col("event_timestamp").isNotNull()))
     return e.groupBy("host", utc_day("event_timestamp").alias("day")).agg(
-        F.approx_count_distinct("ip", rsd).cast("bigint").alias("ips_estimate"))
+        distinct_estimate("ip").alias("ips_estimate"))
 
 
 def traffic_late_events_report(spark: SparkSession, data_dir: str,

@@ -126,16 +126,22 @@ def web_events_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Host reports -------------------------------------------------------------------------------
 
-def host_daily_unique_visitors_approx(spark: SparkSession, data_dir: str,
-                                      rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct signed-in visitors per host and day (HyperLogLog++).
-
-    Relative standard error ``rsd``; each group keeps a fixed-size sketch, so
-    memory does not grow with the number of visitors.
+def distinct_estimate(col: str, lg_k: int = 14) -> Column:
+    """Estimated number of distinct non-NULL values, from a mergeable HLL sketch.
+
+    The sketch keeps exact hash lists while a group is small, so small
+    counts come out exact (0 when there are no values), and switches to
+    ``2^lg_k`` registers as it grows: memory per group stays bounded and the
+    relative standard error is about ``1.04 / sqrt(2^lg_k)`` (0.8% at 14).
+    Sketches are merged during partial aggregation, before the shuffle.
     """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("bigint")
+
+
+def host_daily_unique_visitors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct signed-in visitors per host and day, from bounded-size sketches."""
     e = events(spark, data_dir).select("host", "user_id", utc_day("event_time").alias("day"))
-    return e.groupBy("host", "day").agg(
-        F.approx_count_distinct("user_id", rsd).cast("bigint").alias("visitors_estimate"))
+    return e.groupBy("host", "day").agg(distinct_estimate("user_id").alias("visitors_estimate"))
 
 
 def host_top_referrers(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
