@@ -64,3 +64,20 @@ def test_actor_film_rules(spark):
                    ("rating_range", "Bob", "b1", "f3", 1), ("repeated_credit", "Ann", "a1", "f1", 2)]
     clean = df.filter(F.col("actor") == "Cy")
     assert actor_films_violations(clean).count() == 0
+
+
+def test_check_constraints_counts_each_kind(spark):
+    from tidemark.operators.validation import ConstraintViolation, check_constraints, require
+
+    df = spark.createDataFrame([("a", 1, "star"), ("a", 1, "good"), ("b", 1, "great"), ("c", 2, None)],
+                               "actor string, year int, quality_class string")
+    counts = check_constraints(df, keys=["actor", "year"],
+                               domains={"quality_class": ["star", "good", "average", "bad"]})
+    assert counts == {"key:actor,year": 1, "domain:quality_class": 2}
+    try:
+        require(counts, "snapshots")
+    except ConstraintViolation as err:
+        assert "key:actor,year" in str(err)
+    else:
+        raise AssertionError("violations must raise")
+    assert check_constraints(df.filter("actor = 'a' AND quality_class = 'star'"), keys=["actor"]) == {"key:actor": 0}

@@ -46,24 +46,30 @@ def repeated_keys(df: DataFrame, keys: list[str], extra: dict[str, Column] | Non
 def check_constraints(df: DataFrame, keys: list[str] | None = None,
                       domains: dict[str, list] | None = None,
                       not_null: list[str] | None = None) -> dict[str, int]:
-    """Count key, domain and NULL violations in one pass per check.
+    """Count key, domain and NULL violations in a single job.
 
-    Returns ``{check: count}``; all zero means the table is valid.
+    Returns ``{check: count}``; all zero means the table is valid.  With
+    keys, rows are grouped by the key once (partially aggregated) and the
+    per-row checks ride along as sums, so the table is read and shuffled
+    only once.
     """
-    counts: dict[str, int] = {}
-    checks = []
+    flags = {}
     for col, allowed in (domains or {}).items():
-        checks.append(F.sum(F.when(F.col(col).isNull() | ~F.col(col).isin(allowed), 1)
-                            .otherwise(0)).alias(f"domain:{col}"))
+        flags[f"domain:{col}"] = F.col(col).isNull() | ~F.col(col).isin(allowed)
     for col in not_null or []:
-        checks.append(F.sum(F.when(F.col(col).isNull(), 1).otherwise(0)).alias(f"null:{col}"))
-    if checks:
-        row = df.agg(*checks).first()
-        counts.update({k: int(v or 0) for k, v in row.asDict().items()})
+        flags[f"null:{col}"] = F.col(col).isNull()
+    sums = [F.sum(F.when(cond, 1).otherwise(0)).alias(name) for name, cond in flags.items()]
     if keys:
-        dup = repeated_keys(df, keys).agg(F.count(F.lit(1)).alias("n")).first()["n"]
-        counts["key:" + ",".join(keys)] = int(dup)
-    return counts
+        key_name = "key:" + ",".join(keys)
+        per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"), *sums)
+        totals = [F.sum(F.col(name)).alias(name) for name in flags]
+        row = per_key.agg(F.sum(F.when(F.col("_rows") > 1, 1).otherwise(0)).alias(key_name),
+                          *totals).first()
+    elif sums:
+        row = df.agg(*sums).first()
+    else:
+        return {}
+    return {k: int(v or 0) for k, v in row.asDict().items()}
 
 
 def require(counts: dict[str, int], what: str) -> None:
