@@ -37,3 +37,17 @@ def test_roll_resumes_after_a_stop(spark):
     assert got == [(1, 1), (2, 3), (3, 6), (4, 10)]
     # A further run finds everything done and changes nothing.
     assert run_roll(spark, [1, 2, 3, 4], step, **kw) == []
+
+
+def test_roll_survives_an_empty_period(spark):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+    def step(p, prev):
+        rows = [] if p == 2 else [("a", p)]
+        carried = prev.count() if prev is not None else 0
+        return spark.createDataFrame([(k, v + carried, p) for k, v in rows], SCHEMA)
+
+    kw = dict(table_path=f"{base}/t", progress_path=f"{base}/p", period_col="period", schema=SCHEMA)
+    assert run_roll(spark, [1, 2, 3], step, **kw) == [1, 2, 3]
+    got = sorted((r.period, r.total) for r in read_state(spark, f"{base}/t", SCHEMA).collect())
+    assert got == [(1, 1), (3, 3)]

@@ -16,6 +16,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from tidemark.sources.catalog import read_parquet_or_none, write_snapshot
 
@@ -38,9 +39,16 @@ def completed_periods(spark: SparkSession, progress_path: str) -> set[str]:
 
 def read_partition(spark: SparkSession, table_path: str, period_col: str, period,
                    schema: T.StructType) -> DataFrame:
-    """Read exactly one period's partition (no listing of the other partitions)."""
-    return (spark.read.schema(schema).option("basePath", table_path)
-            .parquet(f"{table_path}/{period_col}={_key(period)}"))
+    """Read exactly one period's partition (no listing of the other partitions).
+
+    A period whose step produced no rows has no partition folder; it reads
+    as an empty frame with the table's schema.
+    """
+    try:
+        return (spark.read.schema(schema).option("basePath", table_path)
+                .parquet(f"{table_path}/{period_col}={_key(period)}"))
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
 
 
 def run_roll(spark: SparkSession, periods: Sequence, step: Callable[[object, DataFrame | None], DataFrame],
