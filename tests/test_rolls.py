@@ -30,7 +30,7 @@ def test_roll_resumes_after_a_stop(spark):
     kw = dict(table_path=f"{base}/t", progress_path=f"{base}/p", period_col="period", schema=SCHEMA)
     with pytest.raises(RuntimeError):
         run_roll(spark, [1, 2, 3, 4], step, **kw)
-    assert completed_periods(spark, f"{base}/p") == {"1", "2"}
+    assert completed_periods(spark, f"{base}/p", f"{base}/t", "period", SCHEMA) == {"1", "2"}
     ran = run_roll(spark, [1, 2, 3, 4], step, **kw)
     assert ran == [3, 4] and calls == [1, 2, 3, 3, 4]
     got = sorted((r.period, r.total) for r in read_state(spark, f"{base}/t", SCHEMA).collect())
@@ -51,3 +51,5 @@ def test_roll_survives_an_empty_period(spark):
     assert run_roll(spark, [1, 2, 3], step, **kw) == [1, 2, 3]
     got = sorted((r.period, r.total) for r in read_state(spark, f"{base}/t", SCHEMA).collect())
     assert got == [(1, 1), (3, 3)]
+    # The empty period is recorded, so a rerun finds nothing left to do.
+    assert run_roll(spark, [1, 2, 3], step, **kw) == []

@@ -2,17 +2,21 @@
 
 A roll applies a one-period step for each period in order; each step reads
 only the partition the previous step wrote and replaces only its own
-partition.  After a period's partition is committed, the period is recorded
-in a small progress table.  A restart resumes at the first period not
-recorded; because each step overwrites exactly its own partition, a period
-recomputed after a crash gives the same rows.  Reading the written partition
+partition.  A period's partition folder appears only when its write job
+commits, so the committed folders are the record of progress; a period
+whose step produced no rows is recorded in a small marker table instead.
+A restart resumes at the first period not committed; because each step
+overwrites exactly its own partition, a period recomputed after a crash
+gives the same rows.  Reading the written partition
 back also cuts the lineage, so the plan of step N never contains steps 1..N-1.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Callable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -28,13 +32,34 @@ def _key(period) -> str:
     return period.isoformat() if isinstance(period, (dt.date, dt.datetime)) else str(period)
 
 
-def completed_periods(spark: SparkSession, progress_path: str) -> set[str]:
-    """Periods whose partitions are committed, from the progress table."""
+def completed_periods(spark: SparkSession, progress_path: str, table_path: str | None = None,
+                      period_col: str | None = None, schema: T.StructType | None = None) -> set[str]:
+    """Periods done: committed partition folders of the table plus recorded empty periods."""
+    done: set[str] = set()
     progress = read_parquet_or_none(spark, progress_path, _PROGRESS_SCHEMA)
-    if progress is None:
-        return set()
-    # The progress table holds one small row per period: bounded by the roll's length.
-    return {r["period"] for r in progress.select("period").distinct().collect()}
+    if progress is not None:
+        # One small row per empty period: bounded by the roll's length.
+        done |= {r["period"] for r in progress.select("period").distinct().collect()}
+    if table_path is not None:
+        try:
+            files = spark.read.schema(schema).parquet(table_path).inputFiles()
+        except AnalysisException:
+            files = []
+        pattern = re.compile(rf"/{re.escape(period_col)}=([^/]+)/")
+        for name in files:
+            found = pattern.search(name)
+            if found:
+                done.add(unquote(found.group(1)))
+    return done
+
+
+def _committed(spark: SparkSession, table_path: str, period_col: str, period,
+               schema: T.StructType) -> bool:
+    try:
+        spark.read.schema(schema).parquet(f"{table_path}/{period_col}={_key(period)}")
+        return True
+    except AnalysisException:
+        return False
 
 
 def read_partition(spark: SparkSession, table_path: str, period_col: str, period,
@@ -59,7 +84,7 @@ def run_roll(spark: SparkSession, periods: Sequence, step: Callable[[object, Dat
     ``schema`` is the state table's schema, partition column included.
     Returns the periods computed in this run (empty when all were done).
     """
-    done = completed_periods(spark, progress_path)
+    done = completed_periods(spark, progress_path, table_path, period_col, schema)
     start = next((i for i, p in enumerate(periods) if _key(p) not in done), len(periods))
     ran = []
     for i in range(start, len(periods)):
@@ -70,8 +95,9 @@ def run_roll(spark: SparkSession, periods: Sequence, step: Callable[[object, Dat
         state = step(period, previous)
         cols = [f.name for f in schema.fields]
         write_snapshot(state.select(*cols), table_path, period_col)
-        (spark.createDataFrame([(_key(period), dt.datetime.now(dt.timezone.utc))], _PROGRESS_SCHEMA)
-              .coalesce(1).write.mode("append").parquet(progress_path))
+        if not _committed(spark, table_path, period_col, period, schema):
+            (spark.createDataFrame([(_key(period), dt.datetime.now(dt.timezone.utc))], _PROGRESS_SCHEMA)
+                  .coalesce(1).write.mode("append").parquet(progress_path))
         ran.append(period)
     return ran
 
