@@ -106,8 +106,10 @@ def web_events_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     flagged = copies.join(known, "device_id", "left")
     unknown = F.col("device_id").isNotNull() & F.col("_known").isNull()
     flagged = flagged.withColumn("_unknown", unknown).withColumn("day", utc_day("event_time"))
-    quarantine(spark, flagged.filter("_unknown")
-               .select(*EVENT_COLUMNS, F.col("_copies").alias("copies")),
+    # Quarantine the raw rows (copies included) of unknown devices: an
+    # anti-join against the device ids, without the six-column grouping.
+    quarantine(spark, e.filter(F.col("device_id").isNotNull()).join(known.drop("_known"), "device_id",
+                                                                   "left_anti").select(*EVENT_COLUMNS),
                data_dir, "web_events_unknown_device")
     n = F.col("_copies")
 
