@@ -85,3 +85,24 @@ def test_resolver_answers_each_new_ip_once(spark, data):
     assert set(ips) == known | new_ips
     answers = lookup.filter(F.col("ip").isin(list(new_ips))).collect() if new_ips else []
     assert all(a.country_code == "-" for a in answers)
+
+
+def test_steps_rerun_change_nothing(spark):
+    from tidemark.plans import actors, devices
+
+    small = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    for job in (actors.actors_cumulative_step, web.host_activity_reduced_step,
+                devices.user_devices_cumulated_step):
+        first = sorted(map(repr, job(spark, small).collect()))
+        again = sorted(map(repr, job(spark, small).collect()))
+        assert first == again and first
+
+
+def test_reduced_step_on_last_day_equals_backfill(spark):
+    small = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    backfill = {(r.host, r.month): (r.hit_array, r.unique_visitors)
+                for r in web.host_activity_reduced_backfill(spark, small).collect()}
+    step = web.host_activity_reduced_step(spark, small).collect()
+    month = step[0].month
+    assert {(r.host, r.month): (r.hit_array, r.unique_visitors) for r in step} == \
+        {k: v for k, v in backfill.items() if k[1] == month}
