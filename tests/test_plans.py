@@ -62,3 +62,24 @@ def test_no_cartesian_products(spark, data):
                web.user_daily_state_changes(spark, data), web.user_weekly_retention(spark, data)]:
         text = plan_text(df)
         assert "CartesianProduct" not in text
+
+
+def test_bucketed_write_puts_one_bucket_per_file(spark):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from tidemark.sources.catalog import write_bucketed
+
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    df = spark.range(5000).select(F.concat(F.lit("m"), F.col("id").cast("string")).alias("match_id"),
+                                  F.col("id").alias("v"))
+    write_bucketed(df, "bucket_check", "match_id", location=f"{base}/t", n=4, files_per_bucket=3)
+    back = spark.read.table("bucket_check")
+    per_file = (back.select(F.input_file_name().alias("f"),
+                            F.pmod(F.hash("match_id"), F.lit(4)).alias("b"))
+                .groupBy("f").agg(F.countDistinct("b").alias("buckets")).collect())
+    assert len(per_file) <= 12 and all(r.buckets == 1 for r in per_file)
+    assert back.count() == 5000
+    text = plan_text(back.groupBy("match_id").count())
+    assert "Bucketed: true" in text or "bucketed" in text.lower()

@@ -47,13 +47,20 @@ def write_table(df: DataFrame, name: str, *, location: str, mode: str = "overwri
     writer.saveAsTable(name)
 
 
-def write_bucketed(df: DataFrame, name: str, key: str, *, location: str, n: int = 16) -> None:
+def write_bucketed(df: DataFrame, name: str, key: str, *, location: str, n: int = 16,
+                   files_per_bucket: int | None = None) -> None:
     """Write a table in ``n`` hash buckets on ``key``, each file sorted by it.
 
-    The data is repartitioned on the key first so each task writes one file
-    per bucket instead of one file per bucket per input split.
+    The data is first hash-partitioned on the key into ``n * k`` partitions
+    (``k`` files per bucket, by default enough to use every shuffle
+    partition).  Because ``n`` divides ``n * k``, all rows of a partition
+    fall in one bucket, so each task writes a single sorted file, and the
+    write runs on ``n * k`` tasks instead of ``n`` however large the table.
     """
-    (df.repartition(n, key)
+    spark = df.sparkSession
+    if files_per_bucket is None:
+        files_per_bucket = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // n)
+    (df.repartition(n * files_per_bucket, key)
        .write.mode("overwrite").format("parquet").option("path", location)
        .bucketBy(n, key).sortBy(key)
        .saveAsTable(name))
