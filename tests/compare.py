@@ -34,7 +34,10 @@ def norm(v, json_cols=False):
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
     if isinstance(v, dict):
-        # DuckDB returns structs as dicts in field order; Spark returns Rows.
+        # DuckDB returns structs as dicts in field order (Spark returns Rows);
+        # maps of day keys are compared as their sorted entries.
+        if v and all(isinstance(k, str) and len(k) == 10 and k[4] == "-" for k in v):
+            return tuple(sorted((k, norm(x)) for k, x in v.items()))
         return tuple(norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)

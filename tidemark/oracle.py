@@ -74,6 +74,9 @@ ORACLE_SQL: dict[str, str] = {
     "host_hourly_hits": web.HOST_HOURLY_HITS_SQL,
     "session_bounce_rate": traffic.SESSION_BOUNCE_RATE_SQL,
     "player_team_changes": basketball.PLAYER_TEAM_CHANGES_SQL,
+    "hosts_cumulated_backfill": web.HOSTS_CUMULATED_BACKFILL_SQL,
+    "hosts_cumulated_step": web.HOSTS_CUMULATED_STEP_SQL,
+    "hosts_cumulated_daily_roll": web.HOSTS_CUMULATED_DAILY_ROLL_SQL,
 }
 
 # Columns holding JSON text, compared parsed (spacing and key order may differ).

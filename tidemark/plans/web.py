@@ -549,3 +549,20 @@ SELECT host, time_bucket(INTERVAL 1 HOUR, timezone('UTC', event_time)) AS hour,
 FROM h GROUP BY 1, 2
 """
 
+_HOST_MAPS = _HITS + f""",
+d AS (SELECT host, day, count(*) AS hits FROM h GROUP BY host, day),
+b AS (SELECT host, min(day) AS first FROM d GROUP BY host),
+g AS (SELECT host, CAST(unnest(generate_series(first, (SELECT max({_DAY}) FROM web_events),
+                                               INTERVAL 1 DAY)) AS DATE) AS date FROM b),
+maps AS (
+  SELECT g.host, g.date,
+         map_from_entries(list(struct_pack(k := strftime(d.day, '%Y-%m-%d'), v := d.hits::BIGINT)
+                               ORDER BY d.day)) AS host_activity_datelist
+  FROM g JOIN d ON d.host = g.host AND d.day <= g.date GROUP BY g.host, g.date)"""
+
+HOSTS_CUMULATED_BACKFILL_SQL = _HOST_MAPS + "\nSELECT * FROM maps\n"
+HOSTS_CUMULATED_DAILY_ROLL_SQL = HOSTS_CUMULATED_BACKFILL_SQL
+HOSTS_CUMULATED_STEP_SQL = _HOST_MAPS + f"""
+SELECT * FROM maps WHERE date = (SELECT max({_DAY}) FROM web_events)
+"""
+
