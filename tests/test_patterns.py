@@ -121,3 +121,20 @@ def test_running_max_before_matches_brute_force(spark):
     got = {r.i: r.m for r in running_max_before(df, ["i"], "v", "m").collect()}
     want = {i: (max(vals[:i]) if i else None) for i in range(len(vals))}
     assert got == want
+
+
+def test_slices_agree_when_a_key_spans_many_tasks(spark):
+    rows = [(k % 3, k * 7919 % 5000, (k * 31) % 11) for k in range(5000)]
+    df = spark.createDataFrame(rows, "player int, day int, points int")
+    old = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {r.player: r.longest_streak for r in longest_streak(df, ["player"], ["day"], F.col("points") > 2).collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", old)
+    for player in range(3):
+        best = run = 0
+        for _, points in sorted((d, p) for who, d, p in rows if who == player):
+            run = run + 1 if points > 2 else 0
+            best = max(best, run)
+        assert got[player] == best

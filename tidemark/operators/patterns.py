@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import checkpointed
+
 # Growth-accounting labels for (previous, current) activity.
 STATE_NEW = "New"
 STATE_RETIRED = "Retired"
@@ -83,8 +85,10 @@ def ordered_positions(df: DataFrame, keys: list[str], order: list[str], value: s
     task numbers and sums its own slice of each key, and the slices are
     stitched together with per-(key, slice) offsets from a small aggregate
     whose size is bounded by the number of keys plus the number of slices.
+    The sliced rows are checkpointed, since range boundaries are sampled anew
+    whenever the slicing is planned again.
     """
-    sliced = df.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+    sliced = checkpointed(df.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
     local = Window.partitionBy(*keys, "_slice").orderBy(*order)
     running = local.rowsBetween(Window.unboundedPreceding, 0)
     rows = (sliced.withColumn("_pos", F.row_number().over(local))
@@ -111,7 +115,7 @@ def running_max_before(df: DataFrame, order: list[str], value: str, out: str) ->
     running maximum over one row per slice (bounded by the number of
     partitions, so broadcast).
     """
-    sliced = df.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
+    sliced = checkpointed(df.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
     local = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     rows = sliced.withColumn("_local", F.max(value).over(local))
     per_slice = rows.groupBy("_slice").agg(F.max(value).alias("_slice_max"))

@@ -13,7 +13,7 @@ import hashlib
 import os
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 def _code_fingerprint() -> str:
     """Digest of the package's source, so state written by other code is never reused."""
@@ -77,6 +77,18 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed now, written to the shared checkpoint folder and cut from its lineage.
+
+    Whatever reads the result sees the same rows in the same partitions, also
+    after an executor is lost.
+    """
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(f"{shared_root(df.sparkSession)}/checkpoints")
+    return df.checkpoint()
+
+
 def dataset_tag(data_dir: str) -> str:
     """A short, stable name for an input folder, used to keep state apart."""
     norm = os.path.abspath(data_dir.rstrip("/")) if "://" not in data_dir else data_dir.rstrip("/")
