@@ -5,11 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.plans.actors import actor_films_violations
 from tidemark.sources.tables import SCHEMAS
-from tidemark.streaming.traffic import enrich_location, parse_traffic, undecodable
+from tidemark.streaming.traffic import decode_messages, enrich_location, parse_traffic, undecodable
 
 KTS = dt.datetime(2023, 2, 1, tzinfo=dt.timezone.utc)
 
@@ -81,3 +82,13 @@ def test_check_constraints_counts_each_kind(spark):
     else:
         raise AssertionError("violations must raise")
     assert check_constraints(df.filter("actor = 'a' AND quality_class = 'star'"), keys=["actor"]) == {"key:actor": 0}
+
+
+@pytest.mark.parametrize("value, decodable", [
+    ('{"url":"/a"}', True), (' {"url":"/a"} ', True), ("{}", True), (None, False), ("", False), ("  ", False),
+    ('{"url":"/a"} junk', False), ('{"url":"/a"}{"url":"/b"}', False), ('{"url":"/a"},{"url":"/b"}', False),
+    ('{"url":"/a', False), ("[]", False), ("null", False)])
+def test_only_one_whole_object_is_decodable(spark, value, decodable):
+    # Values made up for the test, some of them deliberately broken.
+    raw = spark.createDataFrame([(0, 1, value)], "kafka_partition int, kafka_offset bigint, value string")
+    assert decode_messages(raw).first().decodable is decodable

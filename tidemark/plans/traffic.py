@@ -306,6 +306,8 @@ def register_lookup(spark: SparkSession, name: str, resolver: Resolver | None =
         answers = {}
         for ip in ips.dropna().unique():
             reply = resolve(ip)
+            if (reply.get("country_code") or "-") == "-":  # the service cannot place it
+                continue
             answers[ip] = json.dumps({"country": reply.get("country_code") or "",
                                       "state": reply.get("region_name") or "",
                                       "city": reply.get("city_name") or ""})

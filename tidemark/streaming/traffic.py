@@ -15,19 +15,20 @@ from pyspark.sql import types as T
 from tidemark.functions.columns import parse_iso_millis_z
 
 TRAFFIC_FIELDS = ["url", "referrer", "user_agent", "host", "ip", "headers", "event_time"]
-_CORRUPT = "_undecodable"
-TRAFFIC_JSON_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in TRAFFIC_FIELDS]
-                                   + [T.StructField(_CORRUPT, T.StringType())])
+TRAFFIC_JSON_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in TRAFFIC_FIELDS])
 MESSAGE_COLUMNS = ["kafka_partition", "kafka_offset"]
 PARSED_COLUMNS = [*MESSAGE_COLUMNS, *TRAFFIC_FIELDS, "event_timestamp"]
 
 
 def decode_messages(raw: DataFrame) -> DataFrame:
-    """Add the decoded fields, ``event_timestamp`` and a ``decodable`` flag to raw messages."""
-    parsed = F.from_json(F.col("value"), TRAFFIC_JSON_SCHEMA,
-                         {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
-    out = raw.withColumn("_json", parsed)
-    decodable = F.col("value").isNotNull() & F.col(f"_json.{_CORRUPT}").isNull()
+    """Add the decoded fields, ``event_timestamp`` and a ``decodable`` flag to raw messages.
+
+    The value is parsed as the only element of an array, so blank values, text
+    after the object and several objects in a row are not decodable.
+    """
+    listed = F.from_json(F.concat(F.lit("["), "value", F.lit("]")), T.ArrayType(TRAFFIC_JSON_SCHEMA))
+    out = raw.withColumn("_list", listed).withColumn("_json", F.get("_list", F.lit(0)))
+    decodable = F.coalesce((F.size("_list") == 1) & F.col("_json").isNotNull(), F.lit(False))
     return out.select(
         *raw.columns,
         *[F.col(f"_json.{f}").alias(f) for f in TRAFFIC_FIELDS],
