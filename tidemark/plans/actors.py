@@ -166,7 +166,10 @@ def actors_yearly_roll(spark: SparkSession, data_dir: str) -> DataFrame:
     run_roll(spark, period_range(lo, hi), lambda y, prev: actors_step(prev, films, y),
              table_path=table, progress_path=work_path(spark, data_dir, "actors_rolled_progress"),
              period_col="current_year", schema=SNAPSHOT_SCHEMA)
-    return read_state(spark, table, SNAPSHOT_SCHEMA).select(*SNAPSHOT_SCHEMA.names)
+    # A name's id is its greatest in any year, also for the years before that id appeared.
+    ids = films.groupBy("actor").agg(F.max("actorid").alias("_id"))
+    rolled = read_state(spark, table, SNAPSHOT_SCHEMA).join(ids, "actor", "left")
+    return rolled.withColumn("actorid", F.coalesce("_id", "actorid")).select(*SNAPSHOT_SCHEMA.names)
 
 
 def actor_history(snapshots: DataFrame, as_of: int | None = None) -> DataFrame:

@@ -23,7 +23,8 @@ def materialize(spark: SparkSession, df: DataFrame, data_dir: str, name: str, *,
     """
     path = work_path(spark, data_dir, name)
     if partition_by:
-        writer = rebalanced(df, partition_by).write.mode("overwrite").partitionBy(*partition_by)
+        writer = (rebalanced(df, partition_by).write.mode("overwrite")
+                  .option("partitionOverwriteMode", "static").partitionBy(*partition_by))
     else:
         writer = df.write.mode("overwrite")
     writer.parquet(path)

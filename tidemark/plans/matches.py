@@ -19,8 +19,9 @@ from tidemark.operators.patterns import top_with_ties
 from tidemark.operators.validation import repeated_keys, union_all, violations
 from tidemark.plans.common import load, quarantine
 from tidemark.session import database_name, work_path
-from tidemark.sources.catalog import (create_database, create_table, write_bucketed,
+from tidemark.sources.catalog import (create_database, create_table, read_parquet_or_none, write_bucketed,
                                       write_partitioned, write_table)
+from tidemark.sources.tables import files_version
 
 BUCKETS = 16
 BUCKET_KEY = "match_id"
@@ -44,6 +45,7 @@ def match_tables_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     it; the two catalogues unbucketed.  Every run replaces the tables.
     Returns the written matches table.
     """
+    version = files_version(spark, data_dir, BUCKETED + CATALOGUES)
     db = database_name(data_dir)
     create_database(spark, db, work_path(spark, data_dir, "catalog"))
     for name in BUCKETED + CATALOGUES:
@@ -55,12 +57,18 @@ def match_tables_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
             write_bucketed(df, _table(data_dir, name), BUCKET_KEY, location=location, n=BUCKETS)
         else:
             write_table(df, _table(data_dir, name), location=location)
+    # Written last: an ingest that stopped half-way, or whose inputs have changed since, counts as missing.
+    spark.createDataFrame([(version,)], "version string").write.mode("overwrite").parquet(
+        work_path(spark, data_dir, "catalog_version"))
     return spark.read.table(_table(data_dir, "matches")).select(
         "match_id", "map_id", "playlist_id", "game_variant_id", "completion_date")
 
 
 def _ensure_ingested(spark: SparkSession, data_dir: str) -> None:
-    if not all(spark.catalog.tableExists(f"{database_name(data_dir)}.{n}") for n in BUCKETED + CATALOGUES):
+    """Ingest the match tables unless they hold the current inputs."""
+    done = read_parquet_or_none(spark, work_path(spark, data_dir, "catalog_version"))
+    there = all(spark.catalog.tableExists(f"{database_name(data_dir)}.{n}") for n in BUCKETED + CATALOGUES)
+    if not there or done is None or done.first()["version"] != files_version(spark, data_dir, BUCKETED + CATALOGUES):
         match_tables_ingest(spark, data_dir)
 
 

@@ -72,12 +72,13 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str],
 
     Sorting low-cardinality columns together makes run-length and dictionary
     encoding far more effective, so the files get smaller.  The sort is local
-    to each task: no extra shuffle.
+    to each task: no extra shuffle.  Overwriting replaces the whole table:
+    partitions that ``df`` lacks go.
     """
     out = rebalanced(df, partition_by)
     if sort_by:
         out = out.sortWithinPartitions(*partition_by, *sort_by)
-    (out.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+    (out.write.mode(mode).option("partitionOverwriteMode", "static")
         .partitionBy(*partition_by).parquet(path))
 
 

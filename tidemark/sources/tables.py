@@ -10,6 +10,7 @@ the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.schema import flat_schema
@@ -74,6 +75,17 @@ def read_source(spark: SparkSession, base: str, name: str) -> DataFrame:
     return reader.parquet(source_path(base, name))
 
 
+def files_version(spark: SparkSession, base: str, names: list[str]) -> str:
+    """A short text that changes when files of the raw tables are added, removed or rewritten."""
+    versions = []
+    for name in names:
+        files = read_source(spark, base, name).select(
+            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        row = files.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64(*files.columns)).alias("hash")).first()
+        versions.append(f"{name} {row['n']} {row['hash']}")
+    return "; ".join(versions)
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
     """Read CSV files with a header row.
 
