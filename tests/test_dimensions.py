@@ -63,15 +63,15 @@ def test_steps_equal_backfill(spark, credits):
 
 
 def test_one_version_per_changed_year(spark):
-    # Six snapshots whose values change (or skip years) every time give six versions.
+    # A change of class or of activity starts a version; an unchanged later snapshot extends one.
     snaps = spark.createDataFrame([
-        ("A", "Good", 2001, True), ("A", "Good", 2002, False), ("A", "Bad", 2003, False),
-        ("A", "Good", 2020, True), ("B", "Bad", 2005, True), ("B", "Bad", 2006, False)],
+        ("Mira", "star", 1988, True), ("Mira", "star", 1989, True), ("Mira", "average", 1990, True),
+        ("Otto", "bad", 1991, True), ("Otto", "bad", 1992, False), ("Otto", "bad", 1993, False), ("Otto", "bad", 1996, False)],
         "actor string, quality_class string, current_year int, is_active boolean")
-    hist = scd2_backfill(snaps, ["actor"], ["quality_class", "is_active"], "current_year", as_of=2021)
+    hist = scd2_backfill(snaps, ["actor"], ["quality_class", "is_active"], "current_year", as_of=1999)
     got = sorted((r.actor, r.start_year, r.end_year, r.current_year) for r in hist.collect())
-    assert got == [("A", 2001, 2001, 2021), ("A", 2002, 2002, 2021), ("A", 2003, 2003, 2021),
-                   ("A", 2020, 2020, 2021), ("B", 2005, 2005, 2021), ("B", 2006, 2006, 2021)]
+    assert got == [("Mira", 1988, 1989, 1999), ("Mira", 1990, 1990, 1999), ("Otto", 1991, 1991, 1999),
+                   ("Otto", 1992, 1996, 1999)]
 
 
 @pytest.mark.parametrize("values, versions", [

@@ -68,12 +68,12 @@ def test_datelist_backfill_and_step(spark):
 
 
 def test_map_step_adds_the_day(spark):
-    prev = spark.createDataFrame([("example.com", {"2023-01-02": 1})],
+    prev = spark.createDataFrame([("shop.tern.example", {"2022-11-28": 14, "2022-11-30": 3})],
                                  "host string, host_activity_datelist map<string,bigint>")
-    today = spark.createDataFrame([("example.com", 1)], "host string, hits bigint")
-    row = map_step(prev, today, ["host"], D(2023, 1, 3)).first()
-    assert row.host_activity_datelist == {"2023-01-02": 1, "2023-01-03": 1}
-    assert row.date == D(2023, 1, 3)
+    today = spark.createDataFrame([("shop.tern.example", 27)], "host string, hits bigint")
+    row = map_step(prev, today, ["host"], D(2022, 12, 1)).first()
+    assert row.host_activity_datelist == {"2022-11-28": 14, "2022-11-30": 3, "2022-12-01": 27}
+    assert row.date == D(2022, 12, 1)
 
 
 def test_map_step_idle_new_and_rerun(spark):
