@@ -28,12 +28,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.components import checkpointed
-from tidemark.llm.words import Memo, texts
+from tidemark.llm.words import Memo, drawn, texts, words_by_text
+from tidemark.session import checkpointed
 
 END = b""
 GROUPS, GROUP = 48, 64  # classes of frequent words and words in each
@@ -244,12 +244,23 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 def read_vocabulary(counts: DataFrame, frequent: int) -> Vocabulary:
-    """Totals by shape, and the ``frequent`` most frequent words with their counts."""
+    """Totals by shape, and the most frequent words with their counts, ``frequent`` at most.
+
+    The words are cut off at a count found from a histogram, so no more than
+    these come to the driver.
+    """
     tokens, distinct = np.zeros(SHAPES), np.zeros(SHAPES)
     for row in counts.groupBy("shape").agg(F.sum("count").alias("tokens"), F.count("*").alias("words")).collect():
         tokens[row["shape"]], distinct[row["shape"]] = row["tokens"], row["words"]
-    top = counts.orderBy(F.desc("count"), "word").limit(frequent).select("word", "count").collect()
-    return Vocabulary({bytes(r["word"]): r["count"] for r in top}, int(tokens.sum()), int(distinct.sum()), tokens, distinct)
+    level, room, cut = F.floor(F.log2("count") * 64), frequent, 1 << 20
+    for row in sorted(counts.groupBy(level.alias("level")).agg(F.count("*").alias("words")).collect(), reverse=True):
+        room -= row["words"]
+        if room < 0:
+            break
+        cut = row["level"]
+    top = counts.where(level >= cut).select("word", "count").collect()
+    top = sorted(((r["count"], bytes(r["word"])) for r in top), key=lambda r: (-r[0], r[1]))
+    return Vocabulary({word: count for count, word in top}, int(tokens.sum()), int(distinct.sum()), tokens, distinct)
 
 
 def spans_of(column: pa.Array, units: Memo) -> np.ndarray:
@@ -276,12 +287,17 @@ def train(docs: DataFrame, vocabulary: Vocabulary, sample: int = 4000) -> Networ
             yield pa.array(list(spans_of(column, units).astype(np.int32)), pa.list_(pa.int32()))
 
     spans = checkpointed(docs.select(F.xxhash64("text").alias("key"), cut(F.col("text")).alias("units")))
-    drawn = spans.orderBy("key").limit(sample).collect()
-    if not drawn:
+    first_rows = drawn(spans, sample, "key").collect()
+    if not first_rows:
         return net
-    net = net.train(np.array([r.units for r in drawn]), first, passes=6)
+    net = net.train(np.array([r.units for r in first_rows]), first, passes=6)
     start = spark.sparkContext.broadcast((net.w, first))
 
+    def packed(weights: bytes, rows: float) -> pa.RecordBatch:
+        task = TaskContext.get().partitionId()
+        return pa.record_batch([pa.array([weights]), pa.array([float(rows)]), pa.array([task], pa.int32())],
+                               ["weights", "rows", "task"])
+
     def continued(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, begin = start.value
         own, rows = Network(weights), 0
@@ -290,7 +306,7 @@ def train(docs: DataFrame, vocabulary: Vocabulary, sample: int = 4000) -> Networ
                 units = np.array(batch["units"].flatten()).reshape(-1, SPAN)
                 own, rows = own.train(units, begin, rate=0.002), rows + len(units)
         if rows:
-            yield pa.record_batch([pa.array([own.packed()]), pa.array([float(rows)])], ["weights", "rows"])
+            yield packed(own.packed(), rows)
 
     def averaged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, rows = 0, 0.0
@@ -298,12 +314,11 @@ def train(docs: DataFrame, vocabulary: Vocabulary, sample: int = 4000) -> Networ
             for weights, n in zip(batch["weights"].to_pylist(), batch["rows"].to_pylist()):
                 total, rows = total + n * np.frombuffer(weights, np.float32).astype(np.float64), rows + n
         if rows:
-            yield pa.record_batch([pa.array([(total / rows).astype(np.float32).tobytes()]), pa.array([rows])],
-                                  ["weights", "rows"])
+            yield packed((total / rows).astype(np.float32).tobytes(), rows)
 
-    kind = "weights binary, rows double"
-    found = spans.select("units").mapInArrow(continued, kind).repartition(16).mapInArrow(averaged, kind)
-    return net.unpacked(bytes(found.coalesce(1).mapInArrow(averaged, kind).first()["weights"]))
+    kind = "weights binary, rows double, task int"
+    found = spans.select("units").mapInArrow(continued, kind).repartition(16, "task").mapInArrow(averaged, kind)
+    return net.unpacked(bytes(found.repartition(1).mapInArrow(averaged, kind).first()["weights"]))
 
 
 def _scorer(shared: Broadcast):
@@ -319,21 +334,25 @@ def _scorer(shared: Broadcast):
         frequent = {w: np.log(c + 0.5) for w, c in vocabulary.counts.items()}
         room = np.concatenate([np.zeros(GROUPS * GROUP), vocabulary.room])
         for column in columns:
-            words = [[*text.lower().split(), END] for text in texts(column)]
-            lengths = np.array([len(w) for w in words], np.int64)
-            flat = [w for text in words for w in text]
-            unit = np.fromiter(map(units.__getitem__, flat), np.int64, len(flat))
-            share = np.fromiter(map(frequent.get, flat, iter(lambda: np.nan, None)), np.float64, len(flat))
-            unseen = np.isnan(share)
-            share[unseen] = 0
-            model = np.where(unit < GROUPS * GROUP, 0, share - room[unit])
-            owner = np.repeat(np.arange(len(words)), lengths)
-            add = lambda x: np.bincount(owner, x, minlength=len(words))
-            rare = [xxhash.xxh64_intdigest(flat[k], 42) for k in np.flatnonzero(unseen).tolist()]
-            ends = np.concatenate([[0], np.cumsum(add(unseen))]).astype(np.int32)
+            lengths, unit, sums, rare = [], [np.zeros(0, np.int32)], [np.zeros((4, 0))], []
+            for words in words_by_text(column):
+                flat = [w for text in words for w in (*text, END)]
+                own = [len(text) + 1 for text in words]
+                seen = np.fromiter(map(units.__getitem__, flat), np.int32, len(flat))
+                share = np.array([*map(frequent.get, flat)], np.float64)
+                unseen = np.isnan(share)
+                rare += (xxhash.xxh64_intdigest(flat[k], 42) for k in np.flatnonzero(unseen).tolist())
+                share[unseen] = 0
+                owner = np.repeat(np.arange(len(own)), own)
+                sums.append(np.stack([np.bincount(owner, x, minlength=len(own)) for x in (
+                    ~unseen, unseen, share, np.where(seen < GROUPS * GROUP, 0, share - room[seen]))]))
+                unit.append(seen)
+                lengths += own
+            lengths, (known, unknown, base, model) = np.array(lengths, np.int64), np.concatenate(sums, axis=1)
+            ends = np.concatenate([[0], np.cumsum(unknown)]).astype(np.int32)
             yield pa.StructArray.from_arrays(
-                [pa.array(lengths), pa.array(add(~unseen).astype(np.int64)), pa.array(add(share)),
-                 pa.array(net.score(unit, lengths, first) + add(model)),
+                [pa.array(lengths), pa.array(known.astype(np.int64)), pa.array(base),
+                 pa.array(net.score(np.concatenate(unit), lengths, first) + model),
                  pa.ListArray.from_arrays(pa.array(ends), pa.array(np.array(rare, np.uint64).view(np.int64)))],
                 fields=list(kind))
 

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.words import texts
+from tidemark.llm.words import drawn, texts
 
 SYMBOLS = np.array([c for c in range(33, 127) if not chr(c).isalnum()])
 
@@ -89,6 +89,8 @@ def minimise(positive: np.ndarray, unlabelled: np.ndarray, prior: float, units:
 
 def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
     """Upper bound of the share of positives among the unlabelled, from held-out halves."""
+    rng = np.random.default_rng(1)
+    positive, unlabelled = rng.permutation(positive), rng.permutation(unlabelled)
     model = minimise(positive[::2], unlabelled[::2], 0.5, rounds=200)
     p, u = np.sort(model.score(positive[1::2])), np.sort(model.score(unlabelled[1::2]))
     cuts = p[(np.linspace(0.01, 0.9, 60) * len(p)).astype(int)]
@@ -102,9 +104,9 @@ def train(docs: DataFrame, trusted: DataFrame, unlabelled: DataFrame, sample: in
 
     The samples are chosen by a hash of the id.  None if either is empty.
     """
-    drawn = [ids.where("doc_id is not null").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id")
-             .limit(sample).withColumn("trusted", F.lit(kind)) for ids, kind in ((trusted, True), (unlabelled, False))]
-    rows = docs.select("doc_id", "text").join(F.broadcast(drawn[0].union(drawn[1])), "doc_id")
+    good, web = (drawn(ids.where("doc_id is not null").select("doc_id").distinct(), sample, "doc_id")
+                 .withColumn("trusted", F.lit(kind)) for ids, kind in ((trusted, True), (unlabelled, False)))
+    rows = docs.select("doc_id", "text").join(F.broadcast(good.union(web)), "doc_id")
     rows = sorted(rows.select("doc_id", "trusted", _features()("text").alias("x")).collect())
     both = [np.array([r.x for r in rows if r.trusted == kind]) for kind in (True, False)]
     if min(map(len, both)) < 10:

@@ -12,14 +12,14 @@ from collections.abc import Callable, Iterable
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 class Memo(dict):
     """Cache of ``make(key)``, emptied when it holds ``limit`` keys; long keys are not kept."""
 
-    def __init__(self, make: Callable, limit: int = 400_000, longest: int = 64):
+    def __init__(self, make: Callable, limit: int = 150_000, longest: int = 64):
         super().__init__()
         self.make, self.limit, self.longest = make, limit, longest
 
@@ -37,6 +37,12 @@ def texts(column: pa.Array) -> Iterable[bytes]:
     return (value or b"" for value in column.cast(pa.large_binary()).to_pylist())
 
 
+def words_by_text(column: pa.Array, texts_at_once: int = 500) -> Iterable[list[list[bytes]]]:
+    """The lower-cased words of each text, a few texts at a time to bound memory."""
+    for at in range(0, len(column), texts_at_once):
+        yield [text.lower().split() for text in texts(column.slice(at, texts_at_once))]
+
+
 def word_hash(word: bytes) -> int:
     return xxhash.xxh64_intdigest(word)
 
@@ -58,6 +64,18 @@ def rolling_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
+def drawn(rows: DataFrame, size: int, *keys: str) -> DataFrame:
+    """At most ``size`` rows, those of the smallest hashes of ``keys``.
+
+    A first cut by the hash leaves little more than ``size`` rows to sort,
+    however many there are; it is wide enough to be practically sure of them.
+    """
+    order = F.xxhash64(*keys)
+    share = min(1.0, (size + 10 * size ** 0.5 + 100) / max(1, rows.count()))
+    cut = int((share - 0.5) * 2.0 ** 64) if share < 1 else (1 << 63) - 1
+    return rows.where(order <= min(cut, (1 << 63) - 1)).orderBy(order, *keys).limit(size)
+
+
 def remainder(doc_id: Column, folds: int = 5) -> Column:
     """The fold of a document: crc32 of its id as text, modulo ``folds``."""
     return F.crc32(doc_id.cast("string")) % folds
