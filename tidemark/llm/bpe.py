@@ -83,7 +83,7 @@ class TokenAutomaton:
         for name in sorted(self.starts, key=len):  # a prefix may have been met before a token inside it
             if name not in self.tokens:
                 self.starts[name] = self.starts.get(name[:-1], -1)
-        self.table: dict[tuple[int, int], bool] = {}
+        self.table: dict[int, bool] = {}  # whether an arc exists, by state and token
         self.index_gadgets()
 
     def arc_exists(self, state: int, token: int) -> bool:
@@ -147,11 +147,12 @@ class TokenAutomaton:
                 token = found
             while token >= 0:
                 if at + length[token] not in closed:
-                    arc = table.get((state, token))
+                    cell = state << 32 | token
+                    arc = table.get(cell)
                     if arc is None:
-                        if len(table) > 2_000_000:
+                        if len(table) > 500_000:
                             table.clear()
-                        arc = table[state, token] = self.accepts(state, token)
+                        arc = table[cell] = self.accepts(state, token)
                     if arc:
                         break
                 token = self.shorter[token]
@@ -200,7 +201,11 @@ class WordTokenizer:
         return b"".join(out)
 
     def encode(self, column: pa.Array) -> pa.Array:
-        """Token ids of every text of an Arrow column."""
+        """Token ids of every text of an Arrow column, a few texts at a time to bound memory."""
+        return pa.concat_arrays([self._encode(column.slice(k, 500)) for k in range(0, len(column), 500)]
+                                or [pa.array([], pa.list_(pa.int32()))])
+
+    def _encode(self, column: pa.Array) -> pa.Array:
         # str.split() also splits at these four separators, which are no white space here
         rare = pc.fill_null(pc.match_substring_regex(column, "[\x1c-\x1f]"), False).to_pylist()
         packed = [b"".join(map(self.chunks.__getitem__, self.space.split(text) if odd else text.split()))
@@ -211,6 +216,10 @@ class WordTokenizer:
 
     def decode(self, column: pa.Array) -> pa.Array:
         """The arc labels of every list of ids, joined by spaces."""
+        return pa.concat_arrays([self._decode(column.slice(k, 1000)) for k in range(0, len(column), 1000)]
+                                or [pa.array([], pa.string())])
+
+    def _decode(self, column: pa.Array) -> pa.Array:
         column = pc.fill_null(column, pa.scalar([], column.type))
         labels = self.labels.take(column.flatten())
         ends = np.concatenate([[0], np.cumsum(pc.list_value_length(column).to_numpy(zero_copy_only=False))])

@@ -30,8 +30,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.components import checkpointed, light
+from tidemark.llm.components import light
 from tidemark.llm.words import Memo, rolling_hashes, texts, word_hash
+from tidemark.session import checkpointed
 
 MATCH = "array<struct<item_id:long,similarity:double,first_word:long,n_words:long>>"
 SIZE = 5

@@ -22,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.components import checkpointed, light
+from tidemark.llm.components import light
+from tidemark.session import checkpointed
 
 INDEX = "text_sha256 string, keep_id long, keep_rows long, group_size long"
 SLOTS = 4  # tags in a bucket

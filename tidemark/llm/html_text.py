@@ -28,7 +28,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.components import checkpointed, light
+from tidemark.llm.components import light
+from tidemark.session import checkpointed
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|svg|textarea|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
@@ -169,10 +170,14 @@ def templates(pages: DataFrame, least_pages: int = 5) -> DataFrame:
         "host", F.col("vector").alias("every"), F.col("chars").alias("total"))
     shared = tokens.join(whole, "host").where("vector = every")
     depth = F.size(F.split("token", "/"))
-    return shared.groupBy("host").agg(
+    own = F.col("is_text") & (F.col("chars") < 0.2 * F.col("total"))
+    found = shared.groupBy("host").agg(
         F.max(F.when(~F.col("is_text") & (F.col("chars") >= 0.9 * F.col("total")), F.struct(depth.alias("depth"), "token")))
         .getField("token").alias("slot"),
-        F.collect_list(F.when(F.col("is_text") & (F.col("chars") < 0.2 * F.col("total")), F.col("token"))).alias("fixed"))
+        F.collect_list(F.when(own, F.col("token"))).alias("fixed"),
+        F.coalesce(F.sum(F.when(own, F.col("chars") / F.col("total"))), F.lit(0.0)).alias("share"))
+    # where most of the text is on every page, the pages are copies and nothing tells a template from their text
+    return found.select("host", "slot", F.when(F.col("share") < 0.5, F.col("fixed")).alias("fixed"))
 
 
 def main_text(page: str, slot: str | None, fixed: set[str]) -> str:

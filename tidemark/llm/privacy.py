@@ -20,7 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.components import checkpointed, light
+from tidemark.llm.components import light
+from tidemark.session import checkpointed
 
 LOCAL = "[A-Za-z0-9._%+-]"
 #: Leftmost, non-overlapping matches; possessive, so long runs neither backtrack nor recurse.

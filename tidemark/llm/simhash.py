@@ -32,8 +32,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.components import checkpointed, components, light
+from tidemark.llm.components import components, light
 from tidemark.llm.words import texts
+from tidemark.session import checkpointed
 
 LANES = np.uint64(0x0101010101010101)
 #: Reference fingerprints: multiples of the golden ratio's 64-bit fraction.

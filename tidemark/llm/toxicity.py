@@ -19,6 +19,7 @@ offending words.  Without a toxic or a clean labelled document every score is 0.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import chain as joined
@@ -28,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.words import Memo, texts
+from tidemark.llm.words import Memo, drawn, words_by_text
 
 RESULT = "struct<score:double,spans:array<struct<start:int,end:int,probability:double>>>"
 NO_LETTERS = re.compile(r"[\W\d_]+")
@@ -97,8 +98,8 @@ def sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def offending_features(feature: np.ndarray, document: np.ndarray, toxic: np.ndarray, names: list[str]) -> list[int]:
     """Features that explain the toxic documents, from pairs (feature, document)."""
-    pairs = np.unique(np.stack([document, feature]), axis=1)
-    document, feature = pairs
+    pairs = np.unique(document.astype(np.int64) * len(names) + feature)
+    document, feature = (pairs // len(names)).astype(np.int32), (pairs % len(names)).astype(np.int32)
     clean = np.bincount(feature[~toxic[document]], minlength=len(names)) / max(1, (~toxic).sum())
     length = np.array([len(n) for n in names])
     everywhere = np.bincount(feature[toxic[document]], minlength=len(names)).astype(float)
@@ -132,16 +133,20 @@ def fit(sample: list[tuple[bytes, bool]], rounds: int = 60) -> Chain:
     if not len(sample) or toxic.all() or not toxic.any():
         return Chain()
     words: dict[bytes, int] = {}
-    sequences = [np.array([words.setdefault(w, len(words)) for w in text.lower().split()], np.int64) for text, _ in sample]
+    sequences = [np.array([words.setdefault(w, len(words)) for w in text.lower().split()], np.int32) for text, _ in sample]
     names: dict[str, int] = {}
-    features = [[names.setdefault(p, len(names)) for p in parts(w)] for w in words]
-    owner = np.repeat(np.arange(len(features)), [len(f) for f in features])
-    flat = np.fromiter((k for f in features for k in f), np.int64)
+    packed, count = array("i"), array("i")
+    for word in words:
+        own = parts(word)
+        packed.extend(names.setdefault(p, len(names)) for p in own)
+        count.append(len(own))
+    flat, count = np.array(packed, np.int32), np.array(count, np.int32)
+    owner = np.repeat(np.arange(len(count), dtype=np.int32), count)
     lengths = np.array([len(s) for s in sequences])
     tokens, document = np.concatenate(sequences), np.repeat(np.arange(len(sequences)), lengths)
 
-    seen = np.unique(tokens * len(sequences) + document)  # pairs of distinct word and document
-    count = np.array([len(f) for f in features])[seen // len(sequences)]
+    seen = np.unique(tokens.astype(np.int64) * len(sequences) + document)  # pairs of distinct word and document
+    count = count[seen // len(sequences)]
     first = np.searchsorted(owner, seen // len(sequences))
     pair = np.repeat(first - (np.cumsum(count) - count), count) + np.arange(count.sum())
     chosen = offending_features(flat[pair], np.repeat(seen % len(sequences), count), toxic, list(names))
@@ -185,10 +190,16 @@ def curve(x: np.ndarray, y: np.ndarray, rounds: int = 50) -> tuple[float, float]
 
 
 def score_texts(chain: Chain, known: Memo, column: pa.Array) -> list[dict]:
-    """Score and spans of every text of an Arrow column."""
-    words = [text.lower().split() for text in texts(column)]
-    lengths = np.array([len(w) for w in words], np.int64)
-    evidence = np.fromiter(map(known.__getitem__, joined.from_iterable(words)), np.float64, int(lengths.sum()))
+    """Score and spans of every text of an Arrow column, some thousand texts at a time to bound memory."""
+    return [row for k in range(0, len(column), 2500) for row in _score_texts(chain, known, column.slice(k, 2500))]
+
+
+def _score_texts(chain: Chain, known: Memo, column: pa.Array) -> list[dict]:
+    lengths, found = [], [np.zeros(0)]
+    for words in words_by_text(column):
+        lengths += map(len, words)
+        found.append(np.array([*map(known.__getitem__, joined.from_iterable(words))], np.float64))
+    lengths, evidence = np.array(lengths, np.int64), np.concatenate(found)
     chance = marginals(evidence, lengths, chain.arcs)
     total = np.log(sums(chance, lengths) + 1e-4)
     score = 1 / (1 + np.exp(-np.clip(chain.slope * total + chain.offset, -50, 50)))
@@ -209,9 +220,8 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 2000) -> Chain:
     of the id; the documents are read in full.
     """
     known = labels.where("doc_id is not null and toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    drawn = [known.where(F.col("toxic") == kind).distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-             for kind in (0, 1)]
-    rows = docs.select("doc_id", "text").join(F.broadcast(drawn[0].union(drawn[1])), "doc_id")
+    clean, toxic = (drawn(known.where(F.col("toxic") == kind).distinct(), sample, "doc_id") for kind in (0, 1))
+    rows = docs.select("doc_id", "text").join(F.broadcast(clean.union(toxic)), "doc_id")
     rows = rows.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "toxic").collect()
     return fit([(r.text.encode(), r.toxic == 1) for r in sorted(rows)])
 
