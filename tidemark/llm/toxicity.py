@@ -97,9 +97,7 @@ def sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def offending_features(feature: np.ndarray, document: np.ndarray, toxic: np.ndarray, names: list[str]) -> list[int]:
-    """Features that explain the toxic documents, from pairs (feature, document)."""
-    pairs = np.unique(document.astype(np.int64) * len(names) + feature)
-    document, feature = (pairs // len(names)).astype(np.int32), (pairs % len(names)).astype(np.int32)
+    """Features that explain the toxic documents, from distinct pairs (feature, document)."""
     clean = np.bincount(feature[~toxic[document]], minlength=len(names)) / max(1, (~toxic).sum())
     length = np.array([len(n) for n in names])
     everywhere = np.bincount(feature[toxic[document]], minlength=len(names)).astype(float)
@@ -143,13 +141,17 @@ def fit(sample: list[tuple[bytes, bool]], rounds: int = 60) -> Chain:
     flat, count = np.array(packed, np.int32), np.array(count, np.int32)
     owner = np.repeat(np.arange(len(count), dtype=np.int32), count)
     lengths = np.array([len(s) for s in sequences])
-    tokens, document = np.concatenate(sequences), np.repeat(np.arange(len(sequences)), lengths)
-
-    seen = np.unique(tokens.astype(np.int64) * len(sequences) + document)  # pairs of distinct word and document
-    count = count[seen // len(sequences)]
-    first = np.searchsorted(owner, seen // len(sequences))
-    pair = np.repeat(first - (np.cumsum(count) - count), count) + np.arange(count.sum())
-    chosen = offending_features(flat[pair], np.repeat(seen % len(sequences), count), toxic, list(names))
+    tokens, document = np.concatenate(sequences), np.repeat(np.arange(len(sequences), dtype=np.int32), lengths)
+
+    ends = np.cumsum(count)
+    present = []  # the distinct features of each document
+    for sequence in sequences:
+        own = np.unique(sequence)
+        size = count[own]
+        present.append(np.unique(flat[np.repeat(ends[own] - np.cumsum(size), size) + np.arange(size.sum())]))
+    where = np.repeat(np.arange(len(present), dtype=np.int32), [len(p) for p in present])
+    chosen = offending_features(np.concatenate(present), where, toxic, list(names))
+    del present, where
     marked = np.zeros(len(words), bool)
     used = np.isin(flat, chosen)  # only these features get weights: others would spread blame to like words
     flat, owner = flat[used], owner[used]
