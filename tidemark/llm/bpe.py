@@ -252,6 +252,8 @@ class BpeCodec:
             tokenizer = loaded(shared.value)
             for column in columns:
                 yield tokenizer.encode(column)
+            tokenizer.chunks.clear()  # the worker process may go on with other work
+            tokenizer.words.clear()
 
         @F.arrow_udf("string")
         def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
