@@ -22,6 +22,7 @@ import unicodedata
 from array import array
 from bisect import bisect_right
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import accumulate
 from operator import itemgetter
 
@@ -32,7 +33,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.words import Memo
+from tidemark.llm.words import Memo, short_batches, thrifty
 
 END = "\0"  # stands for the suffix that marks a word's last symbol
 SPACE = r"\t-\r \x85\xa0  -     　"  # Unicode white space
@@ -173,8 +174,7 @@ class WordTokenizer:
     def __init__(self, content: bytes):
         spec = json.loads(content)
         model = spec["model"]
-        merges = [tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
-        self.automaton = TokenAutomaton(model["vocab"], merges, model.get("end_of_word_suffix") or "")
+        self.content = content
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         labels = {i: t for t, i in (model["vocab"] | self.special).items()}
         self.labels = pa.array([labels.get(i, "") for i in range(max(labels) + 1)])
@@ -184,6 +184,13 @@ class WordTokenizer:
         self.words = Memo(self.encode_word)
         self.chunks = Memo(self.encode_chunk)
 
+    @cached_property
+    def automaton(self) -> TokenAutomaton:
+        """Compiled when a word is first encoded; decoding does without."""
+        model = json.loads(self.content)["model"]
+        merges = [tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
+        return TokenAutomaton(model["vocab"], merges, model.get("end_of_word_suffix") or "")
+
     def encode_word(self, word: str) -> bytes:
         letters = self.letters
         return array("i", self.automaton.path("".join([letters[b] for b in word.encode()]) + END)).tobytes()
@@ -244,13 +251,14 @@ class BpeCodec:
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        short_batches(spark)
         with open(path, "rb") as file:
             shared = spark.sparkContext.broadcast(file.read())
 
         @F.arrow_udf("array<int>")
         def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             tokenizer = loaded(shared.value)
-            for column in columns:
+            for column in thrifty(columns):
                 yield tokenizer.encode(column)
             tokenizer.chunks.clear()  # the worker process may go on with other work
             tokenizer.words.clear()
@@ -258,7 +266,7 @@ class BpeCodec:
         @F.arrow_udf("string")
         def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             tokenizer = loaded(shared.value)
-            for column in columns:
+            for column in thrifty(columns):
                 yield tokenizer.decode(column)
 
         self._encode, self._decode = encode, decode

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import light
-from tidemark.llm.words import Memo, rolling_hashes, texts, word_hash
+from tidemark.llm.words import Memo, rolling_hashes, short_batches, texts, thrifty, word_hash
 from tidemark.session import checkpointed
 
 MATCH = "array<struct<item_id:long,similarity:double,first_word:long,n_words:long>>"
@@ -161,8 +161,9 @@ def _search(shared: Broadcast, similarity: float, radius: int):
     def search(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         index = BenchmarkIndex(shared.value, similarity, radius)
         names = [field.name for field in kind.value_type]
-        for column in columns:
+        for column in thrifty(columns):
             yield pa.array([[dict(zip(names, m)) for m in index.matches(t)] for t in texts(column)], kind)
+        _WORDS.clear()  # the worker process may go on with other work
 
     return search
 
@@ -174,6 +175,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8,
     ``benchmark`` has item_id and text.  Repeated rows of a document repeat its matches.
     """
     spark = docs.sparkSession
+    short_batches(spark)
     items = benchmark.select("item_id", "text").where("text is not null").distinct()
     blocks = max(1, -(-items.count() // block_items))
     items = checkpointed(items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))))

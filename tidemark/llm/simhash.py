@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import components, light
-from tidemark.llm.words import texts
+from tidemark.llm.words import short_batches, texts, thrifty
 from tidemark.session import checkpointed
 
 LANES = np.uint64(0x0101010101010101)
@@ -67,7 +67,7 @@ def fingerprint(text: Column, size: int = 4) -> Column:
     """The fingerprint of a text as a signed 64-bit integer; ``size`` words make a shingle."""
     @F.arrow_udf("long")
     def compute(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for column in columns:
+        for column in thrifty(columns):
             found = np.array([fingerprint_of(t, size) for t in texts(column)], np.uint64)
             yield pa.array(found.view(np.int64))
 
@@ -164,6 +164,7 @@ def near_duplicates(docs: DataFrame, size: int = 4, max_bits: int = 4) -> DataFr
     document itself included.  text_key hashes the text, to tell rows of one
     id apart.
     """
+    short_batches(docs.sparkSession)
     found = checkpointed(docs.select("doc_id", fingerprint(F.col("text"), size).alias("fingerprint"),
                                      F.xxhash64("text").alias("text_key")))
     prints = checkpointed(found.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))

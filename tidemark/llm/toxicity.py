@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.words import Memo, drawn, words_by_text
+from tidemark.llm.words import Memo, drawn, short_batches, thrifty, words_by_text
 
 RESULT = "struct<score:double,spans:array<struct<start:int,end:int,probability:double>>>"
 NO_LETTERS = re.compile(r"[\W\d_]+")
@@ -233,13 +233,14 @@ def score_toxicity(docs: DataFrame, chain: Chain) -> DataFrame:
 
     A column named ``toxicity`` is replaced.
     """
+    short_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(chain)
 
     @F.arrow_udf(RESULT)
     def tag(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = Memo(shared.value.evidence)
         span = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("probability", pa.float64())])
-        for column in columns:
+        for column in thrifty(columns):
             yield pa.array(score_texts(shared.value, known, column),
                            pa.struct([("score", pa.float64()), ("spans", pa.list_(span))]))
 

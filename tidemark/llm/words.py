@@ -7,15 +7,37 @@ UTF-8 bytes these are exactly ``bytes.split()`` and ``bytes.lower()``.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+SPARK_BATCH = str(64 << 20)
+
+
+def short_batches(spark: SparkSession, size: int = 4 << 20) -> None:
+    """Have Spark send texts to Python about ``size`` bytes at a time, unless the session sets its own bound.
+
+    Spark's own bound of 64 MB takes several times as much in every worker process.
+    """
+    if spark.conf.get(BATCH_BYTES).rstrip("b") == SPARK_BATCH:
+        spark.conf.set(BATCH_BYTES, str(size))
+
+
+def thrifty(batches: Iterable) -> Iterator:
+    """The batches of a task; after the last one, Arrow's freed memory goes back to the system.
+
+    Worker processes live on, and would hold it while other tasks run.
+    """
+    yield from batches
+    pa.default_memory_pool().release_unused()
+
+
 class Memo(dict):
     """Cache of ``make(key)``, emptied when it holds ``limit`` keys; long keys are not kept."""
 
