@@ -8,7 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from tidemark.plans import actors, matches, web
+from tidemark.plans import actors, devices, matches, web
 
 MATCH_TABLES = ["matches", "match_details", "medals_matches_players", "medals", "maps"]
 
@@ -43,3 +43,23 @@ def test_yearly_roll_names_the_greatest_id_in_every_year(spark):
     rolled = {(r.current_year, r.actorid) for r in actors.actors_yearly_roll(spark, folder).collect()}
     backfill = {(r.current_year, r.actorid) for r in actors.actors_cumulative_backfill(spark, folder).collect()}
     assert rolled == {(y, a) for y, a in backfill if y <= 2002} == {(2001, "n2"), (2002, "n2")}
+
+
+def test_rolls_take_in_events_that_arrive_later_for_a_finished_day(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    visits = [(7, 1, "a.example", 2, 9), (7, 1, "a.example", 3, 9), (8, 1, "b.example", 4, 9),
+              (7, 1, "a.example", 2, 15), (9, 2, "c.example", 1, 8)]  # the last two arrive in a second load
+    rows = [(u, d, None, host, f"/{hour}", dt.datetime(2023, 1, day, hour)) for u, d, host, day, hour in visits]
+    columns = "user_id long, device_id long, referrer string, host string, url string, event_time timestamp"
+    spark.createDataFrame([(1, "Lynx", "Linux", "PC"), (2, "Links", "Linux", "PC")],
+                          "device_id long, browser_type string, os_type string, device_type string"
+                          ).write.parquet(f"{folder}/devices.parquet")
+    jobs = [(web.hosts_cumulated_daily_roll, web.hosts_cumulated_backfill),
+            (devices.user_devices_daily_roll, devices.user_devices_cumulated_backfill)]
+    for part in (rows[:3], rows[3:]):
+        spark.createDataFrame(part, columns).write.mode("append").parquet(f"{folder}/web_events.parquet")
+        for roll, backfill in jobs:
+            rolled = sorted(map(str, roll(spark, folder).collect()))
+            assert rolled == sorted(map(str, backfill(spark, folder).collect()))
+    last = web.hosts_cumulated_daily_roll(spark, folder).where("host = 'a.example' and date = '2023-01-02'").first()
+    assert last.host_activity_datelist == {"2023-01-02": 2}

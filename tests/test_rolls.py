@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.operators.roll import completed_periods, read_state, run_roll
+from tidemark.operators.roll import completed_marks, read_state, run_roll
 
 SCHEMA = T.StructType([T.StructField("k", T.StringType()), T.StructField("total", T.LongType()),
                        T.StructField("period", T.IntegerType())])
@@ -30,7 +30,7 @@ def test_roll_resumes_after_a_stop(spark):
     kw = dict(table_path=f"{base}/t", progress_path=f"{base}/p", period_col="period", schema=SCHEMA)
     with pytest.raises(RuntimeError):
         run_roll(spark, [1, 2, 3, 4], step, **kw)
-    assert completed_periods(spark, f"{base}/p", f"{base}/t", "period", SCHEMA) == {"1", "2"}
+    assert completed_marks(spark, f"{base}/p", f"{base}/t") == {"1", "2"}
     ran = run_roll(spark, [1, 2, 3, 4], step, **kw)
     assert ran == [3, 4] and calls == [1, 2, 3, 3, 4]
     got = sorted((r.period, r.total) for r in read_state(spark, f"{base}/t", SCHEMA).collect())

@@ -2,64 +2,59 @@
 
 A roll applies a one-period step for each period in order; each step reads
 only the partition the previous step wrote and replaces only its own
-partition.  A period's partition folder appears only when its write job
-commits, so the committed folders are the record of progress; a period
-whose step produced no rows is recorded in a small marker table instead.
-A restart resumes at the first period not committed; because each step
-overwrites exactly its own partition, a period recomputed after a crash
-gives the same rows.  Reading the written partition
-back also cuts the lineage, so the plan of step N never contains steps 1..N-1.
+partition.  Reading the written partition back also cuts the lineage, so the
+plan of step N never contains steps 1..N-1.
+
+Every state row carries the mark of what it was computed from: a digest of
+the inputs of all periods up to its own (``period_marks``).  Rows and mark
+appear together when the period's write commits, so a restart resumes at the
+first period that is missing or whose inputs, or those of any period before
+it, have changed since.  A period whose step produced no rows is recorded in
+a small table instead.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import re
-from collections.abc import Callable, Sequence
-from urllib.parse import unquote
+import hashlib
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from tidemark.sources.catalog import read_parquet_or_none, write_snapshot
 
-_PROGRESS_SCHEMA = T.StructType([T.StructField("period", T.StringType()),
-                                 T.StructField("finished_at", T.TimestampType())])
+MARK = T.StructType([T.StructField("_inputs", T.StringType())])
 
 
 def _key(period) -> str:
     return period.isoformat() if isinstance(period, (dt.date, dt.datetime)) else str(period)
 
 
-def completed_periods(spark: SparkSession, progress_path: str, table_path: str | None = None,
-                      period_col: str | None = None, schema: T.StructType | None = None) -> set[str]:
-    """Periods done: committed partition folders of the table plus recorded empty periods."""
-    done: set[str] = set()
-    progress = read_parquet_or_none(spark, progress_path, _PROGRESS_SCHEMA)
-    if progress is not None:
-        # One small row per empty period: bounded by the roll's length.
-        done |= {r["period"] for r in progress.select("period").distinct().collect()}
-    if table_path is not None:
-        try:
-            files = spark.read.schema(schema).parquet(table_path).inputFiles()
-        except AnalysisException:
-            files = []
-        pattern = re.compile(rf"/{re.escape(period_col)}=([^/]+)/")
-        for name in files:
-            found = pattern.search(name)
-            if found:
-                done.add(unquote(found.group(1)))
-    return done
-
-
-def _committed(spark: SparkSession, table_path: str, period_col: str, period,
-               schema: T.StructType) -> bool:
-    try:
-        spark.read.schema(schema).parquet(f"{table_path}/{period_col}={_key(period)}")
-        return True
-    except AnalysisException:
-        return False
+def period_marks(inputs: DataFrame, period_col: str, periods: Sequence) -> dict[str, str]:
+    """For each period, a digest of the input rows of all periods up to it.
+
+    One aggregation over ``inputs``; the driver gets a count and a checksum
+    for each period.
+    """
+    checksum = F.sum(F.xxhash64(*inputs.columns).cast("decimal(38,0)"))
+    own = {_key(r[0]): (r[1], r[2]) for r in
+           inputs.groupBy(period_col).agg(F.count(F.lit(1)), checksum).collect()}
+    marks, mark = {}, ""
+    for period in map(_key, periods):
+        mark = hashlib.sha256(f"{mark} {period} {own.get(period)}".encode()).hexdigest()
+        marks[period] = mark
+    return marks
+
+
+def completed_marks(spark: SparkSession, progress_path: str, table_path: str) -> set[str]:
+    """Marks of the periods done: those of committed state rows and of recorded empty periods."""
+    written = (read_parquet_or_none(spark, path, MARK) for path in (progress_path, table_path))
+    # One mark per period: bounded by the roll's length.
+    return {r[0] for table in written if table is not None
+            for r in table.select(*MARK.names).distinct().collect()}
 
 
 def read_partition(spark: SparkSession, table_path: str, period_col: str, period,
@@ -77,34 +72,41 @@ def read_partition(spark: SparkSession, table_path: str, period_col: str, period
 
 
 def run_roll(spark: SparkSession, periods: Sequence, step: Callable[[object, DataFrame | None], DataFrame],
-             *, table_path: str, progress_path: str, period_col: str,
-             schema: T.StructType) -> list:
+             *, table_path: str, progress_path: str, period_col: str, schema: T.StructType,
+             marks: Mapping[str, str] | None = None) -> list:
     """Apply ``step(period, previous_state)`` for each period, writing each before the next.
 
     ``schema`` is the state table's schema, partition column included.
-    Returns the periods computed in this run (empty when all were done).
+    ``marks`` comes from ``period_marks``; without it a period once done is
+    never computed again.  Returns the periods computed in this run (empty
+    when all were done).
     """
-    done = completed_periods(spark, progress_path, table_path, period_col, schema)
-    start = next((i for i, p in enumerate(periods) if _key(p) not in done), len(periods))
-    ran = []
+    marks = marks or {_key(p): _key(p) for p in periods}
+    marked = T.StructType(schema.fields + MARK.fields)
+
+    def state_of(period) -> DataFrame:
+        rows = read_partition(spark, table_path, period_col, period, marked)
+        return rows.where(F.col("_inputs") == marks[_key(period)]).select(*schema.names)
+
+    done = completed_marks(spark, progress_path, table_path)
+    start = next((i for i, p in enumerate(periods) if marks[_key(p)] not in done), len(periods))
     for i in range(start, len(periods)):
         period = periods[i]
-        previous = None
-        if i > 0:
-            previous = read_partition(spark, table_path, period_col, periods[i - 1], schema)
-        state = step(period, previous)
-        cols = [f.name for f in schema.fields]
-        write_snapshot(state.select(*cols), table_path, period_col)
-        if not _committed(spark, table_path, period_col, period, schema):
-            (spark.createDataFrame([(_key(period), dt.datetime.now(dt.timezone.utc))], _PROGRESS_SCHEMA)
-                  .coalesce(1).write.mode("append").parquet(progress_path))
-        ran.append(period)
-    return ran
+        mark = marks[_key(period)]
+        state = step(period, state_of(periods[i - 1]) if i > 0 else None)
+        write_snapshot(state.select(*schema.names, F.lit(mark).alias("_inputs")), table_path, period_col)
+        if state_of(period).isEmpty():
+            spark.createDataFrame([(mark,)], MARK).coalesce(1).write.mode("append").parquet(progress_path)
+    return list(periods[start:])
 
 
-def read_state(spark: SparkSession, table_path: str, schema: T.StructType) -> DataFrame:
-    """All committed partitions of a state table."""
-    return spark.read.schema(schema).parquet(table_path)
+def read_state(spark: SparkSession, table_path: str, schema: T.StructType,
+               marks: Iterable[str] | None = None) -> DataFrame:
+    """The rows of a state table; with ``marks``, only those computed from the inputs they stand for."""
+    if marks is None:
+        return spark.read.schema(schema).parquet(table_path)
+    rows = spark.read.schema(T.StructType(schema.fields + MARK.fields)).parquet(table_path)
+    return rows.where(F.col("_inputs").isin(*marks)).select(*schema.names)
 
 
 def period_range(first, last, step=1) -> list:
@@ -117,15 +119,3 @@ def period_range(first, last, step=1) -> list:
 def scalar(df: DataFrame, expr) -> object:
     """One aggregate value of a DataFrame, e.g. the first or last period of a roll."""
     return df.agg(expr.alias("_v")).first()["_v"]
-
-
-def ensure_written(spark: SparkSession, build: Callable[[], DataFrame], *, table_path: str,
-                   period_col: str, schema: T.StructType) -> DataFrame:
-    """Write a partitioned table once; later calls (and restarts) reuse it."""
-    marker = table_path + "_progress"
-    if "complete" not in completed_periods(spark, marker):
-        write_snapshot(build().select(*schema.names), table_path, period_col)
-        (spark.createDataFrame([("complete", dt.datetime.now(dt.timezone.utc))], _PROGRESS_SCHEMA)
-              .coalesce(1).write.mode("append").parquet(marker))
-    return read_state(spark, table_path, schema)
-

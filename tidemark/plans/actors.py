@@ -17,7 +17,7 @@ from tidemark.functions.columns import QUALITY_CLASSES, classify
 from tidemark.functions.schema import flat_schema
 from tidemark.operators.cumulative import append_items, end_bound, expand_periods, items_up_to
 from tidemark.operators.patterns import state_label
-from tidemark.operators.roll import (ensure_written, period_range, read_partition, read_state,
+from tidemark.operators.roll import (period_marks, period_range, read_partition, read_state,
                                      run_roll, scalar)
 from tidemark.operators.scd import scd2_backfill, scd2_step
 from tidemark.operators.validation import (check_constraints, repeated_keys, require,
@@ -159,16 +159,23 @@ def actors_cumulative_step(spark: SparkSession, data_dir: str, year: int | None
 
 
 def actors_yearly_roll(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the yearly step from the first to the last credit year, resumably."""
-    films = load(spark, data_dir, "actor_films")
-    lo, hi = _year_bounds(films)
+    """Apply the yearly step from the first to the last credit year, resumably.
+
+    The credits are first written with a partition for each year; a step
+    reads its own.  Years whose credits changed since the last run are
+    rolled again, with all years after them.
+    """
+    films = materialize(spark, load(spark, data_dir, "actor_films"), data_dir, "actor_films_by_year",
+                        partition_by=["year"])
+    years = period_range(*_year_bounds(films))
+    marks = period_marks(films, "year", years)
     table = work_path(spark, data_dir, "actors_rolled")
-    run_roll(spark, period_range(lo, hi), lambda y, prev: actors_step(prev, films, y),
-             table_path=table, progress_path=work_path(spark, data_dir, "actors_rolled_progress"),
-             period_col="current_year", schema=SNAPSHOT_SCHEMA)
+    run_roll(spark, years, lambda y, prev: actors_step(prev, films, y), table_path=table,
+             progress_path=table + "_progress", period_col="current_year", schema=SNAPSHOT_SCHEMA,
+             marks=marks)
     # A name's id is its greatest in any year, also for the years before that id appeared.
     ids = films.groupBy("actor").agg(F.max("actorid").alias("_id"))
-    rolled = read_state(spark, table, SNAPSHOT_SCHEMA).join(ids, "actor", "left")
+    rolled = read_state(spark, table, SNAPSHOT_SCHEMA, marks.values()).join(ids, "actor", "left")
     return rolled.withColumn("actorid", F.coalesce("_id", "actorid")).select(*SNAPSHOT_SCHEMA.names)
 
 
@@ -205,26 +212,26 @@ def actors_history_scd_step(spark: SparkSession, data_dir: str, year: int | None
 
 
 def actors_history_scd_roll(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the history step year after year, keeping each year's history."""
+    """Apply the history step year after year, keeping each year's history.
+
+    Years whose snapshots changed since the last run are rolled again, with
+    all years after them.
+    """
     films = load(spark, data_dir, "actor_films")
-    lo, hi = _year_bounds(films)
-    snap_path = work_path(spark, data_dir, "actors_history_roll_snapshots")
-    snap_schema = T.StructType(SNAPSHOT_SCHEMA.fields[:-1] + [
-        T.StructField("years_since_last_film", T.IntegerType()),
-        T.StructField("current_year", T.IntegerType())])
-    ensure_written(spark, lambda: actor_snapshots(films), table_path=snap_path,
-                   period_col="current_year", schema=snap_schema)
+    snaps = materialize(spark, actor_snapshots(films), data_dir, "actors_history_roll_snapshots",
+                        partition_by=["current_year"])
+    years = period_range(*_year_bounds(films))
+    marks = period_marks(snaps, "current_year", years)
 
     def step(y, prev):
         if prev is None:
             prev = spark.createDataFrame([], HISTORY_SCHEMA)
-        snap = read_partition(spark, snap_path, "current_year", y, snap_schema)
-        return scd2_step(prev, snap, ["actor"], TRACKED, y)
+        return scd2_step(prev, snaps.where(F.col("current_year") == y), ["actor"], TRACKED, y)
 
     table = work_path(spark, data_dir, "actors_history_rolled")
-    run_roll(spark, period_range(lo, hi), step, table_path=table,
-             progress_path=table + "_progress", period_col="current_year", schema=HISTORY_SCHEMA)
-    return read_partition(spark, table, "current_year", hi, HISTORY_SCHEMA)
+    run_roll(spark, years, step, table_path=table, progress_path=table + "_progress",
+             period_col="current_year", schema=HISTORY_SCHEMA, marks=marks)
+    return read_state(spark, table, HISTORY_SCHEMA, marks.values()).where(F.col("current_year") == years[-1])
 
 
 def actor_state_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from tidemark.functions.bits import active_within, mask_bits, shift_left
 from tidemark.functions.columns import utc_day
 from tidemark.operators.datelist import DATES, datelist_backfill, datelist_step
-from tidemark.operators.roll import period_range, read_partition, read_state, run_roll
+from tidemark.operators.roll import period_marks, period_range, read_partition, read_state, run_roll
 from tidemark.operators.validation import check_constraints, require
 from tidemark.plans.common import load, materialize
 from tidemark.plans.web import _day_bounds, events_between, last_event_day
@@ -74,18 +74,26 @@ def user_devices_cumulated_step(spark: SparkSession, data_dir: str,
 
 
 def user_devices_daily_roll(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the daily date-list step for every event day, resumably."""
-    lo, hi = _day_bounds(spark, data_dir)
+    """Apply the daily date-list step for every event day, resumably.
+
+    Activity is reduced once, into a table with a partition for each day; a
+    step reads its own.  Days whose activity changed since the last run are
+    rolled again, with all days after them.
+    """
+    activity = materialize(spark, device_days(spark, data_dir), data_dir, "device_days",
+                           partition_by=["day"])
+    days = period_range(*_day_bounds(spark, data_dir))
+    marks = period_marks(activity, "day", days)
     empty = spark.createDataFrame([], STATE_SCHEMA)
 
     def step(day, prev):
         return datelist_step(prev if prev is not None else empty,
-                             device_days(spark, data_dir, day, day), KEYS, day)
+                             activity.where(F.col("day") == F.lit(day)), KEYS, day)
 
     table = work_path(spark, data_dir, "user_devices_rolled")
-    run_roll(spark, period_range(lo, hi), step, table_path=table,
-             progress_path=table + "_progress", period_col="date", schema=STATE_SCHEMA)
-    return read_state(spark, table, STATE_SCHEMA).select(*OUTPUT)
+    run_roll(spark, days, step, table_path=table, progress_path=table + "_progress",
+             period_col="date", schema=STATE_SCHEMA, marks=marks)
+    return read_state(spark, table, STATE_SCHEMA, marks.values()).select(*OUTPUT)
 
 
 def device_masks(spark: SparkSession, data_dir: str, day: dt.date, width: int = 32) -> DataFrame:

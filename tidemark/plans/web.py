@@ -21,7 +21,8 @@ from tidemark.functions.schema import flat_schema
 from tidemark.operators.activity_map import COUNTS, map_backfill, map_step
 from tidemark.operators.patterns import state_label, top_k_per_group
 from tidemark.operators.reduced import LONGS, monthly_arrays, reduced_step
-from tidemark.operators.roll import period_range, read_partition, read_state, run_roll, scalar
+from tidemark.operators.roll import (period_marks, period_range, read_partition, read_state,
+                                     run_roll, scalar)
 from tidemark.plans.common import load, materialize, quarantine
 from tidemark.session import work_path
 from tidemark.sources.catalog import write_snapshot
@@ -318,18 +319,26 @@ def hosts_cumulated_step(spark: SparkSession, data_dir: str, day: dt.date | None
 
 
 def hosts_cumulated_daily_roll(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the daily map step from the first to the last event day, resumably."""
-    lo, hi = _day_bounds(spark, data_dir)
+    """Apply the daily map step from the first to the last event day, resumably.
+
+    The hits are counted once, into a table with a partition for each day;
+    a step reads its own.  Days whose counts changed since the last run are
+    rolled again, with all days after them.
+    """
+    daily = materialize(spark, _daily_counts(spark, data_dir), data_dir, "host_daily_counts",
+                        partition_by=["day"])
+    days = period_range(*_day_bounds(spark, data_dir))
+    marks = period_marks(daily, "day", days)
     empty = spark.createDataFrame([], HOSTS_SCHEMA)
 
     def step(day, prev):
-        return map_step(prev if prev is not None else empty,
-                        _daily_counts(spark, data_dir, day, day), ["host"], day)
+        return map_step(prev if prev is not None else empty, daily.where(F.col("day") == F.lit(day)),
+                        ["host"], day)
 
     table = work_path(spark, data_dir, "hosts_cumulated_rolled")
-    run_roll(spark, period_range(lo, hi), step, table_path=table,
-             progress_path=table + "_progress", period_col="date", schema=HOSTS_SCHEMA)
-    return read_state(spark, table, HOSTS_SCHEMA).select("host", "date", "host_activity_datelist")
+    run_roll(spark, days, step, table_path=table, progress_path=table + "_progress",
+             period_col="date", schema=HOSTS_SCHEMA, marks=marks)
+    return read_state(spark, table, HOSTS_SCHEMA, marks.values()).select("host", "date", "host_activity_datelist")
 
 
 # Users ----------------------------------------------------------------------------------------
