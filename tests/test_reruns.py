@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import tempfile
 
 from pyspark.sql import functions as F
 
-from tidemark.plans import actors, devices, matches, web
+from tidemark.plans import actors, devices, matches, traffic, web
 
 MATCH_TABLES = ["matches", "match_details", "medals_matches_players", "medals", "maps"]
 
@@ -63,3 +64,35 @@ def test_rolls_take_in_events_that_arrive_later_for_a_finished_day(spark):
             assert rolled == sorted(map(str, backfill(spark, folder).collect()))
     last = web.hosts_cumulated_daily_roll(spark, folder).where("host = 'a.example' and date = '2023-01-02'").first()
     assert last.host_activity_datelist == {"2023-01-02": 2}
+
+
+def test_service_is_asked_once_for_an_ip_and_again_after_a_failure(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    ips = ["192.0.2.1", "192.0.2.2", "192.0.2.3", "192.0.2.1"]  # made-up visitors
+    spark.createDataFrame([(0, k, dt.datetime(2023, 1, 1), None, json.dumps({"ip": ip, "host": "a.example"}))
+                           for k, ip in enumerate(ips)],
+                          "kafka_partition int, kafka_offset long, kafka_timestamp timestamp, message_key string, value string"
+                          ).write.parquet(f"{folder}/traffic_messages.parquet")
+    spark.createDataFrame([("192.0.2.9", "SE", "Skane", "Lund")], traffic.LOCATION_SCHEMA).write.parquet(
+        f"{folder}/ip_locations.parquet")
+    calls = os.path.join(folder, "calls")
+
+    def resolver(ip):
+        with open(calls, "a+") as log:
+            log.seek(0)
+            asked = log.read().split()
+            log.write(ip + "\n")
+        if ip.endswith(".2"):
+            return {"country_code": "-", "region_name": "", "city_name": ""}
+        return {} if ip.endswith(".3") and ip not in asked else {"country_code": "NO", "region_name": "", "city_name": "Bergen"}
+
+    def countries():
+        return {r.ip: r.country_code for r in traffic.ip_geolocation_resolve(spark, folder, resolver).collect()}
+
+    assert countries() == {"192.0.2.9": "SE", "192.0.2.1": "NO", "192.0.2.2": "-", "192.0.2.3": "-"}
+    assert [r.ip for r in traffic.ips_to_resolve(spark, folder).collect()] == ["192.0.2.3"]
+    assert countries()["192.0.2.3"] == countries()["192.0.2.3"] == "NO"
+    with open(calls) as log:
+        assert sorted(log.read().split()) == ["192.0.2.1", "192.0.2.2", "192.0.2.3", "192.0.2.3"]
+    geodata = {r.ip: json.loads(r.geodata) for r in traffic.traffic_geo_enrichment_stream(spark, folder).collect()}
+    assert geodata["192.0.2.1"] == {"country": "NO", "state": "", "city": "Bergen"} and geodata["192.0.2.2"] == {}

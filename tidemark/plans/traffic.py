@@ -22,6 +22,7 @@ from tidemark.operators.roll import scalar
 from tidemark.plans.common import load, materialize, quarantine
 from tidemark.plans.web import distinct_estimate
 from tidemark.session import work_path
+from tidemark.sources.catalog import read_parquet_or_none
 from tidemark.sources.tables import source_path
 from tidemark.sources.topics import kafka_settings, output_topic, read_messages_stream, write_messages
 from tidemark.streaming.pipelines import (SessionSinks, processed_events, punctuate,
@@ -108,7 +109,7 @@ def traffic_geo_enrichment_stream(spark: SparkSession, data_dir: str) -> DataFra
     root = work_path(spark, data_dir, "enrichment_stream")
     raw = read_messages_stream(spark, captured=source_path(data_dir, "traffic_messages"),
                                settings=kafka_settings())
-    start_enrichment_pipeline(raw, load(spark, data_dir, "ip_locations"), root)
+    start_enrichment_pipeline(raw, location_lookup(spark, data_dir), root)
     return processed_events(spark, root)
 
 
@@ -214,35 +215,44 @@ def traffic_late_events_report(spark: SparkSession, data_dir: str,
 
 # IP lookup ------------------------------------------------------------------------------------
 
+LOCATION_SCHEMA = flat_schema(
+    "ip STRING, country_code STRING, region_name STRING, city_name STRING")
+
+
+def service_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the geolocation service has answered so far for IPs that ``ip_locations`` lacks."""
+    answers = read_parquet_or_none(spark, work_path(spark, data_dir, "ip_answers"), LOCATION_SCHEMA)
+    if answers is None:
+        return spark.createDataFrame([], LOCATION_SCHEMA)
+    known = load(spark, data_dir, "ip_locations").select("ip")
+    return answers.dropDuplicates(["ip"]).join(known, "ip", "left_anti")
+
+
+def location_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``ip_locations`` with the IPs that the geolocation service has placed since."""
+    placed = service_answers(spark, data_dir).where(F.col("country_code") != "-")
+    return load(spark, data_dir, "ip_locations").select(*LOCATION_SCHEMA.names).unionByName(placed)
+
+
 def ips_to_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct visitor IPs missing from the location lookup, with message count and first arrival."""
+    """Distinct visitor IPs without a location or an answer of the service, with message count and first arrival."""
     p = parse_traffic(messages(spark, data_dir), keep=["kafka_timestamp"]) \
         .filter(F.col("ip").isNotNull())
     per_ip = p.groupBy("ip").agg(F.count(F.lit(1)).alias("messages"),
                                  F.min("kafka_timestamp").alias("first_seen"))
     known = load(spark, data_dir, "ip_locations").select("ip")
-    return per_ip.join(known, "ip", "left_anti")
+    return per_ip.join(known.union(service_answers(spark, data_dir).select("ip")), "ip", "left_anti")
 
 
-LOCATION_SCHEMA = flat_schema(
-    "ip STRING, country_code STRING, region_name STRING, city_name STRING")
+#: Gives country_code ("-" for an IP that cannot be placed), region_name and city_name; {} if it got no answer.
 Resolver = Callable[[str], dict]
 
 
-UNKNOWN_LOCATION = {"country_code": "-", "region_name": "", "city_name": ""}
-
-
-def unknown_location(ip: str) -> dict:
-    """The answer for an IP the service cannot place."""
-    return dict(UNKNOWN_LOCATION)
-
-
 # Resolvers run inside Python tasks.  They are built as closures so they are
 # shipped by value and do not need this package installed on the workers.
 
 def http_resolver(url_template: str, timeout: float = 5.0) -> Resolver:
-    """Resolver calling ``url_template.format(ip=...)``; any failure gives the unknown answer."""
-    unknown = dict(UNKNOWN_LOCATION)
+    """Resolver calling ``url_template.format(ip=...)``; any failure gives no answer."""
 
     def resolve(ip: str) -> dict:
         import json
@@ -251,10 +261,10 @@ def http_resolver(url_template: str, timeout: float = 5.0) -> Resolver:
         try:
             with urllib.request.urlopen(url_template.format(ip=ip), timeout=timeout) as reply:
                 if reply.status != 200:
-                    return dict(unknown)
+                    return {}
                 body = json.loads(reply.read().decode("utf-8"))
         except Exception:
-            return dict(unknown)
+            return {}
         return {"country_code": body.get("country_code") or "-",
                 "region_name": body.get("region_name", ""),
                 "city_name": body.get("city_name", "")}
@@ -263,12 +273,11 @@ def http_resolver(url_template: str, timeout: float = 5.0) -> Resolver:
 
 
 def default_resolver() -> Resolver:
-    """The configured service (``TIDEMARK_GEO_URL`` with an ``{ip}`` field), else unknown answers."""
+    """The configured service (``TIDEMARK_GEO_URL`` with an ``{ip}`` field), else one that has no answers."""
     template = os.environ.get("TIDEMARK_GEO_URL")
     if template:
         return http_resolver(template)
-    unknown = dict(UNKNOWN_LOCATION)
-    return lambda ip: dict(unknown)
+    return lambda ip: {}
 
 
 def resolve_keys(keys: DataFrame, key: str, resolver: Resolver) -> DataFrame:
@@ -318,11 +327,20 @@ def register_lookup(spark: SparkSession, name: str, resolver: Resolver | None =
 
 def ip_geolocation_resolve(spark: SparkSession, data_dir: str,
                            resolver: Resolver | None = None) -> DataFrame:
-    """Resolve the IPs the lookup lacks, once each, and write the extended lookup table."""
+    """Ask the service for the IPs the lookup lacks, keep its answers, and write the extended lookup table.
+
+    An IP that was answered is never asked for again, in this run or a later
+    one.  One whose call failed appears here with country ``-`` and is asked
+    for again next time.
+    """
     new_ips = ips_to_resolve(spark, data_dir).select("ip")
-    answers = resolve_keys(new_ips, "ip", resolver or default_resolver())
+    replies = materialize(spark, resolve_keys(new_ips, "ip", resolver or default_resolver()), data_dir, "ip_replies")
+    answered = F.col("country_code").isNotNull()
+    replies.where(answered).write.mode("append").parquet(work_path(spark, data_dir, "ip_answers"))
+    failed = replies.where(~answered).select("ip", F.lit("-").alias("country_code"), F.lit("").alias("region_name"),
+                                             F.lit("").alias("city_name"))
     lookup = load(spark, data_dir, "ip_locations").select(*LOCATION_SCHEMA.names) \
-        .unionByName(answers)
+        .unionByName(service_answers(spark, data_dir)).unionByName(failed)
     return materialize(spark, lookup, data_dir, "ip_locations_resolved")
 
 

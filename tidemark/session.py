@@ -15,22 +15,9 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-def _code_fingerprint() -> str:
-    """Digest of the package's source, so state written by other code is never reused."""
-    root = os.path.dirname(os.path.abspath(__file__))
-    digest = hashlib.sha1()
-    for folder, _, files in sorted(os.walk(root)):
-        for name in sorted(f for f in files if f.endswith(".py")):
-            with open(os.path.join(folder, name), "rb") as fh:
-                digest.update(name.encode("utf-8"))
-                digest.update(fh.read())
-    return digest.hexdigest()[:8]
-
-
-# Written state lives under a folder named after the layout version and the
-# code that wrote it: a resumable job resumes only from state its own code
-# wrote, never from state of an incompatible version.
-STATE_VERSION = f"v1-{_code_fingerprint()}"
+#: Written state lives in a folder of this name.  Raise it when a job's stored
+#: rows change in form or meaning, so that no roll or stream goes on from old ones.
+STATE_VERSION = "v2"
 
 
 def build_session(app: str = "tidemark", master: str | None = None,
