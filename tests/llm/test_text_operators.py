@@ -259,6 +259,16 @@ def test_language_model_counts_and_gain(spark):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_language_model_learns_from_all_words_of_a_text(spark):
+    """What follows a word is learned from thousands of words a text; a short passage of each shows too little of it."""
+    docs = spark.createDataFrame([(k, "tick tock " * 30_000) for k in range(8)], "doc_id long, text string").coalesce(1)
+    vocabulary = language_model.read_vocabulary(language_model.count_words(docs), 1000)
+    net = language_model.train(docs, vocabulary)
+    units = np.array([vocabulary.unit(w) for w in [b"tick", b"tock"] * 200])
+    loss = -net.score(units, np.array([len(units)]), vocabulary.unit(b""))[0] / len(units)
+    assert loss < 0.1
+
+
 def test_gradient_equals_finite_differences():
     counts = {w.encode(): 50 - k for k, w in enumerate(WORDS)} | {b"": 9}
     vocabulary = language_model.Vocabulary(counts, 2000, 43, np.full(12, 9000.0), np.full(12, 60.0))

@@ -8,11 +8,11 @@ frequency with weights of their own; every other word belongs to a class by its
 shape (length and kind of characters) and has there its share of the counts, so
 any word, known or not, has a probability.
 
-The recurrent network is trained in numpy by truncated backpropagation: it
-starts on a bounded sample, then every task goes on from there with a span of
-each of its training documents, and the tasks' weights are averaged.  Scoring
-carries the state across windows, so a document of any length gets its complete
-log-likelihood.
+The recurrent network is trained in numpy by truncated backpropagation: it gets
+a start from passages of a bounded sample, then every task goes on from there
+with all words of all its training documents, and the tasks' weights are
+averaged.  Training and scoring carry the state across windows, so a document of
+any length is learned from and scored as a whole.
 
 A bounded number of frequent words (``frequent``) is sent to all tasks; the
 counts of rarer ones are joined in by a 64-bit hash of the word.  NULL and empty
@@ -24,6 +24,8 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -32,14 +34,14 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.words import Memo, drawn, texts, words_by_text
+from tidemark.llm.words import Memo, drawn, texts, thrifty, words_by_text
 from tidemark.session import checkpointed
 
 END = b""
 GROUPS, GROUP = 48, 64  # classes of frequent words and words in each
 SHAPES = 12
 UNITS, WIDTH = 24, 16  # of the recurrent state and of a word's vector
-WINDOW, SPAN = 16, 48  # words that a gradient passes through, and words a document gives to training
+WINDOW, SPAN = 16, 48  # words that a gradient passes through, and words of a passage for the start
 
 
 def shape(word: bytes) -> int:
@@ -48,6 +50,11 @@ def shape(word: bytes) -> int:
     return 3 * kind + (len(word) > 6) + (len(word) > 10)
 
 
+def unit_in(modelled: dict[bytes, int], word: bytes) -> int:
+    """What the network sees of a word: its number, or that of its shape after all numbers."""
+    return modelled.get(word, GROUPS * GROUP + shape(word))
+
+
 @dataclass
 class Vocabulary:
     """Counts of the frequent words, and totals of the shape classes and of all training tokens."""
@@ -66,8 +73,7 @@ class Vocabulary:
         self.room = np.log(self.shape_tokens + 0.5 * (self.shape_distinct + 1))
 
     def unit(self, word: bytes) -> int:
-        """What the network sees of a word: its number, or that of its shape after all numbers."""
-        return self.modelled.get(word, GROUPS * GROUP + shape(word))
+        return unit_in(self.modelled, word)
 
 
 def softmax(x: np.ndarray) -> np.ndarray:
@@ -154,47 +160,57 @@ class Network:
         """Mean gradient over one window of columns of ``units`` (-1: none), and the state after it."""
         w, kept, used = self.w, [], units >= 0
         inputs = np.concatenate([before[None], np.maximum(units[:-1], 0)])
-        for unit in inputs:
-            x = w["vectors"][unit]
-            keep, reset, candidate, part = self.gates(x @ w["input"] + w["bias"], h)
-            kept.append((x, h, keep, reset, candidate, part))
+        vectors = w["vectors"][inputs]
+        for x in vectors @ w["input"] + w["bias"]:
+            keep, reset, candidate, part = self.gates(x, h)
+            kept.append((h, keep, reset, candidate, part))
             h = candidate + keep * (h - candidate)
-        states = np.stack([*(k[1] for k in kept[1:]), h])
-        flat, unit = states[used], units[used]
+        states = np.stack([*(k[0] for k in kept), h])
+        flat, unit = states[1:][used], units[used]
         n, slopes = max(1, len(flat)), {k: np.zeros_like(v) for k, v in w.items()}
         group = np.where(unit < GROUPS * GROUP, unit // GROUP, GROUPS + unit - GROUPS * GROUP)
+        order = np.argsort(group, kind="stable")  # words of one class lie together
+        flat, unit, group = flat[order], unit[order], group[order]
         p = softmax(flat @ w["classes"] + w["class_bias"])
         p[np.arange(len(p)), group] -= 1
         slopes["classes"], slopes["class_bias"], back = flat.T @ p, p.sum(axis=0), p @ w["classes"].T
-        for g in np.unique(group[group < GROUPS]).tolist():
-            own = np.flatnonzero(group == g)
-            p = softmax(flat[own] @ w["words"][g] + w["word_bias"][g])
-            p[np.arange(len(own)), unit[own] % GROUP] -= 1
-            slopes["words"][g], slopes["word_bias"][g] = flat[own].T @ p, p.sum(axis=0)
-            back[own] += p @ w["words"][g].T
-        into = np.zeros_like(states)
-        into[used] = back
-        dh = np.zeros_like(h)
+        edges = np.searchsorted(group, np.arange(GROUPS + 1))
+        present = [(g, slice(edges[g], edges[g + 1])) for g in np.flatnonzero(np.diff(edges)).tolist()]
+        p = w["word_bias"][group[:edges[-1]]]
+        for g, own in present:
+            p[own] += flat[own] @ w["words"][g]
+        p = softmax(p)
+        p[np.arange(len(p)), unit[:len(p)] % GROUP] -= 1
+        for g, own in present:
+            slopes["words"][g], slopes["word_bias"][g] = flat[own].T @ p[own], p[own].sum(axis=0)
+            back[own] += p[own] @ w["words"][g].T
+        into, unsorted = np.zeros_like(states[1:]), np.empty_like(back)
+        unsorted[order] = back
+        into[used] = unsorted
+        dh, d_input = np.zeros_like(h), np.empty((*units.shape, 3 * UNITS), h.dtype)
+        d_state, turned = np.empty_like(d_input), w["state"].T.copy()
         for step in range(len(kept) - 1, -1, -1):
-            x, old, keep, reset, candidate, part = kept[step]
+            old, keep, reset, candidate, part = kept[step]
             dh = dh + into[step]
             d_candidate = dh * (1 - keep) * (1 - candidate ** 2)
-            d_keep = dh * (old - candidate) * keep * (1 - keep)
-            d_reset = d_candidate * part * reset * (1 - reset)
-            d_input = np.concatenate([d_keep, d_reset, d_candidate], axis=1)
-            d_state = np.concatenate([d_keep, d_reset, d_candidate * reset], axis=1)
-            dh = dh * keep + d_state @ w["state"].T
-            slopes["state"] += old.T @ d_state
-            slopes["input"] += x.T @ d_input
-            slopes["bias"] += d_input.sum(axis=0)
-            np.add.at(slopes["vectors"], inputs[step], d_input @ w["input"].T)
+            d_input[step, :, :UNITS] = dh * (old - candidate) * keep * (1 - keep)
+            d_input[step, :, UNITS:2 * UNITS] = d_candidate * part * reset * (1 - reset)
+            d_input[step, :, 2 * UNITS:] = d_candidate
+            d_state[step] = d_input[step]
+            d_state[step, :, 2 * UNITS:] *= reset
+            dh = dh * keep + d_state[step] @ turned
+        d_input, d_state = d_input.reshape(-1, 3 * UNITS), d_state.reshape(-1, 3 * UNITS)
+        slopes["state"] = states[:-1].reshape(-1, UNITS).T @ d_state
+        slopes["input"], slopes["bias"] = vectors.reshape(-1, WIDTH).T @ d_input, d_input.sum(axis=0)
+        order = np.argsort(inputs, axis=None, kind="stable")
+        unit, starts = np.unique(inputs.ravel()[order], return_index=True)
+        slopes["vectors"][unit] = np.add.reduceat((d_input @ w["input"].T)[order], starts)
         return {k: v / n for k, v in slopes.items()}, h
 
     def train(self, spans: np.ndarray, first: int, passes: int = 1, rate: float = 0.005, batch: int = 128) -> Network:
         """Adam steps over rows of units (-1 after a text's end), ``passes`` times; returns a new network."""
         net = Network({k: v.copy() for k, v in self.w.items()})
-        moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in net.w.items()}
-        step = 0
+        steps = Steps(net)
         for _ in range(passes):
             for at in range(0, len(spans), batch):
                 rows = spans[at:at + batch].T
@@ -203,11 +219,36 @@ class Network:
                     window = rows[start:start + WINDOW]
                     slopes, h = net.gradient(window, before, h)
                     before = np.maximum(window[-1], 0)
-                    step += 1
-                    for k, (m, v) in moments.items():
-                        m += 0.1 * (slopes[k] - m)
-                        v += 0.01 * (slopes[k] ** 2 - v)
-                        net.w[k] -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-6)
+                    steps.take(slopes, rate)
+        return net
+
+    def train_whole(self, sequences: Iterator[np.ndarray], first: int, rate: float = 0.002, batch: int = 128) -> Network:
+        """Adam steps over all units of all ``sequences``, ``batch`` of them side by side; returns a new network.
+
+        A sequence's state carries over from window to window; where one ends, the next takes its place.
+        A window that is not full, as when the last long texts remain, moves the weights by its share.
+        """
+        net = Network({k: v.copy() for k, v in self.w.items()})
+        steps, places = Steps(net), [(s, 0) for s in islice(sequences, batch)]
+        h, before = np.zeros((len(places), UNITS), np.float32), np.full(len(places), first)
+        while places:
+            window = np.full((len(places), WINDOW), -1)
+            for row, (sequence, at) in zip(window, places):
+                own = sequence[at:at + WINDOW]
+                row[:len(own)] = own
+            slopes, h = net.gradient(window.T, before, h)
+            steps.take(slopes, rate * np.count_nonzero(window >= 0) / (batch * WINDOW))
+            before, left = window[:, -1].copy(), []
+            for k, (sequence, at) in enumerate(places):
+                if at + WINDOW < len(sequence):
+                    places[k] = sequence, at + WINDOW
+                elif (following := next(sequences, None)) is not None:
+                    places[k], h[k], before[k] = (following, 0), 0, first
+                else:
+                    left.append(k)
+            if left:
+                h, before = np.delete(h, left, axis=0), np.delete(before, left)
+                places = [p for k, p in enumerate(places) if k not in set(left)]
         return net
 
     def packed(self) -> bytes:
@@ -222,6 +263,31 @@ class Network:
         return Network(out)
 
 
+class Steps:
+    """Adam steps on a network's weights."""
+
+    def __init__(self, net: Network):
+        self.net, self.count = net, 0
+        self.moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in net.w.items()}
+
+    def take(self, slopes: dict[str, np.ndarray], rate: float) -> None:
+        self.count += 1
+        even, wide = 1 - 0.9 ** self.count, (1 - 0.99 ** self.count) ** 0.5
+        for k, (m, v) in self.moments.items():
+            slope = slopes[k]
+            m += 0.1 * (slope - m)
+            slope *= slope
+            slope -= v
+            slope *= 0.01
+            v += slope
+            size = np.sqrt(v, out=slope)
+            size /= wide
+            size += 1e-6
+            np.divide(m, size, out=size)
+            size *= rate / even
+            self.net.w[k] -= size
+
+
 def count_words(docs: DataFrame) -> DataFrame:
     """Rows (word, shape, count) of all tokens of ``text``; counted in each task first."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -275,49 +341,53 @@ def spans_of(column: pa.Array, units: Memo) -> np.ndarray:
 
 
 def train(docs: DataFrame, vocabulary: Vocabulary, sample: int = 4000) -> Network:
-    """Train on ``docs``: first on ``sample`` of them on the driver, then on all of them in their tasks."""
+    """Train on ``docs``: first on passages of ``sample`` of them on the driver, then on all of them, whole, in their tasks."""
     net, first = Network.fresh(vocabulary), vocabulary.unit(END)
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(vocabulary)
+    shared = spark.sparkContext.broadcast(vocabulary.modelled)
 
     @F.arrow_udf("array<int>")
     def cut(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        units = Memo(shared.value.unit)
+        units = Memo(partial(unit_in, shared.value))
         for column in columns:
             yield pa.array(list(spans_of(column, units).astype(np.int32)), pa.list_(pa.int32()))
 
-    spans = checkpointed(docs.select(F.xxhash64("text").alias("key"), cut(F.col("text")).alias("units")))
-    first_rows = drawn(spans, sample, "key").collect()
+    first_rows = drawn(docs.select(F.xxhash64("text").alias("key"), "text"), sample, "key").select(cut(F.col("text")).alias("units")).collect()
     if not first_rows:
         return net
     net = net.train(np.array([r.units for r in first_rows]), first, passes=6)
     start = spark.sparkContext.broadcast((net.w, first))
 
-    def packed(weights: bytes, rows: float) -> pa.RecordBatch:
+    def packed(weights: bytes, words: float) -> pa.RecordBatch:
         task = TaskContext.get().partitionId()
-        return pa.record_batch([pa.array([weights]), pa.array([float(rows)]), pa.array([task], pa.int32())],
-                               ["weights", "rows", "task"])
+        return pa.record_batch([pa.array([weights]), pa.array([float(words)]), pa.array([task], pa.int32())],
+                               ["weights", "words", "task"])
 
     def continued(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, begin = start.value
-        own, rows = Network(weights), 0
-        for batch in batches:
-            if batch.num_rows:
-                units = np.array(batch["units"].flatten()).reshape(-1, SPAN)
-                own, rows = own.train(units, begin, rate=0.002), rows + len(units)
-        if rows:
-            yield packed(own.packed(), rows)
+        (weights, begin), units, seen = start.value, Memo(partial(unit_in, shared.value)), 0
+
+        def sequences() -> Iterator[np.ndarray]:
+            nonlocal seen
+            for batch in thrifty(batches):
+                for several in words_by_text(batch.column(0)):
+                    for words in several:
+                        seen += len(words) + 1
+                        yield np.fromiter(map(units.__getitem__, (*words, END)), np.int32, len(words) + 1)
+
+        net = Network(weights).train_whole(sequences(), begin)
+        if seen:
+            yield packed(net.packed(), seen)
 
     def averaged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, rows = 0, 0.0
+        total, words = 0, 0.0
         for batch in batches:
-            for weights, n in zip(batch["weights"].to_pylist(), batch["rows"].to_pylist()):
-                total, rows = total + n * np.frombuffer(weights, np.float32).astype(np.float64), rows + n
-        if rows:
-            yield packed((total / rows).astype(np.float32).tobytes(), rows)
+            for weights, n in zip(batch["weights"].to_pylist(), batch["words"].to_pylist()):
+                total, words = total + n * np.frombuffer(weights, np.float32).astype(np.float64), words + n
+        if words:
+            yield packed((total / words).astype(np.float32).tobytes(), words)
 
-    kind = "weights binary, rows double, task int"
-    found = spans.select("units").mapInArrow(continued, kind).repartition(16, "task").mapInArrow(averaged, kind)
+    kind = "weights binary, words double, task int"
+    found = docs.select("text").mapInArrow(continued, kind).repartition(16, "task").mapInArrow(averaged, kind)
     return net.unpacked(bytes(found.repartition(1).mapInArrow(averaged, kind).first()["weights"]))
 
 
