@@ -301,6 +301,15 @@ def test_private_spans_and_disclosing_terms(spark):
     assert not found[110].private and not found[201].private and not found[202].private
 
 
+def test_copies_do_not_hide_disclosing_terms(spark):
+    """The name and the address are made up."""
+    rows = [(k, f"{text_of(k, 9)} Quillfeather {text_of(k + 50, 9)} pat.doe@mail.example.org") for k in (0, 1, *[2] * 60)]
+    rows += [(100 + k, text_of(200 + k, 30)) for k in range(300)]
+    found = privacy.find_private(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id < 100").collect()
+    assert len(found) == 62
+    assert all("Quillfeather" in {r.text[s.start:s.end] for s in r.private} for r in found)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     bench = spark.createDataFrame([], "item_id long, text string")

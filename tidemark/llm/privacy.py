@@ -8,7 +8,7 @@ normalised pointwise mutual information of term and entity,
     1 - log(n(t) / n(t, e)) / log(N / n(e)),
 
 with the number of texts that hold the term, the entity, both near each other,
-and all texts.  It is 1 where the term occurs only near that entity.  Terms at
+and all texts; each copy of a text counts.  It is 1 where the term occurs only near that entity.  Terms at
 or above ``disclosure`` that were seen near the entity in ``contexts``
 different passages are marked too; copies of one passage count once.
 
@@ -83,10 +83,11 @@ def nearby_terms(found: DataFrame) -> DataFrame:
 
 def disclosing(near: DataFrame, texts: DataFrame, disclosure: float, contexts: int) -> DataFrame:
     """Rows (entity, term) whose mutual information over ``texts`` reaches ``disclosure``."""
-    both = near.groupBy("entity", "term").agg(
-        F.countDistinct("context").alias("contexts"), F.countDistinct("key").alias("both")).where(F.col("contexts") >= contexts)
-    both = checkpointed(both)
-    alone = near.groupBy("entity").agg(F.countDistinct("key").alias("with_entity"))
+    copies = checkpointed(texts.join(near.select("key").distinct(), "key").groupBy("key").agg(F.count("*").alias("copies")))
+    often = near.groupBy("entity", "term").agg(F.countDistinct("context").alias("contexts")).where(F.col("contexts") >= contexts)
+    both = near.select("entity", "term", "key").distinct().join(copies, "key").groupBy("entity", "term").agg(F.sum("copies").alias("both"))
+    both = checkpointed(both.join(often, ["entity", "term"]))
+    alone = near.select("entity", "key").distinct().join(copies, "key").groupBy("entity").agg(F.sum("copies").alias("with_entity"))
     words = texts.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{4,}+"), F.lit(0)))).alias("term"))
     seen = words.join(light(both.select("term").distinct(), 64), "term").groupBy("term").agg(F.count("*").alias("with_term"))
     total = F.greatest(F.lit(texts.count()), F.col("with_entity") + 1)
