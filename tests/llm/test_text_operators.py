@@ -310,6 +310,15 @@ def test_copies_do_not_hide_disclosing_terms(spark):
     assert all("Quillfeather" in {r.text[s.start:s.end] for s in r.private} for r in found)
 
 
+def test_disclosing_terms_are_marked_far_from_their_entity(spark):
+    """The name and the address are made up."""
+    rows = [(k, f"By Quillfeather. {text_of(k, 300)} QUILLFEATHER {text_of(k + 50, 300)} pat.doe@mail.example.org") for k in range(4)]
+    rows += [(100 + k, text_of(200 + k, 30)) for k in range(40)]
+    found = privacy.find_private(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id < 100").collect()
+    for row in found:
+        assert [row.text[s.start:s.end] for s in row.private] == ["pat.doe@mail.example.org", "Quillfeather", "QUILLFEATHER"]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     bench = spark.createDataFrame([], "item_id long, text string")

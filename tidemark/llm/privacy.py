@@ -1,16 +1,19 @@
 """Finds personal data, and the terms that give it away, with DataFrame functions only.
 
 Protected entities are e-mail addresses, IP addresses, card and phone numbers,
-found by patterns and their checks.  A term near an entity can reveal it even
-when the entity itself is removed.  How strongly is measured on the corpus: the
+found by patterns and their checks.  A term in a text with an entity can reveal it
+even when the entity itself is removed.  How strongly is measured on the corpus: the
 normalised pointwise mutual information of term and entity,
 
     1 - log(n(t) / n(t, e)) / log(N / n(e)),
 
-with the number of texts that hold the term, the entity, both near each other,
-and all texts; each copy of a text counts.  It is 1 where the term occurs only near that entity.  Terms at
-or above ``disclosure`` that were seen near the entity in ``contexts``
-different passages are marked too; copies of one passage count once.
+with the number of texts that hold the term, the entity, both of them, and all
+texts; each copy of a text counts.  It is 1 where the term occurs only in texts
+with that entity.  Terms at or above ``disclosure`` that were seen with the entity
+in ``contexts`` different texts, or near it in as many different passages, are
+marked too, wherever they stand in a text that holds the entity.  Copies of a text
+or passage count once as evidence, and so do near copies that share their sketch,
+the least hash of three words in a row.
 
 Offsets are code points, ends exclusive.  NULL and empty texts hold nothing.
 """
@@ -33,7 +36,9 @@ PATTERNS = {
 }
 KINDS = (*PATTERNS, "term")
 OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
-NEAR = 80  # code points on either side of an entity in which terms are looked for
+NEAR = 80  # code points on either side of an entity that make a passage
+#: Words of four or more letters; e-mail addresses are matched whole, so that none of their parts is a word.
+WORD = rf"{PATTERNS['email']}|\p{{L}}{{4,}}+"
 
 
 def _valid(kind: Column, found: Column) -> Column:
@@ -45,54 +50,66 @@ def _valid(kind: Column, found: Column) -> Column:
             .when(kind == "phone", size.between(8, 15)).otherwise(True))
 
 
-def entities(texts: DataFrame) -> DataFrame:
-    """Rows (key, kind, start, end, found, text) from distinct texts (key, text)."""
-    text = F.col("text")
+def located(texts: DataFrame, patterns: dict[str, str]) -> DataFrame:
+    """``texts`` (with key and text) for each match of a pattern, with its kind, start, end and found."""
+    text, own = F.col("text"), texts.columns
     parts = [F.struct(F.lit(kind).alias("kind"), F.split(text, pattern, -1).alias("gaps"),
                       F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"))
-             for kind, pattern in PATTERNS.items()]
-    each = texts.select("key", "text", F.explode(F.array(*parts)).alias("part")).where(F.size("part.found") > 0)
-    each = each.select("key", "text", "part.kind", F.posexplode(F.arrays_zip("part.gaps", "part.found"))).where(
-        "col.found is not null").select("key", "text", "kind", "pos", F.length("col.gaps").alias("gap"), "col.found")
+             for kind, pattern in patterns.items()]
+    each = texts.select(*own, F.explode(F.array(*parts)).alias("part")).where(F.size("part.found") > 0)
+    each = each.select(*own, "part.kind", F.posexplode(F.arrays_zip("part.gaps", "part.found"))).where(
+        "col.found is not null").select(*own, "kind", "pos", F.length("col.gaps").alias("gap"), "col.found")
     so_far = Window.partitionBy("key", "kind").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
     end = F.sum(F.col("gap") + F.length("found")).over(so_far).cast("int")
-    placed = each.withColumn("end", end).withColumn("start", F.col("end") - F.length("found"))
-    return placed.where(_valid(F.col("kind"), F.col("found"))).select("key", "kind", "start", "end", "found", "text")
+    return each.withColumn("end", end).withColumn("start", F.col("end") - F.length("found")).drop("pos", "gap")
 
 
-def nearby_terms(found: DataFrame) -> DataFrame:
-    """Rows (key, entity, context, term, start, end): words of four or more letters near each entity."""
-    word, low = r"\p{L}{4,}+", F.greatest(F.col("start") - NEAR, F.lit(0))
-    sides = F.array(
-        F.struct(low.alias("at"), F.expr(f"substring(text, greatest(start - {NEAR}, 0) + 1, least(start, {NEAR}))").alias("side")),
-        F.struct(F.col("end").alias("at"), F.expr(f"substring(text, end + 1, {NEAR})").alias("side")))
+def entities(texts: DataFrame) -> DataFrame:
+    """``texts``, distinct ones with key and text, for each entity, with its kind, start, end, found and number."""
     entity = F.xxhash64("kind", F.when(F.col("kind") == "email", F.lower("found")).otherwise(
         F.regexp_replace("found", "[^0-9.]", "")))
-    rows = found.select("key", entity.alias("entity"), F.length("text").alias("size"), F.explode(sides).alias("s"))
-    rows = rows.select("key", "entity", "size", "s.at", "s.side", F.xxhash64(F.lower("s.side")).alias("context"),
-                       F.split("s.side", word, -1).alias("gaps"), F.regexp_extract_all("s.side", F.lit(word), F.lit(0)).alias("terms"))
-    length = lambda parts, n: F.aggregate(F.slice(parts, 1, n), F.lit(0), lambda sum_, part: sum_ + F.length(part))
-    rows = rows.select("key", "entity", "size", "at", "side", "context", "gaps", "terms", F.posexplode("terms").alias("pos", "word"))
-    start = length(F.col("gaps"), F.col("pos") + 1) + length(F.col("terms"), F.col("pos"))
-    rows = rows.withColumn("offset", start)
-    end = F.col("offset") + F.length("word")
-    cut = ((F.col("offset") == 0) & (F.col("at") > 0)) | ((end == F.length("side")) & (F.col("at") + end < F.col("size")))
-    return rows.where(~cut).select("key", "entity", "context", F.lower("word").alias("term"),
-                                   (F.col("at") + F.col("offset")).alias("start"), (F.col("at") + end).alias("end"))
-
-
-def disclosing(near: DataFrame, texts: DataFrame, disclosure: float, contexts: int) -> DataFrame:
+    return located(texts, PATTERNS).where(_valid(F.col("kind"), F.col("found"))).withColumn("entity", entity)
+
+
+def words_of(text: Column) -> Column:
+    """The words of WORD in lower case, in order."""
+    return F.filter(F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0)), lambda word: ~F.contains(word, F.lit("@")))
+
+
+def nearby_terms(found: DataFrame) -> DataFrame:
+    """Rows (entity, context, term): words near each entity, with a hash of the passage."""
+    low = F.greatest(F.col("start") - NEAR, F.lit(0))
+    sides = F.array(
+        F.struct((low > 0).alias("cut left"), F.lit(False).alias("cut right"),
+                 F.expr(f"substring(text, greatest(start - {NEAR}, 0) + 1, least(start, {NEAR}))").alias("side")),
+        F.struct(F.lit(False).alias("cut left"), (F.col("end") + NEAR < F.length("text")).alias("cut right"),
+                 F.expr(f"substring(text, end + 1, {NEAR})").alias("side")))
+    rows = found.select("entity", F.explode(sides).alias("s")).select("entity", "s.*")
+    whole = F.when(F.col("cut left"), F.regexp_replace("side", r"^\p{L}++", "")).when(
+        F.col("cut right"), F.regexp_replace("side", r"(?<!\p{L})\p{L}++$", "")).otherwise(F.col("side"))
+    return rows.select("entity", F.xxhash64(F.lower("side")).alias("context"), F.explode(F.array_distinct(words_of(whole))).alias("term"))
+
+
+def disclosing(found: DataFrame, texts: DataFrame, disclosure: float, contexts: int) -> DataFrame:
     """Rows (entity, term) whose mutual information over ``texts`` reaches ``disclosure``."""
-    copies = checkpointed(texts.join(near.select("key").distinct(), "key").groupBy("key").agg(F.count("*").alias("copies")))
-    often = near.groupBy("entity", "term").agg(F.countDistinct("context").alias("contexts")).where(F.col("contexts") >= contexts)
-    both = near.select("entity", "term", "key").distinct().join(copies, "key").groupBy("entity", "term").agg(F.sum("copies").alias("both"))
-    both = checkpointed(both.join(often, ["entity", "term"]))
-    alone = near.select("entity", "key").distinct().join(copies, "key").groupBy("entity").agg(F.sum("copies").alias("with_entity"))
-    words = texts.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{4,}+"), F.lit(0)))).alias("term"))
-    seen = words.join(light(both.select("term").distinct(), 64), "term").groupBy("term").agg(F.count("*").alias("with_term"))
+    near = checkpointed(nearby_terms(found).groupBy("entity", "term").agg(F.countDistinct("context").alias("passages"))
+                        .where(F.col("passages") >= contexts))
+    words = F.col("words")
+    sketch = F.array_min(F.transform(words, lambda word, k: F.xxhash64(word, F.get(words, k + 1), F.get(words, k + 2))))
+    holders = found.dropDuplicates(["key", "entity"]).select("entity", "copies", words_of(F.col("text")).alias("words"))
+    holders = checkpointed(holders.select("entity", "copies", sketch.alias("sketch"), F.array_distinct("words").alias("words")))
+    alone = holders.groupBy("entity").agg(F.sum("copies").alias("with_entity"), F.countDistinct("sketch").alias("texts"))
+    # an entity in fewer texts has no term that was seen with it in enough of them
+    alone = alone.join(near.select("entity", F.lit(True).alias("near")).distinct(), "entity", "left").where(
+        (F.col("texts") >= contexts) | F.col("near")).select("entity", "with_entity")
+    both = holders.join(alone, "entity").select("entity", "with_entity", "copies", "sketch", F.explode("words").alias("term"))
+    both = both.groupBy("entity", "with_entity", "term").agg(F.sum("copies").alias("both"), F.countDistinct("sketch").alias("texts"))
+    both = checkpointed(both.join(near, ["entity", "term"], "left").where((F.col("texts") >= contexts) | F.col("passages").isNotNull()))
+    seen = texts.select(F.explode(F.array_distinct(words_of(F.col("text")))).alias("term")).join(
+        light(both.select("term").distinct(), 64), "term").groupBy("term").agg(F.count("*").alias("with_term"))
     total = F.greatest(F.lit(texts.count()), F.col("with_entity") + 1)
     strength = 1 - F.log(F.greatest(F.col("with_term") / F.col("both"), F.lit(1.0))) / F.log(total / F.col("with_entity"))
-    return both.join(alone, "entity").join(seen, "term").where(strength >= disclosure).select("entity", "term")
+    return both.join(seen, "term").where(strength >= disclosure).select("entity", "term")
 
 
 def find_private(docs: DataFrame, disclosure: float = 0.8, contexts: int = 3) -> DataFrame:
@@ -102,10 +119,13 @@ def find_private(docs: DataFrame, disclosure: float = 0.8, contexts: int = 3) ->
     """
     key = F.md5(F.coalesce(docs["text"], F.lit("")).cast("binary"))
     texts = docs.select(key.alias("key"), F.coalesce("text", F.lit("")).alias("text"))
-    found = checkpointed(entities(texts.where(F.col("text").rlike("[0-9@]")).dropDuplicates(["key"])))
-    near = checkpointed(nearby_terms(found))
-    terms = near.join(disclosing(near, texts, disclosure, contexts), ["entity", "term"]).select(
-        "key", F.lit("term").alias("kind"), "start", "end").distinct()
+    held = texts.where(F.col("text").rlike("[0-9@]")).groupBy("key").agg(F.first("text").alias("text"), F.count("*").alias("copies"))
+    found = checkpointed(entities(held))
+    wanted = checkpointed(found.select("key", "entity").distinct().join(disclosing(found, texts, disclosure, contexts), "entity")
+                          .select("key", "term").distinct())
+    marked = found.dropDuplicates(["key"]).select("key", "text").join(wanted.select("key").distinct(), "key", "left_semi")
+    terms = located(marked, {"term": WORD}).withColumn("term", F.lower("found")).join(wanted, ["key", "term"]).select(
+        "key", "kind", "start", "end")
     rank = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).cast("int")
     spans = found.select("key", "kind", "start", "end").union(terms).groupBy("key").agg(
         F.array_sort(F.collect_list(F.struct(rank.alias("rank"), "start", "end", "kind"))).alias("private"))
