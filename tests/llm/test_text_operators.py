@@ -185,6 +185,16 @@ def test_benchmark_items_are_found_in_documents(spark):
     assert {r.doc_id for r in decontaminate.drop_contaminated(docs, bench).collect()} == {3, 5, 6}
 
 
+def test_shortened_benchmark_items_are_found(spark):
+    """A document that is an item without its last words is shorter than the item."""
+    item = text_of(300, 40).split()
+    rows = [(1, " ".join(item[:37])), (2, " ".join(item[:20])), (3, text_of(301, 37)), (4, " ".join(item[:3]))]
+    bench = spark.createDataFrame([(5, " ".join(item))], "item_id long, text string")
+    found = decontaminate.contaminated(spark.createDataFrame(rows, "doc_id long, text string"), bench).collect()
+    assert [(r.doc_id, r.item_id, r.first_word, r.n_words) for r in found] == [(1, 5, 0, 37)]
+    assert np.isclose(found[0].similarity, 33 / 36)
+
+
 def test_page_text_without_template(spark):
     def page(k: int) -> str:
         return (f"<html><head><title>t</title><script>x='</p>'</script></head><body><nav><a>Home</a></nav><div class=top><p>Site news</p></div>"

@@ -3,7 +3,8 @@
 Words are lower-cased (A-Z) and stripped of punctuation at their ends; five
 words make a shingle.  A window of a document as long as an item counts as that
 item when the weighted Jaccard similarity of their shingles (each with its
-number of occurrences) is at least ``similarity``.
+number of occurrences) is at least ``similarity``.  For an item longer than the
+document, the whole document is the window.
 
 For every stretch of a document in which enough shingles occur in the
 benchmark, SimHash fingerprints of all item-sized windows are taken from
@@ -114,9 +115,12 @@ class BenchmarkIndex:
         marked = np.flatnonzero(self.seen[shingles & np.uint64((1 << 20) - 1)])
         marked = marked[among(shingles[marked], self.all_known)]
         for length, items in self.by_length.items():
-            if length < SIZE or length > len(words):
+            if length < SIZE:
                 self._whole_runs(words, length, items, best)
                 continue
+            if length > len(words):
+                self._whole_document(shingles, marked, length, items, best)
+                continue
             m = length - SIZE + 1
             least = int(np.ceil(2 * self.similarity * m / (1 + self.similarity) - 1e-9))
             if len(marked) < least:
@@ -141,6 +145,17 @@ class BenchmarkIndex:
                         best[k] = max(best.get(k, (0.0, 0, 0)), (value, -start, length))
         return [(self.ids[k], value, -start, length) for k, (value, start, length) in sorted(best.items())]
 
+    def _whole_document(self, shingles: np.ndarray, marked: np.ndarray, length: int, items: list[int], best: dict) -> None:
+        """Items longer than the document, held against all of it."""
+        m, n = length - SIZE + 1, len(shingles)
+        least = int(np.ceil(self.similarity * (m + n) / (1 + self.similarity) - 1e-9))  # shingles to share
+        if min(n, len(marked)) < least or np.count_nonzero(among(shingles[marked], self.known[length])) < least:
+            return
+        bag = Counter(shingles.tolist())
+        for k in items:
+            if (value := similarity_of(bag, self.bags[k])) >= self.similarity:
+                best[k] = (value, 0, n + SIZE - 1)
+
     def _whole_runs(self, words: np.ndarray, length: int, items: list[int], best: dict) -> None:
         """Items too short for two shingles: the same words in a row."""
         if length >= SIZE or length > len(words):
