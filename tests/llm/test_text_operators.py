@@ -225,6 +225,15 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.fit([]).slope == 0 and toxicity.fit([(b"a", True)]).slope == 0
 
 
+def test_toxicity_of_clean_texts_does_not_grow_with_length():
+    text = lambda k: f"{text_of(k, 60)} {'nitwit' if k % 3 == 0 else 'fellow'} {text_of(k + 1000, 20)}"
+    chain = toxicity.fit([(text(k).encode(), k % 3 == 0) for k in range(300)])
+    clean = text_of(5, 100_000)
+    short, long, toxic = toxicity.score_texts(chain, toxicity.Memo(chain.evidence), pa.array([text_of(6, 80), clean, f"{clean} nitwit {clean}"]))
+    assert long["score"] < 0.5 and abs(long["score"] - short["score"]) < 0.01
+    assert toxic["score"] >= 0.5 and len(toxic["spans"]) == 1
+
+
 def test_chain_marginals_equal_enumeration():
     evidence, arcs = np.array([0.3, -1.0, 2.0, 0.5]), np.array([[0.9, 0.1], [0.4, 0.6]])
     total, on = 0.0, np.zeros(4)

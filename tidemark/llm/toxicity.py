@@ -8,9 +8,10 @@ labelled as offending.  It has two states, a weight for each chosen word or
 beginning, and weights for following words' states.
 
 For a text, forward and backward sums give each word's probability of being
-offending.  The probabilities add up to the document's evidence, which a
-logistic curve fitted on the labelled sample turns into a score; words above
-one half are returned with their offsets.
+offending.  What exceeds the probability of a word among others without known
+features adds up to the document's evidence, so plain words add nothing however
+many there are.  A logistic curve fitted on the labelled sample turns the evidence
+into a score; words above one half are returned with their offsets.
 
 NULL and empty texts have no evidence and get the score of a text without
 offending words.  Without a toxic or a clean labelled document every score is 0.
@@ -56,6 +57,11 @@ class Chain:
     def evidence(self, word: bytes) -> float:
         return self.background + sum([self.weights.get(p, 0.0) for p in parts(word)])
 
+    def total(self, chance: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Logarithm of each sequence's evidence, from its words' probabilities."""
+        plain = marginals(np.full(401, self.background), np.array([401]), self.arcs)[200]
+        return np.log(sums(np.maximum(chance - plain, 0), lengths) + 1e-4)
+
 
 def forward_backward(evidence: np.ndarray, lengths: np.ndarray, arcs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Log-odds of the offending state from the words up to each word, and from those after it.
@@ -177,7 +183,7 @@ def fit(sample: list[tuple[bytes, bool]], rounds: int = 60) -> Chain:
     kept = {n: float(weights[k]) for n, k in names.items() if weights[k]}
     chain = Chain(kept, bias, arcs)
     score = np.array([chain.evidence(w) for w in words])
-    chain.slope, chain.offset = curve(np.log(sums(marginals(score[tokens], lengths, arcs), lengths) + 1e-4), toxic)
+    chain.slope, chain.offset = curve(chain.total(marginals(score[tokens], lengths, arcs), lengths), toxic)
     return chain
 
 
@@ -203,8 +209,7 @@ def _score_texts(chain: Chain, known: Memo, column: pa.Array) -> list[dict]:
         found.append(np.array([*map(known.__getitem__, joined.from_iterable(words))], np.float64))
     lengths, evidence = np.array(lengths, np.int64), np.concatenate(found)
     chance = marginals(evidence, lengths, chain.arcs)
-    total = np.log(sums(chance, lengths) + 1e-4)
-    score = 1 / (1 + np.exp(-np.clip(chain.slope * total + chain.offset, -50, 50)))
+    score = 1 / (1 + np.exp(-np.clip(chain.slope * chain.total(chance, lengths) + chain.offset, -50, 50)))
     rows = [{"score": float(s), "spans": []} for s in score]
     ends = np.cumsum(lengths)
     hits = np.flatnonzero(chance >= 0.5)
