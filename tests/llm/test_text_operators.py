@@ -17,7 +17,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tidemark.llm import (bpe, decontaminate, exact_dedup, html_text, language_model, privacy, quality, simhash,
+from tidemark.llm import (bpe, decontaminate, exact_dedup, html_text, jobs, language_model, privacy, quality, simhash,
                           token_counts, toxicity)
 from tidemark.llm.components import components
 
@@ -256,6 +256,14 @@ def test_quality_from_positive_and_unlabelled_texts():
     assert (model.score(np.array([quality.features(bad(k)) for k in range(4000, 4050)])) < 0.3).all()
 
 
+def test_quality_is_learned_where_every_document_has_a_label(spark, tmp_path):
+    rows = [(k, text_of(k, 80) if k % 2 else " ".join(f"{w}$$$" for w in text_of(k, 80).split())) for k in range(1200)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(k, k % 2, 0) for k, _ in rows], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    held = jobs.quality_scores(spark, str(tmp_path)).where("held_out").collect()
+    assert sum(r.predicted == r.doc_id % 2 for r in held) > 0.95 * len(held)
+
+
 def test_language_model_counts_and_gain(spark):
     def text(k: int) -> str:  # each word is followed by one of two, so context tells more than counts
         rng, at, out = random.Random(k), k % 40, []

@@ -91,11 +91,11 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quality score of every document, learned from good and unlabelled ones; one fifth is held out."""
+    """Quality score of every document, learned from good ones and from all, read without labels; one fifth is held out."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     labels = _table(spark, data_dir, "labels")
-    trusted = labels.where((F.col("quality") == 1) & (remainder(F.col("doc_id")) != 0))
-    model = quality.train(docs, trusted, docs.select("doc_id").join(labels.select("doc_id"), "doc_id", "left_anti"))
+    learned = remainder(F.col("doc_id")) != 0
+    model = quality.train(docs, labels.where((F.col("quality") == 1) & learned), docs.where(learned))
     return quality.score_quality(docs, model).select(
         "doc_id", F.coalesce(remainder(F.col("doc_id")) == 0, F.lit(False)).alias("held_out"),
         F.col("quality_score").alias("score"), (F.col("quality_score") >= 0.3).cast("int").alias("predicted"))
