@@ -204,10 +204,20 @@ def test_page_text_without_template(spark):
     rows = [(k, f"http://host.example/{k}", page(k)) for k in range(8)]
     rows += [(20, None, None), (21, "http://alone.example/", "<p>Just this"), (22, "bad url", "")]
     found = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    assert found[3] == f"Head 3\nOne & two {text_of(3, 60)}\nThree 3"
+    assert found[3] == f"Head 3\n\nOne & two {text_of(3, 60)}\n\nThree 3"
     assert (found[20], found[21], found[22]) == ("", "Just this", "")
 
 
+def test_page_text_of_a_host_with_several_layouts(spark):
+    """Empty pages and pages built in another way leave each layout's own template in force."""
+    first = lambda k: f"<body><div class=top><p>Site news</p></div><div class=c1><p>{text_of(k, 60)}</p><p>Filed under news</p></div></body>"
+    second = lambda k: f"<body><div class=box><div class=c2><p>{text_of(k, 60)}</p></div><div class=end><p>Made with care</p></div></div></body>"
+    rows = [(k, (first if k < 10 else second)(k)) for k in range(20)] + [(20, None), (21, ""), (22, f"<table><tr><td>{text_of(22, 9)}</table>")]
+    pages = spark.createDataFrame([(k, "http://host.example/", page) for k, page in rows], "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in html_text.extract_text(pages).collect()}
+    assert found == {k: text_of(k, 60) for k in range(20)} | {20: "", 21: "", 22: text_of(22, 9)}
+
+
 def test_toxicity_on_held_out_texts(spark):
     def text(k: int) -> str:
         words = text_of(k, 60).split()

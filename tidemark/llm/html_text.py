@@ -3,18 +3,19 @@
 Elements (by their path of tags and classes) and text blocks are the tokens.
 Tokens with the same occurrence vector over a host's pages form an equivalence
 class; a vector is compared by an order-free hash of its entries, which adds up
-in partial aggregates, so even a host with most of the pages stays cheap.  The
-class that occurs once on every page is the host's template.  Its elements nest,
-and the innermost one that holds nearly all of the host's text is the slot of
-the main text; text blocks in the class are part of the template and are left
-out.  Hosts whose pages share no such slot fall back on ``article`` or ``main``
-elements, then on the whole body.
+in partial aggregates, so even a host with most of the pages stays cheap.  Every
+class with an element on enough pages is a template of those pages, so a host may
+have several, one inside another or side by side.  The innermost element of a class
+that holds nearly all text of its pages is a slot of the main text; on a page, the
+slots of its classes are nested and the innermost one counts.  Text blocks in a class
+are part of the template and are left out.  Pages without such a slot fall back on
+``article`` or ``main`` elements, then on the whole body.
 
 Navigation, page headers, footers, side columns, notices, adverts, forms, reader
 comments, scripts and styles are never main text, by element or class name.
 
 Character references are decoded, white space in a block becomes one space, and
-blocks are joined by line feeds.  NULL, empty and text-free pages give an empty text.
+blocks are joined by two line feeds.  NULL, empty and text-free pages give an empty text.
 """
 
 from __future__ import annotations
@@ -46,7 +47,7 @@ NOTES = set("ad ads advert advertisement adverts banner breadcrumb breadcrumbs c
             "replies respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 HEADS = set("header masthead topbar".split())  # not main text unless inside an article
 KEEP = {"html", "body", "main", "article"}
-KINDS = "host string, token string, is_text boolean, pages long, vector long, chars long"
+KINDS = "host string, token string, is_text boolean, pages long, vector long, chars long, times long, whole long"
 
 
 def blocks(page: str) -> tuple[list[tuple[str, str]], dict[str, int]]:
@@ -118,7 +119,10 @@ def host_of(url: Column) -> Column:
 
 
 def token_vectors(pages: DataFrame) -> DataFrame:
-    """Rows of KINDS from pages (host, html): each token's pages, occurrence vector and characters inside it."""
+    """Rows of KINDS from pages (host, html): each token's pages, occurrence vector, characters inside it, occurrences, and its pages' characters.
+
+    Pages without elements and text have no tokens.
+    """
     def entry(page: int, times: int) -> int:
         return xxhash.xxh64_intdigest(f"{page} {times}") - (1 << 63)
 
@@ -127,14 +131,16 @@ def token_vectors(pages: DataFrame) -> DataFrame:
 
         def rows() -> pa.RecordBatch:
             columns = [*zip(*seen)] or [(), (), ()]
-            numbers = [*zip(*seen.values())] or [(), (), ()]
-            kinds = [pa.string(), pa.string(), pa.bool_(), *[pa.int64()] * 3]
+            numbers = [*zip(*seen.values())] or [()] * 5
+            kinds = [pa.string(), pa.string(), pa.bool_(), *[pa.int64()] * 5]
             return pa.record_batch([pa.array(c, k) for c, k in zip([*columns, *numbers], kinds)],
-                                   ["host", "token", "is_text", "pages", "vector", "chars"])
+                                   ["host", "token", "is_text", "pages", "vector", "chars", "times", "whole"])
 
         for batch in batches:
             for host, key, page in zip(*(c.to_pylist() for c in batch.columns)):
                 own, count = blocks(page or "")
+                if not own and not count:
+                    continue
                 size: dict[str, int] = {"": 0}
                 times: dict[tuple[str, bool], int] = {("", False): 1} | {(p, False): n for p, n in count.items()}
                 for path, text in own:
@@ -146,10 +152,12 @@ def token_vectors(pages: DataFrame) -> DataFrame:
                     size[""] += len(text)
                     size[name[0]] = len(text)
                 for (token, is_text), n in times.items():
-                    total = seen.setdefault((host, token, is_text), [0, 0, 0])
+                    total = seen.setdefault((host, token, is_text), [0, 0, 0, 0, 0])
                     total[0] += 1
                     total[1] ^= entry(key, n)
-                    total[2] += size.get(token, 0)
+                    total[2] += size.get(token, 0) * (n if is_text else 1)
+                    total[3] += n
+                    total[4] += size[""]
                 if len(seen) > 200_000:
                     yield rows()
                     seen.clear()
@@ -157,36 +165,40 @@ def token_vectors(pages: DataFrame) -> DataFrame:
 
     keyed = pages.select("host", F.monotonically_increasing_id().alias("page"), "html")
     return (keyed.mapInArrow(observe, KINDS).groupBy("host", "token", "is_text")
-            .agg(F.sum("pages").alias("pages"), F.bit_xor("vector").alias("vector"), F.sum("chars").alias("chars")))
+            .agg(F.sum("pages").alias("pages"), F.bit_xor("vector").alias("vector"), F.sum("chars").alias("chars"),
+                 F.sum("times").alias("times"), F.sum("whole").alias("whole")))
 
 
 def templates(pages: DataFrame, least_pages: int = 5) -> DataFrame:
-    """Rows (host, slot, fixed): the path that holds the main text, and hashes of the template's text blocks.
+    """Rows (host, slots, fixed): paths that may hold the main text, and hashes of the templates' text blocks.
 
-    Only hosts with at least ``least_pages`` pages have a template.
+    Only tokens on at least ``least_pages`` pages of a host form classes.
     """
     tokens = checkpointed(token_vectors(pages).where(F.col("pages") >= least_pages))
-    whole = tokens.where("token = '' and not is_text").select(
-        "host", F.col("vector").alias("every"), F.col("chars").alias("total"))
-    shared = tokens.join(whole, "host").where("vector = every")
-    depth = F.size(F.split("token", "/"))
-    own = F.col("is_text") & (F.col("chars") < 0.2 * F.col("total"))
-    found = shared.groupBy("host").agg(
-        F.max(F.when(~F.col("is_text") & (F.col("chars") >= 0.9 * F.col("total")), F.struct(depth.alias("depth"), "token")))
-        .getField("token").alias("slot"),
+    share = F.col("chars") / F.greatest("whole", F.lit(1))
+    own = F.col("is_text") & (share < 0.2)
+    slot = ~F.col("is_text") & (F.col("times") == F.col("pages")) & (share >= 0.9)
+    classes = tokens.groupBy("host", "vector").agg(
+        F.max(F.when(slot, F.struct(F.size(F.split("token", "/")).alias("depth"), "token"))).getField("token").alias("slot"),
         F.collect_list(F.when(own, F.col("token"))).alias("fixed"),
-        F.coalesce(F.sum(F.when(own, F.col("chars") / F.col("total"))), F.lit(0.0)).alias("share"))
-    # where most of the text is on every page, the pages are copies and nothing tells a template from their text
-    return found.select("host", "slot", F.when(F.col("share") < 0.5, F.col("fixed")).alias("fixed"))
-
-
-def main_text(page: str, slot: str | None, fixed: set[str]) -> str:
-    """The text in the slot; without one, in article or main elements, or else in the whole page."""
-    own, _ = blocks(page)
+        F.coalesce(F.sum(F.when(own, share)), F.lit(0.0)).alias("share"),
+        F.max(~F.col("is_text")).alias("valid")).where("valid")  # blocks without an element of their own are only repeated text
+    # where most of the text is on every page of a class, the pages are copies and nothing tells a template from their text
+    fixed = F.when(F.col("share") < 0.5, F.col("fixed")).otherwise(F.array().cast("array<string>"))
+    return classes.groupBy("host").agg(F.collect_list("slot").alias("slots"), F.flatten(F.collect_list(fixed)).alias("fixed"))
+
+
+def main_text(page: str, slots: list[str], fixed: set[str]) -> str:
+    """The text in the innermost of the nested slots; without one, in article or main elements, or else in the whole page."""
+    own, count = blocks(page)
+    slot = ""
+    for path in sorted((s for s in slots if s in count), key=lambda s: s.count("/")):
+        if path.startswith(f"{slot}/"):
+            slot = path
     inside = [b for b in own if slot and f"{b[0]}/".startswith(f"{slot}/")] or own
     marked = [b for b in inside if re.search(r"/(article|main)\b", b[0])]
-    return "\n".join(text for path, text in marked or inside
-                     if not fixed or xxhash.xxh64_hexdigest(f"{path} {text}") not in fixed)
+    return "\n\n".join(text for path, text in marked or inside
+                       if not fixed or xxhash.xxh64_hexdigest(f"{path} {text}") not in fixed)
 
 
 def extract_text(pages: DataFrame, least_pages: int = 5) -> DataFrame:
@@ -196,9 +208,9 @@ def extract_text(pages: DataFrame, least_pages: int = 5) -> DataFrame:
 
     @F.arrow_udf("string")
     def extract(columns: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for page, slot, fixed in columns:
-            yield pa.array([main_text(p or "", s, set(f or ())) for p, s, f in
-                            zip(page.to_pylist(), slot.to_pylist(), fixed.to_pylist())], pa.string())
+        for page, slots, fixed in columns:
+            yield pa.array([main_text(p or "", s or [], set(f or ())) for p, s, f in
+                            zip(page.to_pylist(), slots.to_pylist(), fixed.to_pylist())], pa.string())
 
-    return rows.join(rules, "host", "left").select("page row", extract("html", "slot", "fixed").alias("text of page")).select(
+    return rows.join(rules, "host", "left").select("page row", extract("html", "slots", "fixed").alias("text of page")).select(
         *(F.col("page row")[c].alias(c) for c in pages.columns if c != "text"), F.col("text of page").alias("text"))
