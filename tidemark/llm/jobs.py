@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import (bpe, decontaminate, exact_dedup, html_text, language_model, privacy, quality, simhash,
-                          token_counts, toxicity)
+from tidemark.llm import (bpe, decontaminate, exact_dedup, html_text, language_model, phrases, privacy, quality, repeats,
+                          resample, simhash, token_counts, toxicity)
 from tidemark.llm.words import remainder
 
 
@@ -109,3 +109,22 @@ def private_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [number(kind).alias(f"n_{kind}") for kind in privacy.PATTERNS]
     base = joined(F.filter("private", lambda s: s["kind"] != "term"))
     return found.select("doc_id", *counts, digest(base).alias("base_sha256"), joined(F.col("private")).alias("spans"))
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weight and score of every document by likeness to the benchmark, and the rank of the quarter that is drawn."""
+    return resample.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def set_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest set phrases of each language."""
+    return phrases.collocations(_table(spark, data_dir, "documents"))
+
+
+def unrepeated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every text without the passages of 50 bytes or more that an earlier document holds."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    left = F.col("repeats")
+    return repeats.without_repeats(docs).select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), left["n_removed"].alias("n_removed"),
+        left["n_spans"].alias("n_spans"), digest(left["kept"]).alias("kept_sha256"))
