@@ -244,8 +244,8 @@ def repeated_spans(docs: DataFrame, bucket: int = 8 << 20, slab: int = 4 << 20)
     splitters = splitters_of(rows, buckets, 500 + 5 * buckets)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for slab in slabs(batches, slab):
-            records = suffixes(slab)
+        for pieces in slabs(batches, slab):
+            records = suffixes(pieces)
             seen = known(records)
             parts = [*bucketed(records[~seen], splitters)]
             if seen.any():
