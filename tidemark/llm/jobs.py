@@ -124,7 +124,5 @@ def set_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
 def unrepeated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every text without the passages of 50 bytes or more that an earlier document holds."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    left = F.col("repeats")
-    return repeats.without_repeats(docs).select(
-        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), left["n_removed"].alias("n_removed"),
-        left["n_spans"].alias("n_spans"), digest(left["kept"]).alias("kept_sha256"))
+    return repeats.without_repeats(docs).select("doc_id", "repeats.n_bytes", "repeats.n_removed", "repeats.n_spans",
+                                                digest(F.col("repeats.kept")).alias("kept_sha256"))

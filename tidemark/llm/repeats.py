@@ -24,14 +24,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.words import drawn, short_batches, texts, thrifty
 
 LENGTH = 50
-LEAD = 16
+LEAD = 12
 REACH = LENGTH - LEAD  # farthest that an anchor lies from the start of its string
+HALF = LENGTH // 2
 #: A suffix at an anchor: bytes from REACH before it to LENGTH after it, zero where none of its strings reach;
 #: where it stands in its document (first and last of a row of equal neighbours), and its strings' distances to it.
 RECORD = np.dtype([("text", "u1", REACH + LENGTH), ("doc", "i8"), ("version", "i4"), ("first", "i4"), ("last", "i4"),
@@ -42,7 +44,7 @@ LAST = (1 << 63) - 1
 def anchors(text: np.ndarray) -> np.ndarray:
     """For each start of a string of LENGTH bytes, the place of its anchor; ``text`` is shorter than 16 MB."""
     eight = np.ndarray(len(text) - 7, "<u8", text, strides=(1,))
-    least = eight[:-8] * np.uint64(0x9E3779B97F4A7C15) + eight[8:] * np.uint64(0xC2B2AE3D27D4EB4F)
+    least = eight[:8 - LEAD] * np.uint64(0x9E3779B97F4A7C15) + eight[LEAD - 8:] * np.uint64(0xC2B2AE3D27D4EB4F)
     least ^= least >> np.uint64(29)
     least *= np.uint64(0xBF58476D1CE4E5B9)
     least &= np.uint64(0xFFFFFFFFFF000000)
@@ -82,12 +84,15 @@ def suffixes(pieces: list[tuple[bytes, int, int, int]]) -> np.ndarray:
     return out[first]
 
 
+def reached(records: np.ndarray) -> np.ndarray:
+    """For each byte of each record, whether one of its strings reaches it."""
+    column = np.arange(REACH + LENGTH, dtype=np.uint8)
+    return (column >= REACH - records["far"][:, None]) & (column < REACH + LENGTH - records["near"][:, None])
+
+
 def cut(records: np.ndarray) -> None:
     """Set the bytes that no string of a record reaches to zero."""
-    column = np.arange(REACH + LENGTH)
-    for k in range(0, len(records), 50_000):
-        some = records[k:k + 50_000]
-        some["text"] *= (column >= REACH - some["far"][:, None]) & (column < REACH + LENGTH - some["near"][:, None])
+    records["text"] *= reached(records)
 
 
 def alike(one: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -134,20 +139,24 @@ def known(records: np.ndarray) -> np.ndarray:
 
 def repeats(records: np.ndarray) -> pa.RecordBatch:
     """The spans that strings of smaller documents cover, from all records of a bucket."""
-    rows, runs = ties(chars(records["text"], REACH, REACH + LEAD), np.zeros(len(records), np.int64))
-    doc = records["doc"][rows]
-    several = (least_of(runs, doc) != -least_of(runs, -doc))
-    own, runs = records[rows[several]], runs[several]
-    low, high = np.full(len(own), 255), np.full(len(own), -1)
-    for distance in range(REACH + 1):
-        having = np.flatnonzero((own["near"] <= distance) & (distance <= own["far"]))
-        text = own["text"][having, REACH - distance:REACH - distance + LENGTH]
-        found, group = ties(chars(text, 0, LENGTH), runs[having])
-        found = having[found]
-        found = found[own["doc"][found] > least_of(group, own["doc"][found])]
-        low[found], high[found] = np.minimum(low[found], distance), distance
+    low, high = np.full(len(records), 255), np.full(len(records), -1)
+    # a string holds HALF bytes from its anchor on, or more than HALF before it: only records that share these can match
+    for start, end, distances in ((0, HALF, range(HALF + 1)), (-HALF - 1, LEAD, range(HALF + 1, REACH + 1))):
+        able = np.flatnonzero((records["near"] <= distances[-1]) & (records["far"] >= distances[0]))
+        rows, runs = ties(chars(records["text"][able], REACH + start, REACH + end), np.zeros(len(able), np.int64))
+        doc = records["doc"][able[rows]]
+        several = least_of(runs, doc) != -least_of(runs, -doc)
+        rows, runs = able[rows[several]], runs[several]
+        own = records[rows]
+        for distance in distances:
+            having = np.flatnonzero((own["near"] <= distance) & (distance <= own["far"]))
+            text = own["text"][having, REACH - distance:REACH - distance + LENGTH]
+            found, group = ties(chars(text, 0, LENGTH), runs[having])
+            doc = own["doc"][having[found]]
+            found = rows[having[found[doc > least_of(group, doc)]]]
+            low[found], high[found] = np.minimum(low[found], distance), distance
     marked = high >= 0  # neighbours lie less than LENGTH apart, so the strings of a record cover one span
-    own, low, high = own[marked], low[marked], high[marked]
+    own, low, high = records[marked], low[marked], high[marked]
     return spans(own, own["first"] - high, own["last"] - low + LENGTH)
 
 
@@ -157,16 +166,19 @@ def spans(records: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.RecordB
 
 
 def packed(records: np.ndarray) -> bytes:
-    return pa.compress(b"".join(records[name].tobytes() for name in RECORD.names), "zstd", asbytes=True)
+    """Records compressed column by column, without the bytes that no string reaches."""
+    rest = [np.ascontiguousarray(records[name]).tobytes() for name in RECORD.names[1:]]
+    return zstandard.compress(b"".join([*rest, records["text"][reached(records)].tobytes()]), 9)
 
 
 def unpacked(content: bytes, size: int) -> np.ndarray:
     out, at = np.zeros(size, RECORD), 0
-    content = pa.decompress(content, size * RECORD.itemsize, "zstd", asbytes=True)
-    for name in RECORD.names:
-        kind, shape = (RECORD[name].subdtype or (RECORD[name], ()))
-        part = np.frombuffer(content, kind, out[name].size, at)
-        out[name], at = part.reshape(size, *shape), at + part.nbytes
+    content = zstandard.decompress(content)
+    for name in RECORD.names[1:]:
+        out[name] = np.frombuffer(content, RECORD[name], size, at)
+        at += size * RECORD[name].itemsize
+    held = reached(out)
+    out["text"][held] = np.frombuffer(content, np.uint8, np.count_nonzero(held), at)
     return out
 
 
@@ -229,16 +241,12 @@ def splitters_of(rows: DataFrame, buckets: int, sample: int) -> np.ndarray:
     return leads[np.arange(1, buckets) * len(leads) // buckets] if len(leads) else leads
 
 
-def repeated_spans(docs: DataFrame, bucket: int = 8 << 20, slab: int = 4 << 20) -> DataFrame:
-    """Rows (doc, version, spans): the parts of each text that smaller documents hold too.
+def repeated_spans(rows: DataFrame, bucket: int = 8 << 20, slab: int = 4 << 20) -> DataFrame:
+    """Rows (doc, version, spans): the parts of each text of (doc, version, text) that smaller docs hold too.
 
-    ``doc`` is the doc_id, or the greatest long where it is NULL; ``version`` is a hash of the
-    text, which tells apart rows of the same id.  Spans are (start, end) in bytes and may overlap.
-    A task cuts ``slab`` bytes of text into suffixes at once, and sorts those of ``bucket`` bytes.
+    Spans are (start, end) in bytes and may overlap.  A task cuts ``slab`` bytes of text into suffixes at once,
+    and sorts those of ``bucket`` bytes.
     """
-    spark = docs.sparkSession
-    short_batches(spark)
-    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("doc"), F.hash("text").alias("version"), "text")
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + total // bucket
     splitters = splitters_of(rows, buckets, 500 + 5 * buckets)
@@ -266,11 +274,12 @@ def repeated_spans(docs: DataFrame, bucket: int = 8 << 20, slab: int = 4 << 20)
 
 
 def without(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    """What is left of each text without its spans, how many bytes these hold, and how many runs they make."""
+    """Size of each compressed text, what is left of it without its spans, and how many bytes and runs these make."""
     for column, removed in columns:
-        kept, counts = [], np.zeros((2, len(column)), np.int64)
-        for k, (text, found) in enumerate(zip(texts(column), removed)):
-            left, at = [], 0
+        kept, counts = [], np.zeros((3, len(column)), np.int64)
+        for k, (content, found) in enumerate(zip(column.to_pylist(), removed)):
+            text, left, at = zstandard.decompress(content), [], 0
+            counts[0, k] = len(text)
             if found.is_valid:
                 start, end = (found.values.field(i).to_numpy() for i in (0, 1))
                 order = np.argsort(start, kind="stable")
@@ -278,22 +287,34 @@ def without(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
                 new = np.flatnonzero(np.append(True, start[1:] > reach[:-1]))
                 for low, high in zip(start[new].tolist(), reach[np.append(new[1:], len(start)) - 1].tolist()):
                     left.append(text[at:low])
-                    counts[:, k] += high - low, 1
+                    counts[1:, k] += high - low, 1
                     at = high
             left.append(text[at:])
             kept.append(b"".join(left))
-        yield pa.StructArray.from_arrays([pa.array(kept, pa.binary()), *map(pa.array, counts)], ["kept", "n_removed", "n_spans"])
+        yield pa.StructArray.from_arrays([pa.array(kept, pa.binary()), *map(pa.array, counts)], ["kept", "n_bytes", "n_removed", "n_spans"])
+
+
+def compressed(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for column in thrifty(columns):
+        yield pa.array([zstandard.compress(text) for text in texts(column)], pa.binary())
 
 
 def without_repeats(docs: DataFrame, bucket: int = 8 << 20, slab: int = 4 << 20) -> DataFrame:
-    """``docs`` with ``repeats``: the bytes ``kept`` of the text, the number removed and of the maximal runs they make.
+    """``docs`` with ``repeats``: the bytes ``kept`` of the text, its size, the number removed and of the maximal runs they make.
 
     Every row stays; a column named ``repeats`` is replaced.  NULL texts count as empty.  Rows without ``doc_id``
     come after all others and, like rows of one id, take nothing from each other.
     """
-    found = repeated_spans(docs, bucket, slab).select(F.col("doc").alias("repeats doc"), F.col("version").alias("repeats version"), "spans")
-    found = found.withColumnRenamed("spans", "repeats spans")
+    short_batches(docs.sparkSession)
     doc = F.coalesce(docs["doc_id"].cast("long"), F.lit(LAST))
-    joined = docs.drop("repeats").join(found, (doc == F.col("repeats doc")) & (F.hash(docs["text"]) == F.col("repeats version")), "left")
-    shorten = F.arrow_udf(without, "struct<kept:binary,n_removed:long,n_spans:long>")
-    return joined.withColumn("repeats", shorten("text", "repeats spans")).drop("repeats doc", "repeats version", "repeats spans")
+    shared = docs.groupBy(doc).count().where("count > 1")
+    # a hash tells the texts of one id apart; where no two rows share one, it would only take room
+    version = F.lit(0) if shared.isEmpty() else F.hash(docs["text"])
+    found = repeated_spans(docs.select(doc.alias("doc"), version.alias("version"), "text"), bucket, slab)
+    found = found.select(*(F.col(c).alias(f"repeats {c}") for c in found.columns))
+    docs = docs.drop("repeats").withColumns({"repeats text": F.arrow_udf(compressed, "binary")(docs["text"]),
+                                             "own doc": doc, "own version": version})
+    joined = docs.join(found, (F.col("own doc") == F.col("repeats doc")) & (F.col("own version") == F.col("repeats version")), "left")
+    shorten = F.arrow_udf(without, "struct<kept:binary,n_bytes:long,n_removed:long,n_spans:long>")
+    return joined.withColumn("repeats", shorten("repeats text", "repeats spans")).drop(
+        "repeats text", "own doc", "own version", *found.columns)
