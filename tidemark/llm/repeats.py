@@ -28,15 +28,15 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.words import drawn, short_batches, texts, thrifty
+from tidemark.llm.words import short_batches, texts, thrifty
 
 LENGTH = 50
 LEAD = 12
 REACH = LENGTH - LEAD  # farthest that an anchor lies from the start of its string
 HALF = LENGTH // 2
 #: A suffix at an anchor: bytes from REACH before it to LENGTH after it, zero where none of its strings reach;
-#: where it stands in its document (first and last of a row of equal neighbours), and its strings' distances to it.
-RECORD = np.dtype([("text", "u1", REACH + LENGTH), ("doc", "i8"), ("version", "i4"), ("first", "i4"), ("last", "i4"),
+#: where it stands in its document, how much further equal neighbours go on, and its strings' distances to it.
+RECORD = np.dtype([("text", "u1", REACH + LENGTH), ("doc", "i8"), ("version", "i4"), ("first", "i4"), ("more", "i4"),
                    ("far", "u1"), ("near", "u1")])
 LAST = (1 << 63) - 1
 
@@ -77,10 +77,10 @@ def suffixes(pieces: list[tuple[bytes, int, int, int]]) -> np.ndarray:
     cut(out)
     doc, version, offset = np.array([p[1:] for p in pieces], np.int64).T
     out["doc"], out["version"] = doc[owner], version[owner]
-    out["first"] = out["last"] = at - (ends - sizes)[owner] + offset[owner]
+    out["first"] = at - (ends - sizes)[owner] + offset[owner]
     same = (owner[1:] == owner[:-1]) & alike(out[1:], out[:-1])
     first = np.flatnonzero(np.append(True, ~same))  # equal neighbours, as in long runs of one character, become one
-    out["last"][first] = out["last"][np.append(first[1:], len(out)) - 1]
+    out["more"][first] = out["first"][np.append(first[1:], len(out)) - 1] - out["first"][first]
     return out[first]
 
 
@@ -157,12 +157,14 @@ def repeats(records: np.ndarray) -> pa.RecordBatch:
             low[found], high[found] = np.minimum(low[found], distance), distance
     marked = high >= 0  # neighbours lie less than LENGTH apart, so the strings of a record cover one span
     own, low, high = records[marked], low[marked], high[marked]
-    return spans(own, own["first"] - high, own["last"] - low + LENGTH)
+    return spans(own, high, low)
 
 
-def spans(records: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch([pa.array(np.ascontiguousarray(a)) for a in (
-        records["doc"], records["version"], start.astype(np.int32), end.astype(np.int32))], ["doc", "version", "start", "end"])
+def spans(records: np.ndarray, far: np.ndarray, near: np.ndarray) -> pa.RecordBatch:
+    """What the strings at distances ``far`` to ``near`` from their anchors cover."""
+    start, end = records["first"] - far.astype(np.int32), records["first"] + records["more"] - near.astype(np.int32) + LENGTH
+    return pa.record_batch([pa.array(np.ascontiguousarray(a)) for a in (records["doc"], records["version"], start, end)],
+                           ["doc", "version", "start", "end"])
 
 
 def packed(records: np.ndarray) -> bytes:
@@ -228,16 +230,16 @@ def slabs(batches: Iterator[pa.RecordBatch], slab: int) -> Iterator[list[tuple[b
     yield held
 
 
-def splitters_of(rows: DataFrame, buckets: int, sample: int) -> np.ndarray:
-    """Leads that divide the suffixes into ``buckets`` of about the same size, from ``sample`` texts."""
-    @F.arrow_udf("array<binary>")
+def splitters_of(rows: DataFrame, buckets: int, share: float) -> np.ndarray:
+    """Leads that divide the suffixes into ``buckets`` of about the same size, from a twentieth of those of a ``share`` of texts."""
     def some(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
-            yield pa.array([np.random.default_rng(7).permutation(leads_of(suffixes([(t[:1 << 22], 0, 0, 0)])))[:100].tolist()
-                            for t in texts(column)], pa.list_(pa.binary()))
+            found = [leads_of(suffixes([(text[:1 << 22], 0, 0, 0)])) for text in texts(column)]
+            yield pa.array([np.random.default_rng(len(f)).permutation(f)[:1 + len(f) // 20].tolist() for f in found], pa.list_(pa.binary()))
 
-    found = drawn(rows.select("doc", "version", "text"), sample, "doc", "version").select(F.explode(some("text"))).collect()
-    leads = np.sort(np.array([bytes(r[0]) for r in found], f"S{LEAD}"))
+    drawn = F.pmod(F.xxhash64("doc", "version"), F.lit(1 << 20)) < share * (1 << 20)
+    leads = rows.where(drawn).select(F.explode(F.arrow_udf(some, "array<binary>")("text")).alias("lead")).toArrow()["lead"]
+    leads = np.sort(np.array(leads.to_pylist(), f"S{LEAD}"))
     return leads[np.arange(1, buckets) * len(leads) // buckets] if len(leads) else leads
 
 
@@ -247,9 +249,9 @@ def repeated_spans(rows: DataFrame, bucket: int = 8 << 20, slab: int = 4 << 20)
     Spans are (start, end) in bytes and may overlap.  A task cuts ``slab`` bytes of text into suffixes at once,
     and sorts those of ``bucket`` bytes.
     """
-    total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    total, count = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.count("*")).first()
     buckets = 1 + total // bucket
-    splitters = splitters_of(rows, buckets, 500 + 5 * buckets)
+    splitters = splitters_of(rows, buckets, (1000 + 20 * buckets) / max(1, count))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pieces in slabs(batches, slab):
@@ -264,8 +266,7 @@ def repeated_spans(rows: DataFrame, bucket: int = 8 << 20, slab: int = 4 << 20)
     def compare(parts: pa.Table) -> pa.Table:
         records = np.concatenate([unpacked(r, n) for r, n in zip(parts["records"].to_pylist(), parts["size"].to_pylist())])
         if parts["bucket"][0].as_py() < 0:  # a task found these in a smaller document already
-            return pa.Table.from_batches([spans(records, records["first"] - records["far"].astype(np.int32),
-                                                records["last"] - records["near"].astype(np.int32) + LENGTH)])
+            return pa.Table.from_batches([spans(records, records["far"], records["near"])])
         return pa.Table.from_batches([repeats(records)])
 
     sent = rows.mapInArrow(send, "bucket long, size long, records binary")
@@ -296,7 +297,7 @@ def without(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
 
 def compressed(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for column in thrifty(columns):
-        yield pa.array([zstandard.compress(text) for text in texts(column)], pa.binary())
+        yield pa.array([zstandard.compress(text, 9) for text in texts(column)], pa.binary())
 
 
 def without_repeats(docs: DataFrame, bucket: int = 8 << 20, slab: int = 4 << 20) -> DataFrame:
