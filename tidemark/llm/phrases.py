@@ -16,7 +16,7 @@ too and dropped by their exact counts.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,10 +31,11 @@ from tidemark.session import checkpointed
 MOST = 5  # words of a phrase
 OVERLAP = MOST - 1
 MARK = b"."  # ends a piece; no word holds it
+PAIR = 40  # bits of a pair's hash
 CHUNK = 32  # words of a chunk on average, without the overlap
 #: A-Z in lower case, tabs as spaces, and MARK for each character that ends a piece.
 READ = bytes(46 if chr(b) in ".,;:!?\n\v\f\r" else 32 if b == 9 else b for b in range(256)).lower()
-FLUSH = 400_000  # rows that a task adds up before it hands them on
+FLUSH = 1_000_000  # rows that a task adds up before it hands them on
 
 
 def stream(text: bytes) -> list[bytes]:
@@ -51,39 +52,83 @@ def chunks(words: list[bytes], hashes: Memo) -> Iterator[bytes]:
             yield b" ".join(words[start:end + OVERLAP])
 
 
-def _added(counts: Counter, names: list[str]) -> pa.RecordBatch:
-    """Rows of (lang, text, count), and an empty Counter again."""
-    langs, found = zip(*counts) if counts else ((), ())
-    batch = pa.record_batch([pa.array(langs, pa.string()), pa.array(found, pa.binary()), pa.array(counts.values(), pa.int64())], names)
+def _added(counts: dict[str, Counter], names: list[str]) -> pa.RecordBatch:
+    """Rows of (lang, text, count), and no counts again."""
+    langs = [lang for lang, own in counts.items() for _ in own]
+    found, numbers = ([x for own in counts.values() for x in part(own)] for part in (Counter.keys, Counter.values))
+    batch = pa.record_batch([pa.array(langs, pa.string()), pa.array(found, pa.binary()), pa.array(numbers, pa.int64())], names)
     counts.clear()
     return batch
 
 
 def dictionary(docs: DataFrame) -> DataFrame:
-    """Rows (lang, chunk, frequency) of the distinct chunks of ``docs`` with text and lang."""
+    """The distinct chunks of ``docs`` with text and lang, and their frequencies: pages of them, compressed."""
     names = ["lang", "chunk", "frequency"]
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, counts = Memo(word_hash), Counter()
+        hashes, counts, size = Memo(word_hash), defaultdict(Counter), 0
         for batch in thrifty(batches):
             for lang, text in zip(batch["lang"].to_pylist(), texts(batch["text"])):
-                counts.update((lang, chunk) for chunk in chunks(stream(text), hashes))
-                if len(counts) > FLUSH // 8:
+                counts[lang].update(chunks(stream(text), hashes))
+                size += len(text)
+                if size > 16 * FLUSH:
                     yield _added(counts, names)
+                    size = 0
         yield _added(counts, names)
 
     rows = docs.select("text", "lang").mapInArrow(parse, "lang string, chunk binary, frequency long")
     # most chunks occur once: adding up again before the shuffle would find little
-    return rows.repartition("lang", "chunk").groupBy("lang", "chunk").agg(F.sum("frequency").alias("frequency"))
-
-
-def pair_hashes(lang: str, words: list[bytes], hashes: Memo) -> np.ndarray:
-    """A hash of each word pair of a stream; 0 where a piece ends between or at them."""
-    own = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-    pairs = rolling_hashes(own, 2) ^ np.uint64(hashes[lang.encode()])
-    ends = own == np.uint64(hashes[MARK])
-    pairs[ends[:-1] | ends[1:]] = 0
-    return pairs
+    rows = rows.repartition("lang", "chunk").groupBy("lang", "chunk").agg(F.sum("frequency").alias("frequency"))
+    return rows.mapInArrow(written, "page binary")
+
+
+def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch of rows as one page."""
+    for batch in batches:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+            out.write_batch(batch)
+        yield pa.record_batch([pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["page"])
+
+
+class Page:
+    """Chunks of the dictionary, side by side: their words, and for each word the chunk's language and frequency."""
+
+    def __init__(self, content: bytes, hashes: Memo):
+        rows = pa.ipc.open_stream(content).read_all()
+        parts = [chunk.split(b" ") for chunk in rows["chunk"].to_pylist()]
+        sizes = np.array([len(p) for p in parts])
+        self.words = [word for part in parts for word in part]
+        self.langs = rows["lang"].to_pylist()
+        self.chunk = np.repeat(np.arange(len(parts)), sizes)
+        self.frequency = rows["frequency"].to_numpy()
+        own = np.fromiter(map(hashes.__getitem__, self.words), np.uint64, len(self.words))
+        #: words that are this chunk's to count, not the next one's
+        self.own = (np.arange(len(own)) < (np.cumsum(sizes) - OVERLAP)[self.chunk]) & (own != np.uint64(hashes[MARK]))
+        langs = np.array([hashes[lang.encode()] for lang in self.langs], np.uint64)
+        #: a hash of each word with the next one, 0 where a piece ends between them
+        self.pairs = (own[:-1] * np.uint64(3) ^ langs[self.chunk[:-1]]) * np.uint64(0x9E3779B97F4A7C15) ^ own[1:]
+        self.pairs = self.pairs * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(64 - PAIR)
+        self.pairs += np.uint64(1)
+        ends = own == np.uint64(hashes[MARK])
+        self.pairs[ends[:-1] | ends[1:]] = 0
+
+    def groups(self) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+        """The places of all own words by language, apart for chunks that occur once, with the chunks' frequencies."""
+        langs, code = np.unique(self.langs, return_inverse=True)
+        places = np.flatnonzero(self.own)
+        group = (code * 2 + (self.frequency > 1))[self.chunk[places]]
+        order = np.argsort(group, kind="stable")
+        edges = np.flatnonzero(np.diff(group[order], prepend=-1))
+        for some in np.split(places[order], edges[1:]) if len(edges) else ():
+            yield self.langs[self.chunk[some[0]]], some, self.frequency[self.chunk[some]]
+
+
+def pages(batches: Iterator[pa.RecordBatch]) -> Iterator[Page]:
+    hashes = Memo(word_hash)
+    for batch in thrifty(batches):
+        for content in batch["page"].to_pylist():
+            yield Page(content, hashes)
 
 
 def frequent_pairs(chunked: DataFrame, least: int, bits: int) -> np.ndarray:
@@ -96,17 +141,15 @@ def frequent_pairs(chunked: DataFrame, least: int, bits: int) -> np.ndarray:
         return pa.record_batch([pa.array(pairs.view(np.int64)), pa.array(counts)], ["pair", "count"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, hashed, weights, size = Memo(word_hash), [], [], 0
-        for batch in thrifty(batches):
-            for lang, chunk, frequency in zip(batch["lang"].to_pylist(), batch["chunk"].to_pylist(), batch["frequency"].to_pylist()):
-                pairs = pair_hashes(lang, chunk.split(b" ")[:-OVERLAP + 1], hashes)
-                pairs = pairs[pairs != 0]
-                hashed.append(pairs)
-                weights.append(np.full(len(pairs), frequency))
-                size += len(pairs)
-                if size > 5 * FLUSH:
-                    yield added(hashed, weights)
-                    size = 0
+        hashed, weights, size = [], [], 0
+        for page in pages(batches):
+            used = np.flatnonzero(page.own[:-1] & (page.pairs != 0))
+            hashed.append(page.pairs[used])
+            weights.append(page.frequency[page.chunk[used]])
+            size += len(used)
+            if size > 4 * FLUSH:
+                yield added(hashed, weights)
+                size = 0
         yield added(hashed, weights)
 
     counted = chunked.mapInArrow(count, "pair long, count long").groupBy("pair").agg(F.sum("count").alias("count"))
@@ -124,23 +167,24 @@ def count_phrases(chunked: DataFrame, least: int, bits: int) -> DataFrame:
     shared = chunked.sparkSession.sparkContext.broadcast(frequent_pairs(chunked, least, bits))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marked, hashes, counts = shared.value, Memo(word_hash), Counter()
-        for batch in thrifty(batches):
-            for lang, chunk, frequency in zip(batch["lang"].to_pylist(), batch["chunk"].to_pylist(), batch["frequency"].to_pylist()):
-                words = chunk.split(b" ")
-                pairs = pair_hashes(lang, words, hashes)
-                bit = pairs.view(np.int64) & ((len(marked) << 6) - 1)
-                joined = (pairs != 0) & (marked[bit >> 6] >> (bit & 63) & 1 == 1)
-                own = len(words) - OVERLAP
-                for word in words[:own]:
-                    if word != MARK:
-                        counts[lang, word] += frequency
-                for start in np.flatnonzero(joined[:own]).tolist():
-                    end = start
-                    while end < start + OVERLAP and joined[end]:
-                        end += 1
-                        counts[lang, b" ".join(words[start:end + 1])] += frequency
-            if len(counts) > FLUSH:
+        marked, counts = shared.value, defaultdict(Counter)
+        for page in pages(batches):
+            bit = page.pairs.view(np.int64) & ((len(marked) << 6) - 1)
+            joined = (page.pairs != 0) & (marked[bit >> 6] >> (bit & 63) & 1 == 1)
+            words = page.words
+            for lang, starts, frequency in page.groups():
+                own = counts[lang]
+                for size in range(1, MOST + 1):
+                    if size > 1:
+                        longer = joined[starts + size - 2]
+                        starts, frequency = starts[longer], frequency[longer]
+                    found = [b" ".join(words[k:k + size]) for k in starts.tolist()] if size > 1 else [words[k] for k in starts.tolist()]
+                    if len(frequency) and frequency[0] == 1:
+                        own.update(found)
+                    else:
+                        for phrase, n in zip(found, frequency.tolist()):
+                            own[phrase] += n
+            if sum(map(len, counts.values())) > FLUSH:
                 yield _added(counts, names)
         yield _added(counts, names)
 
