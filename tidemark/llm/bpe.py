@@ -33,7 +33,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.words import Memo, short_batches, thrifty
+from tidemark.llm.words import Memo, held, short_batches, thrifty
 
 END = "\0"  # stands for the suffix that marks a word's last symbol
 SPACE = r"\t-\r \x85\xa0  -     　"  # Unicode white space
@@ -233,17 +233,6 @@ class WordTokenizer:
         return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), labels), " ")
 
 
-_LOADED: dict[str, WordTokenizer] = {}
-
-
-def loaded(content: bytes) -> WordTokenizer:
-    """The tokenizer of a file's content, compiled once in each Python worker."""
-    key = hashlib.sha256(content).hexdigest()
-    if key not in _LOADED:
-        _LOADED[key] = WordTokenizer(content)
-    return _LOADED[key]
-
-
 class BpeCodec:
     """Column functions that encode and decode by a tokenizer file, read once on the driver.
 
@@ -253,20 +242,21 @@ class BpeCodec:
     def __init__(self, spark: SparkSession, path: str):
         short_batches(spark)
         with open(path, "rb") as file:
-            shared = spark.sparkContext.broadcast(file.read())
+            content = file.read()
+        shared, key = spark.sparkContext.broadcast(content), hashlib.sha256(content).hexdigest()
 
         @F.arrow_udf("array<int>")
         def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            tokenizer = loaded(shared.value)
-            for column in thrifty(columns):
+            tokenizer = held(key, lambda: WordTokenizer(shared.value))  # compiling it takes seconds
+            for column in thrifty(columns, key):
                 yield tokenizer.encode(column)
             tokenizer.chunks.clear()  # the worker process may go on with other work
             tokenizer.words.clear()
 
         @F.arrow_udf("string")
         def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            tokenizer = loaded(shared.value)
-            for column in thrifty(columns):
+            tokenizer = held(key, lambda: WordTokenizer(shared.value))  # compiling it takes seconds
+            for column in thrifty(columns, key):
                 yield tokenizer.decode(column)
 
         self._encode, self._decode = encode, decode

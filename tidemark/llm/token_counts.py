@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.bpe import byte_letters
+from tidemark.llm.words import held, thrifty
 
 #: The split pattern of byte-level vocabularies of this kind.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -76,9 +77,6 @@ class TokenCounter:
         return total + int(len(left) - np.searchsorted(left, spliced, "right"))
 
 
-_LOADED: dict[str, TokenCounter] = {}
-
-
 def token_counter(spark: SparkSession, path: str, chunk: int = 32_768, overlap: int = 512):
     """A column function giving the number of tokens of a text by the tokenizer file at ``path``.
 
@@ -90,10 +88,8 @@ def token_counter(spark: SparkSession, path: str, chunk: int = 32_768, overlap:
     @F.arrow_udf("long")
     def count(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         key = f"{hashlib.sha256(shared.value).hexdigest()} {chunk} {overlap}"
-        if key not in _LOADED:
-            _LOADED[key] = TokenCounter(shared.value, chunk, overlap)
-        counter = _LOADED[key]
-        for column in columns:
+        counter = held(key, lambda: TokenCounter(shared.value, chunk, overlap))
+        for column in thrifty(columns, key):
             yield pa.array([counter.count(text or "") for text in column.to_pylist()], pa.int64())
 
     return count

@@ -7,6 +7,7 @@ UTF-8 bytes these are exactly ``bytes.split()`` and ``bytes.lower()``.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -29,13 +30,35 @@ def short_batches(spark: SparkSession, size: int = 4 << 20) -> None:
         spark.conf.set(BATCH_BYTES, str(size))
 
 
-def thrifty(batches: Iterable) -> Iterator:
-    """The batches of a task; after the last one, Arrow's freed memory goes back to the system.
+_HELD: dict[str, object] = {}
 
-    Worker processes live on, and would hold it while other tasks run.
+
+def held(key: str, make: Callable) -> object:
+    """``make()``, kept in this worker process for later tasks until it turns to other work."""
+    if key not in _HELD:
+        _HELD.clear()
+        _HELD[key] = make()
+    return _HELD[key]
+
+
+def thrifty(batches: Iterable, keep: str = "") -> Iterator:
+    """The batches of a task, which uses no more of what is ``held`` than ``keep``.
+
+    Worker processes live on, and would hold the memory of earlier tasks while others run.
     """
+    for key in _HELD.keys() - {keep}:
+        del _HELD[key]
+    give_back()
     yield from batches
+    give_back()
+
+
+def give_back() -> None:
+    """Return freed memory to the system, as far as its C library can."""
     pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
 
 
 class Memo(dict):
