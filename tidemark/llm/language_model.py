@@ -38,10 +38,10 @@ from tidemark.llm.words import Memo, drawn, texts, thrifty, words_by_text
 from tidemark.session import checkpointed
 
 END = b""
-GROUPS, GROUP = 48, 64  # classes of frequent words and words in each
+GROUPS, GROUP = 22, 22  # classes of frequent words and words in each
 SHAPES = 12
-UNITS, WIDTH = 24, 16  # of the recurrent state and of a word's vector
-WINDOW, SPAN = 16, 48  # words that a gradient passes through, and words of a passage for the start
+UNITS, WIDTH = 16, 16  # of the recurrent state and of a word's vector
+WINDOW, SPAN = 32, 64  # words that a gradient passes through, and words of a passage for the start
 
 
 def shape(word: bytes) -> int:
