@@ -311,10 +311,11 @@ def test_gradient_equals_finite_differences():
     vocabulary = language_model.Vocabulary(counts, 2000, 43, np.full(12, 9000.0), np.full(12, 60.0))
     net = language_model.Network({k: v.astype(float) + np.random.default_rng(1).normal(0, 0.1, v.shape)
                                   for k, v in language_model.Network.fresh(vocabulary).w.items()})
-    units, start = np.array([[1, 5], [3, -1], [3075, -1]]), np.array([0, 0])
+    rare = language_model.GROUPS * language_model.GROUP + 3
+    units, start = np.array([[1, 5], [3, -1], [rare, -1]]), np.array([0, 0])
     slopes, _ = net.gradient(units, start, np.zeros((2, language_model.UNITS)))
-    loss = lambda: -(net.score(np.array([1, 3, 3075]), np.array([3]), 0)[0] + net.score(np.array([5]), np.array([1]), 0)[0]) / 4
-    for name, at in (("state", (3, 7)), ("input", (2, 60)), ("vectors", (1, 3)), ("classes", (4, 0)), ("words", (0, 2, 3))):
+    loss = lambda: -(net.score(np.array([1, 3, rare]), np.array([3]), 0)[0] + net.score(np.array([5]), np.array([1]), 0)[0]) / 4
+    for name, at in (("state", (3, 7)), ("input", (2, 40)), ("vectors", (1, 3)), ("classes", (4, 0)), ("words", (0, 2, 3))):
         old = net.w[name][at]
         net.w[name][at] = old + 1e-5
         up = loss()
@@ -350,7 +351,7 @@ def test_copies_do_not_hide_disclosing_terms(spark):
 def test_disclosing_terms_are_marked_far_from_their_entity(spark):
     """The name and the address are made up."""
     rows = [(k, f"By Quillfeather. {text_of(k, 300)} QUILLFEATHER {text_of(k + 50, 300)} pat.doe@mail.example.org") for k in range(4)]
-    rows += [(100 + k, text_of(200 + k, 30)) for k in range(40)]
+    rows += [(100 + k, "By " + text_of(200 + k, 30)) for k in range(40)]
     found = privacy.find_private(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id < 100").collect()
     for row in found:
         assert [row.text[s.start:s.end] for s in row.private] == ["pat.doe@mail.example.org", "Quillfeather", "QUILLFEATHER"]
@@ -365,3 +366,32 @@ def test_empty_tables(spark):
     assert toxicity.score_toxicity(none, toxicity.Chain()).count() == quality.score_quality(none, None).count() == 0
     assert html_text.extract_text(spark.createDataFrame([], "url string, html string")).count() == 0
     assert bpe.round_trip(spark, none, tokenizer("word_bpe_49k.json")).count() == 0
+
+
+def test_pattern_matches_equal_those_of_plain_expressions(spark):
+    """Addresses and numbers are made up."""
+    rng = random.Random(11)
+    parts = ["pat.doe@mail.example.org", "x@y", "a@b.c.d", "@", "10.0.0.1", "10.0.0.300", "1.2.3.4.5", "4111 1111 1111 1111", "4111-1111-1111-1112",
+             "+1 (555) 010-0199", "+", "12", "\n", "漢字", "Lee", ".", "-", " "]
+    rows = [(k, "".join(rng.choice(parts) + rng.choice(["", " "]) for _ in range(rng.randint(0, 12)))) for k in range(400)]
+
+    def luhn(digits: str) -> bool:
+        return sum(sum(divmod(int(d) * (1 + k % 2), 10)) for k, d in enumerate(reversed(digits))) % 10 == 0
+
+    rules = {"email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+             "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) < 256 for p in m.split("."))),
+             "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 16 <= len(d := re.sub("[^0-9]", "", m)) <= 19 and luhn(d)),
+             "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 8 <= len(re.sub("[^0-9]", "", m)) <= 15)}
+    for row in privacy.find_private(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        expected = [(kind, m.start(), m.end()) for kind, (pattern, check) in rules.items() for m in re.finditer(pattern, row.text) if check(m[0])]
+        assert [(s.kind, s.start, s.end) for s in row.private if s.kind != "term"] == expected
+
+
+def test_short_names_disclose_and_many_entities_of_one_text_count_once(spark):
+    """The names and addresses are made up."""
+    rows = [(k, f"Lee {text_of(k, 9)} pat.doe@mail.example.org") for k in range(4)]
+    rows += [(100 + k, text_of(200 + k, 30)) for k in range(40)]
+    rows += [(200 + k, f"Kim {text_of(k, 3000)} " + " ".join(f"a{n}@list.example.org" for n in range(1500))) for k in range(4)]
+    found = privacy.find_private(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id < 100 or doc_id >= 200").collect()
+    for row in found:
+        assert ("Lee" if row.doc_id < 100 else "Kim") in {row.text[s.start:s.end] for s in row.private if s.kind == "term"}

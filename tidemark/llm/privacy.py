@@ -23,7 +23,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.components import light
 from tidemark.session import checkpointed
 
 LOCAL = "[A-Za-z0-9._%+-]"
@@ -37,8 +36,8 @@ PATTERNS = {
 KINDS = (*PATTERNS, "term")
 OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 NEAR = 80  # code points on either side of an entity that make a passage
-#: Words of four or more letters; e-mail addresses are matched whole, so that none of their parts is a word.
-WORD = rf"{PATTERNS['email']}|\p{{L}}{{4,}}+"
+#: Runs of letters; e-mail addresses are matched whole, so that none of their parts is a word.
+WORD = rf"{PATTERNS['email']}|\p{{L}}++"
 
 
 def _valid(kind: Column, found: Column) -> Column:
@@ -51,8 +50,8 @@ def _valid(kind: Column, found: Column) -> Column:
 
 
 def located(texts: DataFrame, patterns: dict[str, str]) -> DataFrame:
-    """``texts`` (with key and text) for each match of a pattern, with its kind, start, end and found."""
-    text, own = F.col("text"), texts.columns
+    """The columns of ``texts`` (with key) but text, for each match of a pattern, with its kind, start, end and found."""
+    text, own = F.col("text"), [c for c in texts.columns if c != "text"]
     parts = [F.struct(F.lit(kind).alias("kind"), F.split(text, pattern, -1).alias("gaps"),
                       F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"))
              for kind, pattern in patterns.items()]
@@ -65,7 +64,7 @@ def located(texts: DataFrame, patterns: dict[str, str]) -> DataFrame:
 
 
 def entities(texts: DataFrame) -> DataFrame:
-    """``texts``, distinct ones with key and text, for each entity, with its kind, start, end, found and number."""
+    """A row of ``located`` with its number for each entity of ``texts``, distinct ones with key and text."""
     entity = F.xxhash64("kind", F.when(F.col("kind") == "email", F.lower("found")).otherwise(
         F.regexp_replace("found", "[^0-9.]", "")))
     return located(texts, PATTERNS).where(_valid(F.col("kind"), F.col("found"))).withColumn("entity", entity)
@@ -76,40 +75,54 @@ def words_of(text: Column) -> Column:
     return F.filter(F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0)), lambda word: ~F.contains(word, F.lit("@")))
 
 
-def nearby_terms(found: DataFrame) -> DataFrame:
-    """Rows (entity, context, term): words near each entity, with a hash of the passage."""
+def nearby_terms(found: DataFrame, held: DataFrame) -> DataFrame:
+    """Rows (class, entity, context, term): words near each entity, with a hash of the passage."""
+    places = found.groupBy("key").agg(F.collect_list(F.struct("class", "entity", "start", "end")).alias("places"))
+    found = held.join(places, "key").select("text", F.explode("places").alias("p")).select("text", "p.*")
     low = F.greatest(F.col("start") - NEAR, F.lit(0))
     sides = F.array(
         F.struct((low > 0).alias("cut left"), F.lit(False).alias("cut right"),
                  F.expr(f"substring(text, greatest(start - {NEAR}, 0) + 1, least(start, {NEAR}))").alias("side")),
         F.struct(F.lit(False).alias("cut left"), (F.col("end") + NEAR < F.length("text")).alias("cut right"),
                  F.expr(f"substring(text, end + 1, {NEAR})").alias("side")))
-    rows = found.select("entity", F.explode(sides).alias("s")).select("entity", "s.*")
+    rows = found.select("class", "entity", F.explode(sides).alias("s")).select("class", "entity", "s.*")
     whole = F.when(F.col("cut left"), F.regexp_replace("side", r"^\p{L}++", "")).when(
         F.col("cut right"), F.regexp_replace("side", r"(?<!\p{L})\p{L}++$", "")).otherwise(F.col("side"))
-    return rows.select("entity", F.xxhash64(F.lower("side")).alias("context"), F.explode(F.array_distinct(words_of(whole))).alias("term"))
+    return rows.select("class", "entity", F.xxhash64(F.lower("side")).alias("context"), F.explode(F.array_distinct(words_of(whole))).alias("term"))
 
 
-def disclosing(found: DataFrame, texts: DataFrame, disclosure: float, contexts: int) -> DataFrame:
-    """Rows (entity, term) whose mutual information over ``texts`` reaches ``disclosure``."""
-    near = checkpointed(nearby_terms(found).groupBy("entity", "term").agg(F.countDistinct("context").alias("passages"))
-                        .where(F.col("passages") >= contexts))
+def disclosing(found: DataFrame, held: DataFrame, texts: DataFrame, disclosure: float, contexts: int) -> DataFrame:
+    """Rows (class, term) whose mutual information over ``texts`` reaches ``disclosure``.
+
+    Entities of the same texts give the same counts: they form a class, which is counted once.
+    """
+    near = nearby_terms(found, held).groupBy("class", "entity", "term").agg(F.countDistinct("context").alias("passages"))
+    near = checkpointed(near.where(F.col("passages") >= contexts).select("class", "term").distinct())
     words = F.col("words")
     sketch = F.array_min(F.transform(words, lambda word, k: F.xxhash64(word, F.get(words, k + 1), F.get(words, k + 2))))
-    holders = found.dropDuplicates(["key", "entity"]).select("entity", "copies", words_of(F.col("text")).alias("words"))
-    holders = checkpointed(holders.select("entity", "copies", sketch.alias("sketch"), F.array_distinct("words").alias("words")))
-    alone = holders.groupBy("entity").agg(F.sum("copies").alias("with_entity"), F.countDistinct("sketch").alias("texts"))
-    # an entity in fewer texts has no term that was seen with it in enough of them
-    alone = alone.join(near.select("entity", F.lit(True).alias("near")).distinct(), "entity", "left").where(
-        (F.col("texts") >= contexts) | F.col("near")).select("entity", "with_entity")
-    both = holders.join(alone, "entity").select("entity", "with_entity", "copies", "sketch", F.explode("words").alias("term"))
-    both = both.groupBy("entity", "with_entity", "term").agg(F.sum("copies").alias("both"), F.countDistinct("sketch").alias("texts"))
-    both = checkpointed(both.join(near, ["entity", "term"], "left").where((F.col("texts") >= contexts) | F.col("passages").isNotNull()))
-    seen = texts.select(F.explode(F.array_distinct(words_of(F.col("text")))).alias("term")).join(
-        light(both.select("term").distinct(), 64), "term").groupBy("term").agg(F.count("*").alias("with_term"))
+    read = held.join(found.select("key").distinct(), "key").select("key", "copies", words_of(F.col("text")).alias("words"))
+    read = read.select("key", "copies", sketch.alias("sketch"), F.array_distinct("words").alias("words"))
+    holders = checkpointed(read.join(found.select("key", "class").distinct(), "key").drop("key"))
+    alone = holders.groupBy("class").agg(F.sum("copies").alias("with_entity"), F.countDistinct("sketch").alias("texts"))
+    # a class in fewer texts has no term that was seen with it in enough of them
+    alone = alone.join(near.select("class", F.lit(True).alias("near")).distinct(), "class", "left").where(
+        (F.col("texts") >= contexts) | F.col("near")).select("class", "with_entity")
+    both = holders.join(alone, "class").select("class", "with_entity", "copies", "sketch", F.explode("words").alias("term"))
+    both = both.groupBy("class", "with_entity", "term").agg(F.sum("copies").alias("both"), F.countDistinct("sketch").alias("texts"))
+    both = checkpointed(both.join(near.withColumn("near", F.lit(True)), ["class", "term"], "left").where(
+        (F.col("texts") >= contexts) | F.col("near")))
+    seen = texts.select(F.explode(F.array_distinct(words_of(F.col("text")))).alias("term")).groupBy("term").agg(
+        F.count("*").alias("with_term"))
     total = F.greatest(F.lit(texts.count()), F.col("with_entity") + 1)
     strength = 1 - F.log(F.greatest(F.col("with_term") / F.col("both"), F.lit(1.0))) / F.log(total / F.col("with_entity"))
-    return both.join(seen, "term").where(strength >= disclosure).select("entity", "term")
+    return both.join(seen, "term").where(strength >= disclosure).select("class", "term")
+
+
+def classed(found: DataFrame) -> DataFrame:
+    """``found`` with ``class``: the same for entities that occur in the same texts, told by two hashes of all their keys."""
+    hashes = (F.hex(F.bit_xor(F.xxhash64("key", F.lit(k)))) for k in range(2))
+    classes = found.select("key", "entity").distinct().groupBy("entity").agg(F.concat_ws(" ", *hashes).alias("class"))
+    return found.join(classes, "entity")
 
 
 def find_private(docs: DataFrame, disclosure: float = 0.8, contexts: int = 3) -> DataFrame:
@@ -120,10 +133,11 @@ def find_private(docs: DataFrame, disclosure: float = 0.8, contexts: int = 3) ->
     key = F.md5(F.coalesce(docs["text"], F.lit("")).cast("binary"))
     texts = docs.select(key.alias("key"), F.coalesce("text", F.lit("")).alias("text"))
     held = texts.where(F.col("text").rlike("[0-9@]")).groupBy("key").agg(F.first("text").alias("text"), F.count("*").alias("copies"))
-    found = checkpointed(entities(held))
-    wanted = checkpointed(found.select("key", "entity").distinct().join(disclosing(found, texts, disclosure, contexts), "entity")
+    held = checkpointed(held)
+    found = checkpointed(classed(checkpointed(entities(held))))
+    wanted = checkpointed(found.select("key", "class").distinct().join(disclosing(found, held, texts, disclosure, contexts), "class")
                           .select("key", "term").distinct())
-    marked = found.dropDuplicates(["key"]).select("key", "text").join(wanted.select("key").distinct(), "key", "left_semi")
+    marked = held.select("key", "text").join(wanted.select("key").distinct(), "key", "left_semi")
     terms = located(marked, {"term": WORD}).withColumn("term", F.lower("found")).join(wanted, ["key", "term"]).select(
         "key", "kind", "start", "end")
     rank = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).cast("int")
