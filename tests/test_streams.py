@@ -1,4 +1,4 @@
-"""Streaming pipelines: watermark semantics, restarts, replays and end-of-input punctuation."""
+"""Streaming pipelines: late events, restarts, replays, repairs and counts read while a stream runs."""
 
 from __future__ import annotations
 
@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from tests.compare import norm
 from tidemark.sources.tables import SCHEMAS
-from tidemark.streaming.pipelines import (SESSION_SCHEMA, SessionSinks, enrichment_writer,
-                                          processed_events, punctuate, punctuation_stream,
-                                          start_enrichment_pipeline, start_session_pipeline)
+from tidemark.streaming.pipelines import (SessionSinks, enrichment_writer, processed_events, repair_locations,
+                                          start_enrichment_pipeline, start_session_pipeline, start_topic_health, topic_health)
 from tidemark.streaming.traffic import enrich_location, parse_traffic
 
 T0 = dt.datetime(2023, 2, 1, tzinfo=dt.timezone.utc)
@@ -33,7 +32,15 @@ def event_stream(spark, folder):
             .option("maxFilesPerTrigger", "1").parquet(f"{folder}/*"))
 
 
-def test_watermark_drops_late_events_and_keeps_last_session_open(spark):
+def found(sinks):
+    return sorted((r.session_start.replace(tzinfo=None), r.event_count) for r in sinks.sessions().collect())
+
+
+def naive(*rows):
+    return [(t.replace(tzinfo=None), n) for t, n in rows]
+
+
+def test_late_events_join_their_sessions_and_are_counted(spark):
     base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     src = f"{base}/src"
     # One file per micro-batch, in this order.
@@ -42,50 +49,84 @@ def test_watermark_drops_late_events_and_keeps_last_session_open(spark):
         write_events(spark, src, f"b{i}", times)
     sinks = SessionSinks(spark, f"{base}/sinks")
     report = start_session_pipeline(event_stream(spark, src), sinks, f"{base}/ckpt")
-    got = sorted((r.session_start.replace(tzinfo=None), r.event_count) for r in sinks.sessions().collect())
-    naive = [(t.replace(tzinfo=None), n) for t, n in
-             [(at(0, 0), 2), (at(1, 0), 1), (at(1, 58), 2)]]
-    # 00:20 arrived after the watermark passed its window and is dropped;
-    # 01:58 is still in time and merges with 02:00; 09:00 stays open.
-    assert got == naive
-    assert report.dropped_late == 1
+    assert found(sinks) == naive((at(0, 0), 2), (at(0, 20), 1), (at(1, 0), 1), (at(1, 58), 2), (at(9, 0), 1))
+    assert report.late == 2
 
 
-def test_punctuation_closes_open_sessions_and_restart_counts_nothing_twice(spark):
+def test_a_second_run_goes_on_with_the_sessions_of_the_first(spark):
     base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    src, punct = f"{base}/src", f"{base}/punct"
-    write_events(spark, src, "b0", [at(0, 0), at(0, 3)])
-    punctuate(spark, punct, dt.datetime(1970, 1, 1))
-    sinks = SessionSinks(spark, f"{base}/sinks")
+    src, sinks = f"{base}/src", SessionSinks(spark, f"{base}/sinks")
+    write_events(spark, src, "b0", [at(10, 0)])
+    start_session_pipeline(event_stream(spark, src), sinks, f"{base}/ckpt")
+    assert found(sinks) == naive((at(10, 0), 1))
+    # the second event is before the first run's, the third within the gap after it
+    write_events(spark, src, "b1", [at(9, 59), at(10, 2), at(10, 30)])
+    start_session_pipeline(event_stream(spark, src), sinks, f"{base}/ckpt")
+    assert found(sinks) == naive((at(9, 59), 3), (at(10, 30), 1))
+    assert start_session_pipeline(event_stream(spark, src), sinks, f"{base}/ckpt").input_rows == 0
+    assert [(m.host, m.sessions, float(m.avg_events_per_session)) for m in sinks.metrics().collect()] == [("h.io", 2, 2.0)]
 
-    def stream():
-        return event_stream(spark, src).unionByName(punctuation_stream(spark, punct),
-                                                    allowMissingColumns=True)
 
-    start_session_pipeline(stream(), sinks, f"{base}/ckpt")
-    assert sinks.sessions().count() == 0
-    # A restart from the checkpoint with new input and an end-of-input punctuation.
-    write_events(spark, src, "b1", [at(0, 6), at(3, 0)])
-    punctuate(spark, punct, (at(3, 0) + dt.timedelta(minutes=6)).replace(tzinfo=None))
-    start_session_pipeline(stream(), sinks, f"{base}/ckpt")
-    got = sorted((r.session_start.replace(tzinfo=None), r.event_count) for r in sinks.sessions().collect())
-    assert got == [(at(0, 0).replace(tzinfo=None), 3), (at(3, 0).replace(tzinfo=None), 1)]
-    metrics = sinks.metrics().collect()
-    assert [(m.host, m.sessions, float(m.avg_events_per_session)) for m in metrics] == [("h.io", 2, 2.0)]
+def test_replayed_batch_changes_nothing(spark):
+    sinks = SessionSinks(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    schema = "ip string, host string, event_timestamp timestamp"
+    batches = [[("1.1.1.1", "a.io", at(0, 0)), (None, "a.io", at(0, 1))], [("1.1.1.1", "a.io", at(0, m)) for m in (5, 11)]]
+    for k in (0, 1, 1, 0):
+        sinks.write(spark.createDataFrame(batches[k], schema), k)
+        sinks.metrics()
+    assert found(sinks) == naive((at(0, 0), 2), (at(0, 11), 1))
+    assert [(m.sessions, float(m.avg_events_per_session)) for m in sinks.metrics().collect()] == [(2, 1.5)]
 
 
-def test_replayed_batch_changes_nothing(spark):
+def message(offset, arrival, value):
+    return (0, offset, arrival, None, value)
+
+
+def test_topic_health_can_be_read_while_it_runs_and_restarted(spark):
+    """The messages are made up."""
     base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    sinks = SessionSinks(spark, base)
-    rows = [(at(0, 0), at(0, 5), "1.1.1.1", "a.io", 1), (at(1, 0), at(1, 9), "1.1.1.1", "a.io", 4)]
-    batch = spark.createDataFrame(rows, SESSION_SCHEMA)
-    sinks.write(batch, 0)
-    sinks.write(spark.createDataFrame(rows[:1], SESSION_SCHEMA), 1)
-    first = sorted(map(norm, sinks.metrics().collect()))
-    sinks.write(spark.createDataFrame(rows[:1], SESSION_SCHEMA), 1)
-    assert sorted(map(norm, sinks.metrics().collect())) == first
-    assert [(m.sessions, float(m.avg_events_per_session)) for m in sinks.metrics().collect()] == [(3, 2.0)]
-    assert sinks.sessions().count() == 2
+    timed = lambda minute: f'{{"ip": "1.1.1.1", "event_time": "2023-02-01T00:{minute:02d}:00.000Z"}}'
+    files = [[message(0, at(0, 10), timed(10)), message(1, at(0, 59), "{"), message(2, at(0, 20), '{"ip": "x"}')],
+             [message(3, at(1, 0), timed(58)), message(4, at(0, 1), timed(2))]]
+
+    def add(k):
+        spark.createDataFrame(files[k], SCHEMAS["traffic_messages"]).coalesce(1).write.parquet(f"{base}/src/{k}")
+
+    def raw():
+        return spark.readStream.schema(SCHEMAS["traffic_messages"]).parquet(f"{base}/src/*")
+
+    def counts():
+        return sorted((r.hour.replace(tzinfo=None), *list(r)[1:]) for r in topic_health(spark, f"{base}/out").collect())
+
+    first_hour = at(0).replace(tzinfo=None), at(1).replace(tzinfo=None)
+    add(0)
+    query = start_topic_health(raw(), f"{base}/out")
+    query.processAllAvailable()
+    assert query.isActive and counts() == [(first_hour[0], 3, 1, 1, 0, 0.0)]
+    query.stop()
+    add(1)
+    query = start_topic_health(raw(), f"{base}/out")
+    query.processAllAvailable()
+    query.stop()
+    assert counts() == [(first_hour[0], 4, 1, 1, 0, 0.0), (first_hour[1], 1, 0, 0, 1, 120.0)]
+
+
+def test_repair_fills_in_learned_locations_and_rewrites_only_their_batches(spark):
+    """The addresses are made up."""
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    places = [("1.1.1.1", "NL", "Utrecht", None), ("2.2.2.2", "PT", "Porto", "Porto")]
+    lookup = lambda n: spark.createDataFrame(places[:n], "ip string, country_code string, region_name string, city_name string")
+    value = lambda ip: f'{{"ip": "{ip}"}}' if ip else "{}"
+    write = enrichment_writer(lookup(1), root)
+    for batch, ips in enumerate([["1.1.1.1", None], ["2.2.2.2", "1.1.1.1", "9.9.9.9"], ["2.2.2.2"]]):
+        write(spark.createDataFrame([message(10 * batch + k, at(1), value(ip)) for k, ip in enumerate(ips)], SCHEMAS["traffic_messages"]), batch)
+    untouched = sorted(os.listdir(f"{root}/processed_events/batch_id=0"))
+    repaired = repair_locations(spark, root, lookup(2)).collect()
+    assert sorted((r.kafka_offset, r.ip) for r in repaired) == [(10, "2.2.2.2"), (20, "2.2.2.2")]
+    stored = {r.kafka_offset: r.geodata for r in processed_events(spark, root).collect()}
+    assert len(stored) == 6 and stored[1] == stored[12] == "{}" and "Porto" in stored[10] and "Utrecht" in stored[11]
+    assert sorted(os.listdir(f"{root}/processed_events/batch_id=0")) == untouched
+    assert repair_locations(spark, root, lookup(2)).count() == 0
 
 
 def test_enrichment_restart_neither_loses_nor_repeats(spark):

@@ -25,9 +25,8 @@ from tidemark.session import work_path
 from tidemark.sources.catalog import read_parquet_or_none
 from tidemark.sources.tables import source_path
 from tidemark.sources.topics import kafka_settings, output_topic, read_messages_stream, write_messages
-from tidemark.streaming.pipelines import (SessionSinks, processed_events, punctuate,
-                                          punctuation_stream, start_enrichment_pipeline,
-                                          start_session_pipeline)
+from tidemark.streaming.pipelines import (SessionSinks, processed_events, start_enrichment_pipeline, start_session_pipeline,
+                                          start_topic_health, topic_health)
 from tidemark.streaming.sessions import session_seconds, sessionize_split
 from tidemark.streaming.traffic import parse_traffic, undecodable
 
@@ -60,32 +59,15 @@ def batch_sessions(spark: SparkSession, data_dir: str, gap: str = "5 minutes") -
 
 # Streams --------------------------------------------------------------------------------------
 
-def _session_sinks(spark: SparkSession, data_dir: str, gap_seconds: int = 300,
-                   delay_seconds: int = 15) -> SessionSinks:
-    """Run the session pipeline over the topic's backlog and return its sinks.
-
-    The stream reads the topic once and feeds the session sink and the
-    per-host metrics sink.  Because the backlog is bounded, a punctuation
-    row just past the last event time (plus gap and watermark delay) is
-    added so that the final sessions close instead of staying open.
-    """
+def _session_sinks(spark: SparkSession, data_dir: str) -> SessionSinks:
+    """Run the session pipeline over the topic's backlog and return its sinks, which both session jobs read."""
     root = work_path(spark, data_dir, "session_stream")
     sinks = SessionSinks(spark, root)
     raw = read_messages_stream(spark, captured=source_path(data_dir, "traffic_messages"),
                                settings=kafka_settings())
-    events = parse_traffic(raw).select("ip", "host", "event_timestamp")
-    last = scalar(parse_traffic(messages(spark, data_dir)), F.max("event_timestamp"))
-    punctuation = f"{root}/punctuation"
-    if last is not None:
-        punctuate(spark, punctuation,
-                  last + dt.timedelta(seconds=gap_seconds + delay_seconds + 1))
-    else:
-        punctuate(spark, punctuation, dt.datetime(1970, 1, 1))
-    stream = events.unionByName(punctuation_stream(spark, punctuation), allowMissingColumns=True)
-    report = start_session_pipeline(stream, sinks, f"{root}/checkpoint")
-    spark.createDataFrame([(dt.datetime.now(dt.timezone.utc), report.batches, report.input_rows,
-                            report.dropped_late)],
-                          "run_at TIMESTAMP, batches INT, input_rows BIGINT, dropped_late BIGINT") \
+    report = start_session_pipeline(parse_traffic(raw), sinks, f"{root}/checkpoint")
+    spark.createDataFrame([(dt.datetime.now(dt.timezone.utc), report.batches, report.input_rows, report.late)],
+                          "run_at TIMESTAMP, batches INT, input_rows BIGINT, late BIGINT") \
         .coalesce(1).write.mode("append").parquet(f"{root}/run_reports")
     return sinks
 
@@ -97,7 +79,7 @@ def traffic_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def host_session_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per host: closed sessions and mean events per session, kept up to date by the stream."""
+    """Per host: sessions and mean events per session, kept up to date by the stream."""
     return _session_sinks(spark, data_dir).metrics()
 
 
@@ -113,6 +95,17 @@ def traffic_geo_enrichment_stream(spark: SparkSession, data_dir: str) -> DataFra
     return processed_events(spark, root)
 
 
+def traffic_health_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour of arrival: messages, unusable ones and delayed ones, with all that has arrived by now counted.
+
+    ``start_topic_health`` keeps such counts up to date until it is stopped.
+    """
+    root = work_path(spark, data_dir, "topic_health")
+    raw = read_messages_stream(spark, captured=source_path(data_dir, "traffic_messages"), settings=kafka_settings())
+    start_topic_health(raw, root, available_now=True).awaitTermination()
+    return topic_health(spark, root)
+
+
 def processed_events_topic_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish enriched events as JSON messages to ``<group>.process_events_kafka``."""
     rows = traffic_geo_enrichment_stream(spark, data_dir)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 #: Written state lives in a folder of this name.  Raise it when a job's stored
 #: rows change in form or meaning, so that no roll or stream goes on from old ones.
-STATE_VERSION = "v2"
+STATE_VERSION = "v3"
 
 
 def build_session(app: str = "tidemark", master: str | None = None,

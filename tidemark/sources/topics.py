@@ -68,21 +68,21 @@ def _kafka_columns(df: DataFrame) -> DataFrame:
 
 def read_messages_stream(spark: SparkSession, captured: str | None = None,
                          settings: KafkaSettings | None = None,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int = 100, max_offsets_per_trigger: int = 5_000_000) -> DataFrame:
     """Stream of raw messages from the first offset.
 
     Reads Kafka when ``settings`` are given, else the captured-message files
-    at ``captured`` (read with their declared schema).
+    at ``captured`` (read with their declared schema).  The limits bound a
+    micro-batch, so a long backlog is worked off in several.
     """
     if settings is not None:
         reader = spark.readStream.format("kafka").options(**settings.options())
         reader = reader.option("subscribe", settings.topic).option("startingOffsets", "earliest")
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
         return _kafka_columns(reader.load())
     if captured is None:
         raise ValueError("either Kafka settings or a captured-message path is required")
-    reader = spark.readStream.schema(SCHEMAS["traffic_messages"])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = spark.readStream.schema(SCHEMAS["traffic_messages"]).option("maxFilesPerTrigger", str(max_files_per_trigger))
     folder, name = captured.rstrip("/"), None
     if "://" not in folder and os.path.isfile(folder):
         # A stream source watches a folder; a single captured file is read

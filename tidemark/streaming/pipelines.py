@@ -6,10 +6,9 @@ failure (Spark replays the last uncommitted batch from its checkpoint)
 rewrites the same partition with the same rows, so restarts neither lose nor
 repeat rows.  One source read feeds every sink of a pipeline.
 
-Keyed sinks are upserts: session rows are resolved on read to the latest
-batch's row per (session_start, ip, host), and the per-host metrics table is
-written as a new version per batch from the previous version plus the
-batch's closed sessions.
+Keyed sinks are resolved on read: the session sink holds what each batch alone
+shows of its sessions, and parts that meet become one session, in whatever
+batch, order or run they arrived.
 """
 
 from __future__ import annotations
@@ -17,13 +16,17 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
+from tidemark.functions.columns import seconds_between
 from tidemark.functions.schema import flat_schema
-from tidemark.streaming.sessions import sessionize
+from tidemark.session import checkpointed
+from tidemark.sources.catalog import rebalanced
+from tidemark.streaming.sessions import merge_sessions, sessionize_split
 from tidemark.streaming.traffic import decode_messages, enrich_location
 
 log = logging.getLogger(__name__)
@@ -31,7 +34,7 @@ log = logging.getLogger(__name__)
 CHECKPOINT_INTERVAL = "10 seconds"
 WATERMARK_DELAY = "15 seconds"
 SESSION_GAP = "5 minutes"
-SESSION_KEY = ["session_start", "ip", "host"]
+SESSION_KEY = ["ip", "host"]
 
 
 def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
@@ -50,155 +53,104 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
         return None
 
 
-def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Upsert resolution: the row of the latest batch for each key."""
-    w = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
-    return (df.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1")
-              .drop("_rank", "batch_id"))
-
-
 @dataclass
 class RunReport:
     """What a pipeline run did, from its progress events."""
     batches: int
     input_rows: int
-    dropped_late: int
+    late: int = 0
 
 
-def _report(query) -> RunReport:
-    batches = input_rows = dropped = 0
-    for p in query.recentProgress:
-        batches += 1
-        input_rows += int(p.get("numInputRows", 0) or 0)
-        for op in p.get("stateOperators", []) or []:
-            dropped += int(op.get("numRowsDroppedByWatermark", 0) or 0)
-    return RunReport(batches, input_rows, dropped)
+def start(stream_writer, *, available_now: bool) -> StreamingQuery:
+    """Start a pipeline that drains the backlog and ends, or runs every 10 seconds until the caller stops it."""
+    trigger = {"availableNow": True} if available_now else {"processingTime": CHECKPOINT_INTERVAL}
+    return stream_writer.trigger(**trigger).start()
 
 
-def run(stream_writer, *, available_now: bool) -> RunReport:
-    """Start a pipeline: until the backlog is drained, or every 10 seconds forever."""
-    if available_now:
-        query = stream_writer.trigger(availableNow=True).start()
-        query.awaitTermination()
-    else:
-        query = stream_writer.trigger(processingTime=CHECKPOINT_INTERVAL).start()
-        return RunReport(0, 0, 0)
-    report = _report(query)
-    if report.dropped_late:
-        log.warning("%d events arrived after the watermark and were dropped", report.dropped_late)
-    return report
+def run(stream_writer, *, available_now: bool) -> RunReport | StreamingQuery:
+    """Drain the backlog and report on it, or start a pipeline that goes on and return its query."""
+    query = start(stream_writer, available_now=available_now)
+    if not available_now:
+        return query
+    query.awaitTermination()
+    return RunReport(len(query.recentProgress), sum(int(p.get("numInputRows", 0) or 0) for p in query.recentProgress))
 
 
 # Sessions -------------------------------------------------------------------------------------
 
 SESSION_SCHEMA = flat_schema(
     "session_start TIMESTAMP, session_end TIMESTAMP, ip STRING, host STRING, event_count BIGINT")
-METRICS_PARTIAL_SCHEMA = flat_schema("host STRING, sessions BIGINT, events BIGINT")
-
-
-def session_stream(events: DataFrame, *, gap: str = SESSION_GAP,
-                   delay: str = WATERMARK_DELAY) -> DataFrame:
-    """Closed sessions per (ip, host) from a stream of parsed events, in append mode.
-
-    The watermark trails the greatest event time by ``delay``; events older
-    than the watermark are dropped and counted by Spark as late.  Rows with
-    a NULL ip or host are kept until after the aggregation and removed by
-    the sink: a filter on them here would be pushed below the watermark, and
-    punctuation rows (which have neither) must reach it to advance event time.
-    """
-    timed = events.filter(F.col("event_timestamp").isNotNull()).withWatermark("event_timestamp", delay)
-    return sessionize(timed, ["ip", "host"], "event_timestamp", gap)
-
+BATCH_SCHEMA = flat_schema("events BIGINT, last_event TIMESTAMP, late BIGINT")
 
-def fold_metrics(previous: DataFrame | None, partial: DataFrame) -> DataFrame:
-    """New per-host totals: previous totals plus one batch's closed sessions."""
-    if previous is None:
-        return partial
-    both = previous.unionByName(partial)
-    return both.groupBy("host").agg(F.sum("sessions").alias("sessions"),
-                                    F.sum("events").alias("events"))
 
-
-def metrics_view(totals: DataFrame) -> DataFrame:
+def host_metrics(sessions: DataFrame) -> DataFrame:
     """Per host: session count and mean events per session, half-up to 2 decimals."""
+    totals = sessions.groupBy("host").agg(F.count(F.lit(1)).alias("sessions"), F.sum("event_count").alias("events"))
     avg = F.round(F.col("events").cast("decimal(38,6)") / F.col("sessions"), 2)
-    return totals.select("host", F.col("sessions").cast("bigint"),
-                         avg.cast("decimal(10,2)").alias("avg_events_per_session"))
+    return totals.select("host", "sessions", avg.cast("decimal(10,2)").alias("avg_events_per_session"))
 
 
 class SessionSinks:
-    """The session sink (upsert on session key) and the per-host metrics sink (upsert on host)."""
+    """The session sink and the per-host metrics read from it.
+
+    A batch's own sessions are written under its id.  No event is dropped: one
+    that arrives late extends or joins the sessions it belongs to.  Events more
+    than ``delay`` behind the latest event of earlier batches are counted as late.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, root: str, *, gap: str = SESSION_GAP, delay: str = WATERMARK_DELAY):
+        self.spark, self.gap, self.delay = spark, gap, delay
         self.sessions_path = f"{root}/session_events_sink"
         self.metrics_path = f"{root}/session_metrics_sink"
+        self.batches_path = f"{root}/session_batches"
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        # The micro-batch (bounded by the trigger) is kept for the two sinks,
-        # so the stateful aggregation behind it runs once per batch.
-        cached = batch.select(*SESSION_SCHEMA.names).persist()
+        """Add a batch of parsed events; those without event_timestamp, ip or host have no session."""
+        # The micro-batch (bounded by the source's rate limit) is read twice.
+        events = batch.select("ip", "host", "event_timestamp").dropna().persist()
         try:
-            closed = cached.filter(F.col("ip").isNotNull() & F.col("host").isNotNull())
-            write_batch_partition(closed, self.sessions_path, batch_id)
-            partial = closed.groupBy("host").agg(F.count(F.lit(1)).alias("sessions"),
-                                                 F.sum("event_count").alias("events"))
-            previous = self._totals_before(batch_id)
-            write_batch_partition(fold_metrics(previous, partial), self.metrics_path, batch_id)
+            write_batch_partition(sessionize_split(events, SESSION_KEY, "event_timestamp", self.gap),
+                                  self.sessions_path, batch_id)
+            watermark = F.lit(self._last_event_before(batch_id)).cast("timestamp") - F.expr(f"INTERVAL {self.delay}")
+            write_batch_partition(events.agg(
+                F.count(F.lit(1)).alias("events"), F.max("event_timestamp").alias("last_event"),
+                F.count(F.when(F.col("event_timestamp") < watermark, 1)).alias("late")), self.batches_path, batch_id)
         finally:
-            cached.unpersist()
-
-    def _totals_before(self, batch_id: int) -> DataFrame | None:
-        versions = read_batches(self.spark, self.metrics_path, METRICS_PARTIAL_SCHEMA)
-        if versions is None:
-            return None
-        older = versions.filter(F.col("batch_id") < batch_id)
-        latest = older.agg(F.max("batch_id").alias("_v")).first()["_v"]
-        if latest is None:
-            return None
-        return older.filter(F.col("batch_id") == latest).drop("batch_id")
+            events.unpersist()
+
+    def _last_event_before(self, batch_id: int):
+        batches = read_batches(self.spark, self.batches_path, BATCH_SCHEMA)
+        return batches and batches.where(F.col("batch_id") < batch_id).agg(F.max("last_event")).first()[0]
+
+    def late_events(self) -> int:
+        """How many events have arrived late so far."""
+        batches = read_batches(self.spark, self.batches_path, BATCH_SCHEMA)
+        return (batches and batches.agg(F.sum("late")).first()[0]) or 0
 
     def sessions(self) -> DataFrame:
         rows = read_batches(self.spark, self.sessions_path, SESSION_SCHEMA)
         if rows is None:
             return self.spark.createDataFrame([], SESSION_SCHEMA)
-        return latest_per_key(rows, SESSION_KEY).select(*SESSION_SCHEMA.names)
+        return merge_sessions(rows, SESSION_KEY)
 
     def metrics(self) -> DataFrame:
-        versions = read_batches(self.spark, self.metrics_path, METRICS_PARTIAL_SCHEMA)
-        if versions is None:
-            return metrics_view(self.spark.createDataFrame([], METRICS_PARTIAL_SCHEMA))
-        latest = versions.agg(F.max("batch_id").alias("_v"))
-        current = versions.join(F.broadcast(latest), F.col("batch_id") == F.col("_v")) \
-            .drop("batch_id", "_v")
-        return metrics_view(current)
+        """Replace the metrics sink by the metrics of all sessions so far, and return it."""
+        found = host_metrics(self.sessions())
+        found.write.mode("overwrite").parquet(self.metrics_path)
+        return self.spark.read.schema(found.schema).parquet(self.metrics_path)
 
 
 def start_session_pipeline(events: DataFrame, sinks: SessionSinks, checkpoint: str, *,
-                           available_now: bool = True) -> RunReport:
-    """Sessionize a parsed event stream into both session sinks from one source read."""
-    writer = (session_stream(events).writeStream.outputMode("append")
-              .option("checkpointLocation", checkpoint).foreachBatch(sinks.write))
-    return run(writer, available_now=available_now)
-
-
-PUNCTUATION_SCHEMA = flat_schema("event_timestamp TIMESTAMP")
-
-
-def punctuation_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Watermark-only rows (no ip, host or message) written by ``punctuate``."""
-    return spark.readStream.schema(PUNCTUATION_SCHEMA).parquet(folder)
-
-
-def punctuate(spark: SparkSession, folder: str, until) -> None:
-    """Write a punctuation row that moves event time to ``until``.
-
-    At the end of a bounded input nothing else advances event time, so the
-    last sessions would stay open; a punctuation row just past the last
-    event time plus the gap and the watermark delay lets them close.
-    """
-    spark.createDataFrame([(until,)], PUNCTUATION_SCHEMA).coalesce(1) \
-        .write.mode("append").parquet(folder)
+                           available_now: bool = True) -> RunReport | StreamingQuery:
+    """Add a stream of parsed events to the session sink."""
+    before = sinks.late_events()
+    report = run(events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sinks.write),
+                 available_now=available_now)
+    if available_now:
+        report.late = sinks.late_events() - before
+        if report.late:
+            log.warning("%d events arrived after the watermark", report.late)
+    return report
 
 
 # Enrichment -----------------------------------------------------------------------------------
@@ -230,7 +182,7 @@ def enrichment_writer(locations: DataFrame, root: str):
 
 
 def start_enrichment_pipeline(raw: DataFrame, locations: DataFrame, root: str, *,
-                              available_now: bool = True) -> RunReport:
+                              available_now: bool = True) -> RunReport | StreamingQuery:
     """Append enriched messages of a raw message stream to the processed-events table.
 
     Each micro-batch is decoded once; undecodable messages go to quarantine
@@ -251,10 +203,68 @@ def processed_events(spark: SparkSession, root: str) -> DataFrame:
     return rows.select(*ENRICHED_SCHEMA.names)
 
 
+def repair_locations(spark: SparkSession, root: str, locations: DataFrame) -> DataFrame:
+    """Fill in the location of stored events whose IP ``locations`` has learned since; returns the repaired rows.
+
+    Only batches that hold such events are rewritten, each as a whole, so a repair that stops half-way
+    can be run again.
+    """
+    stored = read_batches(spark, f"{root}/processed_events", ENRICHED_SCHEMA)
+    if stored is None:
+        return spark.createDataFrame([], ENRICHED_SCHEMA)
+    unplaced = (F.col("geodata") == "{}") & F.col("ip").isNotNull()
+    known = stored.where(unplaced).join(locations.select("ip"), "ip", "left_semi")
+    batches = known.select("batch_id").distinct()
+    rows = stored.join(batches, "batch_id", "left_semi").withColumnRenamed("geodata", "before")
+    rows = checkpointed(enrich_location(rows, locations).withColumns({
+        "repaired": (F.col("before") == "{}") & (F.col("geodata") != "{}"),
+        "geodata": F.when(F.col("before") == "{}", F.col("geodata")).otherwise(F.col("before"))}))
+    (rebalanced(rows.select(*ENRICHED_SCHEMA.names, "batch_id"), ["batch_id"])
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id").parquet(f"{root}/processed_events"))
+    return rows.where("repaired").select(*ENRICHED_SCHEMA.names)
+
+
+# Topic health -------------------------------------------------------------------------------
+
+HEALTH_SCHEMA = flat_schema("hour TIMESTAMP, messages BIGINT, undecodable BIGINT, no_event_time BIGINT, "
+                            "delayed BIGINT, max_delay_seconds DOUBLE")
+
+
+def start_topic_health(raw: DataFrame, root: str, *, delay_seconds: float = 15,
+                       available_now: bool = False) -> StreamingQuery:
+    """Count a stream of raw messages by the hour of their arrival until the caller stops the returned query.
+
+    Each batch adds its own counts under its id, so no message is dropped or counted twice,
+    and ``topic_health`` can be read at any time.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        decoded = decode_messages(batch)
+        delay = seconds_between(F.col("event_timestamp"), F.col("kafka_timestamp"))
+        count = lambda condition: F.count(F.when(condition, 1))
+        hour = F.timestamp_seconds(F.floor(F.unix_micros("kafka_timestamp") / 3_600_000_000) * 3600)
+        write_batch_partition(decoded.groupBy(hour.alias("hour")).agg(
+            F.count(F.lit(1)).alias("messages"), count(~F.col("decodable")).alias("undecodable"),
+            count(F.col("decodable") & F.col("event_timestamp").isNull()).alias("no_event_time"),
+            count(delay > delay_seconds).alias("delayed"), F.max(delay).alias("max_delay_seconds")), f"{root}/topic_health", batch_id)
+
+    writer = raw.writeStream.option("checkpointLocation", f"{root}/checkpoint").foreachBatch(write)
+    return start(writer, available_now=available_now)
+
+
+def topic_health(spark: SparkSession, root: str) -> DataFrame:
+    """One row per hour: messages, undecodable ones, ones without event time, delayed ones and the greatest delay."""
+    rows = read_batches(spark, f"{root}/topic_health", HEALTH_SCHEMA)
+    if rows is None:
+        return spark.createDataFrame([], HEALTH_SCHEMA)
+    counts = ["messages", "undecodable", "no_event_time", "delayed"]
+    return rows.groupBy("hour").agg(*(F.sum(c).alias(c) for c in counts), F.max("max_delay_seconds").alias("max_delay_seconds"))
+
+
 # Topic export -------------------------------------------------------------------------------
 
 def start_topic_export(messages: DataFrame, topic: str, checkpoint: str, *, settings=None,
-                       folder: str | None = None, available_now: bool = True) -> RunReport:
+                       folder: str | None = None, available_now: bool = True) -> RunReport | StreamingQuery:
     """Continuously publish (key, value) rows of a stream to ``topic``.
 
     With Kafka settings the Kafka sink is used (its writes are at least

@@ -41,16 +41,21 @@ def sessionize_split(events: DataFrame, keys: list[str], time: str, gap: str = "
     """
     partial = (events.groupBy(*keys, F.date_trunc(_trunc_unit(bucket), time).alias("_bucket"),
                               F.session_window(time, gap).alias("_s"))
-               .agg(F.count(F.lit(1)).alias("_n"))
-               .select(*keys, F.col("_s.start").alias("_start"), F.col("_s.end").alias("_end"), "_n"))
-    w = Window.partitionBy(*keys).orderBy("_start")
-    reach = F.max("_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    flagged = partial.withColumn("_new", F.when(reach.isNull() | (F.col("_start") > reach), 1)
+               .agg(F.count(F.lit(1)).alias("event_count"))
+               .select(F.col("_s.start").alias("session_start"), F.col("_s.end").alias("session_end"), *keys, "event_count"))
+    return merge_sessions(partial, keys)
+
+
+def merge_sessions(partial: DataFrame, keys: list[str]) -> DataFrame:
+    """Sessions from parts of them: parts of a key that meet or overlap become one."""
+    w = Window.partitionBy(*keys).orderBy("session_start")
+    reach = F.max("session_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    flagged = partial.withColumn("_new", F.when(reach.isNull() | (F.col("session_start") > reach), 1)
                                  .otherwise(0))
     grouped = flagged.withColumn("_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    merged = grouped.groupBy(*keys, "_sid").agg(F.min("_start").alias("session_start"),
-                                               F.max("_end").alias("session_end"),
-                                               F.sum("_n").alias("event_count"))
+    merged = grouped.groupBy(*keys, "_sid").agg(F.min("session_start").alias("session_start"),
+                                               F.max("session_end").alias("session_end"),
+                                               F.sum("event_count").alias("event_count"))
     return merged.select("session_start", "session_end", *keys, "event_count")
 
 
