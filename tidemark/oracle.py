@@ -11,6 +11,11 @@ from __future__ import annotations
 from tidemark.plans import actors, basketball, devices, matches, traffic, web
 
 ORACLE_SQL: dict[str, str] = {
+    "film_cast_at_release": actors.FILM_CAST_AT_RELEASE_SQL,
+    "player_relationship_edges": basketball.PLAYER_RELATIONSHIP_EDGES_SQL,
+    "page_goal_conversion": web.PAGE_GOAL_CONVERSION_SQL,
+    "medal_win_rates": matches.MEDAL_WIN_RATES_SQL,
+    "traffic_health_stream": traffic.TRAFFIC_HEALTH_STREAM_SQL,
     "team_season_standings": basketball.TEAM_SEASON_STANDINGS_SQL,
     "team_home_away_record": basketball.TEAM_HOME_AWAY_RECORD_SQL,
     "most_wins_team": basketball.MOST_WINS_TEAM_SQL,

@@ -247,6 +247,27 @@ def actor_quality_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                  .agg(F.count(F.lit(1)).alias("actors")))
 
 
+def film_cast_at_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each film, its actors by the quality class that was in force the year before it came out.
+
+    Facts meet the version of their time: each credit is joined to the one history row
+    of its actor that covers the year before, so later ratings change nothing.
+    """
+    films = load(spark, data_dir, "actor_films")
+    cast = films.select("filmid", "year", "actor").distinct()
+    versions = actor_history(actor_snapshots(films)).select(
+        F.col("actor").alias("name"), "quality_class", "start_year", "end_year")
+    before = cast["year"] - 1
+    rated = cast.join(versions, (cast["actor"] == versions["name"]) & (versions["start_year"] <= before)
+                      & (before <= versions["end_year"]), "left")
+    number = lambda condition, name: F.count(F.when(condition, 1)).alias(name)
+    of_class = lambda c: F.col("quality_class") == c
+    return rated.groupBy("filmid", "year").agg(
+        F.count(F.lit(1)).alias("cast_size"), number(of_class("star"), "stars"), number(of_class("good"), "good"),
+        number(of_class("average"), "average"), number(of_class("bad"), "bad"),
+        number(F.col("quality_class").isNull(), "newcomers"))
+
+
 VALIDATION_COLUMNS = {"actor": T.StringType(), "actorid": T.StringType(), "filmid": T.StringType()}
 
 
@@ -357,3 +378,13 @@ SELECT 'null_rating', actor, actorid, filmid, 1 FROM actor_films WHERE rating IS
 UNION ALL
 SELECT 'rating_range', actor, actorid, filmid, 1 FROM actor_films WHERE rating < 0 OR rating > 10
 """
+
+FILM_CAST_AT_RELEASE_SQL = f"""
+WITH h AS ({_HISTORY}),
+c AS (SELECT DISTINCT filmid, year, actor FROM actor_films)
+SELECT filmid, year, count(*) AS cast_size, count(*) FILTER (WHERE quality_class = 'star') AS stars,
+       count(*) FILTER (WHERE quality_class = 'good') AS good, count(*) FILTER (WHERE quality_class = 'average') AS average,
+       count(*) FILTER (WHERE quality_class = 'bad') AS bad, count(*) FILTER (WHERE quality_class IS NULL) AS newcomers
+FROM c LEFT JOIN h ON h.actor = c.actor AND year - 1 BETWEEN start_year AND end_year
+GROUP BY filmid, year
+"""

@@ -244,6 +244,20 @@ def team_home_away_record(spark: SparkSession, data_dir: str) -> DataFrame:
         tally(~home & won).alias("away_wins"), tally(~home & ~won).alias("away_losses"))
 
 
+def player_relationship_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who played with and against whom: games in common and each one's points in them, one row per pair and relation.
+
+    Pairs are made within a game, where its two rosters bound them, and added up before the shuffle.
+    """
+    lines = unique_lines(load(spark, data_dir, "game_details").select(*LINE_KEY, "comment", "pts"))
+    lines = lines.where(is_played(F.col("comment"))).select(*LINE_KEY, F.coalesce("pts", F.lit(0)).alias("pts"))
+    side = lambda name: lines.select("game_id", *(F.col(c).alias(f"{c}_{name}") for c in ("team_id", "player_id", "pts")))
+    pairs = side("a").join(side("b"), "game_id").where("player_id_a < player_id_b")
+    relation = F.when(F.col("team_id_a") == F.col("team_id_b"), "shares_team").otherwise("plays_against")
+    return pairs.groupBy("player_id_a", "player_id_b", relation.alias("relation")).agg(
+        F.countDistinct("game_id").alias("games"), F.sum("pts_a").alias("points_a"), F.sum("pts_b").alias("points_b"))
+
+
 def team_season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per team and season: games, wins, losses, points for and against, win rate."""
     rows = team_game_rows(load(spark, data_dir, "games")).filter(F.col("won").isNotNull())
@@ -550,3 +564,12 @@ SELECT player_id, team_id, min(season) AS start_season, max(season) AS end_seaso
 FROM r GROUP BY player_id, grp, team_id
 """
 
+
+PLAYER_RELATIONSHIP_EDGES_SQL = """
+WITH d AS (SELECT DISTINCT game_id, team_id, player_id, coalesce(pts, 0) AS pts FROM game_details
+           WHERE comment IS NULL OR NOT (starts_with(comment, 'DNP') OR starts_with(comment, 'DND') OR starts_with(comment, 'NWT')))
+SELECT a.player_id AS player_id_a, b.player_id AS player_id_b,
+       CASE WHEN a.team_id = b.team_id THEN 'shares_team' ELSE 'plays_against' END AS relation,
+       count(DISTINCT game_id) AS games, sum(a.pts)::BIGINT AS points_a, sum(b.pts)::BIGINT AS points_b
+FROM d a JOIN d b USING (game_id) WHERE a.player_id < b.player_id GROUP BY ALL
+"""

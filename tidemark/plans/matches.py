@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators.patterns import top_with_ties
+from tidemark.operators.profile import column_profile
 from tidemark.operators.validation import repeated_keys, union_all, violations
 from tidemark.plans.common import load, quarantine
 from tidemark.session import database_name, work_path
-from tidemark.sources.catalog import (create_database, create_table, read_parquet_or_none, write_bucketed,
-                                      write_partitioned, write_table)
-from tidemark.sources.tables import files_version
+from tidemark.sources.catalog import (create_database, create_table, read_parquet_or_none, rebalanced, write_bucketed,
+                                      write_table)
+from tidemark.sources.tables import SCHEMAS, files_version, read_csv
 
 BUCKETS = 16
 BUCKET_KEY = "match_id"
@@ -46,10 +47,19 @@ def match_tables_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the written matches table.
     """
     version = files_version(spark, data_dir, BUCKETED + CATALOGUES)
-    db = database_name(data_dir)
-    create_database(spark, db, work_path(spark, data_dir, "catalog"))
-    for name in BUCKETED + CATALOGUES:
-        df = _renamed(name, load(spark, data_dir, name))
+    load_tables(spark, data_dir, {name: load(spark, data_dir, name) for name in BUCKETED + CATALOGUES})
+    # Written last: an ingest that stopped half-way, or whose inputs have changed since, counts as missing.
+    spark.createDataFrame([(version,)], "version string").write.mode("overwrite").parquet(
+        work_path(spark, data_dir, "catalog_version"))
+    return spark.read.table(_table(data_dir, "matches")).select(
+        "match_id", "map_id", "playlist_id", "game_variant_id", "completion_date")
+
+
+def load_tables(spark: SparkSession, data_dir: str, inputs: dict[str, DataFrame]) -> None:
+    """Replace the catalog tables of ``data_dir`` by ``inputs``, the match-keyed ones in buckets."""
+    create_database(spark, database_name(data_dir), work_path(spark, data_dir, "catalog"))
+    for name, df in inputs.items():
+        df = _renamed(name, df)
         location = work_path(spark, data_dir, "catalog", name)
         bucketing = (BUCKETS, BUCKET_KEY) if name in BUCKETED else None
         create_table(spark, _table(data_dir, name), df.schema, location=location, buckets=bucketing)
@@ -57,11 +67,14 @@ def match_tables_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
             write_bucketed(df, _table(data_dir, name), BUCKET_KEY, location=location, n=BUCKETS)
         else:
             write_table(df, _table(data_dir, name), location=location)
-    # Written last: an ingest that stopped half-way, or whose inputs have changed since, counts as missing.
-    spark.createDataFrame([(version,)], "version string").write.mode("overwrite").parquet(
-        work_path(spark, data_dir, "catalog_version"))
-    return spark.read.table(_table(data_dir, "matches")).select(
-        "match_id", "map_id", "playlist_id", "game_variant_id", "completion_date")
+
+
+def match_csv_ingest(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """Load the five match files of ``csv_dir`` (``matches.csv`` and so on) into typed catalog tables; profile their columns."""
+    load_tables(spark, csv_dir, {n: read_csv(spark, f"{csv_dir}/{n}.csv", SCHEMAS[n]) for n in BUCKETED + CATALOGUES})
+    loaded = {n: spark.read.table(_table(csv_dir, n)) for n in BUCKETED + CATALOGUES}
+    loaded["matches"] = loaded["matches"].select("match_id", "map_id", "playlist_id", "game_variant_id", "completion_date")
+    return union_all([column_profile(df).select(F.lit(n).alias("table_name"), "*") for n, df in loaded.items()])
 
 
 def _ensure_ingested(spark: SparkSession, data_dir: str) -> None:
@@ -115,7 +128,7 @@ def star_join(matches: DataFrame, details: DataFrame, awards: DataFrame, maps: D
 
 
 def match_star_join_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the award-grain table from the bucketed tables, partitioned by map.
+    """Build the award-grain catalog table ``match_star`` from the bucketed tables, partitioned by map.
 
     The three match-keyed tables are read through their buckets, so the two
     joins on match_id need no exchange; files are written per map_id with
@@ -125,10 +138,23 @@ def match_star_join_build(spark: SparkSession, data_dir: str) -> DataFrame:
     t = {n: spark.read.table(_table(data_dir, n)) for n in BUCKETED + CATALOGUES}
     star = star_join(t["matches"], t["match_details"], t["medals_matches_players"], t["maps"],
                      t["medals"])
-    path = work_path(spark, data_dir, "match_star")
     with _co_partitioned_joins(spark):
-        write_partitioned(star, path, ["map_id"], sort_by=["playlist_id", "medal_id", "match_id"])
-    return spark.read.schema(star.schema).parquet(path).select(*star.columns)
+        write_table(rebalanced(star, ["map_id"]).sortWithinPartitions("map_id", "playlist_id", "medal_id", "match_id"),
+                    _table(data_dir, "match_star"), location=work_path(spark, data_dir, "match_star"), partition_by=["map_id"])
+    return spark.read.table(_table(data_dir, "match_star")).select(*star.columns)
+
+
+def medal_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each map and medal, how often the players who earned it won, and their average kills.
+
+    Reads the star join from its catalog table, which is built first.
+    """
+    match_star_join_build(spark, data_dir)
+    rates = spark.read.table(_table(data_dir, "match_star")).groupBy("map_id", "medal_id").agg(
+        F.count(F.lit(1)).alias("player_matches"), F.sum("count").cast("bigint").alias("times_earned"),
+        F.count(F.when(F.col("did_win"), 1)).alias("wins"), F.avg("player_total_kills").alias("avg_kills"))
+    return rates.select("map_id", "medal_id", "player_matches", "times_earned", "wins",
+                        (F.col("wins") / F.col("player_matches")).alias("win_rate"), "avg_kills")
 
 
 def top_player_avg_kills(spark: SparkSession, data_dir: str, grain: str = "match") -> DataFrame:
@@ -381,3 +407,10 @@ UNION ALL
 SELECT 'unknown_match', match_id, player_gamertag, NULL, 1 FROM match_details
 WHERE match_id NOT IN (SELECT match_id FROM matches)
 """
+
+MEDAL_WIN_RATES_SQL = f"""
+SELECT map_id, medal_id, count(*) AS player_matches, sum(count)::BIGINT AS times_earned,
+       count(*) FILTER (WHERE did_win) AS wins, (count(*) FILTER (WHERE did_win))::DOUBLE / count(*) AS win_rate,
+       avg(player_total_kills) AS avg_kills
+FROM ({MATCH_STAR_JOIN_BUILD_SQL}) GROUP BY map_id, medal_id
+"""

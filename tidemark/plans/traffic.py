@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import seconds_between, utc_day, utc_iso_millis
+from tidemark.functions.columns import seconds_between, utc_day
 from tidemark.functions.schema import flat_schema
 from tidemark.operators.patterns import running_max_before
 from tidemark.operators.roll import scalar
@@ -24,8 +24,8 @@ from tidemark.plans.web import distinct_estimate
 from tidemark.session import work_path
 from tidemark.sources.catalog import read_parquet_or_none
 from tidemark.sources.tables import source_path
-from tidemark.sources.topics import kafka_settings, output_topic, read_messages_stream, write_messages
-from tidemark.streaming.pipelines import (SessionSinks, processed_events, start_enrichment_pipeline, start_session_pipeline,
+from tidemark.sources.topics import kafka_settings, output_topic, read_messages_stream
+from tidemark.streaming.pipelines import (SessionSinks, export_new_events, processed_events, start_enrichment_pipeline, start_session_pipeline,
                                           start_topic_health, topic_health)
 from tidemark.streaming.sessions import session_seconds, sessionize_split
 from tidemark.streaming.traffic import parse_traffic, undecodable
@@ -107,19 +107,11 @@ def traffic_health_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def processed_events_topic_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish enriched events as JSON messages to ``<group>.process_events_kafka``."""
-    rows = traffic_geo_enrichment_stream(spark, data_dir)
-    body = F.struct("ip", utc_iso_millis(F.col("event_timestamp")).alias("event_timestamp"),
-                    "referrer", "host", "url", "geodata")
-    out = rows.select(F.col("kafka_partition").alias("source_partition"),
-                      F.col("kafka_offset").alias("source_offset"),
-                      F.to_json(body, {"ignoreNullFields": "false"}).alias("value"))
+    """Publish enriched events as JSON messages to ``<group>.process_events_kafka``, each once over all runs."""
+    traffic_geo_enrichment_stream(spark, data_dir)
     settings = kafka_settings()
-    topic = output_topic(settings.group if settings else None)
-    write_messages(out.select(F.lit(None).cast("string").alias("key"), "value",
-                              "source_partition", "source_offset"),
-                   topic, settings=settings, folder=work_path(spark, data_dir, "topics"))
-    return out
+    return export_new_events(spark, work_path(spark, data_dir, "enrichment_stream"), output_topic(settings.group if settings else None),
+                             settings=settings, folder=work_path(spark, data_dir, "topics")).drop("export_run")
 
 
 # Batch reports over sessions -----------------------------------------------------------------
@@ -445,3 +437,14 @@ SELECT host, count(*) AS sessions, count(*) FILTER (WHERE event_count = 1) AS bo
 FROM sessions GROUP BY host
 """
 
+
+TRAFFIC_HEALTH_STREAM_SQL = _PARSED + """,
+m AS (SELECT t.kafka_timestamp, p.kafka_offset IS NOT NULL AS decodable, p.event_timestamp,
+             epoch_us(t.kafka_timestamp::TIMESTAMP) - epoch_us(p.event_timestamp) AS delay
+      FROM traffic_messages t LEFT JOIN p USING (kafka_partition, kafka_offset))
+SELECT date_trunc('hour', kafka_timestamp::TIMESTAMP) AS hour, count(*) AS messages,
+       count(*) FILTER (WHERE NOT decodable) AS undecodable,
+       count(*) FILTER (WHERE decodable AND event_timestamp IS NULL) AS no_event_time,
+       count(*) FILTER (WHERE delay > 15000000) AS delayed, max(delay) / 1000000.0 AS max_delay_seconds
+FROM m GROUP BY 1
+"""

@@ -147,6 +147,21 @@ def host_daily_unique_visitors_approx(spark: SparkSession, data_dir: str) -> Dat
     return e.groupBy("host", "day").agg(distinct_estimate("user_id").alias("visitors_estimate"))
 
 
+def page_goal_conversion(spark: SparkSession, data_dir: str, goal: str = "/signup") -> DataFrame:
+    """For each page, the signed-in visitors who later reach ``goal``, and their share.
+
+    A user converts on a page if their last hit on the goal comes after their first on the page, so
+    hits are reduced to one row per user and page before anything is joined.
+    """
+    page = F.substring_index("url", "?", 1)
+    hits = load(spark, data_dir, "web_events").where(F.col("user_id").isNotNull()).select("user_id", page.alias("page"), "event_time")
+    first = hits.where(F.col("page") != goal).groupBy("user_id", "page").agg(F.min("event_time").alias("first"))
+    last = hits.where(F.col("page") == goal).groupBy("user_id").agg(F.max("event_time").alias("last"))
+    pages = first.join(last, "user_id", "left").groupBy("page").agg(
+        F.count(F.lit(1)).alias("visitors"), F.count(F.when(F.col("last") > F.col("first"), 1)).alias("converted"))
+    return pages.withColumn("conversion_rate", F.col("converted") / F.col("visitors"))
+
+
 def host_top_referrers(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` referrers bringing the most deduplicated hits to each host."""
     counts = (unique_hits(spark, data_dir).filter(F.col("referrer").isNotNull())
@@ -575,3 +590,13 @@ HOSTS_CUMULATED_STEP_SQL = _HOST_MAPS + f"""
 SELECT * FROM maps WHERE date = (SELECT max({_DAY}) FROM web_events)
 """
 
+
+PAGE_GOAL_CONVERSION_SQL = """
+WITH h AS (SELECT user_id, split_part(url, '?', 1) AS page, event_time FROM web_events WHERE user_id IS NOT NULL),
+v AS (SELECT DISTINCT page, user_id FROM h WHERE page <> '/signup'),
+c AS (SELECT DISTINCT p.page, p.user_id
+      FROM (SELECT page, user_id, min(event_time) AS first FROM h GROUP BY ALL) p
+      JOIN h g ON g.user_id = p.user_id AND g.page = '/signup' AND g.event_time > p.first)
+SELECT v.page, count(*) AS visitors, count(c.user_id) AS converted, count(c.user_id)::DOUBLE / count(*) AS conversion_rate
+FROM v LEFT JOIN c ON c.page = v.page AND c.user_id = v.user_id GROUP BY v.page
+"""

@@ -41,7 +41,7 @@ def create_table(spark: SparkSession, name: str, schema: T.StructType, *,
 def write_table(df: DataFrame, name: str, *, location: str, mode: str = "overwrite",
                 partition_by: list[str] | None = None) -> None:
     """Replace (or append to) a catalog table stored at ``location``."""
-    writer = df.write.mode(mode).format("parquet").option("path", location)
+    writer = df.write.mode(mode).format("parquet").option("path", location).option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(name)
@@ -66,22 +66,6 @@ def write_bucketed(df: DataFrame, name: str, key: str, *, location: str, n: int
        .saveAsTable(name))
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by: list[str],
-                      sort_by: list[str] | None = None, mode: str = "overwrite") -> None:
-    """Write files partitioned by ``partition_by``, rows sorted inside each file.
-
-    Sorting low-cardinality columns together makes run-length and dictionary
-    encoding far more effective, so the files get smaller.  The sort is local
-    to each task: no extra shuffle.  Overwriting replaces the whole table:
-    partitions that ``df`` lacks go.
-    """
-    out = rebalanced(df, partition_by)
-    if sort_by:
-        out = out.sortWithinPartitions(*partition_by, *sort_by)
-    (out.write.mode(mode).option("partitionOverwriteMode", "static")
-        .partitionBy(*partition_by).parquet(path))
-
-
 def rebalanced(df: DataFrame, partition_by: list[str]) -> DataFrame:
     """Group rows by output partition before a partitioned write.
 

@@ -86,19 +86,24 @@ def files_version(spark: SparkSession, base: str, names: list[str]) -> str:
     return "; ".join(versions)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
-    """Read CSV files with a header row.
+#: Text between quotes may hold quotes (doubled), line breaks and outer spaces.  An empty field is NULL,
+#: quotes around nothing are empty text; NULL's own mark when reading is a character that no text holds.
+CSV = {"header": "true", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+       "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
-    With a schema the read is a single pass; without one Spark samples the
-    files to infer types, which costs an extra scan and should be avoided on
-    large inputs.
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read CSV files by their header; a header that differs from ``schema`` or a malformed row is an error.
+
+    Line breaks inside text keep a file from being split, so large tables should come as many files.
     """
-    reader = spark.read.option("header", "true")
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", "true")
-    return reader.csv(path)
+    return (spark.read.options(**CSV).option("multiLine", "true").option("nullValue", "\x00").option("emptyValue", "")
+            .option("enforceSchema", "false").option("mode", "FAILFAST").schema(schema).csv(path))
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write CSV files that ``read_csv`` reads back as equal rows."""
+    (df.write.mode("overwrite").options(**CSV).option("nullValue", "").option("emptyValue", '""').csv(path))
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:

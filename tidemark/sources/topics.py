@@ -99,16 +99,18 @@ def output_topic(group: str | None, name: str = "process_events_kafka") -> str:
 
 
 def write_messages(df: DataFrame, topic: str, *, settings: KafkaSettings | None,
-                   folder: str | None = None) -> None:
-    """Publish (key, value) rows to ``topic``: Kafka if configured, else a topic folder.
+                   folder: str | None = None, partition_by: list[str] | None = None) -> None:
+    """Publish rows with value (and key) to ``topic``: Kafka if configured, else a topic folder.
 
-    The folder form writes JSON lines under ``folder/topic`` and replaces
-    what a previous run of the same export wrote.
+    The folder form writes JSON lines under ``folder/topic`` and replaces what an earlier
+    run wrote there, or only the partitions that ``df`` holds if it has ``partition_by``.
     """
     if settings is not None:
-        (df.selectExpr("CAST(key AS STRING) AS key", "CAST(value AS STRING) AS value")
+        key = "CAST(key AS STRING)" if "key" in df.columns else "CAST(NULL AS STRING)"
+        (df.selectExpr(f"{key} AS key", "CAST(value AS STRING) AS value")
            .write.format("kafka").options(**settings.options()).option("topic", topic).save())
         return
     if folder is None:
         raise ValueError("a topic folder is required when Kafka is not configured")
-    df.write.mode("overwrite").json(f"{folder}/{topic}")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if partition_by else "static")
+    writer.partitionBy(*(partition_by or [])).json(f"{folder}/{topic}")

@@ -22,10 +22,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from tidemark.functions.columns import seconds_between
+from tidemark.functions.columns import seconds_between, utc_iso_millis
 from tidemark.functions.schema import flat_schema
 from tidemark.session import checkpointed
-from tidemark.sources.catalog import rebalanced
+from tidemark.sources.catalog import read_parquet_or_none, rebalanced
+from tidemark.sources.topics import KafkaSettings, write_messages
 from tidemark.streaming.sessions import merge_sessions, sessionize_split
 from tidemark.streaming.traffic import decode_messages, enrich_location
 
@@ -263,6 +264,40 @@ def topic_health(spark: SparkSession, root: str) -> DataFrame:
 
 # Topic export -------------------------------------------------------------------------------
 
+def event_messages(events: DataFrame) -> DataFrame:
+    """Processed events as topic messages: where each came from, and its value as JSON."""
+    body = F.struct("ip", utc_iso_millis(F.col("event_timestamp")).alias("event_timestamp"), "referrer", "host", "url", "geodata")
+    rest = [c for c in events.columns if c not in ENRICHED_SCHEMA.names]
+    return events.select(F.col("kafka_partition").alias("source_partition"), F.col("kafka_offset").alias("source_offset"),
+                         F.to_json(body, {"ignoreNullFields": "false"}).alias("value"), *rest)
+
+
+def export_new_events(spark: SparkSession, root: str, topic: str, *, settings: KafkaSettings | None = None,
+                      folder: str | None = None) -> DataFrame:
+    """Publish the batches of processed events that no earlier run has published.
+
+    Returns all published messages so far with ``export_run``, the run that sent them.  A batch is
+    noted as published after it was sent: a run that stops before that sends it again, which replaces
+    its part of a topic folder; Kafka may then hold it twice.
+    """
+    log_path, log_schema = f"{root}/exported_batches", flat_schema("batch_id BIGINT, export_run INT")
+    done = read_parquet_or_none(spark, log_path, log_schema)
+    done = spark.createDataFrame([], log_schema) if done is None else done
+    stored = read_batches(spark, f"{root}/processed_events", ENRICHED_SCHEMA)
+    if stored is None:
+        stored = spark.createDataFrame([], T.StructType(ENRICHED_SCHEMA.fields + [T.StructField("batch_id", T.LongType())]))
+    new = checkpointed(stored.select("batch_id").distinct().join(done, "batch_id", "left_anti"))
+    if not new.isEmpty():
+        write_messages(event_messages(stored.join(new, "batch_id", "left_semi")), topic, settings=settings, folder=folder,
+                       partition_by=["batch_id"])
+        run_number = (done.agg(F.max("export_run")).first()[0] or 0) + 1
+        new.withColumn("export_run", F.lit(run_number)).coalesce(1).write.mode("append").parquet(log_path)
+    done = read_parquet_or_none(spark, log_path, log_schema)
+    if done is None:
+        done = spark.createDataFrame([], log_schema)
+    return event_messages(stored.join(done, "batch_id")).select("export_run", "source_partition", "source_offset", "value")
+
+
 def start_topic_export(messages: DataFrame, topic: str, checkpoint: str, *, settings=None,
                        folder: str | None = None, available_now: bool = True) -> RunReport | StreamingQuery:
     """Continuously publish (key, value) rows of a stream to ``topic``.
