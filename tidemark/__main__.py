@@ -57,6 +57,12 @@ JOBS = {
     "match_tables_validation": matches.match_tables_validation,
     "traffic_parse": traffic.traffic_parse,
     "traffic_geo_enrichment_stream": traffic.traffic_geo_enrichment_stream,
+    "traffic_health_stream": traffic.traffic_health_stream,
+    "match_csv_ingest": matches.match_csv_ingest,
+    "medal_win_rates": matches.medal_win_rates,
+    "film_cast_at_release": actors.film_cast_at_release,
+    "player_relationship_edges": basketball.player_relationship_edges,
+    "page_goal_conversion": web.page_goal_conversion,
     "processed_events_topic_export": traffic.processed_events_topic_export,
     "traffic_sessions_stream": traffic.traffic_sessions_stream,
     "host_session_metrics_stream": traffic.host_session_metrics_stream,
