@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from tidemark.functions.columns import seconds_between, utc_day
 from tidemark.functions.schema import flat_schema
 from tidemark.operators.patterns import running_max_before
-from tidemark.operators.roll import scalar
 from tidemark.plans.common import load, materialize, quarantine
 from tidemark.plans.web import distinct_estimate
 from tidemark.session import work_path
