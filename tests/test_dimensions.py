@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter
 
 import pytest
@@ -10,7 +11,11 @@ from pyspark.sql import functions as F
 from tests.compare import norm
 from tidemark.functions.columns import classify
 from tidemark.operators.scd import scd2_backfill, scd2_step
+from tidemark.operators.validation import ConstraintViolation
+from tidemark.plans import actors, basketball
 from tidemark.plans.actors import actor_snapshots, actors_step
+from tidemark.session import database_name
+from tidemark.sources.tables import SCHEMAS
 
 # Made-up film credits for the tests; includes a repeated identical row, an
 # idle year, two films in one year and a NULL rating.
@@ -110,3 +115,33 @@ def test_closed_version_equal_to_today_stays_closed(spark):
     got = sorted((r.quality_class, r.start_year, r.end_year)
                  for r in scd2_step(hist, snap, ["actor"], ["quality_class"], 3).collect())
     assert got == [("A", 1, 1), ("A", 3, 3), ("B", 2, 2)]
+
+
+def test_the_step_knows_ids_of_later_years(spark, tmp_path):
+    # Made-up credits: the name gets a greater id the year after the step's.
+    rows = [("b0", "Bo", "f1", "F", 2000, 1, 7.5), ("b0", "Bo", "f2", "G", 2001, 1, 8.5), ("b1", "Bo", "f3", "H", 2002, 1, 5.0)]
+    spark.createDataFrame(rows, SCHEMAS["actor_films"]).write.parquet(f"{tmp_path}/actor_films.parquet")
+    step = actors.actors_cumulative_step(spark, str(tmp_path), 2001).collect()
+    whole = actors.actors_cumulative_backfill(spark, str(tmp_path)).where("current_year = 2001").drop("years_since_last_film")
+    assert step == whole.collect()
+    assert [(r.actorid, len(r.films)) for r in step] == [("b1", 2)]
+
+
+def test_a_repeated_fact_key_leaves_the_stored_table_alone(spark, tmp_path):
+    # Made-up box scores: at first one game, then a second one of the same team on the same day.
+    def store(name, rows):
+        fields = SCHEMAS[name].fieldNames()
+        spark.createDataFrame([tuple(row.get(f) for f in fields) for row in rows], SCHEMAS[name]) \
+            .write.mode("overwrite").parquet(f"{tmp_path}/{name}.parquet")
+
+    games = [dict(game_id=g, game_date_est=dt.date(2020, 1, 1), season=2019, home_team_id=1, visitor_team_id=2) for g in (1, 2)]
+    lines = [dict(game_id=g, team_id=1, player_id=7, player_name="P", min="10:30") for g in (1, 2)]
+    store("games", games[:1])
+    store("game_details", lines)
+    stored = basketball.fct_game_details_load(spark, str(tmp_path)).collect()
+    assert [r.m_minutes for r in stored] == [10.5]
+    store("games", games)
+    with pytest.raises(ConstraintViolation):
+        basketball.fct_game_details_load(spark, str(tmp_path))
+    name = f"{database_name(str(tmp_path))}.fct_game_details"
+    assert spark.read.table(name).collect() == stored

@@ -58,6 +58,7 @@ JOBS = {
     "traffic_parse": traffic.traffic_parse,
     "traffic_geo_enrichment_stream": traffic.traffic_geo_enrichment_stream,
     "traffic_health_stream": traffic.traffic_health_stream,
+    "session_page_flow": traffic.session_page_flow,
     "match_csv_ingest": matches.match_csv_ingest,
     "medal_win_rates": matches.medal_win_rates,
     "film_cast_at_release": actors.film_cast_at_release,

@@ -32,6 +32,17 @@ def violations(rule: str, df: DataFrame, columns: dict[str, T.DataType],
     return df.select(*out)
 
 
+def row_violations(df: DataFrame, rules: dict[str, Column], columns: dict[str, T.DataType],
+                   values: dict[str, Column]) -> DataFrame:
+    """Violation records of rules on single rows, all checked in one pass: one for each row and rule it breaks.
+
+    ``rules`` maps a rule's name to the condition of breaking it; NULL means kept.
+    """
+    broken = F.array_compact(F.array(*[F.when(condition, F.lit(rule)) for rule, condition in rules.items()]))
+    shaped = [values.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in columns.items()]
+    return df.select(F.explode(broken).alias("rule"), *shaped, F.lit(1).cast("bigint").alias("rows"))
+
+
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 

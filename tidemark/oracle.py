@@ -15,6 +15,7 @@ ORACLE_SQL: dict[str, str] = {
     "player_relationship_edges": basketball.PLAYER_RELATIONSHIP_EDGES_SQL,
     "page_goal_conversion": web.PAGE_GOAL_CONVERSION_SQL,
     "medal_win_rates": matches.MEDAL_WIN_RATES_SQL,
+    "session_page_flow": traffic.SESSION_PAGE_FLOW_SQL,
     "traffic_health_stream": traffic.TRAFFIC_HEALTH_STREAM_SQL,
     "team_season_standings": basketball.TEAM_SEASON_STANDINGS_SQL,
     "team_home_away_record": basketball.TEAM_HOME_AWAY_RECORD_SQL,

@@ -20,8 +20,7 @@ from tidemark.operators.patterns import state_label
 from tidemark.operators.roll import (period_marks, period_range, read_partition, read_state,
                                      run_roll, scalar)
 from tidemark.operators.scd import scd2_backfill, scd2_step
-from tidemark.operators.validation import (check_constraints, repeated_keys, require,
-                                           union_all, violations)
+from tidemark.operators.validation import check_constraints, repeated_keys, require, row_violations, union_all, violations
 from tidemark.plans.common import load, materialize, quarantine
 from tidemark.session import work_path
 from tidemark.sources.catalog import write_snapshot
@@ -119,6 +118,12 @@ def actors_step(previous: DataFrame | None, actor_films: DataFrame, year: int) -
         F.lit(year).cast("int").alias("current_year"))
 
 
+def with_greatest_ids(snapshot: DataFrame, actor_films: DataFrame) -> DataFrame:
+    """Snapshot rows with each name's greatest actorid of any year, also of years after the snapshot's."""
+    ids = actor_films.groupBy("actor").agg(F.max("actorid").alias("_id"))
+    return snapshot.join(ids, "actor", "left").withColumn("actorid", F.coalesce("_id", "actorid")).select(*SNAPSHOT_SCHEMA.names)
+
+
 def _year_bounds(actor_films: DataFrame) -> tuple[int, int]:
     row = actor_films.agg(F.min("year").alias("lo"), F.max("year").alias("hi")).first()
     return row["lo"], row["hi"]
@@ -133,11 +138,13 @@ def check_snapshots(snaps: DataFrame) -> None:
 # Jobs -------------------------------------------------------------------------------------
 
 def actors_cumulative_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every yearly snapshot at once, written partitioned by current_year and checked."""
+    """Every yearly snapshot at once, checked and then written partitioned by current_year.
+
+    The check reads only the columns it needs; snapshots that fail it leave the stored table as it was.
+    """
     snaps = actor_snapshots(load(spark, data_dir, "actor_films"))
-    out = materialize(spark, snaps, data_dir, "actors_snapshots", partition_by=["current_year"])
-    check_snapshots(out)
-    return out
+    check_snapshots(snaps.select("actor", "current_year", "quality_class"))
+    return materialize(spark, snaps, data_dir, "actors_snapshots", partition_by=["current_year"])
 
 
 def actors_cumulative_step(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
@@ -154,7 +161,7 @@ def actors_cumulative_step(spark: SparkSession, data_dir: str, year: int | None
     write_snapshot(prev, prev_path, "current_year")
     prev = read_partition(spark, prev_path, "current_year", year - 1, SNAPSHOT_SCHEMA)
     target = work_path(spark, data_dir, "actors")
-    write_snapshot(actors_step(prev, films, year), target, "current_year")
+    write_snapshot(with_greatest_ids(actors_step(prev, films, year), films), target, "current_year")
     return read_partition(spark, target, "current_year", year, SNAPSHOT_SCHEMA)
 
 
@@ -173,10 +180,7 @@ def actors_yearly_roll(spark: SparkSession, data_dir: str) -> DataFrame:
     run_roll(spark, years, lambda y, prev: actors_step(prev, films, y), table_path=table,
              progress_path=table + "_progress", period_col="current_year", schema=SNAPSHOT_SCHEMA,
              marks=marks)
-    # A name's id is its greatest in any year, also for the years before that id appeared.
-    ids = films.groupBy("actor").agg(F.max("actorid").alias("_id"))
-    rolled = read_state(spark, table, SNAPSHOT_SCHEMA, marks.values()).join(ids, "actor", "left")
-    return rolled.withColumn("actorid", F.coalesce("_id", "actorid")).select(*SNAPSHOT_SCHEMA.names)
+    return with_greatest_ids(read_state(spark, table, SNAPSHOT_SCHEMA, marks.values()), films)
 
 
 def actor_history(snapshots: DataFrame, as_of: int | None = None) -> DataFrame:
@@ -278,15 +282,12 @@ def actor_films_violations(actor_films: DataFrame) -> DataFrame:
     shared = (actor_films.groupBy("actor").agg(F.countDistinct("actorid").alias("_ids"))
               .filter(c("_ids") > 1))
     rating = c("rating")
+    credit = {name: c(name) for name in VALIDATION_COLUMNS}
     return union_all([
-        violations("repeated_credit", repeated, VALIDATION_COLUMNS,
-                   {"actor": c("actor"), "actorid": c("actorid"), "filmid": c("filmid")}, c("_rows")),
+        violations("repeated_credit", repeated, VALIDATION_COLUMNS, credit, c("_rows")),
         violations("name_shared", shared, VALIDATION_COLUMNS, {"actor": c("actor")}, c("_ids")),
-        violations("null_rating", actor_films.filter(rating.isNull()), VALIDATION_COLUMNS,
-                   {"actor": c("actor"), "actorid": c("actorid"), "filmid": c("filmid")}),
-        violations("rating_range", actor_films.filter((rating < 0) | (rating > 10)),
-                   VALIDATION_COLUMNS,
-                   {"actor": c("actor"), "actorid": c("actorid"), "filmid": c("filmid")}),
+        row_violations(actor_films, {"null_rating": rating.isNull(), "rating_range": (rating < 0) | (rating > 10)},
+                       VALIDATION_COLUMNS, credit),
     ])
 
 

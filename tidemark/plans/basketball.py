@@ -15,8 +15,7 @@ from tidemark.functions.columns import contains_marker, is_played, parse_minutes
 from tidemark.operators.patterns import (best_rolling_sum, longest_streak, state_label,
                                          top_with_ties)
 from tidemark.operators.scd import scd2_backfill
-from tidemark.operators.validation import (ConstraintViolation, check_constraints,
-                                           repeated_keys, union_all, violations)
+from tidemark.operators.validation import check_constraints, repeated_keys, require, row_violations, union_all, violations
 from tidemark.plans.common import load, materialize, quarantine
 from tidemark.session import database_name, work_path
 from tidemark.sources.catalog import create_database, create_table, write_table
@@ -109,22 +108,19 @@ FACT_KEY = ["dim_game_date", "dim_team_id", "dim_player_id"]
 def fct_game_details_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the deduplicated box-score fact into its catalog table.
 
-    The table is created if absent, written, and its key checked on the
-    written data (three columns read back rather than recomputing the join).
+    The key is checked first, on its columns alone, so that a fact with a
+    repeated key leaves the stored table as it was.
     """
     fact = game_fact(lines_of_known_games(spark, data_dir, "player_name", "start_position",
                                           "comment", "min", *COUNT_COLUMNS))
+    require(check_constraints(fact.select(*FACT_KEY), keys=FACT_KEY), "fct_game_details")
     db = database_name(data_dir)
     create_database(spark, db, work_path(spark, data_dir, "catalog"))
     name = f"`{db}`.fct_game_details"
     location = work_path(spark, data_dir, "catalog", "fct_game_details")
     create_table(spark, name, fact.schema, location=location)
     write_table(fact, name, location=location)
-    table = spark.read.table(name)
-    counts = check_constraints(table.select(*FACT_KEY), keys=FACT_KEY)
-    if any(counts.values()):
-        raise ConstraintViolation(f"fct_game_details key is not unique: {counts}")
-    return table
+    return spark.read.table(name)
 
 
 LINE_RULE_COLUMNS = {"game_id": T.LongType(), "team_id": T.IntegerType(),
@@ -135,21 +131,16 @@ def game_details_violations(details: DataFrame, games: DataFrame) -> DataFrame:
     """Lines breaking the fact table's rules; single-row rules report every copy."""
     c = F.col
     keyed = {k: c(k) for k in LINE_KEY}
-    g = unique_games(games.select("game_id", "home_team_id", "visitor_team_id"))
-    repeated = repeated_keys(details, LINE_KEY)
-    unknown = details.join(g, "game_id", "left_anti")
+    g = unique_games(games.select("game_id", "home_team_id", "visitor_team_id")).withColumn("_known", F.lit(True))
     mins = c("min")
-    bad_minutes = details.filter(mins.isNotNull() & ~mins.rlike(r"^\d+:\d+\z") & ~mins.rlike(r"^\d+\z"))
-    in_game = details.join(g, "game_id", "inner")
-    team_ok = F.coalesce((c("team_id") == c("home_team_id")) | (c("team_id") == c("visitor_team_id")),
-                         F.lit(False))
-    rebounds = details.filter(c("reb") != c("oreb") + c("dreb"))
+    in_game = F.coalesce((c("team_id") == c("home_team_id")) | (c("team_id") == c("visitor_team_id")), F.lit(False))
+    rules = {"unknown_game": c("_known").isNull(),
+             "bad_minutes": ~mins.rlike(r"^\d+:\d+\z") & ~mins.rlike(r"^\d+\z"),
+             "team_not_in_game": c("_known") & ~in_game,
+             "rebounds": c("reb") != c("oreb") + c("dreb")}
     return union_all([
-        violations("repeated_line", repeated, LINE_RULE_COLUMNS, keyed, c("_rows")),
-        violations("unknown_game", unknown, LINE_RULE_COLUMNS, keyed),
-        violations("bad_minutes", bad_minutes, LINE_RULE_COLUMNS, keyed),
-        violations("team_not_in_game", in_game.filter(~team_ok), LINE_RULE_COLUMNS, keyed),
-        violations("rebounds", rebounds, LINE_RULE_COLUMNS, keyed),
+        violations("repeated_line", repeated_keys(details, LINE_KEY), LINE_RULE_COLUMNS, keyed, c("_rows")),
+        row_violations(details.join(g, "game_id", "left"), rules, LINE_RULE_COLUMNS, keyed),
     ])
 
 

@@ -46,15 +46,12 @@ def device_days(spark: SparkSession, data_dir: str, first: dt.date | None = None
 
 def user_devices_cumulated_backfill(spark: SparkSession, data_dir: str,
                                     end: dt.date | None = None) -> DataFrame:
-    """Every key's cumulative date list for every day up to ``end``, written by date."""
+    """Every key's cumulative date list for every day up to ``end``, checked and then written by date."""
     if end is None:
         end = last_event_day(spark, data_dir)
     rows = datelist_backfill(device_days(spark, data_dir, last=end), KEYS, F.lit(end))
-    out = materialize(spark, rows.select(*OUTPUT), data_dir, "user_devices_cumulated",
-                      partition_by=["date"])
-    require(check_constraints(out.select(*KEYS, "date"), keys=[*KEYS, "date"]),
-            "user_devices_cumulated")
-    return out
+    require(check_constraints(rows.select(*KEYS, "date"), keys=[*KEYS, "date"]), "user_devices_cumulated")
+    return materialize(spark, rows.select(*OUTPUT), data_dir, "user_devices_cumulated", partition_by=["date"])
 
 
 def user_devices_cumulated_step(spark: SparkSession, data_dir: str,

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from tidemark.operators.patterns import top_with_ties
 from tidemark.operators.profile import column_profile
-from tidemark.operators.validation import repeated_keys, union_all, violations
+from tidemark.operators.validation import repeated_keys, row_violations, union_all, violations
 from tidemark.plans.common import load, quarantine
 from tidemark.session import database_name, work_path
 from tidemark.sources.catalog import (create_database, create_table, read_parquet_or_none, rebalanced, write_bucketed,
@@ -279,10 +279,8 @@ def match_violations(matches: DataFrame, details: DataFrame, awards: DataFrame,
     c = F.col
     rep_d = repeated_keys(details, ["match_id", "player_gamertag"])
     rep_a = repeated_keys(awards, ["match_id", "player_gamertag", "medal_id"])
-    null_map = matches.filter(c("mapid").isNull())
-    known_maps = maps.select("mapid").distinct()
-    unknown_map = matches.filter(c("mapid").isNotNull()).join(F.broadcast(known_maps), "mapid",
-                                                                "left_anti")
+    known_maps = maps.select("mapid", F.lit(True).alias("_known")).distinct()
+    mapped = matches.select("match_id", "mapid").join(F.broadcast(known_maps), "mapid", "left")
     unknown_medal = awards.join(F.broadcast(medals.select("medal_id").distinct()), "medal_id",
                                 "left_anti")
     unknown_match = details.join(matches.select("match_id").distinct(), "match_id", "left_anti")
@@ -292,8 +290,8 @@ def match_violations(matches: DataFrame, details: DataFrame, awards: DataFrame,
         violations("repeated_award", rep_a, RULE_COLUMNS,
                    {"match_id": c("match_id"), "player_gamertag": c("player_gamertag"),
                     "medal_id": c("medal_id")}, c("_rows")),
-        violations("null_map", null_map, RULE_COLUMNS, {"match_id": c("match_id")}),
-        violations("unknown_map", unknown_map, RULE_COLUMNS, {"match_id": c("match_id")}),
+        row_violations(mapped, {"null_map": c("mapid").isNull(), "unknown_map": c("mapid").isNotNull() & c("_known").isNull()},
+                       RULE_COLUMNS, {"match_id": c("match_id")}),
         violations("unknown_medal", unknown_medal, RULE_COLUMNS,
                    {"match_id": c("match_id"), "player_gamertag": c("player_gamertag"),
                     "medal_id": c("medal_id")}),

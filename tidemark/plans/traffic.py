@@ -26,7 +26,7 @@ from tidemark.sources.tables import source_path
 from tidemark.sources.topics import kafka_settings, output_topic, read_messages_stream
 from tidemark.streaming.pipelines import (SessionSinks, export_new_events, processed_events, start_enrichment_pipeline, start_session_pipeline,
                                           start_topic_health, topic_health)
-from tidemark.streaming.sessions import session_seconds, sessionize_split
+from tidemark.streaming.sessions import in_sessions, session_seconds, session_steps, sessionize_split
 from tidemark.streaming.traffic import parse_traffic, undecodable
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,6 +130,19 @@ def session_bounce_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.withColumn("bounce_rate", F.col("bounced") / F.col("sessions"))
 
 
+def session_page_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per host, how often visitors step from one page to another within a session, and in how many sessions.
+
+    A step from NULL enters a session and one to NULL leaves it.  A page is the url before its query.
+    """
+    visits = in_sessions(traffic_events(spark, data_dir).select("ip", "host", "event_timestamp", "url"),
+                         batch_sessions(spark, data_dir), ["ip", "host"], "event_timestamp")
+    pages = visits.where(F.col("url").isNotNull()).withColumn("page", F.substring_index("url", "?", 1))
+    steps = session_steps(pages, ["ip", "host"], "event_timestamp", "page")
+    per_session = steps.groupBy("host", "ip", "session_start", "from_page", "to_page").agg(F.count(F.lit(1)).alias("n"))
+    return per_session.groupBy("host", "from_page", "to_page").agg(F.sum("n").alias("steps"), F.count(F.lit(1)).alias("sessions"))
+
+
 def compare_hosts_sessions(spark: SparkSession, data_dir: str,
                            hosts: list[str] | None = None) -> DataFrame:
     """Mean events, session count and longest session for chosen hosts (default: top 3)."""
@@ -436,6 +449,20 @@ SELECT host, count(*) AS sessions, count(*) FILTER (WHERE event_count = 1) AS bo
 FROM sessions GROUP BY host
 """
 
+SESSION_PAGE_FLOW_SQL = _PARSED + """,
+e AS (SELECT ip, host, event_timestamp AS ts, split_part(url, '?', 1) AS page FROM p
+      WHERE event_timestamp IS NOT NULL AND ip IS NOT NULL AND host IS NOT NULL),
+f AS (SELECT *, CASE WHEN ts - lag(ts) OVER (PARTITION BY ip, host ORDER BY ts) <= INTERVAL 5 MINUTE
+                     THEN 0 ELSE 1 END AS new FROM e),
+g AS (SELECT *, sum(new) OVER (PARTITION BY ip, host ORDER BY ts ROWS UNBOUNDED PRECEDING) AS sid FROM f),
+d AS (SELECT DISTINCT ip, host, sid, ts, page FROM g WHERE page IS NOT NULL),
+n AS (SELECT ip, host, sid, page, lag(page) OVER w AS before, lead(page) OVER w AS after
+      FROM d WINDOW w AS (PARTITION BY ip, host, sid ORDER BY ts, page)),
+s AS (SELECT ip, host, sid, before AS from_page, page AS to_page FROM n
+      UNION ALL SELECT ip, host, sid, page, NULL FROM n WHERE after IS NULL)
+SELECT host, from_page, to_page, count(*) AS steps, count(DISTINCT (ip, sid)) AS sessions
+FROM s GROUP BY host, from_page, to_page
+"""
 
 TRAFFIC_HEALTH_STREAM_SQL = _PARSED + """,
 m AS (SELECT t.kafka_timestamp, p.kafka_offset IS NOT NULL AS decodable, p.event_timestamp,

@@ -59,6 +59,43 @@ def merge_sessions(partial: DataFrame, keys: list[str]) -> DataFrame:
     return merged.select("session_start", "session_end", *keys, "event_count")
 
 
+def _hour(time: str) -> F.Column:
+    """Hours since the epoch, the same in every time zone."""
+    return F.expr(f"unix_micros({time}) div 3600000000")
+
+
+def in_sessions(events: DataFrame, sessions: DataFrame, keys: list[str], time: str) -> DataFrame:
+    """``events`` with the session_start of the session each belongs to, and its ``hour``.
+
+    A session meets its events hour by hour, so a busy key is spread over its hours.  An hour holds
+    few sessions of a key, and exactly one covers an event.
+    """
+    hours = sessions.select(*keys, "session_start", "session_end",
+                            F.explode(F.sequence(_hour("session_start"), _hour("session_end"))).alias("hour"))
+    within = (F.col("session_start") <= F.col(time)) & (F.col(time) < F.col("session_end"))
+    return events.withColumn("hour", _hour(time)).join(hours, [*keys, "hour"]).where(within).drop("session_end")
+
+
+def session_steps(visits: DataFrame, keys: list[str], time: str, page: str) -> DataFrame:
+    """Rows (keys, session_start, from_page, to_page): every move between pages, the entry and the exit included.
+
+    ``visits`` has session_start and hour (see ``in_sessions``) and no NULL page.  Visits equal in time and
+    page count once.  Moves within an hour come from that hour's rows alone; those from one hour to the next,
+    the entry and the exit need only the first and last page of each hour.
+    """
+    session = [*keys, "session_start"]
+    order = F.struct(F.col(time), F.col(page))
+    visits = visits.select(*session, "hour", time, page).distinct()
+    following = F.lead(page).over(Window.partitionBy(*session, "hour").orderBy(time, page))
+    moves = visits.select(*session, F.col(page).alias("from_page"), following.alias("to_page")).where("to_page is not null")
+    edges = visits.groupBy(*session, "hour").agg(F.min(order)[page].alias("first_page"), F.max(order)[page].alias("last_page"))
+    by_hour = Window.partitionBy(*session).orderBy("hour")
+    entries = edges.select(*session, F.lag("last_page").over(by_hour).alias("from_page"), F.col("first_page").alias("to_page"))
+    exits = edges.groupBy(*session).agg(F.max_by("last_page", "hour").alias("from_page")) \
+        .withColumn("to_page", F.lit(None).cast("string"))
+    return moves.unionByName(entries).unionByName(exits)
+
+
 def _trunc_unit(bucket: str) -> str:
     units = {"1 minute": "minute", "1 hour": "hour", "1 day": "day"}
     if bucket not in units:
