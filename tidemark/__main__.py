@@ -13,7 +13,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from tidemark.plans import actors, basketball, devices, matches, traffic, web
+from tidemark.plans import actors, basketball, devices, matches, traffic, visitors, web
 
 JOBS = {
     "actors_cumulative_backfill": actors.actors_cumulative_backfill,
@@ -59,6 +59,9 @@ JOBS = {
     "traffic_geo_enrichment_stream": traffic.traffic_geo_enrichment_stream,
     "traffic_health_stream": traffic.traffic_health_stream,
     "session_page_flow": traffic.session_page_flow,
+    "actor_separation": actors.actor_separation,
+    "anonymous_hits_identity": visitors.anonymous_hits_identity,
+    "goal_conversion_sources": visitors.goal_conversion_sources,
     "match_csv_ingest": matches.match_csv_ingest,
     "medal_win_rates": matches.medal_win_rates,
     "film_cast_at_release": actors.film_cast_at_release,

@@ -97,3 +97,8 @@ def parse_minutes(text: Column) -> Column:
     seconds = F.regexp_extract(text, r":(\d+)$", 1).cast("double")
     return (F.when(mm_ss, F.round(minutes + seconds / F.lit(60.0), 2))
              .when(whole, minutes))
+
+
+def epoch_hour(time: str) -> Column:
+    """Hours since the epoch of the timestamp column ``time``, the same in every time zone."""
+    return F.expr(f"unix_micros({time}) div 3600000000")

@@ -8,13 +8,16 @@ which need a stream or an outside service, have no entry.
 
 from __future__ import annotations
 
-from tidemark.plans import actors, basketball, devices, matches, traffic, web
+from tidemark.plans import actors, basketball, devices, matches, traffic, visitors, web
 
 ORACLE_SQL: dict[str, str] = {
     "film_cast_at_release": actors.FILM_CAST_AT_RELEASE_SQL,
     "player_relationship_edges": basketball.PLAYER_RELATIONSHIP_EDGES_SQL,
     "page_goal_conversion": web.PAGE_GOAL_CONVERSION_SQL,
     "medal_win_rates": matches.MEDAL_WIN_RATES_SQL,
+    "actor_separation": actors.ACTOR_SEPARATION_SQL,
+    "anonymous_hits_identity": visitors.ANONYMOUS_HITS_IDENTITY_SQL,
+    "goal_conversion_sources": visitors.GOAL_CONVERSION_SOURCES_SQL,
     "session_page_flow": traffic.SESSION_PAGE_FLOW_SQL,
     "traffic_health_stream": traffic.TRAFFIC_HEALTH_STREAM_SQL,
     "team_season_standings": basketball.TEAM_SEASON_STANDINGS_SQL,
@@ -100,6 +103,7 @@ QUERY_MODULES: dict[str, str] = {
         "actors": [n for n in ORACLE_SQL if hasattr(actors, n)],
         "web": [n for n in ORACLE_SQL if hasattr(web, n) and not hasattr(devices, n)],
         "devices": [n for n in ORACLE_SQL if hasattr(devices, n)],
+        "visitors": [n for n in ORACLE_SQL if hasattr(visitors, n)],
         "traffic": [n for n in ORACLE_SQL if hasattr(traffic, n)],
     }.items()
     for name in names

@@ -9,6 +9,8 @@ years have passed since the last film.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,13 +18,14 @@ from pyspark.sql import types as T
 from tidemark.functions.columns import QUALITY_CLASSES, classify
 from tidemark.functions.schema import flat_schema
 from tidemark.operators.cumulative import append_items, end_bound, expand_periods, items_up_to
+from tidemark.operators.links import separation
 from tidemark.operators.patterns import state_label
 from tidemark.operators.roll import (period_marks, period_range, read_partition, read_state,
                                      run_roll, scalar)
 from tidemark.operators.scd import scd2_backfill, scd2_step
 from tidemark.operators.validation import check_constraints, repeated_keys, require, row_violations, union_all, violations
 from tidemark.plans.common import load, materialize, quarantine
-from tidemark.session import work_path
+from tidemark.session import checkpointed, work_path
 from tidemark.sources.catalog import write_snapshot
 
 FILM_FIELDS = ["filmid", "film", "year", "votes", "rating"]
@@ -272,6 +275,16 @@ def film_cast_at_release(spark: SparkSession, data_dir: str) -> DataFrame:
         number(F.col("quality_class").isNull(), "newcomers"))
 
 
+def actor_separation(spark: SparkSession, data_dir: str, actorid: str | None = None) -> DataFrame:
+    """For each actor, the fewest shared films that lead to ``actorid`` (default: the one with the most films)."""
+    credits = checkpointed(load(spark, data_dir, "actor_films").select("actorid", "filmid").distinct())
+    if actorid is None:
+        busiest = credits.groupBy("actorid").count().orderBy(F.desc("count"), "actorid").first()
+        actorid = busiest["actorid"] if busiest else None
+    reached = separation(credits, "actorid", "filmid", actorid, work_path(spark, data_dir, "separation", uuid.uuid4().hex))
+    return credits.select("actorid").distinct().join(reached, "actorid", "left")
+
+
 VALIDATION_COLUMNS = {"actor": T.StringType(), "actorid": T.StringType(), "filmid": T.StringType()}
 
 
@@ -389,3 +402,12 @@ SELECT filmid, year, count(*) AS cast_size, count(*) FILTER (WHERE quality_class
 FROM c LEFT JOIN h ON h.actor = c.actor AND year - 1 BETWEEN start_year AND end_year
 GROUP BY filmid, year
 """
+
+ACTOR_SEPARATION_SQL = """
+WITH RECURSIVE c AS (SELECT DISTINCT actorid, filmid FROM actor_films),
+e AS (SELECT DISTINCT a.actorid AS one, b.actorid AS other FROM c a JOIN c b USING (filmid)),
+r AS (SELECT (SELECT actorid FROM c GROUP BY actorid ORDER BY count(*) DESC, actorid LIMIT 1) AS actorid, 0 AS separation
+      UNION SELECT e.other, r.separation + 1 FROM r JOIN e ON e.one = r.actorid WHERE r.separation < 12)
+SELECT actorid, CAST(min(r.separation) AS INT) AS separation
+FROM (SELECT DISTINCT actorid FROM c) LEFT JOIN r USING (actorid) GROUP BY actorid
+"""

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import seconds_between
+from tidemark.functions.columns import epoch_hour, seconds_between
 
 SESSION_COLUMNS = ["session_start", "session_end", "ip", "host", "event_count"]
 
@@ -59,11 +59,6 @@ def merge_sessions(partial: DataFrame, keys: list[str]) -> DataFrame:
     return merged.select("session_start", "session_end", *keys, "event_count")
 
 
-def _hour(time: str) -> F.Column:
-    """Hours since the epoch, the same in every time zone."""
-    return F.expr(f"unix_micros({time}) div 3600000000")
-
-
 def in_sessions(events: DataFrame, sessions: DataFrame, keys: list[str], time: str) -> DataFrame:
     """``events`` with the session_start of the session each belongs to, and its ``hour``.
 
@@ -71,9 +66,9 @@ def in_sessions(events: DataFrame, sessions: DataFrame, keys: list[str], time: s
     few sessions of a key, and exactly one covers an event.
     """
     hours = sessions.select(*keys, "session_start", "session_end",
-                            F.explode(F.sequence(_hour("session_start"), _hour("session_end"))).alias("hour"))
+                            F.explode(F.sequence(epoch_hour("session_start"), epoch_hour("session_end"))).alias("hour"))
     within = (F.col("session_start") <= F.col(time)) & (F.col(time) < F.col("session_end"))
-    return events.withColumn("hour", _hour(time)).join(hours, [*keys, "hour"]).where(within).drop("session_end")
+    return events.withColumn("hour", epoch_hour(time)).join(hours, [*keys, "hour"]).where(within).drop("session_end")
 
 
 def session_steps(visits: DataFrame, keys: list[str], time: str, page: str) -> DataFrame:
@@ -90,10 +85,11 @@ def session_steps(visits: DataFrame, keys: list[str], time: str, page: str) -> D
     moves = visits.select(*session, F.col(page).alias("from_page"), following.alias("to_page")).where("to_page is not null")
     edges = visits.groupBy(*session, "hour").agg(F.min(order)[page].alias("first_page"), F.max(order)[page].alias("last_page"))
     by_hour = Window.partitionBy(*session).orderBy("hour")
-    entries = edges.select(*session, F.lag("last_page").over(by_hour).alias("from_page"), F.col("first_page").alias("to_page"))
-    exits = edges.groupBy(*session).agg(F.max_by("last_page", "hour").alias("from_page")) \
-        .withColumn("to_page", F.lit(None).cast("string"))
-    return moves.unionByName(entries).unionByName(exits)
+    step = lambda source, target: F.struct(source.alias("from_page"), target.alias("to_page"))
+    arrival = step(F.lag("last_page").over(by_hour), F.col("first_page"))
+    leaving = F.when(F.lead("hour").over(by_hour).isNull(), step(F.col("last_page"), F.lit(None).cast("string")))
+    return moves.unionByName(edges.select(*session, F.array_compact(F.array(arrival, leaving)).alias("_steps"))
+                             .select(*session, F.inline("_steps")))
 
 
 def _trunc_unit(bucket: str) -> str:
