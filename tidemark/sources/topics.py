@@ -83,14 +83,9 @@ def read_messages_stream(spark: SparkSession, captured: str | None = None,
     if captured is None:
         raise ValueError("either Kafka settings or a captured-message path is required")
     reader = spark.readStream.schema(SCHEMAS["traffic_messages"]).option("maxFilesPerTrigger", str(max_files_per_trigger))
-    folder, name = captured.rstrip("/"), None
-    if "://" not in folder and os.path.isfile(folder):
-        # A stream source watches a folder; a single captured file is read
-        # through its folder with a file-name filter.
-        folder, name = os.path.split(folder)
-    if name:
-        reader = reader.option("pathGlobFilter", name)
-    return reader.parquet(folder)
+    # A pattern that fits this path alone: with a plain path, a stream reads only folders, not a single file.
+    path = captured.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def output_topic(group: str | None, name: str = "process_events_kafka") -> str:
