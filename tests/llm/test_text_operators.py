@@ -306,6 +306,16 @@ def test_language_model_learns_from_all_words_of_a_text(spark):
     assert loss < 0.1
 
 
+def test_one_lookup_tells_unit_and_count_of_any_word():
+    counts = {f"w{k}".encode(): 2000 - k for k in range(600)} | {b"": 9}
+    vocabulary = language_model.Vocabulary(counts, 2000, 900, np.full(12, 9e5), np.full(12, 900.0))
+    words = [b"w3", b"never-seen", b"", b"w599", b"unseenword", b"w3"]
+    lookup = vocabulary.lookup()
+    units, ranks = lookup.find(words)
+    assert units.tolist() == [vocabulary.unit(w) for w in words] and ranks.tolist() == [3, -1, 600, 599, -1, 3]
+    assert np.allclose(lookup.shares[ranks], [np.log(counts[w] + 0.5) if w in counts else 0 for w in words])
+
+
 def test_gradient_equals_finite_differences():
     counts = {w.encode(): 50 - k for k, w in enumerate(WORDS)} | {b"": 9}
     vocabulary = language_model.Vocabulary(counts, 2000, 43, np.full(12, 9000.0), np.full(12, 60.0))

@@ -24,8 +24,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import islice
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +33,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.words import Memo, drawn, texts, thrifty, words_by_text
+from tidemark.llm.words import drawn, texts, thrifty, words_by_text
 from tidemark.session import checkpointed
 
 END = b""
@@ -50,9 +49,24 @@ def shape(word: bytes) -> int:
     return 3 * kind + (len(word) > 6) + (len(word) > 10)
 
 
-def unit_in(modelled: dict[bytes, int], word: bytes) -> int:
-    """What the network sees of a word: its number, or that of its shape after all numbers."""
-    return modelled.get(word, GROUPS * GROUP + shape(word))
+@dataclass
+class Lookup:
+    """The frequent words by rank; by rank, too, the unit of each and the logarithm of its count (raised by one half).
+
+    The last entry of both arrays is for all other words.
+    """
+
+    ranks: dict[bytes, int]
+    units: np.ndarray
+    shares: np.ndarray
+
+    def find(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Unit and rank of each word; the rank is -1 for words that are not frequent."""
+        ranks = np.fromiter(map(self.ranks.get, words, repeat(-1)), np.int32, len(words))
+        units = self.units[ranks]
+        for k in np.flatnonzero(ranks < 0).tolist():
+            units[k] = GROUPS * GROUP + shape(words[k])
+        return units, ranks
 
 
 @dataclass
@@ -73,16 +87,27 @@ class Vocabulary:
         self.room = np.log(self.shape_tokens + 0.5 * (self.shape_distinct + 1))
 
     def unit(self, word: bytes) -> int:
-        return unit_in(self.modelled, word)
+        """What the network sees of a word: its number, or that of its shape after all numbers."""
+        return self.modelled.get(word, GROUPS * GROUP + shape(word))
+
+    def lookup(self) -> Lookup:
+        return Lookup({w: k for k, w in enumerate(self.counts)}, np.array([*map(self.unit, self.counts), 0], np.int32),
+                      np.append(np.log(np.array([*self.counts.values()], np.float64) + 0.5), 0))
 
 
 def softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(axis=-1, keepdims=True))
-    return x / x.sum(axis=-1, keepdims=True)
+    """Shares within each column; overwrites ``x``."""
+    x -= x.max(axis=0)
+    np.exp(x, out=x)
+    x /= x.sum(axis=0)
+    return x
 
 
-def sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+def log_share(x: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """Logarithm of the share that ``row`` names in each column; overwrites ``x``."""
+    x -= x.max(axis=0)
+    own = x[row, np.arange(len(row))]
+    return own - np.log(np.exp(x, out=x).sum(axis=0))
 
 
 class Network:
@@ -105,26 +130,61 @@ class Network:
                    "words": np.zeros((GROUPS, UNITS, GROUP)), "word_bias": np.log(groups)}
         return Network({k: v.astype(np.float32) for k, v in weights.items()})
 
-    def gates(self, x: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Update gate, reset gate, candidate and the state's part in it, for inputs already weighted."""
-        y = h @ self.w["state"]
-        g = sigmoid(x[:, :2 * UNITS] + y[:, :2 * UNITS])
-        keep, reset = g[:, :UNITS], g[:, UNITS:]
-        return keep, reset, np.tanh(x[:, 2 * UNITS:] + reset * y[:, 2 * UNITS:]), y[:, 2 * UNITS:]
+    def inputs(self) -> np.ndarray:
+        """What each unit adds to the update gate, the reset gate and the candidate: row ``unit`` of each of the three parts."""
+        return self.parts(self.w["vectors"] @ self.w["input"] + self.w["bias"])
+
+    @staticmethod
+    def parts(x: np.ndarray) -> np.ndarray:
+        """The columns of the two gates and the candidate as arrays of their own."""
+        return np.ascontiguousarray(x.reshape(len(x), 3, UNITS).transpose(1, 0, 2))
+
+    @staticmethod
+    def advance(x: np.ndarray, h: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The state after ``h``, and the old state's part in the candidate.
+
+        ``x`` holds the inputs' parts; the gates and the candidate take their place.
+        """
+        y = h @ state
+        gates, candidate = x[:2], x[2]
+        gates += y[:2]
+        np.negative(gates, out=gates)
+        np.exp(gates, out=gates)
+        gates += 1
+        np.reciprocal(gates, out=gates)
+        candidate += gates[1] * y[2]
+        np.tanh(candidate, out=candidate)
+        h = h - candidate
+        h *= gates[0]
+        h += candidate
+        return h, y[2]
+
+    @staticmethod
+    def by_class(units: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[tuple[int, slice]]]:
+        """An order in which units of one class lie together, their classes, and where each class of frequent words lies."""
+        group = np.where(units < GROUPS * GROUP, units // GROUP, GROUPS + units - GROUPS * GROUP).astype(np.int16)
+        order = np.argsort(group, kind="stable")
+        group = group[order]
+        edges = np.searchsorted(group, np.arange(GROUPS + 1))
+        return order, group, [(g, slice(edges[g], edges[g + 1])) for g in np.flatnonzero(np.diff(edges)).tolist()]
+
+    def logits(self, flat: np.ndarray, present: list[tuple[int, slice]]) -> tuple[np.ndarray, np.ndarray]:
+        """One column for each state: weights of all classes, and of the words of its own class if that has words."""
+        classes = self.w["classes"].T @ flat.T
+        classes += self.w["class_bias"][:, None]
+        words = np.empty((GROUP, present[-1][1].stop if present else 0), flat.dtype)
+        for g, own in present:
+            np.add(self.w["words"][g].T @ flat[own].T, self.w["word_bias"][g][:, None], out=words[:, own])
+        return classes, words
 
     def log_likelihood(self, states: np.ndarray, units: np.ndarray) -> np.ndarray:
         """Natural log-probability of each unit after its state; for shapes, that of the class."""
-        group = np.where(units < GROUPS * GROUP, units // GROUP, GROUPS + units - GROUPS * GROUP)
-        x = states @ self.w["classes"] + self.w["class_bias"]
-        x -= x.max(axis=1, keepdims=True)
-        out = x[np.arange(len(x)), group] - np.log(np.exp(x).sum(axis=1))
-        order = np.argsort(group, kind="stable")
-        edges = np.searchsorted(group[order], np.arange(GROUPS + 1))
-        for g in np.flatnonzero(np.diff(edges)).tolist():
-            own = order[edges[g]:edges[g + 1]]
-            x = states[own] @ self.w["words"][g] + self.w["word_bias"][g]
-            x -= x.max(axis=1, keepdims=True)
-            out[own] += x[np.arange(len(own)), units[own] % GROUP] - np.log(np.exp(x).sum(axis=1))
+        order, group, present = self.by_class(units)
+        classes, words = self.logits(states[order], present)
+        found = log_share(classes, group)
+        found[:words.shape[1]] += log_share(words, units[order[:words.shape[1]]] % GROUP)
+        out = np.empty_like(found)
+        out[order] = found
         return out
 
     def score(self, units: np.ndarray, lengths: np.ndarray, first: int) -> np.ndarray:
@@ -135,7 +195,7 @@ class Network:
         order = np.argsort(-lengths, kind="stable")
         starts = (np.cumsum(lengths) - lengths)[order]
         active = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)), "left")
-        weighted = self.w["vectors"] @ self.w["input"] + self.w["bias"]
+        inputs, state = self.inputs(), self.parts(self.w["state"])
         h, total, at = np.zeros((len(lengths), UNITS), np.float32), np.zeros(len(lengths)), 0
         before = np.full(len(lengths), first)
         while at < len(active):
@@ -143,8 +203,7 @@ class Network:
             states, seen, rows = [], [], []
             for step in range(at, stop):
                 m = int(active[step])
-                keep, _, candidate, _ = self.gates(weighted[before[:m]], h[:m])
-                h = candidate + keep * (h[:m] - candidate)
+                h, _ = self.advance(inputs.take(before[:m], axis=1), h[:m], state)
                 before = units[starts[:m] + step]
                 states.append(h)
                 seen.append(before)
@@ -158,54 +217,59 @@ class Network:
 
     def gradient(self, units: np.ndarray, before: np.ndarray, h: np.ndarray) -> tuple[dict, np.ndarray]:
         """Mean gradient over one window of columns of ``units`` (-1: none), and the state after it."""
-        w, kept, used = self.w, [], units >= 0
+        w, slopes, (steps, width) = self.w, {}, units.shape
         inputs = np.concatenate([before[None], np.maximum(units[:-1], 0)])
-        vectors = w["vectors"][inputs]
-        for x in vectors @ w["input"] + w["bias"]:
-            keep, reset, candidate, part = self.gates(x, h)
-            kept.append((h, keep, reset, candidate, part))
-            h = candidate + keep * (h - candidate)
-        states = np.stack([*(k[0] for k in kept), h])
-        flat, unit = states[1:][used], units[used]
-        n, slopes = max(1, len(flat)), {k: np.zeros_like(v) for k, v in w.items()}
-        group = np.where(unit < GROUPS * GROUP, unit // GROUP, GROUPS + unit - GROUPS * GROUP)
-        order = np.argsort(group, kind="stable")  # words of one class lie together
-        flat, unit, group = flat[order], unit[order], group[order]
-        p = softmax(flat @ w["classes"] + w["class_bias"])
-        p[np.arange(len(p)), group] -= 1
-        slopes["classes"], slopes["class_bias"], back = flat.T @ p, p.sum(axis=0), p @ w["classes"].T
-        edges = np.searchsorted(group, np.arange(GROUPS + 1))
-        present = [(g, slice(edges[g], edges[g + 1])) for g in np.flatnonzero(np.diff(edges)).tolist()]
-        p = w["word_bias"][group[:edges[-1]]]
-        for g, own in present:
-            p[own] += flat[own] @ w["words"][g]
-        p = softmax(p)
-        p[np.arange(len(p)), unit[:len(p)] % GROUP] -= 1
+        table, state = self.inputs(), self.parts(w["state"])
+        x = table.reshape(-1, UNITS).take(inputs[:, None] + len(w["vectors"]) * np.arange(3)[:, None], axis=0)
+        states, part = np.empty((steps + 1, width, UNITS), h.dtype), np.empty((steps, width, UNITS), h.dtype)
+        states[0] = h
+        for step in range(steps):
+            states[step + 1], part[step] = self.advance(x[step], states[step], state)
+
+        used = np.flatnonzero(units >= 0)
+        unit = units.ravel()[used]
+        order, group, present = self.by_class(unit)  # words of one class lie together
+        used, unit = used[order], unit[order]
+        flat, n = states[1:].reshape(-1, UNITS)[used], max(1, len(used))
+        classes, words = self.logits(flat, present)
+        p = softmax(classes)
+        p[group, np.arange(len(group))] -= 1
+        slopes["classes"], slopes["class_bias"], back = (p @ flat).T, p.sum(axis=1), p.T @ w["classes"].T
+        p = softmax(words)
+        p[unit[:p.shape[1]] % GROUP, np.arange(p.shape[1])] -= 1
+        slopes["words"], slopes["word_bias"] = np.zeros_like(w["words"]), np.zeros_like(w["word_bias"])
         for g, own in present:
-            slopes["words"][g], slopes["word_bias"][g] = flat[own].T @ p[own], p[own].sum(axis=0)
-            back[own] += p[own] @ w["words"][g].T
-        into, unsorted = np.zeros_like(states[1:]), np.empty_like(back)
-        unsorted[order] = back
-        into[used] = unsorted
-        dh, d_input = np.zeros_like(h), np.empty((*units.shape, 3 * UNITS), h.dtype)
-        d_state, turned = np.empty_like(d_input), w["state"].T.copy()
-        for step in range(len(kept) - 1, -1, -1):
-            old, keep, reset, candidate, part = kept[step]
-            dh = dh + into[step]
-            d_candidate = dh * (1 - keep) * (1 - candidate ** 2)
-            d_input[step, :, :UNITS] = dh * (old - candidate) * keep * (1 - keep)
-            d_input[step, :, UNITS:2 * UNITS] = d_candidate * part * reset * (1 - reset)
-            d_input[step, :, 2 * UNITS:] = d_candidate
-            d_state[step] = d_input[step]
-            d_state[step, :, 2 * UNITS:] *= reset
-            dh = dh * keep + d_state[step] @ turned
-        d_input, d_state = d_input.reshape(-1, 3 * UNITS), d_state.reshape(-1, 3 * UNITS)
-        slopes["state"] = states[:-1].reshape(-1, UNITS).T @ d_state
-        slopes["input"], slopes["bias"] = vectors.reshape(-1, WIDTH).T @ d_input, d_input.sum(axis=0)
-        order = np.argsort(inputs, axis=None, kind="stable")
-        unit, starts = np.unique(inputs.ravel()[order], return_index=True)
-        slopes["vectors"][unit] = np.add.reduceat((d_input @ w["input"].T)[order], starts)
-        return {k: v / n for k, v in slopes.items()}, h
+            slopes["words"][g], slopes["word_bias"][g] = (p[:, own] @ flat[own]).T, p[:, own].sum(axis=1)
+            back[own] += p[:, own].T @ w["words"][g].T
+        into = np.zeros_like(part)
+        into.reshape(-1, UNITS)[used] = back
+
+        # What the slope of a state is multiplied by on its way to the gates and the candidate, for all steps at once.
+        keep, reset, candidate = x[:, 0], x[:, 1], x[:, 2]
+        to_candidate = (1 - keep) * (1 - candidate * candidate)
+        d_state = np.empty((steps, width, 3, UNITS), h.dtype)
+        np.multiply((states[:-1] - candidate) * keep, 1 - keep, out=d_state[:, :, 0])
+        np.multiply(to_candidate, reset, out=d_state[:, :, 2])
+        np.multiply(d_state[:, :, 2] * part, 1 - reset, out=d_state[:, :, 1])
+        dh, turned = np.zeros_like(h), w["state"].T.copy()
+        for step in range(steps - 1, -1, -1):
+            dh += into[step]
+            into[step] = dh
+            d_state[step] *= dh[:, None]
+            dh *= keep[step]
+            dh += d_state[step].reshape(width, -1) @ turned
+        slopes["state"] = states[:-1].reshape(-1, UNITS).T @ d_state.reshape(-1, 3 * UNITS)
+        d_input = d_state
+        np.multiply(into, to_candidate, out=d_input[:, :, 2])
+        inputs = inputs.ravel().astype(np.int16)
+        order = np.argsort(inputs, kind="stable")
+        unit = inputs[order]
+        starts = np.flatnonzero(np.diff(unit, prepend=-1))
+        unit, d_input = unit[starts], np.add.reduceat(d_input.reshape(-1, 3 * UNITS)[order], starts)  # one row for each unit
+        slopes["input"], slopes["bias"] = w["vectors"][unit].T @ d_input, d_input.sum(axis=0)
+        slopes["vectors"] = np.zeros_like(w["vectors"])
+        slopes["vectors"][unit] = d_input @ w["input"].T
+        return {k: v / n for k, v in slopes.items()}, states[-1].copy()
 
     def train(self, spans: np.ndarray, first: int, passes: int = 1, rate: float = 0.005, batch: int = 128) -> Network:
         """Adam steps over rows of units (-1 after a text's end), ``passes`` times; returns a new network."""
@@ -329,34 +393,40 @@ def read_vocabulary(counts: DataFrame, frequent: int) -> Vocabulary:
     return Vocabulary({word: count for count, word in top}, int(tokens.sum()), int(distinct.sum()), tokens, distinct)
 
 
-def spans_of(column: pa.Array, units: Memo) -> np.ndarray:
+def spans_of(column: pa.Array, lookup: Lookup) -> np.ndarray:
     """One row of SPAN units from each text, starting at a place chosen by the text's hash; -1 after the end."""
     out = np.full((len(column), SPAN), -1)
     for row, text in zip(out, texts(column)):
         words = [*text.lower().split(), END]
         at = xxhash.xxh64_intdigest(text) % max(1, len(words) - SPAN + 1)
-        own = [units[w] for w in words[at:at + SPAN]]
+        own, _ = lookup.find(words[at:at + SPAN])
         row[:len(own)] = own
     return out
 
 
-def train(docs: DataFrame, vocabulary: Vocabulary, sample: int = 4000) -> Network:
+def found_by_text(column: pa.Array, lookup: Lookup) -> Iterator[tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]]:
+    """Tokens, their units and ranks, and the texts' lengths, of some texts at a time."""
+    for words in words_by_text(column):
+        flat = [w for text in words for w in (*text, END)]
+        yield flat, *lookup.find(flat), np.array([len(text) + 1 for text in words])
+
+
+def train(docs: DataFrame, vocabulary: Vocabulary, lookup: Broadcast | None = None, sample: int = 4000) -> Network:
     """Train on ``docs``: first on passages of ``sample`` of them on the driver, then on all of them, whole, in their tasks."""
+    context = docs.sparkSession.sparkContext
+    lookup = lookup or context.broadcast(vocabulary.lookup())
     net, first = Network.fresh(vocabulary), vocabulary.unit(END)
-    spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(vocabulary.modelled)
 
     @F.arrow_udf("array<int>")
     def cut(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        units = Memo(partial(unit_in, shared.value))
         for column in columns:
-            yield pa.array(list(spans_of(column, units).astype(np.int32)), pa.list_(pa.int32()))
+            yield pa.array(list(spans_of(column, lookup.value).astype(np.int32)), pa.list_(pa.int32()))
 
     first_rows = drawn(docs.select(F.xxhash64("text").alias("key"), "text"), sample, "key").select(cut(F.col("text")).alias("units")).collect()
     if not first_rows:
         return net
     net = net.train(np.array([r.units for r in first_rows]), first, passes=6)
-    start = spark.sparkContext.broadcast((net.w, first))
+    start = context.broadcast((net.w, first))
 
     def packed(weights: bytes, words: float) -> pa.RecordBatch:
         task = TaskContext.get().partitionId()
@@ -364,15 +434,14 @@ def train(docs: DataFrame, vocabulary: Vocabulary, sample: int = 4000) -> Networ
                                ["weights", "words", "task"])
 
     def continued(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (weights, begin), units, seen = start.value, Memo(partial(unit_in, shared.value)), 0
+        (weights, begin), seen = start.value, 0
 
         def sequences() -> Iterator[np.ndarray]:
             nonlocal seen
             for batch in thrifty(batches):
-                for several in words_by_text(batch.column(0)):
-                    for words in several:
-                        seen += len(words) + 1
-                        yield np.fromiter(map(units.__getitem__, (*words, END)), np.int32, len(words) + 1)
+                for _, units, _, lengths in found_by_text(batch.column(0), lookup.value):
+                    seen += len(units)
+                    yield from np.split(units, np.cumsum(lengths[:-1]))
 
         net = Network(weights).train_whole(sequences(), begin)
         if seen:
@@ -391,33 +460,26 @@ def train(docs: DataFrame, vocabulary: Vocabulary, sample: int = 4000) -> Networ
     return net.unpacked(bytes(found.repartition(1).mapInArrow(averaged, kind).first()["weights"]))
 
 
-def _scorer(shared: Broadcast):
+def _scorer(lookup: Broadcast, shared: Broadcast):
     """A column function: number of tokens, known ones, sums for base and model, and hashes of rare words."""
     kind = pa.struct([("tokens", pa.int64()), ("known", pa.int64()), ("base", pa.float64()), ("model", pa.float64()),
                       ("rare", pa.list_(pa.int64()))])
 
     @F.arrow_udf("struct<tokens:long,known:long,base:double,model:double,rare:array<long>>")
     def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        vocabulary, weights = shared.value
-        net, first = Network(weights), vocabulary.unit(END)
-        units = Memo(vocabulary.unit)
-        frequent = {w: np.log(c + 0.5) for w, c in vocabulary.counts.items()}
-        room = np.concatenate([np.zeros(GROUPS * GROUP), vocabulary.room])
+        (room, weights), find = shared.value, lookup.value
+        net, first = Network(weights), int(find.find([END])[0][0])
+        room = np.concatenate([np.zeros(GROUPS * GROUP), room])
         for column in columns:
             lengths, unit, sums, rare = [], [np.zeros(0, np.int32)], [np.zeros((4, 0))], []
-            for words in words_by_text(column):
-                flat = [w for text in words for w in (*text, END)]
-                own = [len(text) + 1 for text in words]
-                seen = np.fromiter(map(units.__getitem__, flat), np.int32, len(flat))
-                share = np.array([*map(frequent.get, flat)], np.float64)
-                unseen = np.isnan(share)
+            for flat, seen, ranks, own in found_by_text(column, find):
+                share, unseen = find.shares[ranks], ranks < 0
                 rare += (xxhash.xxh64_intdigest(flat[k], 42) for k in np.flatnonzero(unseen).tolist())
-                share[unseen] = 0
                 owner = np.repeat(np.arange(len(own)), own)
                 sums.append(np.stack([np.bincount(owner, x, minlength=len(own)) for x in (
                     ~unseen, unseen, share, np.where(seen < GROUPS * GROUP, 0, share - room[seen]))]))
                 unit.append(seen)
-                lengths += own
+                lengths += own.tolist()
             lengths, (known, unknown, base, model) = np.array(lengths, np.int64), np.concatenate(sums, axis=1)
             ends = np.concatenate([[0], np.cumsum(unknown)]).astype(np.int32)
             yield pa.StructArray.from_arrays(
@@ -441,10 +503,12 @@ def score_documents(docs: DataFrame, held_out: Column, frequent: int = 200_000)
     training = rows.where("not held_out")
     counts = checkpointed(count_words(training))
     vocabulary = read_vocabulary(counts, frequent)
-    net = train(training, vocabulary)
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, net.w))
+    context = docs.sparkSession.sparkContext
+    lookup = context.broadcast(vocabulary.lookup())
+    net = train(training, vocabulary, lookup)
+    shared = context.broadcast((vocabulary.room, net.w))
     scored = checkpointed(rows.select("doc_id", "held_out", F.monotonically_increasing_id().alias("row"),
-                                      _scorer(shared)(F.col("text")).alias("s")))
+                                      _scorer(lookup, shared)(F.col("text")).alias("s")))
     keyed = counts.select(F.xxhash64("word").alias("key"), "count")
     rare = (scored.select("row", F.explode("s.rare").alias("key")).join(keyed, "key", "left").groupBy("row")
             .agg(F.sum(F.log(F.coalesce("count", F.lit(0)) + 0.5)).alias("share"), F.count("count").alias("known")))
