@@ -38,16 +38,16 @@ def unique_lines(details: DataFrame) -> DataFrame:
 def lines_of_known_games(spark: SparkSession, data_dir: str, *line_cols: str) -> DataFrame:
     """Unique lines joined to their unique game; lines of unknown games drop out.
 
-    Only the needed columns are read.  The join has no broadcast hint: games
-    grow with the data, so adaptive execution decides at run time whether the
-    games side is small enough to broadcast.
+    Only the needed columns are read.  Games grow with the data and take many
+    times their file's size in memory, so they are merged with the lines and
+    never broadcast.  Lines are dealt out by game once, for both steps.
     """
     games = unique_games(load(spark, data_dir, "games").select(
         "game_id", "game_date_est", "season", "home_team_id", "visitor_team_id", "home_team_wins"))
     lines = load(spark, data_dir, "game_details")
     if line_cols:
         lines = lines.select(*dict.fromkeys([*LINE_KEY, *line_cols]))
-    return unique_lines(lines).join(games, "game_id", "inner")
+    return unique_lines(lines.repartition("game_id")).join(games.hint("merge"), "game_id", "inner")
 
 
 def player_game_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,19 +156,16 @@ def game_details_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def game_stats_grouping_sets(spark: SparkSession, data_dir: str, grain: str = "game") -> DataFrame:
     """Points and wins at (player, team), (player, season) and (team) level in one pass.
 
-    The player's display name (from the latest line) is a partially
-    aggregated per-player maximum joined back on player_id; the three levels
-    are then one Expand and one aggregation, not three scans.  ``grain="row"`` counts won player lines
-    rather than distinct won games.
+    The three levels are one Expand and one aggregation, not three scans.  The
+    player's display name (from the latest line) is a partially aggregated
+    per-player maximum, merged with the report rather than with every line.
+    ``grain="row"`` counts won player lines rather than distinct won games.
     """
-    stats = player_game_stats(spark, data_dir)
+    stats = player_game_stats(spark, data_dir).where(F.col("player_id").isNotNull())
     names = stats.groupBy("player_id").agg(
         F.max_by("player_name", F.struct("game_date_est", "game_id")).alias("player_name"))
-    stats = stats.drop("player_name").join(names, "player_id")
-    grouped = stats.groupingSets(
-        [["player_id", "player_name", "team_id"], ["player_id", "player_name", "season"],
-         ["team_id"]],
-        "player_id", "player_name", "team_id", "season")
+    grouped = stats.groupingSets([["player_id", "team_id"], ["player_id", "season"], ["team_id"]],
+                                 "player_id", "team_id", "season")
     report = grouped.agg(
         F.sum("points").cast("bigint").alias("total_points"),
         (F.countDistinct(F.when(F.col("won"), F.col("game_id"))) if grain != "row"
@@ -177,7 +174,7 @@ def game_stats_grouping_sets(spark: SparkSession, data_dir: str, grain: str = "g
         F.grouping("player_id").alias("_g_player"))
     level = (F.when((F.col("_g_player") == 0) & (F.col("_g_team") == 0), "player_team")
               .when(F.col("_g_player") == 0, "player_season").otherwise("team"))
-    return report.select(
+    return report.join(names.hint("merge"), "player_id", "left").select(
         level.alias("level"), "player_id",
         F.when(F.col("_g_player") == 1, F.lit("(overall)")).otherwise(F.col("player_name"))
          .alias("player_name"),
