@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import norm
 from tidemark.sources.tables import SCHEMAS
+from tidemark.streaming import pipelines
 from tidemark.streaming.pipelines import (SessionSinks, enrichment_writer, processed_events, repair_locations,
                                           start_enrichment_pipeline, start_session_pipeline, start_topic_health, topic_health)
 from tidemark.streaming.traffic import enrich_location, parse_traffic
@@ -129,6 +130,22 @@ def test_repair_fills_in_learned_locations_and_rewrites_only_their_batches(spark
     assert repair_locations(spark, root, lookup(2)).count() == 0
 
 
+def test_enrichment_keeps_only_the_fields_in_use_of_a_batch(spark, monkeypatch):
+    """The messages are made up; nearly all of their text is in a field that no table holds."""
+    kept = []
+
+    def write(df, path, batch_id):
+        df.count()
+        kept.append(sum(i.memSize() + i.diskSize() for i in spark.sparkContext._jsc.sc().getRDDStorageInfo()))
+
+    monkeypatch.setattr(pipelines, "write_batch_partition", write)
+    rows = [message(k, at(1), f'{{"ip": "1.1.1.1", "headers": "{str(k) * 5000}"}}') for k in range(100, 200)]
+    places = spark.createDataFrame([], "ip string, country_code string, region_name string, city_name string")
+    before = sum(i.memSize() + i.diskSize() for i in spark.sparkContext._jsc.sc().getRDDStorageInfo())
+    enrichment_writer(places, "unused")(spark.createDataFrame(rows, SCHEMAS["traffic_messages"]), 0)
+    assert 0 < kept[-1] - before < 100_000 < sum(len(r[-1]) for r in rows)
+
+
 def test_enrichment_restart_neither_loses_nor_repeats(spark):
     data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     msgs = spark.read.schema(SCHEMAS["traffic_messages"]).parquet(f"{data}/traffic_messages.parquet")

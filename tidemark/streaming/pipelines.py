@@ -168,7 +168,11 @@ def enrichment_writer(locations: DataFrame, root: str):
     processed, rejected = f"{root}/processed_events", f"{root}/quarantine"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_messages(batch).persist()
+        # Both tables are written from what is kept here; a message's own text, several times as long as
+        # the fields in use, is kept only where it could not be decoded.
+        decoded = decode_messages(batch).select(
+            "kafka_partition", "kafka_offset", "kafka_timestamp", "ip", "event_timestamp", "referrer", "host", "url",
+            F.when(~F.col("decodable"), F.col("value")).alias("value"), "decodable").persist()
         try:
             good = decoded.filter("decodable").select(
                 "kafka_partition", "kafka_offset", "ip", "event_timestamp", "referrer", "host", "url")
