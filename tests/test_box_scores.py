@@ -33,3 +33,14 @@ def test_points_and_wins_are_reported_without_broadcasting_games_or_lines(spark,
         ("player_season", 7, "New Name", None, 2019, 15, 1), ("player_season", 8, "P8", None, 2019, 0, 1),
         ("team", None, "(overall)", 1, None, 15, 1), ("team", None, "(overall)", 2, None, 0, 1)], key=repr)
     assert "Broadcast" not in plan(report)
+
+
+def test_pairs_of_players_count_each_game_once_and_are_added_up_by_pair(spark, tmp_path):
+    # In game 3 both players have lines for both teams.
+    write(spark, tmp_path, "game_details", [
+        line(1, 1, 7, 10), line(1, 1, 8, 1), line(1, 2, 9, 4), line(2, 1, 7, 20), line(2, 1, 8, None), line(2, 1, 8, None),
+        line(3, 1, 7, 1), line(3, 2, 7, 2), line(3, 1, 8, 3), line(3, 2, 8, 4)])
+    edges = basketball.player_relationship_edges(spark, str(tmp_path))
+    assert sorted(map(tuple, edges.collect())) == [
+        (7, 8, "plays_against", 1, 3, 7), (7, 8, "shares_team", 3, 33, 8), (7, 9, "plays_against", 1, 10, 4), (8, 9, "plays_against", 1, 1, 4)]
+    assert "hashpartitioning(player_id_a" in plan(edges) and "distinct" not in plan(edges) and "Broadcast" not in plan(edges)

@@ -7,7 +7,7 @@ unique on (game_id, team_id, player_id) and games on game_id before use.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -235,15 +235,22 @@ def team_home_away_record(spark: SparkSession, data_dir: str) -> DataFrame:
 def player_relationship_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who played with and against whom: games in common and each one's points in them, one row per pair and relation.
 
-    Pairs are made within a game, where its two rosters bound them, and added up before the shuffle.
+    Pairs are made within a game, where its two rosters bound them, and dealt out by pair before they are added up,
+    so a task holds only its own pairs.  Games need telling apart only where a player has several lines in one.
     """
-    lines = unique_lines(load(spark, data_dir, "game_details").select(*LINE_KEY, "comment", "pts"))
-    lines = lines.where(is_played(F.col("comment"))).select(*LINE_KEY, F.coalesce("pts", F.lit(0)).alias("pts"))
-    side = lambda name: lines.select("game_id", *(F.col(c).alias(f"{c}_{name}") for c in ("team_id", "player_id", "pts")))
-    pairs = side("a").join(side("b"), "game_id").where("player_id_a < player_id_b")
-    relation = F.when(F.col("team_id_a") == F.col("team_id_b"), "shares_team").otherwise("plays_against")
-    return pairs.groupBy("player_id_a", "player_id_b", relation.alias("relation")).agg(
-        F.countDistinct("game_id").alias("games"), F.sum("pts_a").alias("points_a"), F.sum("pts_b").alias("points_b"))
+    lines = unique_lines(load(spark, data_dir, "game_details").select(*LINE_KEY, "comment", "pts").repartition("game_id"))
+    several = F.count(F.lit(1)).over(Window.partitionBy("game_id", "player_id")) > 1
+    lines = lines.where(is_played(F.col("comment"))).select(*LINE_KEY, F.coalesce("pts", F.lit(0)).alias("pts"), several.alias("several"))
+    side = lambda name: lines.select("game_id", *(F.col(c).alias(f"{c}_{name}") for c in ("team_id", "player_id", "pts", "several")))
+    pairs = side("a").join(side("b").hint("merge"), "game_id").where("player_id_a < player_id_b").select(
+        "player_id_a", "player_id_b", F.coalesce(F.col("team_id_a") == F.col("team_id_b"), F.lit(False)).alias("same_team"),
+        F.when(F.col("several_a") | F.col("several_b"), F.col("game_id")).alias("game"), "pts_a", "pts_b")
+    per_game = pairs.repartition("player_id_a", "player_id_b").groupBy("player_id_a", "player_id_b", "same_team", "game").agg(
+        F.count(F.lit(1)).alias("links"), F.sum("pts_a").alias("pts_a"), F.sum("pts_b").alias("pts_b"))
+    relation = F.when(F.col("same_team"), "shares_team").otherwise("plays_against")
+    return per_game.groupBy("player_id_a", "player_id_b", relation.alias("relation")).agg(
+        F.sum(F.when(F.col("game").isNull(), F.col("links")).otherwise(1)).alias("games"),
+        F.sum("pts_a").alias("points_a"), F.sum("pts_b").alias("points_b"))
 
 
 def team_season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
